@@ -1,0 +1,192 @@
+"""Live jobs that read the contact feed and the ticket change feed together."""
+
+from __future__ import annotations
+
+from datetime import date, datetime, timedelta
+from functools import partial
+from zoneinfo import ZoneInfo
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallydesk.config import DEFAULT_RULES, PHONE_CHANNEL, DayRange, ReportRules
+from tallydesk.functions.clock import MICROS_PER_SECOND, local_day, local_hour, micros, shifted
+from tallydesk.functions.labels import day_part
+from tallydesk.functions.measures import present
+from tallydesk.jobs.backfill import completed_days, published_row_counts
+from tallydesk.jobs.loads import KEY_BLOCK
+from tallydesk.jobs.reports import publish_days
+from tallydesk.operators.contacts import exclude_queues, hourly_contacts, in_queues
+from tallydesk.operators.history import VERSION_ORDER
+from tallydesk.operators.picking import latest
+from tallydesk.operators.spines import day_spine
+from tallydesk.operators.tickets import daily_cohorts, only_channels
+from tallydesk.session import run_together
+from tallydesk.sources.tables import Warehouse
+from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob, advance_clock
+from tallydesk.streaming.state import (
+    CurrentTickets,
+    SeenContacts,
+    add_counts,
+    append_unseen,
+    is_applied,
+)
+from tallydesk.streaming.tickets import versions_of
+
+_BUCKET = ("report_day", "channel", "day_part")
+
+# For each feed, the id that its repeated rows share and the time that decides their report day.
+_ROW_ID = {"contacts": "contact_id", "ticket_updates": "update_id"}
+_EVENT_TIME = {"contacts": "queued_at", "ticket_updates": "created"}
+
+
+class ChannelVolume(LiveJob):
+    """Arriving work per day, channel and part of the day. The feeds may run at any pace."""
+
+    feeds = ("contacts", "ticket_updates")
+
+    def __init__(
+        self, warehouse: Warehouse, queues: DataFrame, rules: ReportRules = DEFAULT_RULES
+    ) -> None:
+        super().__init__(warehouse)
+        self.queues = exclude_queues(queues, rules.excluded_queues)
+        self.rules = rules
+        self.seen = SeenContacts(warehouse)
+        self.tickets = CurrentTickets(warehouse)
+        self.phone = warehouse.table("state/phone_volume", partition_by="month")
+        self.volumes = warehouse.table("channel_volume")
+
+    def _count(self, rows: DataFrame, time: str, *by: str) -> DataFrame:
+        bucketed = rows.withColumn("day_part", day_part(local_hour(time, self.rules.zone)))
+        return bucketed.groupBy(*by, *_BUCKET).agg(F.count("*").alias("volume"))
+
+    def _phone_volume(self, batch: Batch, batch_id: int) -> DataFrame:
+        day = local_day("queued_at", self.rules.zone)
+        fresh = in_queues(self.seen.add(batch["contacts"], batch_id), self.queues).withColumns(
+            {"report_day": day, "month": F.trunc(day, "month"), "channel": F.lit(PHONE_CHANNEL)}
+        )
+        add_counts(self.phone, self._count(fresh, "queued_at", "month"), _BUCKET, batch_id)
+        return self.phone.read().drop("month")
+
+    def _written_volume(self, batch: Batch, batch_id: int) -> DataFrame:
+        def per_block(tickets: DataFrame) -> DataFrame:
+            counted = only_channels(daily_cohorts(tickets, self.rules), self.rules.written_channels)
+            return self._count(counted, "created", KEY_BLOCK)
+
+        versions = versions_of(batch, "project", "channel", "created")
+        return self.tickets.merge_and_summarize(versions, batch_id, per_block)
+
+    def apply(self, batch: Batch, batch_id: int) -> None:
+        sides = self._phone_volume, self._written_volume
+        phone, written = run_together(
+            self.warehouse.spark, [partial(side, batch, batch_id) for side in sides]
+        )
+        both = phone.unionByName(written)
+        self.volumes.replace(both.groupBy(*_BUCKET).agg(F.sum("volume").alias("volume")))
+
+    def result(self) -> DataFrame:
+        return self.volumes.read()
+
+
+class DayClose(LiveJob):
+    """Publishes each day's five reports once, as soon as both feeds have passed that day.
+
+    A feed has passed a day when it delivers a row that arrived ``grace`` or more after the day's
+    end. The reports hold the rows that arrived before that moment, wherever the batches were
+    cut. Rows that arrive later, or for a day that is closed or before ``first_day``, never change
+    a report: they go to the ``corrections`` table. Repeats and rows without a day go nowhere.
+    """
+
+    feeds = ("contacts", "ticket_updates")
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        queues: DataFrame,
+        first_day: date,
+        rules: ReportRules = DEFAULT_RULES,
+        grace: timedelta = timedelta(0),
+    ) -> None:
+        super().__init__(warehouse)
+        self.queues = queues
+        self.first_day = first_day
+        self.rules = rules
+        self.grace = grace
+        self.closed = completed_days(warehouse)
+        self.corrections = warehouse.table("corrections")
+        self.received = {
+            feed: warehouse.table(f"state/{feed}", partition_by="week") for feed in self.feeds
+        }
+
+    def _receive(self, feed: str, rows: DataFrame, open_from: date, batch_id: int) -> DataFrame:
+        """Store a feed's new rows, and return those that are too late as corrections."""
+        day = F.col("report_day")
+        arrival_day = local_day(shifted(ARRIVAL[feed], -self.grace), self.rules.zone)
+        dated = (
+            rows.where(present(_EVENT_TIME[feed]))
+            .withColumn("report_day", local_day(_EVENT_TIME[feed], self.rules.zone))
+            .withColumn("late", (arrival_day > day) | (day < F.lit(open_from)))
+            .withColumn("week", F.trunc(day, "week"))
+        )
+        append_unseen(self.received[feed], dated, _ROW_ID[feed], batch_id)
+        late = self.received[feed].read_last_change().where("late")
+        return late.select(
+            day,
+            F.lit(feed).alias("feed"),
+            F.col(_ROW_ID[feed]).alias("row_id"),
+            F.col(ARRIVAL[feed]).alias("arrived_at"),
+            F.struct(*rows.columns).alias(feed),
+        )
+
+    def _passed_days(self, open_from: date, clocks: dict[str, int | None]) -> DayRange:
+        if None in clocks.values():
+            return DayRange(open_from, open_from)
+        seconds = (min(clocks.values()) - micros(self.grace)) // MICROS_PER_SECOND
+        today = datetime.fromtimestamp(seconds, ZoneInfo(self.rules.zone)).date()
+        return DayRange(open_from, max(open_from, today))
+
+    def _publish(self, days: DayRange) -> None:
+        weeks = {day - timedelta(days=day.weekday()) for day in days}
+        due = ~F.col("late") & F.col("report_day").between(days.start, days.last)
+        contacts, updates = (self.received[feed].read(weeks).where(due) for feed in self.feeds)
+        tickets = latest(updates, ["report_day", "ticket_key"], VERSION_ORDER)
+        metrics = hourly_contacts(in_queues(contacts, self.queues))
+        publish_days(self.warehouse, tickets, metrics, self.queues, days, self.rules)
+
+    def apply(self, batch: Batch, batch_id: int) -> None:
+        if is_applied(self.closed, batch_id):
+            return
+        spark, notes = self.warehouse.spark, self.closed.notes
+        open_from = date.fromisoformat(notes.get("open_from", self.first_day.isoformat()))
+
+        late_contacts, late_updates = run_together(
+            spark,
+            [partial(self._receive, feed, batch[feed], open_from, batch_id) for feed in self.feeds],
+        )
+        if not is_applied(self.corrections, batch_id):
+            late = late_contacts.unionByName(late_updates, allowMissingColumns=True)
+            self.corrections.append(late, batch_id=batch_id)
+
+        before = notes.get("clocks", {})
+        clocks = {feed: advance_clock(before.get(feed), batch, feed) for feed in self.feeds}
+        days = self._passed_days(open_from, clocks)
+        if days:
+            self._publish(days)
+        self.closed.append(
+            day_spine(spark, days, "report_day"),
+            batch_id=batch_id,
+            clocks=clocks,
+            open_from=days.end.isoformat(),
+        )
+
+    def result(self) -> DataFrame:
+        """Per closed day, the rows of each report and the rows that came too late for them."""
+        late = (
+            self.corrections.read()
+            .groupBy("report_day")
+            .agg(
+                F.count_if(F.col("feed") == "contacts").alias("late_contacts"),
+                F.count_if(F.col("feed") == "ticket_updates").alias("late_updates"),
+            )
+        )
+        return published_row_counts(self.warehouse).join(late, "report_day", "left").fillna(0)
