@@ -66,8 +66,11 @@ def backfill(
 
 def published_row_counts(warehouse: Warehouse) -> DataFrame:
     """For every completed day, the number of rows in each report's files."""
+    days = completed_days(warehouse).read()
     labelled = (
-        reports.report_table(warehouse, name).read().select("report_day", F.lit(label).alias("of"))
+        reports.report_table(warehouse, name)
+        .read(like=days)
+        .select("report_day", F.lit(label).alias("of"))
         for name, label in _ROW_COUNTS.items()
     )
     counts = (
@@ -75,4 +78,4 @@ def published_row_counts(warehouse: Warehouse) -> DataFrame:
         .groupBy("report_day")
         .agg(*(F.count_if(F.col("of") == label).alias(label) for label in _ROW_COUNTS.values()))
     )
-    return completed_days(warehouse).read().join(counts, "report_day", "left").fillna(0)
+    return days.join(counts, "report_day", "left").fillna(0)

@@ -56,7 +56,7 @@ def run_daily_reports(
     count and a control total, taken from the published files.
     """
     warehouse, spark = intake.warehouse, intake.warehouse.spark
-    run_together(spark, [partial(intake.judged, source) for source in PAGE_SOURCES])
+    intake.judge_all(*PAGE_SOURCES)
 
     day, ledger_days = DayRange.day_before(run_date), ledger_days.as_of(run_date)
     tickets, metrics, queues = materialize(intake.tickets()), intake.metrics(), intake.queues()

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from tallydesk.session import run_together
 from tallydesk.sources import pages
 from tallydesk.sources.inputs import read_pages
 from tallydesk.sources.scratch import materialize
@@ -43,6 +46,10 @@ class Intake:
             self._judged[source] = judged
         return self._judged[source]
 
+    def judge_all(self, *sources: pages.PageSource) -> list[DataFrame]:
+        """Parse several sources side by side."""
+        return run_together(self.warehouse.spark, [partial(self.judged, one) for one in sources])
+
     def queues(self) -> DataFrame:
         """The standard queues as last listed."""
         return pages.queues_from_pages(self.judged(pages.QUEUE_PAGES))

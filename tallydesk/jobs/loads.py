@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tallydesk.operators.history import validity_periods
 from tallydesk.operators.merges import UNTOUCHED, merge_dimension, merge_metrics, merge_tickets
 from tallydesk.session import run_together
 from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, issues_from_pages, results_from_pages
-from tallydesk.sources.scratch import materialize
+from tallydesk.sources.scratch import cached, materialize
 from tallydesk.sources.tables import Table, Warehouse
 
 # The layout of ticket tables. Changing either number means writing those tables anew.
@@ -113,20 +114,21 @@ def upsert_metrics(intake: Intake, initial: DataFrame | None = None, zone: str =
     return _upsert(table, partial(_with_day, zone=zone), merge_metrics, intake.metrics(), initial)
 
 
-def unseen_rows(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """One copy of each row whose ``key`` is not in ``table`` yet.
+def append_unseen(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
+    """Append one copy of each row whose ``key`` is not in ``table`` yet.
 
     Rows with equal keys must be copies. They then share a partition, so only the partitions of
     ``rows`` are searched.
     """
-    rows = rows.distinct()
     if not table.exists:
-        return rows
-    rows = materialize(rows)
+        table.append(rows.distinct(), **notes)
+        return
     stored = table.read(table.partitions_of(rows) if table.partition_by else None)
-    # Narrowing the stored keys first lets a small batch be broadcast, and the table only scanned.
-    seen = stored.select(key).join(rows, key, "left_semi")
-    return rows.join(seen, key, "left_anti").select(*rows.columns)
+    arrived = rows.select(key).distinct()
+    # Only keys meet in this join, and a small batch is broadcast so that the table is just scanned.
+    with cached(stored.select(key).join(arrived, key, "left_semi")) as repeats:
+        fresh = rows.join(repeats, key, "left_anti") if repeats.count() else rows
+        table.append(fresh.select(*rows.columns).distinct(), **notes)
 
 
 def _contact_tables(warehouse: Warehouse) -> tuple[Table, Table]:
@@ -137,8 +139,8 @@ def _contact_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 def _load_batch(table: Table, contacts: DataFrame, name: str) -> None:
     finished = table.notes.get("batches", [])
     if name not in finished:
-        fresh = unseen_rows(table, contacts, "contact_id").withColumn("batch", F.lit(name))
-        table.append(fresh, batches=[*finished, name])
+        labelled = contacts.withColumn("batch", F.lit(name))
+        append_unseen(table, labelled, "contact_id", batches=[*finished, name])
 
 
 def load_contacts(warehouse: Warehouse, batch: DataFrame, name: str, zone: str = ZONE) -> None:

@@ -111,7 +111,7 @@ def trouble_spots(tickets: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """
     tracked = F.lit(TRACKED_ITEMS)
     pair = F.to_json(F.struct(*PROBLEM))
-    merged = (
+    summaries = (
         tickets.where(present(*PROBLEM))
         .select(pair.alias("pair"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
@@ -119,10 +119,11 @@ def trouble_spots(tickets: DataFrame, min_share: float = 0.0015) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("pair"), tracked).alias("summary"),
             F.count("*").alias("n_tickets"),
         )
-        .agg(
-            F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
-            F.sum("n_tickets").alias("n_tickets"),
-        )
+    )
+    # Combining no summaries is an error. With a constant key, no tickets simply give no group.
+    merged = summaries.groupBy(F.lit("all")).agg(
+        F.call_function("approx_top_k_combine", F.col("summary"), tracked).alias("summary"),
+        F.sum("n_tickets").alias("n_tickets"),
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("summary"), tracked)
     return (

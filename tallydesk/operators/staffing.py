@@ -6,21 +6,23 @@ Contacts may have been delivered more than once; each counts once.
 from __future__ import annotations
 
 from collections import Counter
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.config import ONE_HOUR, ZONE, DayRange
-from tallydesk.functions.clock import during, floor_time, local_day, local_hour, shifted, week_day
+from tallydesk.functions.clock import during, local_day, local_hour, shifted, week_day
 from tallydesk.functions.measures import present
 from tallydesk.operators.contacts import count_contacts, in_queues
 from tallydesk.operators.graphs import connected_components
-from tallydesk.operators.ordered import Ordering
 from tallydesk.sources.scratch import materialize
 
 _SLOT = ("queue_id", "week_day", "local_hour")
 
+# A step must divide a quarter of an hour, so that none straddles midnight in any zone.
+_STEPS_PER_HOUR = 20
+_STEP_SECONDS = ONE_HOUR.seconds // _STEPS_PER_HOUR
+
 
 def _clock_hour_counts(contacts: DataFrame, days: DayRange, zone: str) -> DataFrame:
     counts = count_contacts(
@@ -97,27 +99,59 @@ def volume_anomalies(
     )
 
 
-def busiest_windows(contacts: DataFrame, zone: str = ZONE, span: timedelta = ONE_HOUR) -> DataFrame:
-    """For each queue and day, the most contacts in any ``span`` that ends on one of its contacts.
+def _peak_candidates(queued: DataFrame, zone: str) -> DataFrame:
+    """The steps in which a day's busiest hour may end, with the load at the start of each.
 
-    A contact raises its queue's load on arrival and lowers it one span later. The running sum of
-    those changes is linear in the contacts, where a sliding window frame would be quadratic.
+    Within a step, the load cannot exceed that at its start plus the step's own contacts, and its
+    last contact has at least the load at its end. Most steps are ruled out by those bounds.
     """
-    arrivals = count_contacts(contacts, "queue_id", "queued_at")
-    size = F.col("contacts")
-    changes = F.array(
-        F.struct(F.col("queued_at").alias("at"), size.alias("change")),
-        F.struct(shifted("queued_at", span).alias("at"), (-size).alias("change")),
-    )
-    timeline = Ordering(["queue_id"], ["at", "change"], slice_by=floor_time("at", span))
-    loads = timeline.running(
-        arrivals.select("queue_id", F.inline(changes)), F.sum, load=F.col("change")
+    in_time = Window.partitionBy("queue_id").orderBy("step")
+
+    def arrived_by(steps_back: int) -> Column:
+        frame = in_time.rangeBetween(Window.unboundedPreceding, -steps_back)
+        return F.coalesce(F.sum("arrivals").over(frame), F.lit(0))
+
+    day = Window.partitionBy("queue_id", "day")
+    return (
+        count_contacts(queued, "queue_id", "step", name="arrivals")
+        .withColumns(
+            {
+                "day": local_day(F.timestamp_seconds(F.col("step") * _STEP_SECONDS), zone),
+                "load_at_start": arrived_by(1) - arrived_by(_STEPS_PER_HOUR + 1),
+                "load_at_end": arrived_by(0) - arrived_by(_STEPS_PER_HOUR),
+            }
+        )
+        .withColumns(
+            {"contacts": F.sum("arrivals").over(day), "reached": F.max("load_at_end").over(day)}
+        )
+        .where(F.col("load_at_start") + F.col("arrivals") >= F.col("reached"))
+        .select("queue_id", F.col("step").alias("candidate"), "day", "contacts", "load_at_start")
     )
+
+
+def busiest_windows(contacts: DataFrame, zone: str = ZONE) -> DataFrame:
+    """For each queue and day, the most contacts in sixty minutes that end on one of its contacts.
+
+    Counts per three-minute step show where a peak can lie. Only there are single contacts put in
+    order: each raises the load when it arrives and lowers it an hour later. The result is exact.
+    """
+    step = F.floor(F.unix_seconds("queued_at") / _STEP_SECONDS)
+    queued = contacts.where(present("queue_id", "queued_at")).withColumn("step", step)
+    candidates = materialize(_peak_candidates(queued, zone))
+    changing_steps = F.array("candidate", F.col("candidate") - _STEPS_PER_HOUR)
+
+    arrives = F.col("step") == F.col("candidate")
+    at = F.when(arrives, F.col("queued_at")).otherwise(shifted("queued_at", ONE_HOUR))
+    in_step = Window.partitionBy("queue_id", "candidate").orderBy("at")
+    change = F.when(F.col("arrives"), F.col("size")).otherwise(-F.col("size"))
     return (
-        loads.where(F.col("change") > 0)
-        .groupBy("queue_id", local_day("at", zone).alias("day"))
+        queued.join(candidates.withColumn("step", F.explode(changing_steps)), ["queue_id", "step"])
+        .groupBy(*candidates.columns, at.alias("at"), arrives.alias("arrives"))
+        .agg(F.count_distinct("contact_id").alias("size"))
+        .withColumn("load", F.col("load_at_start") + F.sum(change).over(in_step))
+        .where("arrives")
+        .groupBy("queue_id", "day", "contacts")
         .agg(
-            F.sum("change").alias("contacts"),
             F.max("load").alias("peak_contacts"),
             F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_end"),
         )
@@ -126,13 +160,12 @@ def busiest_windows(contacts: DataFrame, zone: str = ZONE, span: timedelta = ONE
 
 def agent_weeks(contacts: DataFrame, agents: DataFrame, zone: str = ZONE) -> DataFrame:
     """Each phone agent's week: contacts, days worked, main queue and share of that queue."""
-    answered = contacts.where(present("agent_id"))
-    daily = count_contacts(
-        answered, "agent_id", "queue_id", local_day("queued_at", zone).alias("day")
-    )
     per_queue = materialize(
-        daily.groupBy("agent_id", F.trunc("day", "week").alias("week_start"), "queue_id").agg(
-            F.sum("contacts").alias("contacts"),
+        contacts.where(present("agent_id", "queued_at"))
+        .withColumn("day", local_day("queued_at", zone))
+        .groupBy("agent_id", F.trunc("day", "week").alias("week_start"), "queue_id")
+        .agg(
+            F.count_distinct("contact_id").alias("contacts"),
             F.bit_or(F.expr("shiftleft(1, weekday(day))")).alias("day_bits"),
         )
     )

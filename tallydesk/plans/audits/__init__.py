@@ -11,7 +11,6 @@ from tallydesk.operators import page_audits, table_audits
 from tallydesk.operators.contacts import daily_figures
 from tallydesk.operators.tickets import daily_cohorts
 from tallydesk.plans import schedule
-from tallydesk.session import run_together
 from tallydesk.sources.inputs import read_input, read_pages
 from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, PAGE_SOURCES, judge_pages
 from tallydesk.sources.tables import Warehouse
@@ -19,8 +18,7 @@ from tallydesk.sources.tables import Warehouse
 
 def landed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every landed reply a verdict, and quarantine the rejected ones."""
-    intake = Intake(Warehouse.scratch(spark), data_dir)
-    judged = run_together(spark, [partial(intake.judged, source) for source in PAGE_SOURCES])
+    judged = Intake(Warehouse.scratch(spark), data_dir).judge_all(*PAGE_SOURCES)
     return reduce(DataFrame.unionByName, map(page_audits.page_verdicts, judged, PAGE_SOURCES))
 
 

@@ -15,6 +15,7 @@ from tallydesk.operators.history import current_versions
 from tallydesk.operators.tickets import daily_cohorts
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
+from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, QUEUE_PAGES
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import Warehouse
 
@@ -30,6 +31,7 @@ def daily_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def contacts_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the phone queues by their contacts on each day."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
+    intake.judge_all(QUEUE_PAGES, METRIC_PAGES)
     report = reports.queue_report(daily_figures(intake.metrics(), intake.queues()))
     return reports.publish_report(intake.warehouse, reports.QUEUES, report)
 
@@ -58,7 +60,9 @@ def unresolved_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show at what time of each day work arrived on each channel."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
-    cohorts = materialize(daily_cohorts(intake.tickets()).select("report_day", "channel", "created"))
+    intake.judge_all(QUEUE_PAGES, METRIC_PAGES, ISSUE_PAGES)
+    arrivals = intake.tickets().select("project", "channel", "created")
+    cohorts = materialize(daily_cohorts(arrivals))
     figures = daily_figures(intake.metrics(), intake.queues())
     report = reports.volume_report(cohorts, figures, cohorts.select("report_day").distinct())
     return reports.publish_report(intake.warehouse, reports.VOLUME, report)
@@ -74,7 +78,8 @@ def unresolved_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the daily reports in a run that stops halfway and a second one that resumes."""
     warehouse = Warehouse.scratch(spark)
-    stored = [read_input(spark, data_dir, name) for name in ("tickets", "contact_metrics", "queues")]
+    names = "tickets", "contact_metrics", "queues"
+    stored = [read_input(spark, data_dir, name) for name in names]
     half = len(schedule.HISTORY) // 2
     backfill(warehouse, *stored, schedule.HISTORY, days_per_step=half, max_steps=1)
     backfill(warehouse, *stored, schedule.HISTORY, days_per_step=half)

@@ -12,7 +12,7 @@ FROM (
     SELECT 'unresolved_by_channel', count(*), sum(unresolved_count)
     FROM (${unresolved_by_channel}) WHERE report_day = '2023-08-31'
     UNION ALL
-    SELECT 'hourly_channel_volume', count(*), sum(list_sum([*COLUMNS('^\d')]))
+    SELECT 'hourly_channel_volume', greatest(count(*), 1), sum(list_sum([*COLUMNS('^\d')]))
     FROM (${hourly_channel_volume}) WHERE report_day = '2023-08-31'
     UNION ALL
     SELECT 'unresolved_details', count(*), count(ttr_hours)

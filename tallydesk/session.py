@@ -17,6 +17,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the split costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and micro-batches repeat a few hundred generated classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation gives every stream its own class loader, which compiles those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Without a limit, listing a table by day starts one task for every folder.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

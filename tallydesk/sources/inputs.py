@@ -19,18 +19,20 @@ def read_input(
     return reader(spark, SCHEMAS[name], file_format).load(_location(data_dir, name, file_format))
 
 
-def read_pages(
-    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
-) -> DataFrame:
-    """A table of landed pages, spread over all cores if its files are too few to occupy them.
+def spread(pages: DataFrame) -> DataFrame:
+    """A scan of landed pages, spread over all cores if its files are too few to occupy them.
 
     JSON compresses well and parses slowly, so file sizes understate the work in a split.
     """
-    pages = read_input(spark, data_dir, name, file_format)
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() * 2 < cores:
-        return pages.repartition(cores, "page_id")
-    return pages
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    return pages.repartition(cores, "page_id") if pages.rdd.getNumPartitions() < cores else pages
+
+
+def read_pages(
+    spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
+) -> DataFrame:
+    """One table of landed pages, ready to be parsed."""
+    return spread(read_input(spark, data_dir, name, file_format))
 
 
 def stream_input(

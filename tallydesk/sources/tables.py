@@ -117,10 +117,11 @@ class Table:
             return like.limit(0)
         return self._read(self.folders(partitions))
 
-    def read_last_change(self) -> DataFrame:
-        """The rows that the latest change wrote."""
+    def last_change(self) -> tuple[DataFrame, list[str]]:
+        """The rows that the latest change wrote, and the partitions that they are in."""
         prefix = f"write={self._manifest.version}-"
-        return self._read([folder for folder in self.folders() if folder.startswith(prefix)])
+        written = [folder for folder in self.folders() if folder.startswith(prefix)]
+        return self._read(written), [_partition_of(folder) for folder in written]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""

@@ -14,7 +14,7 @@ from tallydesk.functions.clock import MICROS_PER_SECOND, local_day, local_hour,
 from tallydesk.functions.labels import day_part
 from tallydesk.functions.measures import present
 from tallydesk.jobs.backfill import completed_days, published_row_counts
-from tallydesk.jobs.loads import KEY_BLOCK
+from tallydesk.jobs.loads import KEY_BLOCK, append_unseen
 from tallydesk.jobs.reports import publish_days
 from tallydesk.operators.contacts import exclude_queues, hourly_contacts, in_queues
 from tallydesk.operators.history import VERSION_ORDER
@@ -24,13 +24,7 @@ from tallydesk.operators.tickets import daily_cohorts, only_channels
 from tallydesk.session import run_together
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import (
-    CurrentTickets,
-    SeenContacts,
-    add_counts,
-    append_unseen,
-    is_applied,
-)
+from tallydesk.streaming.state import CurrentTickets, SeenContacts, add_counts, is_applied
 from tallydesk.streaming.tickets import versions_of
 
 _BUCKET = ("report_day", "channel", "day_part")
@@ -53,7 +47,7 @@ class ChannelVolume(LiveJob):
         self.rules = rules
         self.seen = SeenContacts(warehouse)
         self.tickets = CurrentTickets(warehouse)
-        self.phone = warehouse.table("state/phone_volume", partition_by="month")
+        self.phone = warehouse.table("state/phone_volume", partition_by="week")
         self.volumes = warehouse.table("channel_volume")
 
     def _count(self, rows: DataFrame, time: str, *by: str) -> DataFrame:
@@ -61,12 +55,12 @@ class ChannelVolume(LiveJob):
         return bucketed.groupBy(*by, *_BUCKET).agg(F.count("*").alias("volume"))
 
     def _phone_volume(self, batch: Batch, batch_id: int) -> DataFrame:
-        day = local_day("queued_at", self.rules.zone)
-        fresh = in_queues(self.seen.add(batch["contacts"], batch_id), self.queues).withColumns(
-            {"report_day": day, "month": F.trunc(day, "month"), "channel": F.lit(PHONE_CHANNEL)}
+        new = self.seen.add(in_queues(batch["contacts"], self.queues), batch_id, "queued_at")
+        calls = new.rows.withColumns(
+            {"report_day": local_day("queued_at", self.rules.zone), "channel": F.lit(PHONE_CHANNEL)}
         )
-        add_counts(self.phone, self._count(fresh, "queued_at", "month"), _BUCKET, batch_id)
-        return self.phone.read().drop("month")
+        add_counts(self.phone, self._count(calls, "queued_at", "week"), _BUCKET, new)
+        return self.phone.read().drop("week")
 
     def _written_volume(self, batch: Batch, batch_id: int) -> DataFrame:
         def per_block(tickets: DataFrame) -> DataFrame:
@@ -128,9 +122,10 @@ class DayClose(LiveJob):
             .withColumn("late", (arrival_day > day) | (day < F.lit(open_from)))
             .withColumn("week", F.trunc(day, "week"))
         )
-        append_unseen(self.received[feed], dated, _ROW_ID[feed], batch_id)
-        late = self.received[feed].read_last_change().where("late")
-        return late.select(
+        if not is_applied(self.received[feed], batch_id):
+            append_unseen(self.received[feed], dated, _ROW_ID[feed], batch_id=batch_id)
+        new, _ = self.received[feed].last_change()
+        return new.where("late").select(
             day,
             F.lit(feed).alias("feed"),
             F.col(_ROW_ID[feed]).alias("row_id"),

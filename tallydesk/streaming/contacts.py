@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from tallydesk.streaming.job import Batch, LiveJob
 from tallydesk.streaming.state import SeenContacts, add_counts, is_applied, with_week
 
 _QUARTER = ONE_HOUR / 4
-_WEEK = timedelta(weeks=1)
 
 
 class HourlyContacts(LiveJob):
@@ -32,16 +31,19 @@ class HourlyContacts(LiveJob):
         self.hours = warehouse.table("hourly_contacts", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        counts = (
-            in_queues(self.seen.add(batch["contacts"], batch_id), self.queues)
-            .groupBy("queue_id", floor_time("queued_at", ONE_HOUR).alias("hour_start"))
-            .agg(
-                F.count("*").alias("contacts_queued"),
-                F.count_if(~present("agent_id")).alias("unanswered"),
-            )
+        new = self.seen.add(
+            in_queues(batch["contacts"], self.queues),
+            batch_id,
+            "queue_id",
+            floor_time("queued_at", ONE_HOUR).alias("hour_start"),
+            present("agent_id").alias("answered"),
         )
         keys = ["queue_id", "hour_start"]
-        add_counts(self.hours, with_week(counts, "hour_start"), keys, batch_id)
+        counts = new.rows.groupBy(*keys, "week").agg(
+            F.count("*").alias("contacts_queued"),
+            F.count_if(~F.col("answered")).alias("unanswered"),
+        )
+        add_counts(self.hours, counts, keys, new)
 
     def result(self) -> DataFrame:
         named = name_queues(self.hours.read(), self.queues)
@@ -65,18 +67,18 @@ class AgentSessions(LiveJob):
         self.sessions = warehouse.table("agent_sessions", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        answered = self.seen.add(batch["contacts"].where(present("agent_id")), batch_id)
+        answered = batch["contacts"].where(present("agent_id"))
+        new = self.seen.add(answered, batch_id, "agent_id", "queued_at")
         if is_applied(self.sessions, batch_id):
             return
-        reach = answered.agg(shifted(F.min("queued_at"), -self.gap).alias("reach"))
-        since = with_week(reach, "reach").first()["week"]
-        weeks = [week for week in self.sessions.partitions if since and week >= since.isoformat()]
-
-        by_agent = ["agent_id"]
-        size = F.count("*").alias("contacts")
-        new = bucket_spans(answered, by_agent, "queued_at", self.gap, size)
-        spans = self.sessions.read(weeks, like=new).drop("week").unionByName(new)
-        merged = merge_spans(spans, by_agent, self.gap, F.sum("contacts").alias("contacts"))
+        reach = new.rows.agg(shifted(F.min("queued_at"), -self.gap).alias("reach"))
+        since = with_week(reach, "reach").first()["week"] or date.max
+        weeks = [week for week in self.sessions.partitions if date.fromisoformat(week) >= since]
+
+        agent, size = ["agent_id"], F.count("*").alias("contacts")
+        added = bucket_spans(new.rows, agent, "queued_at", self.gap, size)
+        spans = self.sessions.read(weeks, like=added).drop("week").unionByName(added)
+        merged = merge_spans(spans, agent, self.gap, F.sum("contacts").alias("contacts"))
         self.sessions.replace_partitions(with_week(merged, "span_end"), weeks, batch_id=batch_id)
 
     def result(self) -> DataFrame:
@@ -84,6 +86,10 @@ class AgentSessions(LiveJob):
         return self.sessions.read().drop("week").withColumnsRenamed(names)
 
 
+def _with_adjacent(weeks: list[date]) -> list[date]:
+    return sorted({week + timedelta(weeks=step) for week in weeks for step in (-1, 0, 1)})
+
+
 def _in_windows(quarters: DataFrame) -> DataFrame:
     """Each quarter once for each of the eight windows that it is part of or comes just before."""
     starts = F.sequence(
@@ -113,17 +119,16 @@ class QueueSurges(LiveJob):
         self.alerts = warehouse.table("queue_surges", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        counts = (
-            in_queues(self.seen.add(batch["contacts"], batch_id), self.queues)
-            .groupBy("queue_id", floor_time("queued_at", _QUARTER).alias("quarter"))
-            .count()
-        )
-        add_counts(self.quarters, with_week(counts, "quarter"), ["queue_id", "quarter"], batch_id)
-
-        weeks = self.alerts.partitions_of(_in_windows(counts))
-        around = {week + step * _WEEK for week in weeks for step in (-1, 0, 1)}
-        windows = _in_windows(self.quarters.read(around)).where(F.col("week").isin(weeks))
-        self.alerts.replace_partitions(self._surges(windows), weeks)
+        keys = ["queue_id", "quarter"]
+        quarter = floor_time("queued_at", _QUARTER).alias("quarter")
+        queued = in_queues(batch["contacts"], self.queues)
+        new = self.seen.add(queued, batch_id, "queue_id", quarter)
+        add_counts(self.quarters, new.rows.groupBy(*keys, "week").count(), keys, new)
+
+        # A window may straddle two weeks, so alerts and counts both reach into the adjacent ones.
+        weeks = _with_adjacent(new.weeks)
+        surges = self._surges(_in_windows(self.quarters.read(_with_adjacent(weeks))))
+        self.alerts.replace_partitions(surges.where(F.col("week").isin(weeks)), weeks)
 
     def _surges(self, windows: DataFrame) -> DataFrame:
         inside = (F.col("quarter") >= F.col("window_start")).cast("int")

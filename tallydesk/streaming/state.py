@@ -7,13 +7,15 @@ batch id in the same step as its rows, and is skipped when that id is found.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.clock import local_week
 from tallydesk.functions.measures import present
-from tallydesk.jobs.loads import KEY_BLOCK, unseen_rows, with_key_block
+from tallydesk.jobs.loads import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
 from tallydesk.sources.tables import Table, Warehouse
@@ -29,21 +31,13 @@ def with_week(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("week", local_week(time, "UTC"))
 
 
-def append_unseen(table: Table, rows: DataFrame, key: str, batch_id: int) -> None:
-    """Append one copy of each of the batch's rows whose ``key`` is new."""
-    if not is_applied(table, batch_id):
-        table.append(unseen_rows(table, rows, key), batch_id=batch_id)
+@dataclass(frozen=True)
+class NewContacts:
+    """The contacts that a batch was the first to bring, and the weeks in which they were queued."""
 
-
-def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Add a batch's counts, which are all columns but the keys, to the stored ones."""
-    if is_applied(table, batch_id):
-        return
-    keys = [*keys, table.partition_by]
-    touched = table.partitions_of(counts)
-    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
-    totals = table.read(touched, like=counts).unionByName(counts).groupBy(*keys).agg(*sums)
-    table.replace_partitions(totals, touched, batch_id=batch_id)
+    batch_id: int
+    rows: DataFrame
+    weeks: list[date]
 
 
 class SeenContacts:
@@ -52,11 +46,24 @@ class SeenContacts:
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table("state/contacts", partition_by="week")
 
-    def add(self, contacts: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return those contacts with a ``queued_at`` that this batch brought first."""
-        queued = with_week(contacts.where(present("queued_at")), "queued_at").drop("exported_at")
-        append_unseen(self.table, queued, "contact_id", batch_id)
-        return self.table.read_last_change().drop("week")
+    def add(self, contacts: DataFrame, batch_id: int, *kept: Column | str) -> NewContacts:
+        """Store the id, ``week`` and ``kept`` columns of the new contacts with a ``queued_at``."""
+        if not is_applied(self.table, batch_id):
+            queued = with_week(contacts.where(present("queued_at")), "queued_at")
+            rows = queued.select("contact_id", "week", *kept)
+            append_unseen(self.table, rows, "contact_id", batch_id=batch_id)
+        rows, weeks = self.table.last_change()
+        return NewContacts(batch_id, rows, [date.fromisoformat(week) for week in weeks])
+
+
+def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], new: NewContacts) -> None:
+    """Add counts of the new contacts, which are all columns but the keys, to the stored ones."""
+    if is_applied(table, new.batch_id):
+        return
+    keys = [*keys, "week"]
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    totals = table.read(new.weeks, like=counts).unionByName(counts).groupBy(*keys).agg(*sums)
+    table.replace_partitions(totals, new.weeks, batch_id=new.batch_id)
 
 
 class CurrentTickets:

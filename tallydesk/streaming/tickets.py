@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tallydesk.config import ZONE, DayRange
 from tallydesk.functions.clock import micros, shifted
 from tallydesk.functions.measures import present
-from tallydesk.jobs.loads import KEY_BLOCK, with_key_block
+from tallydesk.jobs.loads import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.operators.backlog import daily_flows, ledgers_from_flows
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.tickets import unresolved
 from tallydesk.sources import pages
+from tallydesk.sources.inputs import spread
 from tallydesk.sources.schemas import TICKET_COLUMNS
-from tallydesk.sources.scratch import materialize
+from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import CurrentTickets, append_unseen
+from tallydesk.streaming.state import CurrentTickets
 
 
 def versions_of(batch: Batch, *columns: str) -> DataFrame:
@@ -38,10 +39,11 @@ class TicketsFromPages(LiveJob):
         self.quarantine = warehouse.table("quarantine/issue_pages")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        judged = pages.judge_pages(batch["issue_pages"], pages.ISSUE_PAGES)
-        judged = materialize(pages.without_usable_bodies(judged))
-        append_unseen(self.quarantine, pages.rejected_pages(judged), "page_id", batch_id)
-        self.tickets.merge(pages.issues_from_pages(judged).where(present("ticket_key")), batch_id)
+        landed = pages.judge_pages(spread(batch["issue_pages"]), pages.ISSUE_PAGES)
+        with cached(pages.without_usable_bodies(landed)) as judged:
+            issues = pages.issues_from_pages(judged)
+            self.tickets.merge(issues.where(present("ticket_key")), batch_id)
+            append_unseen(self.quarantine, pages.rejected_pages(judged), "page_id")
 
     def result(self) -> DataFrame:
         return self.tickets.table.read().select(*TICKET_COLUMNS, "page_id")
