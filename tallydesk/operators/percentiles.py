@@ -52,9 +52,9 @@ def exact_percentiles(
         .count()
         .withColumn("position", below + F.sum(count).over(in_bucket))
     )
+    reached = {
+        name: reaches_percentile(F.col("position"), size, pct) for name, pct in percentiles.items()
+    }
     return positions.groupBy(*keys, "size").agg(
-        *(
-            F.min(F.when(reaches_percentile(F.col("position"), size, pct), F.col(value))).alias(name)
-            for name, pct in percentiles.items()
-        )
+        *(F.min(F.when(is_past, F.col(value))).alias(name) for name, is_past in reached.items())
     )
