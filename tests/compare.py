@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -33,6 +34,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``sql`` on a data folder."""
+    with database(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo is not None:
         return value.astimezone(timezone.utc).replace(tzinfo=None)
@@ -57,7 +64,7 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: DataFrame | list[tuple], expected: Iterable[tuple]) -> None:
     """Equal rows in any order, with floats equal up to the noise of their summation."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     expected = [tuple(map(_plain, row)) for row in expected]

@@ -32,6 +32,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def uncoalesced(spark):
+    """A session that keeps small data in many partitions, as large data would be."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
@@ -53,3 +61,9 @@ def awkward_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Every input table, without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in SCHEMAS})
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request) -> str:
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
