@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import functools
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +37,7 @@ def _describe_published(warehouse: Warehouse, report_day: DayRange) -> DataFrame
         )
         for name, total in control_totals.items()
     )
-    return functools.reduce(DataFrame.unionByName, descriptions)
+    return reduce(DataFrame.unionByName, descriptions)
 
 
 def run_daily_reports(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +15,11 @@ from tallydesk.jobs.intake import Intake
 from tallydesk.operators.history import validity_periods
 from tallydesk.operators.merges import UNTOUCHED, merge_dimension, merge_metrics, merge_tickets
 from tallydesk.session import run_together
+from tallydesk.sources.keyed import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, issues_from_pages, results_from_pages
-from tallydesk.sources.scratch import cached, materialize
+from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import Table, Warehouse
 
-# The layout of ticket tables. Changing either number means writing those tables anew.
-KEYS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 10_000
-KEY_BLOCK = "key_block"
-
-
-def with_key_block(tickets: DataFrame) -> DataFrame:
-    """Add the partition of each ticket, which depends on its key alone and so never changes.
-
-    The tracker numbers tickets in sequence, so those that still change sit together in the last
-    few blocks. A hash would scatter every batch of changes over the whole table.
-    """
-    number = F.regexp_extract("ticket_key", r"(\d{1,15})\D*\z", 1).try_cast("long")
-    block = F.floor(F.coalesce(number, F.lit(0)) / KEYS_PER_BLOCK) % MAX_BLOCKS
-    return tickets.withColumn(KEY_BLOCK, block.cast("int"))
-
 
 def _with_day(metrics: DataFrame, zone: str) -> DataFrame:
     return metrics.withColumn("day", local_day("hour_start", zone))
@@ -114,23 +98,6 @@ def upsert_metrics(intake: Intake, initial: DataFrame | None = None, zone: str =
     return _upsert(table, partial(_with_day, zone=zone), merge_metrics, intake.metrics(), initial)
 
 
-def append_unseen(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:
-    """Append one copy of each row whose ``key`` is not in ``table`` yet.
-
-    Rows with equal keys must be copies. They then share a partition, so only the partitions of
-    ``rows`` are searched.
-    """
-    if not table.exists:
-        table.append(rows.distinct(), **notes)
-        return
-    stored = table.read(table.partitions_of(rows) if table.partition_by else None)
-    arrived = rows.select(key).distinct()
-    # Only keys meet in this join, and a small batch is broadcast so that the table is just scanned.
-    with cached(stored.select(key).join(arrived, key, "left_semi")) as repeats:
-        fresh = rows.join(repeats, key, "left_anti") if repeats.count() else rows
-        table.append(fresh.select(*rows.columns).distinct(), **notes)
-
-
 def _contact_tables(warehouse: Warehouse) -> tuple[Table, Table]:
     loaded = warehouse.table("contacts", partition_by="queued_day")
     return loaded, warehouse.table("quarantine/contacts")

@@ -6,17 +6,14 @@ ones carry ``row_no``, their position within the day.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules
 from tallydesk.operators.backlog import backlog_ledger
 from tallydesk.operators.contacts import contacts_by_queue, daily_figures
-from tallydesk.operators.ordered import running_sums_by_range
-from tallydesk.operators.scorecards import close_rates
+from tallydesk.operators.scorecards import agent_scorecard
 from tallydesk.operators.spines import day_spine
 from tallydesk.operators.tickets import daily_cohorts, unresolved_by_channel, unresolved_details
 from tallydesk.operators.volume import channel_hours, matrix_order, pivot_day_parts
@@ -32,6 +29,7 @@ VOLUME = "hourly_channel_volume"
 DETAILS = "unresolved_details"
 
 _DAY = "report_day"
+BY_DAY = (_DAY,)
 
 
 def report_table(warehouse: Warehouse, name: str) -> Table:
@@ -55,62 +53,6 @@ def publish_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFram
     return table.read()
 
 
-def _ranked(rows: DataFrame, figure: str, name: str) -> DataFrame:
-    """Number a report that has one row per day and entry of a short, configured list."""
-    within_day = Window.partitionBy(_DAY).orderBy(F.desc(figure), name)
-    return rows.withColumn("row_no", F.row_number().over(within_day))
-
-
-def queue_report(figures: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Each day's contacts by queue, busiest first."""
-    by_queue = contacts_by_queue(figures, [_DAY], rules.excluded_queues)
-    return _ranked(by_queue, "contacts_queued", "queue_name")
-
-
-def channel_report(cohorts: DataFrame) -> DataFrame:
-    """Each day's unresolved tickets by channel, fullest first."""
-    return _ranked(unresolved_by_channel(cohorts, [_DAY]), "unresolved_count", "channel")
-
-
-def scorecard_report(cohorts: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:
-    """Each day's scorecard, best first. Assignees are unbounded, so many tasks number a day."""
-    numbered = running_sums_by_range(
-        close_rates(cohorts, [_DAY], rules),
-        keys=[_DAY],
-        order=[F.desc("close_pct"), "assignee"],
-        row_no=F.lit(1),
-    )
-    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
-
-
-def details_report(cohorts: DataFrame) -> DataFrame:
-    """Each day's unresolved tickets."""
-    return unresolved_details(cohorts, [_DAY])
-
-
-def volume_report(
-    cohorts: DataFrame, figures: DataFrame, days: DataFrame, rules: ReportRules = DEFAULT_RULES
-) -> DataFrame:
-    """Each day's matrix of channels by time of day, with a phone row for each of ``days``."""
-    return pivot_day_parts(channel_hours(cohorts, figures, days, rules))
-
-
-def day_reports(
-    tickets: DataFrame, metrics: DataFrame, queues: DataFrame, days: DayRange, rules: ReportRules
-) -> dict[str, Callable[[], DataFrame]]:
-    """Builders of the five daily reports for ``days``, which share one scan of each input."""
-    spark = tickets.sparkSession
-    inputs = daily_cohorts(tickets, rules, days), daily_figures(metrics, queues, rules.zone, days)
-    cohorts, figures = run_together(spark, [partial(materialize, rows) for rows in inputs])
-    return {
-        QUEUES: partial(queue_report, figures, rules),
-        SCORECARD: partial(scorecard_report, cohorts, rules),
-        CHANNELS: partial(channel_report, cohorts),
-        VOLUME: partial(volume_report, cohorts, figures, day_spine(spark, days, _DAY), rules),
-        DETAILS: partial(details_report, cohorts),
-    }
-
-
 def publish_days(
     warehouse: Warehouse,
     tickets: DataFrame,
@@ -119,13 +61,26 @@ def publish_days(
     days: DayRange,
     rules: ReportRules = DEFAULT_RULES,
 ) -> None:
-    """Replace ``days`` in the five daily reports and leave all other days as they are."""
+    """Replace ``days`` in the five daily reports and leave all other days as they are.
+
+    The days' rows are extracted from each input once, and the reports are written side by side.
+    """
+    spark = warehouse.spark
+    inputs = daily_cohorts(tickets, rules, days), daily_figures(metrics, queues, rules.zone, days)
+    cohorts, figures = run_together(spark, [partial(materialize, rows) for rows in inputs])
+    hours = channel_hours(cohorts, figures, day_spine(spark, days, _DAY), rules)
+    builders = {
+        QUEUES: partial(contacts_by_queue, figures, BY_DAY, rules.excluded_queues),
+        SCORECARD: partial(agent_scorecard, cohorts, BY_DAY, rules),
+        CHANNELS: partial(unresolved_by_channel, cohorts, BY_DAY),
+        VOLUME: partial(pivot_day_parts, hours),
+        DETAILS: partial(unresolved_details, cohorts, BY_DAY),
+    }
 
-    def publish(name: str, build: Callable[[], DataFrame]) -> None:
-        report_table(warehouse, name).replace_partitions(build(), days)
+    def publish(name: str) -> None:
+        report_table(warehouse, name).replace_partitions(builders[name](), days)
 
-    reports = day_reports(tickets, metrics, queues, days, rules)
-    run_together(warehouse.spark, [partial(publish, *report) for report in reports.items()])
+    run_together(spark, [partial(publish, name) for name in builders])
 
 
 def publish_ledger(

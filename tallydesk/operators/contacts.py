@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallydesk.config import EXCLUDED_QUEUES, ONE_HOUR, ZONE, DayRange
 from tallydesk.functions.clock import SECONDS_PER_HOUR, during, floor_time, local_day, local_hour
 from tallydesk.functions.measures import finite_or_zero, percent, present, whole
+from tallydesk.operators.picking import row_number
 
 
 def is_excluded(names: Sequence[str] = EXCLUDED_QUEUES) -> Column:
@@ -77,26 +78,33 @@ def daily_figures(
     return name_queues(metrics, queues).withColumn("report_day", local_day("hour_start", zone))
 
 
-def contacts_by_queue(
-    figures: DataFrame, by: Sequence[str] = (), excluded: Sequence[str] = EXCLUDED_QUEUES
-) -> DataFrame:
-    """Contacts per queue name, most first. Queues sharing a name merge; unnamed ones drop out."""
+def _queue_totals(figures: DataFrame, by: Sequence[str], excluded: Sequence[str]) -> DataFrame:
     return (
         exclude_queues(figures, excluded)
         .where(present("queue_name"))
         .groupBy(*by, "queue_name")
         .agg(whole(F.sum(finite_or_zero("contacts_queued"))).alias("contacts_queued"))
-        .orderBy(*by, F.desc("contacts_queued"), "queue_name")
     )
 
 
+def contacts_by_queue(
+    figures: DataFrame, by: Sequence[str] = (), excluded: Sequence[str] = EXCLUDED_QUEUES
+) -> DataFrame:
+    """Contacts per queue name, with ``row_no`` 1 for the busiest.
+
+    Queues that share a name are merged, and unknown or unnamed ones are left out.
+    """
+    position = row_number(by, F.desc("contacts_queued"), "queue_name")
+    return _queue_totals(figures, by, excluded).withColumn("row_no", position)
+
+
 def week_over_week(figures: DataFrame, excluded: Sequence[str] = EXCLUDED_QUEUES) -> DataFrame:
     """Each day's contacts by queue beside those of the same weekday one week earlier."""
     by_date = Window.partitionBy("queue_name").orderBy(F.unix_date("report_day"))
     now = F.col("contacts_queued")
     before = F.coalesce(F.max(now).over(by_date.rangeBetween(-7, -7)), F.lit(0))
     return (
-        contacts_by_queue(figures, ["report_day"], excluded)
+        _queue_totals(figures, ["report_day"], excluded)
         .select("queue_name", "report_day", now, before.alias("week_before"))
         .withColumn("change_pct", percent(now - F.col("week_before"), F.col("week_before")))
     )

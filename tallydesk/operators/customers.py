@@ -7,11 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.config import ONE_HOUR
-from tallydesk.functions.clock import floor_time, micros, shifted
+from tallydesk.functions.clock import micros, shifted
 from tallydesk.functions.measures import is_resolved, present
 from tallydesk.operators.graphs import follow_to_roots
-from tallydesk.operators.ordered import Ordering, running_sums_by_range, slice_where_crowded
+from tallydesk.operators.ordered import Ordering, running_sums, slice_where_crowded
 from tallydesk.operators.spans import bucket_spans, merge_spans
 
 # Tickets of one organization on one component are taken to be about the same problem.
@@ -24,13 +23,8 @@ def organization_pareto(tickets: DataFrame) -> DataFrame:
     volumes = known.groupBy("organization").agg(
         F.count("*").alias("n_tickets"), F.count_if(~is_resolved()).alias("unresolved")
     )
-    ranked = running_sums_by_range(
-        volumes,
-        keys=[],
-        order=[F.desc("n_tickets"), "organization"],
-        row_no=F.lit(1),
-        so_far=F.col("n_tickets"),
-    )
+    by_volume = Ordering([], [F.desc("n_tickets"), "organization"])
+    ranked = running_sums(volumes, by_volume, row_no=F.lit(1), so_far=F.col("n_tickets"))
     so_far, total = F.col("so_far"), F.col("total")
     return ranked.withColumn("total", known.agg(F.count("*")).scalar()).select(
         *volumes.columns,
@@ -82,7 +76,7 @@ def _predecessors(tickets: DataFrame, within: timedelta) -> DataFrame:
         F.struct(F.when(present("resolved"), offered_at).alias("at"), F.lit(False).alias("asks")),
     )
     events = tickets.select(*PROBLEM, "ticket_key", "resolved", F.inline(moments))
-    timeline = Ordering(PROBLEM, ["at", "asks"], slice_by=floor_time("at", ONE_HOUR))
+    timeline = Ordering(PROBLEM, ["at", "asks", "ticket_key"])
     return (
         slice_where_crowded(events.where(present("at")), timeline, _best_offers)
         .where(F.unix_micros("at") + F.col("best.minus_resolved") <= micros(within))

@@ -6,16 +6,14 @@ Each feed row is a whole version of a ticket. Rows arrive late, twice and out of
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.config import DEFAULT_RULES, ONE_HOUR, ReportRules
-from tallydesk.functions.clock import elapsed_micros, floor_time, local_day, mean_hours
+from tallydesk.config import DEFAULT_RULES, ReportRules
+from tallydesk.functions.clock import elapsed_micros, local_day, mean_hours
 from tallydesk.functions.measures import is_resolved, present
 from tallydesk.operators.graphs import page_rank
-from tallydesk.operators.ordered import Ordering, slice_where_crowded
+from tallydesk.operators.ordered import Ordering, Step, slice_where_crowded
 from tallydesk.operators.picking import latest
 from tallydesk.sources.scratch import materialize
 
@@ -27,15 +25,10 @@ def current_versions(updates: DataFrame) -> DataFrame:
     return latest(updates, ["ticket_key"], VERSION_ORDER)
 
 
-def _along_versions(
-    updates: DataFrame, step: Callable[[DataFrame, Ordering], DataFrame], *columns: Column | str
-) -> DataFrame:
+def _along_versions(updates: DataFrame, step: Step, *columns: Column | str) -> DataFrame:
     """Apply ``step`` to ``columns`` of every ticket's distinct, dated versions."""
     dated = updates.where(present("updated")).select("ticket_key", *VERSION_ORDER, *columns)
-    in_time = Ordering(["ticket_key"], VERSION_ORDER, slice_by=floor_time("updated", ONE_HOUR))
-    return slice_where_crowded(
-        dated, in_time, lambda rows, ordering: step(ordering.distinct(rows), ordering)
-    )
+    return slice_where_crowded(dated, Ordering(["ticket_key"], VERSION_ORDER), step)
 
 
 def _changes_state() -> Column:
@@ -119,24 +112,28 @@ def _holdings(versions: DataFrame, ordering: Ordering) -> DataFrame:
     return held.select("assignee", "ticket_key", "updated", "until")
 
 
-def peak_loads(updates: DataFrame) -> DataFrame:
-    """The most open tickets that each assignee held at one instant, and when that first was."""
-    holdings = materialize(_along_versions(updates, _holdings, "assignee", "resolved"))
-    changes = (
-        holdings.unpivot("assignee", ["updated", "until"], "edge", "at")
-        .where(present("at"))
-        .groupBy("assignee", "at")
-        .agg(F.sum(F.when(F.col("edge") == "updated", 1).otherwise(-1)).alias("change"))
-    )
-    timeline = Ordering(["assignee"], ["at"], slice_by=floor_time("at", ONE_HOUR))
-    peaks = (
-        timeline.running(changes, F.sum, load=F.col("change"))
+def _peaks(changes: DataFrame, ordering: Ordering) -> DataFrame:
+    return (
+        ordering.running(changes, F.sum, load=F.col("change"))
         .groupBy("assignee")
         .agg(
             F.max("load").alias("peak_open"),
             F.min_by("at", F.struct(-F.col("load"), "at")).alias("peak_at"),
         )
     )
+
+
+def peak_loads(updates: DataFrame) -> DataFrame:
+    """The most open tickets that each assignee held at one instant, and when that first was."""
+    holdings = materialize(_along_versions(updates, _holdings, "assignee", "resolved"))
+    changes = (
+        holdings.unpivot(["assignee", "ticket_key"], ["updated", "until"], "change", "at")
+        .where(present("at"))
+        .withColumn("change", F.when(F.col("change") == "updated", 1).otherwise(-1))
+    )
+    # At one instant, tickets are let go before others are taken on.
+    timeline = Ordering(["assignee"], ["at", "change", "ticket_key"])
+    peaks = slice_where_crowded(changes, timeline, _peaks)
     held = holdings.groupBy("assignee").agg(F.count_distinct("ticket_key").alias("tickets_held"))
     return held.join(peaks, "assignee")
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.sources.pages import METRIC_KEY
-from tallydesk.sources.schemas import TICKET_COLUMNS
+from tallydesk.sources.schemas import METRIC_KEY, TICKET_COLUMNS
 
 UNTOUCHED = "untouched"
 

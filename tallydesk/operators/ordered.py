@@ -1,15 +1,14 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sends a whole group to one task. An ``Ordering`` with a ``slice_by`` expression
-cuts each group into consecutive slices, such as hours, that are processed in parallel. Only one
-or two rows per slice meet again per group, to carry values across the cuts. The result is exactly
-that of the plain window.
+A plain window sends a whole group to one task. Here a large group is cut into consecutive slices
+of even size, which are processed in parallel. Only one or two rows per slice meet again per group,
+to carry values across the cuts. The result is exactly that of the plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,112 +20,112 @@ CROWDED_ROWS = 50_000
 # With more crowded groups than this, all groups are sliced instead of listing the crowded ones.
 MAX_LISTED_GROUPS = 1_000
 
+_SLICE = "_slice"
+
+Aggregate = Callable[[Column | str], Column]
+# The name of each new column, and the column whose value it takes from another row.
+Copies = Mapping[str, str] | None
+
 
 @dataclass(frozen=True, eq=False)
 class Ordering:
-    """Rows grouped by ``keys`` and sorted by ``order``.
-
-    ``slice_by`` must never be null and never decrease along ``order``. Without it, each group
-    is processed whole.
-    """
+    """Rows grouped by ``keys`` and sorted by ``order``, which must leave no ties."""
 
-    keys: Sequence[str]
+    keys: Sequence[Column | str]
     order: Sequence[Column | str]
-    slice_by: Column | None = None
-
-    def distinct(self, rows: DataFrame) -> DataFrame:
-        """Drop repeated rows; for whole groups, in the shuffle that their windows need anyway."""
-        return (rows.repartition(*self.keys) if self.slice_by is None else rows).distinct()
-
-    def neighbours(
-        self,
-        rows: DataFrame,
-        before: Mapping[str, Column | str] | None = None,
-        after: Mapping[str, Column | str] | None = None,
-    ) -> DataFrame:
-        """Add columns with values of the previous and the next row. The order must have no ties."""
-        wanted = [(name, F.lag(value), "_opens") for name, value in (before or {}).items()]
-        wanted += [(name, F.lead(value), "_closes") for name, value in (after or {}).items()]
-        if self.slice_by is None:
-            group = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return rows.withColumns({name: shift.over(group) for name, shift, _ in wanted})
-
-        within = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
-        sliced = rows.withColumn("_slice", self.slice_by).withColumns(
-            {
-                "_opens": F.lag("_slice").over(within).isNull(),
-                "_closes": F.lead("_slice").over(within).isNull(),
-                **{name: shift.over(within) for name, shift, _ in wanted},
-            }
+
+    def neighbours(self, rows: DataFrame, before: Copies = None, after: Copies = None) -> DataFrame:
+        """Add values of the previous and of the next row; they are null at a group's ends."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        return rows.withColumns(
+            {name: F.lag(source).over(group) for name, source in (before or {}).items()}
+            | {name: F.lead(source).over(group) for name, source in (after or {}).items()}
+        )
+
+    def running(self, rows: DataFrame, aggregate: Aggregate, **values: Column) -> DataFrame:
+        """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value, up to its own row."""
+        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns(
+            {name: aggregate(value).over(so_far) for name, value in values.items()}
         )
+
+
+class _SlicedOrdering(Ordering):
+    """The same operations on rows whose ``_slice`` never decreases along the order."""
+
+    def neighbours(self, rows: DataFrame, before: Copies = None, after: Copies = None) -> DataFrame:
+        before, after = before or {}, after or {}
+        within = Ordering([*self.keys, _SLICE], self.order).neighbours(
+            rows, {**before, "_has_before": _SLICE}, {**after, "_has_after": _SLICE}
+        )
+        opens, closes = F.col("_has_before").isNull(), F.col("_has_after").isNull()
         # The first and last rows of a group's slices meet; all other rows stay in their slice.
-        inner_slice = F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_slice"))
+        inner_slice = F.when(~opens & ~closes, F.col(_SLICE))
         across = Window.partitionBy(*self.keys, inner_slice).orderBy(*self.order)
         mended = {
-            name: F.when(F.col(edge), shift.over(across)).otherwise(F.col(name))
-            for name, shift, edge in wanted
+            name: F.when(at_cut, shift(source).over(across)).otherwise(F.col(name))
+            for at_cut, shift, copies in ((opens, F.lag, before), (closes, F.lead, after))
+            for name, source in copies.items()
         }
-        return sliced.withColumns(mended).drop("_slice", "_opens", "_closes")
-
-    def running(
-        self, rows: DataFrame, aggregate: Callable[[str], Column], **values: Column
-    ) -> DataFrame:
-        """Add the running ``F.sum``, ``F.min`` or ``F.max`` of each value, up to its own row.
-
-        A sliced ordering reads ``rows`` twice: once only to summarize the slices.
-        """
-        rows = rows.withColumns(values)
-        if self.slice_by is None:
-            so_far = Window.partitionBy(*self.keys).orderBy(*self.order)
-            so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            return rows.withColumns({name: aggregate(name).over(so_far) for name in values})
-
-        rows = rows.withColumn("_slice", self.slice_by)
-        earlier = Window.partitionBy(*self.keys).orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        return within.withColumns(mended).drop("_has_before", "_has_after")
+
+    def running(self, rows: DataFrame, aggregate: Aggregate, **values: Column) -> DataFrame:
+        rows = rows.withColumns({**values, "_real": F.lit(True)})
+        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         # Each slice is opened by an extra row that stands for all earlier slices.
         carried = (
-            rows.groupBy(*self.keys, "_slice")
+            rows.groupBy(*self.keys, _SLICE)
             .agg(*(aggregate(name).alias(name) for name in values))
             .withColumns({name: aggregate(name).over(earlier) for name in values})
             .withColumn("_real", F.lit(False))
         )
-        opened = rows.withColumn("_real", F.lit(True)).unionByName(
-            carried, allowMissingColumns=True
-        )
-        per_slice = Ordering([*self.keys, "_slice"], ["_real", *self.order])
-        scanned = per_slice.running(opened, aggregate, **{name: F.col(name) for name in values})
-        return scanned.where("_real").drop("_slice", "_real")
+        opened = rows.unionByName(carried, allowMissingColumns=True)
+        within = Ordering([*self.keys, _SLICE], ["_real", *self.order])
+        scanned = within.running(opened, aggregate, **{name: F.col(name) for name in values})
+        return scanned.where("_real").drop("_real")
+
 
+Step = Callable[[DataFrame, Ordering], DataFrame]
 
-def slice_where_crowded(
-    rows: DataFrame, ordering: Ordering, step: Callable[[DataFrame, Ordering], DataFrame]
-) -> DataFrame:
-    """Apply ``step`` to all groups, paying for slices only in those that are crowded.
+
+def in_slices(rows: DataFrame, ordering: Ordering, step: Step) -> DataFrame:
+    """Apply ``step`` with every group sliced. It must keep unknown columns while it orders rows.
+
+    Range partitioning finds even slices however the rows cluster. They are written down before
+    use, because a recomputation could draw their borders elsewhere.
+    """
+    ranges = rows.repartitionByRange(*ordering.keys, *ordering.order)
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
+    return step(sliced, _SlicedOrdering(ordering.keys, ordering.order)).drop(_SLICE)
+
+
+def running_sums(rows: DataFrame, ordering: Ordering, **values: Column) -> DataFrame:
+    """Running sums over groups of any size. Summing 1 numbers the rows."""
+    return in_slices(rows, ordering, lambda sliced, along: along.running(sliced, F.sum, **values))
+
+
+def slice_where_crowded(rows: DataFrame, ordering: Ordering, step: Step) -> DataFrame:
+    """Apply ``step`` to the distinct rows, paying for slices only in groups that are crowded.
 
     This suits keys such as tickets, where nearly every group is tiny but one may be huge. The
-    groups are counted first, which runs one narrow Spark job.
+    groups are counted first, which runs one narrow Spark job. Ordinary groups then need a single
+    shuffle, for both the removal of repeats and all windows.
     """
+
+    def whole(groups: DataFrame) -> DataFrame:
+        return step(groups.repartition(*ordering.keys).distinct(), ordering)
+
+    def sliced(groups: DataFrame) -> DataFrame:
+        return in_slices(groups.distinct(), ordering, step)
+
     group = F.xxhash64(*ordering.keys)
     sizes = rows.groupBy(group.alias("group")).count()
     listed = sizes.where(F.col("count") > CROWDED_ROWS).take(MAX_LISTED_GROUPS + 1)
-    whole = replace(ordering, slice_by=None)
     if not listed:
-        return step(rows, whole)
+        return whole(rows)
     if len(listed) > MAX_LISTED_GROUPS:
-        return step(rows, ordering)
+        return sliced(rows)
     crowded = group.isin([row["group"] for row in listed])
-    return step(rows.where(~crowded), whole).unionByName(step(rows.where(crowded), ordering))
-
-
-def running_sums_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Running sums along an order that has no natural slices; summing 1 numbers the rows.
-
-    Spark's range partitioning supplies slices of even size. They are written down before use,
-    because a recomputation could draw their borders elsewhere.
-    """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ordering = Ordering(keys, order, slice_by=F.col("_range"))
-    return ordering.running(materialize(ranges), F.sum, **values).drop("_range")
+    return whole(rows.where(~crowded)).unionByName(sliced(rows.where(crowded)))

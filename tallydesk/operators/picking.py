@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def row_number(keys: Sequence[str], *order: Column | str) -> Column:
+    """A row's position within its key, from 1. Unless limited, it needs groups that are short."""
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, number: str
 ) -> DataFrame:
@@ -16,8 +21,7 @@ def first_rows(
     Spark applies a limit on ``row_number`` before the shuffle too (a partial
     ``WindowGroupLimit``), so each task sends at most ``count`` rows per key.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(number, position).where(F.col(number) <= count)
+    return rows.withColumn(number, row_number(keys, *order)).where(F.col(number) <= count)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from tallydesk.functions.measures import (
     present,
     two_places,
 )
+from tallydesk.operators.ordered import Ordering, running_sums
 from tallydesk.operators.picking import first_rows, with_group_size
 from tallydesk.sources.scratch import materialize
 
@@ -47,8 +48,13 @@ def close_rates(
 def agent_scorecard(
     cohort: DataFrame, by: Sequence[str] = (), rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The close rates of a cohort, best first."""
-    return close_rates(cohort, by, rules).orderBy(*by, F.desc("close_pct"), "assignee")
+    """The close rates of a cohort, with ``row_no`` 1 for the best.
+
+    Unlike queues and channels, assignees grow with the data, so many tasks number one scorecard.
+    """
+    best_first = Ordering(by, [F.desc("close_pct"), "assignee"])
+    numbered = running_sums(close_rates(cohort, by, rules), best_first, row_no=F.lit(1))
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def monthly_scorecards(tickets: DataFrame, rules: ReportRules = DEFAULT_RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from tallydesk.config import DEFAULT_RULES, ZONE, DayRange, ReportRules
 from tallydesk.functions.clock import during, elapsed_hours, local_day, local_hour
 from tallydesk.functions.labels import day_part
 from tallydesk.functions.measures import is_resolved, present
-from tallydesk.operators.picking import first_rows, with_group_size
+from tallydesk.operators.picking import first_rows, row_number, with_group_size
 from tallydesk.sources.schemas import TICKET_COLUMNS
 
 DETAIL_COLUMNS = (*(name for name in TICKET_COLUMNS if name != "project"), "ttr_hours")
@@ -64,13 +64,13 @@ def ticket_facts(tickets: DataFrame, zone: str = ZONE) -> DataFrame:
 
 
 def unresolved_by_channel(cohort: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Unresolved tickets per channel, most first. Tickets without a channel are left out."""
+    """Unresolved tickets per channel, if they have one, with ``row_no`` 1 for the fullest."""
     return (
         unresolved(cohort)
         .where(present("channel"))
         .groupBy(*by, "channel")
         .agg(F.count("*").alias("unresolved_count"))
-        .orderBy(*by, F.desc("unresolved_count"), "channel")
+        .withColumn("row_no", row_number(by, F.desc("unresolved_count"), "channel"))
     )
 
 

@@ -11,7 +11,8 @@ from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming import combined, contacts, tickets
-from tallydesk.streaming.job import LiveJob, replay
+from tallydesk.streaming.job import LiveJob
+from tallydesk.streaming.replay import replay
 
 
 def _replay(spark: SparkSession, data_dir: str, job: type[LiveJob], *settings: Any) -> DataFrame:

@@ -10,9 +10,8 @@ from tallydesk.jobs import reports, revisions
 from tallydesk.jobs.backfill import backfill, published_row_counts
 from tallydesk.jobs.daily import run_daily_reports
 from tallydesk.jobs.intake import Intake
-from tallydesk.operators.contacts import daily_figures
+from tallydesk.operators import contacts, scorecards, tickets, volume
 from tallydesk.operators.history import current_versions
-from tallydesk.operators.tickets import daily_cohorts
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, QUEUE_PAGES
@@ -32,7 +31,8 @@ def contacts_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the phone queues by their contacts on each day."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
     intake.judge_all(QUEUE_PAGES, METRIC_PAGES)
-    report = reports.queue_report(daily_figures(intake.metrics(), intake.queues()))
+    figures = contacts.daily_figures(intake.metrics(), intake.queues())
+    report = contacts.contacts_by_queue(figures, reports.BY_DAY)
     return reports.publish_report(intake.warehouse, reports.QUEUES, report)
 
 
@@ -46,14 +46,14 @@ def backlog_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade each assignee on how many of each day's tickets they closed, and how fast."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
-    report = reports.scorecard_report(daily_cohorts(intake.tickets()))
+    report = scorecards.agent_scorecard(tickets.daily_cohorts(intake.tickets()), reports.BY_DAY)
     return reports.publish_report(intake.warehouse, reports.SCORECARD, report)
 
 
 def unresolved_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each day's still-open tickets per intake channel."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
-    report = reports.channel_report(daily_cohorts(intake.tickets()))
+    report = tickets.unresolved_by_channel(tickets.daily_cohorts(intake.tickets()), reports.BY_DAY)
     return reports.publish_report(intake.warehouse, reports.CHANNELS, report)
 
 
@@ -62,16 +62,17 @@ def hourly_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     intake = Intake(Warehouse.scratch(spark), data_dir)
     intake.judge_all(QUEUE_PAGES, METRIC_PAGES, ISSUE_PAGES)
     arrivals = intake.tickets().select("project", "channel", "created")
-    cohorts = materialize(daily_cohorts(arrivals))
-    figures = daily_figures(intake.metrics(), intake.queues())
-    report = reports.volume_report(cohorts, figures, cohorts.select("report_day").distinct())
+    cohorts = materialize(tickets.daily_cohorts(arrivals))
+    figures = contacts.daily_figures(intake.metrics(), intake.queues())
+    days = cohorts.select(*reports.BY_DAY).distinct()
+    report = volume.pivot_day_parts(volume.channel_hours(cohorts, figures, days))
     return reports.publish_report(intake.warehouse, reports.VOLUME, report)
 
 
 def unresolved_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each day's still-open tickets as CSV and read the export back."""
     intake = Intake(Warehouse.scratch(spark), data_dir)
-    report = reports.details_report(daily_cohorts(intake.tickets()))
+    report = tickets.unresolved_details(tickets.daily_cohorts(intake.tickets()), reports.BY_DAY)
     return reports.publish_report(intake.warehouse, reports.DETAILS, report)
 
 

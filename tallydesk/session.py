@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the split costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default INT96 has no statistics, so a time filter could not skip any file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs and micro-batches repeat a few hundred generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Isolation gives every stream its own class loader, which compiles those classes again.

@@ -36,12 +36,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new text file appear whole or not at all."""
-        draft, target = self._path(f".draft-{uuid4().hex}"), self._path(name)
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished draft, a file or a folder, a name that is not taken yet."""
+        target = self._path(name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(f"{target} was created by another writer")

@@ -17,7 +17,12 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-WRITE_OPTIONS = {"parquet": {}, "json": _MICROSECONDS, "csv": _CSV_DIALECT}
+WRITE_OPTIONS = {
+    # Narrow rows would put millions into one row group, which a single task then has to read.
+    "parquet": {"parquet.block.row.count.limit": "200000"},
+    "json": _MICROSECONDS,
+    "csv": _CSV_DIALECT,
+}
 READ_OPTIONS = {
     "parquet": {},
     "json": {"mode": "FAILFAST"},

@@ -1,11 +1,22 @@
-"""Reading the input tables of a data folder, each stored as ``<name>.<format>``."""
+"""Reading the input tables of a data folder.
+
+An input is the table ``<name>`` that a load job has published there, or else a file or a folder
+of files named ``<name>.<format>``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tallydesk.sources.folder import Folder
 from tallydesk.sources.formats import READ_OPTIONS, reader, writer
 from tallydesk.sources.schemas import SCHEMAS
+from tallydesk.sources.tables import Table
 
 
 def _location(data_dir: str, name: str, file_format: str) -> str:
@@ -16,6 +27,9 @@ def read_input(
     spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet"
 ) -> DataFrame:
     """One input table with its declared schema."""
+    published = Table(spark, f"{data_dir}/{name}")
+    if published.exists:
+        return published.read().to(StructType.fromDDL(SCHEMAS[name]))
     return reader(spark, SCHEMAS[name], file_format).load(_location(data_dir, name, file_format))
 
 
@@ -44,6 +58,7 @@ def stream_input(
 ) -> DataFrame:
     """An input folder as a stream of the files that land in it."""
     stream = spark.readStream.format(file_format).schema(SCHEMAS[name])
+    stream = stream.option("recursiveFileLookup", "true")
     if files_per_batch is not None:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
     return stream.options(**READ_OPTIONS[file_format]).load(_location(data_dir, name, file_format))
@@ -52,3 +67,11 @@ def stream_input(
 def land(rows: DataFrame, data_dir: str, name: str, file_format: str = "parquet") -> None:
     """Add ``rows`` to an input folder as new files; ``json`` lands splittable JSON Lines."""
     writer(rows, file_format).mode("append").save(_location(data_dir, name, file_format))
+
+
+def prepare_delivery(rows: DataFrame, data_dir: str, name: str) -> Callable[[], None]:
+    """Write ``rows`` out of sight, and return a function that shows a stream all of them."""
+    delivery = uuid4().hex
+    writer(rows, "parquet").save(f"{data_dir}/prepared/{delivery}")
+    inbox = Folder(rows.sparkSession, data_dir)
+    return partial(inbox.reveal, f"prepared/{delivery}", f"{name}.parquet/{delivery}")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallydesk.config import STANDARD_QUEUE_TYPE
 from tallydesk.functions.parsing import parse_instant
 from tallydesk.operators.picking import latest
-from tallydesk.sources.schemas import TICKET_COLUMNS
+from tallydesk.sources.schemas import METRIC_KEY, TICKET_COLUMNS
 
 # The issue fields that the reports read. The tracker's three custom fields hold the customer
 # organizations (10002), the intake channel (10035) and the first-level transfer date (10300).
@@ -33,7 +33,6 @@ ISSUE_FIELDS = {
 
 # Of two entries for the same thing, the one that is later in this order wins.
 FETCH_ORDER = ("fetched_at", "page_id", "entry_no")
-METRIC_KEY = ("hour_start", "queue_id", "agent_id")
 
 _HTTP_OK = 200
 _USABLE_VERDICTS = ("ok", "empty")

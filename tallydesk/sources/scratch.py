@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk.sources.formats import reader, writer
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -44,8 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    writer(rows, "parquet").save(path)
+    return reader(spark, rows.schema, "parquet").load(path)
 
 
 @contextmanager

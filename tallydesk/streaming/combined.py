@@ -14,7 +14,6 @@ from tallydesk.functions.clock import MICROS_PER_SECOND, local_day, local_hour,
 from tallydesk.functions.labels import day_part
 from tallydesk.functions.measures import present
 from tallydesk.jobs.backfill import completed_days, published_row_counts
-from tallydesk.jobs.loads import KEY_BLOCK, append_unseen
 from tallydesk.jobs.reports import publish_days
 from tallydesk.operators.contacts import exclude_queues, hourly_contacts, in_queues
 from tallydesk.operators.history import VERSION_ORDER
@@ -22,6 +21,7 @@ from tallydesk.operators.picking import latest
 from tallydesk.operators.spines import day_spine
 from tallydesk.operators.tickets import daily_cohorts, only_channels
 from tallydesk.session import run_together
+from tallydesk.sources.keyed import KEY_BLOCK, append_unseen
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob, advance_clock
 from tallydesk.streaming.state import CurrentTickets, SeenContacts, add_counts, is_applied

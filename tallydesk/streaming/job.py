@@ -1,20 +1,16 @@
-"""What all live jobs have in common: how they start, and how stored feeds are replayed."""
+"""What all live jobs have in common."""
 
 from __future__ import annotations
 
-import functools
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydesk.session import run_together
-from tallydesk.sources.inputs import land, read_input, stream_input
-from tallydesk.sources.scratch import scratch_folder
 from tallydesk.sources.tables import Warehouse
 
 Batch = Mapping[str, DataFrame]
@@ -43,7 +39,7 @@ class LiveJob(ABC):
         """Start on one stream per feed, or resume from the progress saved in the warehouse."""
         columns = {feed: streams[feed].columns for feed in self.feeds}
         tagged = (streams[feed].withColumn("feed", F.lit(feed)) for feed in self.feeds)
-        merged = functools.reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
         def split_and_apply(rows: DataFrame, batch_id: int) -> None:
             batch = {
@@ -61,32 +57,3 @@ def advance_clock(clock: int | None, batch: Batch, feed: str) -> int | None:
     """A feed's own time in epoch microseconds: its latest arrival, in this batch or before."""
     latest = batch[feed].agg(F.unix_micros(F.max(ARRIVAL[feed]))).first()[0]
     return max((time for time in (clock, latest) if time is not None), default=None)
-
-
-def _in_arrival_order(rows: DataFrame, arrival: str, parts: int) -> list[DataFrame]:
-    position = F.col(arrival).cast("long")
-    shares = [number / parts for number in range(1, parts + 1)]
-    ends = rows.agg(F.percentile_approx(position, shares)).first()[0] or []
-    part = sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return [rows.where(part == number) for number in range(parts)]
-
-
-def replay(open_job: Callable[[], LiveJob], data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Build a live job's tables from stored feeds, in arrival order, and return its result.
-
-    Each delivery lands as files and is taken in by a run of its own, as under a scheduler: the
-    job is opened anew, resumes from its saved progress, catches up and stops.
-    """
-    job = open_job()
-    spark = job.warehouse.spark
-    inbox = scratch_folder(spark, "inbox")
-    parts = {
-        feed: _in_arrival_order(read_input(spark, data_dir, feed), ARRIVAL[feed], deliveries)
-        for feed in job.feeds
-    }
-    for number in range(deliveries):
-        run_together(spark, [partial(land, parts[feed][number], inbox, feed) for feed in parts])
-        streams = {feed: stream_input(spark, inbox, feed) for feed in parts}
-        job.start(streams, availableNow=True).awaitTermination()
-        job = open_job()
-    return job.result()

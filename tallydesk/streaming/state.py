@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallydesk.functions.clock import local_week
 from tallydesk.functions.measures import present
-from tallydesk.jobs.loads import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
+from tallydesk.sources.keyed import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.sources.tables import Table, Warehouse
 
 
@@ -71,7 +71,7 @@ class CurrentTickets:
 
     def __init__(self, warehouse: Warehouse, order: Sequence[str] = VERSION_ORDER) -> None:
         self.table = warehouse.table("current_tickets", partition_by=KEY_BLOCK)
-        self._summaries = warehouse.table("state/block_summaries", partition_by=KEY_BLOCK)
+        self._summaries = warehouse.table("state/block_summaries")
         self._order = order
 
     def merge(self, versions: DataFrame, batch_id: int) -> list[int]:
@@ -93,5 +93,7 @@ class CurrentTickets:
         adjusted, so a ticket that reopens or moves needs no retraction, even under a minimum.
         """
         blocks = self.merge(versions, batch_id)
-        self._summaries.replace_partitions(summarize(self.table.read(blocks)), blocks)
+        renewed = summarize(self.table.read(blocks))
+        kept = self._summaries.read(like=renewed).where(~F.col(KEY_BLOCK).isin(blocks))
+        self._summaries.replace(kept.unionByName(renewed))
         return self._summaries.read().drop(KEY_BLOCK)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from tallydesk.config import ZONE, DayRange
 from tallydesk.functions.clock import micros, shifted
 from tallydesk.functions.measures import present
-from tallydesk.jobs.loads import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.operators.backlog import daily_flows, ledgers_from_flows
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.tickets import unresolved
 from tallydesk.sources import pages
 from tallydesk.sources.inputs import spread
+from tallydesk.sources.keyed import KEY_BLOCK, append_unseen, with_key_block
 from tallydesk.sources.schemas import TICKET_COLUMNS
 from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse

@@ -12,21 +12,18 @@ from pyspark.sql import functions as F
 
 from tallydesk.operators import ordered
 from tallydesk.operators.graphs import connected_components, follow_to_roots
-from tallydesk.operators.ordered import Ordering, running_sums_by_range, slice_where_crowded
+from tallydesk.operators.ordered import Ordering, in_slices, running_sums, slice_where_crowded
 from tallydesk.operators.percentiles import exact_percentiles
 from tests.compare import assert_same_rows
 from tests.rows import frame
 
 SCHEMA = "key string, position int, value bigint"
-
-
-def sliced():
-    return Ordering(["key"], ["position"], slice_by=F.floor(F.col("position") / 8))
+ORDERING = Ordering(["key"], ["position"])
 
 
 @pytest.fixture(scope="module")
 def rows():
-    """One key with half of the rows, a null key, null values and slices of every size."""
+    """One key with half of the rows, a null key and null values."""
     draw = random.Random(7)
     keys = ["hot"] * 4 + [None, "", "a", "b"]
     positions = sorted(draw.sample(range(-200, 600), 300))
@@ -50,18 +47,32 @@ def add_neighbours(data, ordering):
     return ordering.neighbours(data, before={"before": "value"}, after={"after": "value"})
 
 
-def test_neighbours_are_found_across_slices(spark, rows):
-    assert_same_rows(add_neighbours(frame(spark, SCHEMA, rows), sliced()), with_neighbours(rows))
+@pytest.mark.parametrize("count", [14, 300])
+def test_neighbours_are_found_across_slices(uncoalesced, rows, count):
+    result = in_slices(frame(uncoalesced, SCHEMA, rows[:count]), ORDERING, add_neighbours)
+    assert_same_rows(result, with_neighbours(rows[:count]))
+
+
+def test_a_hot_key_is_cut_into_even_slices(uncoalesced, rows):
+    def slice_sizes(sliced, _):
+        return sliced.groupBy("key", "_slice").count()
+
+    sizes = in_slices(frame(uncoalesced, SCHEMA, rows), ORDERING, slice_sizes)
+    assert sizes.agg(F.max("count")).first()[0] <= len(rows) / 6
 
 
 @pytest.mark.parametrize("aggregate, fold", [(F.sum, sum), (F.min, min), (F.max, max)])
-def test_running_values_are_carried_across_slices(spark, rows, aggregate, fold):
+def test_running_values_are_carried_across_slices(uncoalesced, rows, aggregate, fold):
     expected = []
     for group in by_key(rows):
         for count, row in enumerate(group, start=1):
             so_far = [value for _, _, value in group[:count] if value is not None]
             expected.append((*row, fold(so_far) if so_far else None))
-    scanned = sliced().running(frame(spark, SCHEMA, rows), aggregate, so_far=F.col("value"))
+    scanned = in_slices(
+        frame(uncoalesced, SCHEMA, rows),
+        ORDERING,
+        lambda sliced, ordering: ordering.running(sliced, aggregate, so_far=F.col("value")),
+    )
     assert_same_rows(scanned, expected)
 
 
@@ -77,27 +88,25 @@ def test_only_crowded_groups_are_sliced(
     groups = {}
 
     def step(data, ordering):
-        way = "whole" if ordering.slice_by is None else "sliced"
+        way = "whole" if ordering is ORDERING else "sliced"
         groups[way] = data.select("key").distinct().count()
-        return add_neighbours(ordering.distinct(data), ordering)
+        return add_neighbours(data, ordering)
 
-    result = slice_where_crowded(frame(spark, SCHEMA, rows + rows[:40]), sliced(), step)
+    result = slice_where_crowded(frame(spark, SCHEMA, rows + rows[:40]), ORDERING, step)
     assert_same_rows(result, with_neighbours(rows))
     assert groups == treatment
 
 
 def test_rows_are_numbered_across_range_partitions(uncoalesced, rows):
-    numbered = running_sums_by_range(
-        frame(uncoalesced, SCHEMA, rows), ["key"], [F.desc("position")], row_no=F.lit(1)
-    )
+    backwards = Ordering(["key"], [F.desc("position")])
+    numbered = running_sums(frame(uncoalesced, SCHEMA, rows), backwards, row_no=F.lit(1))
     expected = [(*row, n) for group in by_key(rows) for n, row in enumerate(group[::-1], start=1)]
     assert_same_rows(numbered, expected)
 
 
 def test_a_running_sum_over_all_rows_spans_range_partitions(uncoalesced, rows):
-    summed = running_sums_by_range(
-        frame(uncoalesced, SCHEMA, rows), [], ["position"], total=F.col("position")
-    )
+    ungrouped = Ordering([], ["position"])
+    summed = running_sums(frame(uncoalesced, SCHEMA, rows), ungrouped, total=F.col("position"))
     totals = accumulate(position for _, position, _ in rows)
     assert len(summed.inputFiles()) > 1
     assert_same_rows(summed, [(*row, total) for row, total in zip(rows, totals)])

@@ -57,6 +57,12 @@ def enriched(spark, metrics):
     return enrich_contacts(frame(spark, "contact_metrics", metrics), agents, queues)
 
 
+def in_order(report):
+    rows = rows_of(report.orderBy("row_no"))
+    assert [row[-1] for row in rows] == list(range(1, len(rows) + 1))
+    return [row[:-1] for row in rows]
+
+
 def busy_parts(matrix):
     assert matrix.columns == ["channel", *DAY_PARTS]
     return [
@@ -67,12 +73,12 @@ def busy_parts(matrix):
 
 def test_contacts_by_queue_leaves_out_excluded_and_unknown_queues(spark):
     report = contacts_by_queue(enriched(spark, METRICS))
-    assert rows_of(report) == [("Billing", 5), ("Technical", 4)]
+    assert in_order(report) == [("Billing", 5), ("Technical", 4)]
 
 
 def test_tenths_that_add_up_to_a_contact_are_not_truncated_away(spark):
     tenths = enriched(spark, [("q1", "a1", 0.1, at("2023-08-20 06:00"))] * 10).coalesce(1)
-    assert rows_of(contacts_by_queue(tenths)) == [("Billing", 1)]
+    assert in_order(contacts_by_queue(tenths)) == [("Billing", 1)]
 
 
 def test_ledger_has_idle_days_and_stops_at_the_run_date(tickets):
@@ -96,7 +102,7 @@ def test_ledger_of_an_empty_range_has_no_rows(tickets, end):
 
 
 def test_scorecard_is_ordered_by_close_rate(cohort):
-    assert rows_of(agent_scorecard(cohort)) == [
+    assert in_order(agent_scorecard(cohort)) == [
         ("B", 1, 1, 5.0, 100.0, "100.0%", "green"),
         ("A", 4, 3, 2.0, 75.0, "75.0%", "amber"),
         ("C", 2, 0, None, 0.0, "0.0%", "red"),
@@ -106,11 +112,11 @@ def test_scorecard_is_ordered_by_close_rate(cohort):
 def test_rules_choose_the_project_zone_and_bands(tickets):
     rules = ReportRules(zone="Pacific/Auckland", project="10001", green_from=101)
     report = agent_scorecard(daily_cohorts(tickets, rules), ["report_day"], rules)
-    assert rows_of(report) == [(date(2023, 8, 21), "A", 1, 1, 1.0, 100.0, "100.0%", "amber")]
+    assert in_order(report) == [(date(2023, 8, 21), "A", 1, 1, 1.0, 100.0, "100.0%", "amber")]
 
 
 def test_unresolved_by_channel_counts_a_missing_status_but_no_missing_channel(cohort):
-    assert rows_of(unresolved_by_channel(cohort)) == [("Portal", 2), ("Email", 1)]
+    assert in_order(unresolved_by_channel(cohort)) == [("Portal", 2), ("Email", 1)]
 
 
 def test_details_list_a_closed_ticket_with_its_time_to_resolve(cohort):
