@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,7 +25,7 @@ from tallydesk.streaming.job import LiveJob
 
 
 class UsageError(ValueError):
-    """The chosen job needs an option that was not given."""
+    """The command line lacks an option, or names something that is not there."""
 
 
 class Run:
@@ -41,6 +42,13 @@ class Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.out)
 
+    @property
+    def table(self) -> Table:
+        table = Table(self.spark, self.args.table)
+        if not table.exists:
+            raise UsageError(f"nothing has been published at {table.path}")
+        return table
+
     @property
     def intake(self) -> Intake:
         return Intake(self.warehouse, self.args.data, self.args.format, self.args.strict)
@@ -151,23 +159,29 @@ def _list(run: Run) -> None:
 
 def _show(run: Run) -> None:
     """Print the start of a published table."""
-    Table(run.spark, run.args.table).read(run.args.partitions).show(truncate=False)
+    run.table.read(run.args.partitions).show(truncate=False)
 
 
 def _folders(run: Run) -> None:
     """Print the folders that hold a published table's files, for other tools to pick up."""
-    table = Table(run.spark, run.args.table)
+    table = run.table
     for folder in table.superseded() if run.args.superseded else table.folders(run.args.partitions):
         print(f"{table.path}/{folder}")
 
 
+def _zone(name: str) -> str:
+    if name not in available_timezones():
+        raise ArgumentTypeError(f"{name} is not a time zone such as {DEFAULT_RULES.zone}")
+    return name
+
+
 def _job_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     add = options.add_argument
     add("--data", required=True, help="folder with the inputs, each named <table>.<format>")
     add("--out", required=True, help="warehouse folder to publish in")
     add("--format", choices=FORMATS, default="parquet", help="format of the inputs")
-    add("--zone", default=DEFAULT_RULES.zone, help="time zone of report days (%(default)s)")
+    add("--zone", type=_zone, default=DEFAULT_RULES.zone, help="of report days (%(default)s)")
     add("--project", default=DEFAULT_RULES.project, help="project to report on (%(default)s)")
     add("--excluded-queues", nargs="*", default=DEFAULT_RULES.excluded_queues, metavar="NAME")
     return options
@@ -237,7 +251,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.action(Run(args))
-    except (UsageError, UnusablePagesError, FileNotFoundError) as error:
+    except (UsageError, UnusablePagesError) as error:
         print(f"tallydesk: {error}", file=sys.stderr)
         return 1
     return 0

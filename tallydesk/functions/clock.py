@@ -10,13 +10,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallydesk.config import ONE_HOUR, DayRange
+from tallydesk.config import ONE_DAY, ONE_HOUR, DayRange
 
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
+# 5 January 1970, in days since the epoch.
+_FIRST_MONDAY = 4
+
 
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
@@ -80,6 +83,11 @@ def during(column: str, days: DayRange, zone: str) -> Column:
     return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))
 
 
+def is_later(instant: Column, other: Column) -> Column:
+    """Whether ``instant`` is strictly later, where a missing time is earlier than any other."""
+    return F.coalesce(instant > other, instant.isNotNull())
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)
@@ -90,6 +98,20 @@ def elapsed_hours(start: Column | str, end: Column | str) -> Column:
     return elapsed_micros(start, end) / MICROS_PER_HOUR
 
 
+def office_micros(start: Column | str, end: Column | str, zone: str, hours: range) -> Column:
+    """Microseconds from ``start`` to ``end`` within the clock ``hours`` of Monday to Friday."""
+    day, office_day = micros(ONE_DAY), len(hours) * MICROS_PER_HOUR
+
+    def since_first_monday(instant: Column | str) -> Column:
+        time_of_day = F.pmod(F.unix_micros(F.from_utc_timestamp(instant, zone)), F.lit(day))
+        days = F.unix_date(local_day(instant, zone)) - _FIRST_MONDAY
+        since_opening = F.greatest(time_of_day - hours.start * MICROS_PER_HOUR, F.lit(0))
+        in_week = F.pmod(days, F.lit(7)) * office_day + F.least(since_opening, F.lit(office_day))
+        return F.floor(days / 7) * 5 * office_day + F.least(in_week, F.lit(5 * office_day))
+
+    return since_first_monday(end) - since_first_monday(start)
+
+
 def mean_hours(duration_micros: Column) -> Column:
     """Aggregate: the mean of the non-null durations in hours, null if there are none.
 

@@ -14,11 +14,11 @@ from tallydesk.config import ZONE
 from tallydesk.functions.clock import local_day, local_hour, week_day
 from tallydesk.functions.measures import present
 from tallydesk.operators.spines import single_row
-from tallydesk.operators.tickets import timed_resolutions
+from tallydesk.operators.tickets import usable_resolutions
 from tallydesk.sources.scratch import materialize
 
-# The most coefficients that Spark's generalized linear solver accepts.
-MAX_TRAITS = 4_096
+# The solver's work grows with the square of this. Rarer traits are treated like unseen ones.
+MAX_TRAITS = 1_000
 RIDGE = 0.002
 # Predictions are rounded above the solver's floating-point noise, so that reruns agree.
 _DIGITS = 6
@@ -76,11 +76,6 @@ class IntakeModel:
         return scored.select(*tickets.columns, F.round("prediction", _DIGITS).alias(name))
 
 
-def usable_resolutions(tickets: DataFrame) -> DataFrame:
-    """The closed tickets whose ``ttr_hours`` is known and not negative."""
-    return timed_resolutions(tickets).where(F.col("ttr_hours") >= 0)
-
-
 def fit_resolution_time(tickets: DataFrame, zone: str = ZONE) -> IntakeModel:
     """Learn ``ln(1 + hours to resolve)``, on which scale the long tail does not dominate."""
     return IntakeModel.fit(usable_resolutions(tickets), F.log1p("ttr_hours"), "gaussian", zone)

@@ -7,11 +7,12 @@ reduced to one row per key and day first, so every window is bounded by the cale
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.config import DEFAULT_RULES, ZONE, DayRange, ReportRules
+from tallydesk.config import DEFAULT_RULES, ZONE, DayRange, ReportRules, midnight
 from tallydesk.functions.clock import during, local_day
 from tallydesk.functions.measures import present
 from tallydesk.operators.spines import for_each_day, single_row
@@ -85,24 +86,44 @@ def organization_ledgers(tickets: DataFrame, zone: str = ZONE) -> DataFrame:
     return running_balance(flows, by).withColumn("peak_total", peak)
 
 
-def _open_by_creation_day(tickets: DataFrame, days: DayRange, zone: str) -> DataFrame:
-    """How many of a project's tickets from each ``created_day`` were open at the end of ``day``."""
-    start, end = days.bounds(zone)
-    outlasts_start = F.col("resolved").isNull() | (F.col("resolved") >= F.lit(start))
-    lifetimes = tickets.where((F.col("created") < F.lit(end)) & outlasts_start).select(
-        "project",
-        local_day("created", zone).alias("created_day"),
-        "created",
-        F.when(present("resolved"), F.greatest("created", "resolved")).alias("resolved"),
+def _unresolved_at(instant: Column) -> Column:
+    return F.col("resolved").isNull() | (F.col("resolved") >= instant)
+
+
+def opening_differences(
+    tickets: DataFrame, openings: DataFrame, first_day: date, zone: str = ZONE
+) -> DataFrame:
+    """Each project's hand-entered ``opening`` beside the tickets that were open that morning.
+
+    Every total of a ledger is off by that ``difference``, which is null for an unlisted project.
+    """
+    morning = F.lit(midnight(first_day, zone))
+    was_open = (F.col("created") < morning) & _unresolved_at(morning)
+    counted = tickets.where(present("project")).groupBy("project")
+    return (
+        openings.join(counted.agg(F.count_if(was_open).alias("open_tickets")), "project", "full")
+        .fillna(0, ["open_tickets"])
+        .withColumn("difference", F.col("opening") - F.col("open_tickets"))
     )
-    by = ["project", "created_day"]
-    levels = running_balance(daily_flows(lifetimes, by, zone).withColumn("opening", F.lit(0)), by)
+
+
+def open_at_day_end(tickets: DataFrame, by: Sequence[str], days: DayRange, zone: str) -> DataFrame:
+    """The ``total`` of tickets open at the end of each ``day``, where there were any.
+
+    No ticket is repeated for the days of its life. A key's level is worked out on the days when
+    it changes, and only that figure is repeated until the next change.
+    """
+    start, end = map(F.lit, days.bounds(zone))
+    not_before_creation = F.when(present("resolved"), F.greatest("created", "resolved"))
+    relevant = tickets.where((F.col("created") < end) & _unresolved_at(start))
+    flows = daily_flows(relevant.withColumn("resolved", not_before_creation), by, zone)
     next_change = F.lead("day").over(Window.partitionBy(*by).orderBy("day"))
     return (
-        levels.withColumn("first_day", F.greatest("day", F.lit(days.start)))
+        running_balance(flows.withColumn("opening", F.lit(0)), by)
+        .withColumn("first_day", F.greatest("day", F.lit(days.start)))
         .withColumn("last_day", F.date_sub(F.least(next_change, F.lit(days.end)), 1))
         .where((F.col("total") > 0) & (F.col("first_day") <= F.col("last_day")))
-        .select(*by, "total", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+        .select(*by, F.explode(F.sequence("first_day", "last_day")).alias("day"), "total")
     )
 
 
@@ -113,8 +134,9 @@ def backlog_ages(tickets: DataFrame, days: DayRange, zone: str = ZONE) -> DataFr
         name: age >= low if high is None else age.between(low, high)
         for name, (low, high) in AGE_BANDS.items()
     }
+    dated = tickets.withColumn("created_day", local_day("created", zone))
     return (
-        _open_by_creation_day(tickets, days, zone)
+        open_at_day_end(dated, ["project", "created_day"], days, zone)
         .groupBy("project", "day")
         .agg(
             F.sum("total").alias("open_tickets"),

@@ -9,9 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.config import DEFAULT_RULES, ReportRules
-from tallydesk.functions.clock import elapsed_micros, local_day, mean_hours
+from tallydesk.config import DEFAULT_RULES, ZONE, DayRange, ReportRules
+from tallydesk.functions.clock import (
+    MICROS_PER_HOUR,
+    elapsed_micros,
+    local_day,
+    local_week,
+    mean_hours,
+)
 from tallydesk.functions.measures import is_resolved, present
+from tallydesk.operators.backlog import open_at_day_end
 from tallydesk.operators.graphs import page_rank
 from tallydesk.operators.ordered import Ordering, Step, slice_where_crowded
 from tallydesk.operators.picking import latest
@@ -70,12 +77,27 @@ def validity_periods(updates: DataFrame) -> DataFrame:
     return _along_versions(updates, _periods, state)
 
 
+def _status_stays(updates: DataFrame) -> DataFrame:
+    return _along_versions(updates, _stays, F.struct("status_snapshot").alias("state"))
+
+
+def daily_status_counts(updates: DataFrame, days: DayRange, zone: str = ZONE) -> DataFrame:
+    """How many tickets stood in each status at the end of every day."""
+    stays = _status_stays(updates).select(
+        "state.status_snapshot",
+        F.col("updated").alias("created"),
+        F.col("left_at").alias("resolved"),
+    )
+    counts = open_at_day_end(stays, ["status_snapshot"], days, zone)
+    return counts.withColumnRenamed("total", "n_tickets")
+
+
 def status_transitions(updates: DataFrame) -> DataFrame:
     """How often tickets go from one status to another, and how long they wait before they do."""
-    stays = _along_versions(updates, _stays, F.struct("status_snapshot").alias("state"))
     moves_out = F.sum("moves").over(Window.partitionBy("from_status"))
     return (
-        stays.where(present("left_at"))
+        _status_stays(updates)
+        .where(present("left_at"))
         .groupBy(
             F.col("state.status_snapshot").alias("from_status"),
             F.col("next_state.status_snapshot").alias("to_status"),
@@ -165,6 +187,25 @@ def day_end_scorecards(updates: DataFrame, rules: ReportRules = DEFAULT_RULES) -
     )
 
 
+def assignment_waits(updates: DataFrame, zone: str = ZONE) -> DataFrame:
+    """How long tickets waited for their first assignee, by the week and channel they came in."""
+    first = F.min(F.struct(*VERSION_ORDER, "created", "channel"))
+    assigned_at = F.min(F.when(present("assignee"), F.col("updated")))
+    wait = elapsed_micros("first.created", "assigned_at")
+    return (
+        updates.where(present("updated", "created"))
+        .groupBy("ticket_key")
+        .agg(first.alias("first"), assigned_at.alias("assigned_at"))
+        .groupBy(local_week("first.created", zone).alias("week_start"), "first.channel")
+        .agg(
+            F.count("*").alias("n_tickets"),
+            F.count("assigned_at").alias("assigned"),
+            F.count_if(wait <= MICROS_PER_HOUR).alias("within_an_hour"),
+            mean_hours(wait).alias("avg_wait_hours"),
+        )
+    )
+
+
 def _handoffs(versions: DataFrame, ordering: Ordering) -> DataFrame:
     compared = ordering.neighbours(versions, before={"source": "assignee"})
     handed_on = compared.where(F.col("source") != F.col("assignee"))

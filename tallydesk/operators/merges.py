@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.functions.clock import is_later
 from tallydesk.sources.schemas import METRIC_KEY, TICKET_COLUMNS
 
 UNTOUCHED = "untouched"
@@ -46,7 +47,7 @@ def merge_tickets(stored: DataFrame, fetched: DataFrame) -> DataFrame:
     earlier than any time.
     """
     old, new = F.col("stored"), F.col("fetched")
-    is_newer = F.coalesce(new["updated"] > old["updated"], new["updated"].isNotNull())
+    is_newer = is_later(new["updated"], old["updated"])
     outcome = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), UNTOUCHED)

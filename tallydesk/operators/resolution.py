@@ -15,11 +15,14 @@ from tallydesk.functions.clock import (
     elapsed_micros,
     local_day,
     local_month,
+    mean_hours,
+    office_micros,
 )
+from tallydesk.functions.labels import OFFICE_HOURS
 from tallydesk.functions.measures import present
 from tallydesk.functions.parsing import parse_written_date
 from tallydesk.operators.percentiles import exact_percentiles
-from tallydesk.operators.tickets import timed_resolutions
+from tallydesk.operators.tickets import timed_resolutions, usable_resolutions
 from tallydesk.sources.scratch import materialize
 
 TTR_PERCENTILES = {"p50_hours": 50, "p90_hours": 90, "p99_hours": 99, "max_hours": 100}
@@ -43,6 +46,24 @@ def ttr_percentiles(tickets: DataFrame, zone: str = ZONE) -> DataFrame:
     return found.select(*keys, F.col("size").alias("n_tickets"), *hours)
 
 
+def office_hours_ttr(
+    tickets: DataFrame, zone: str = ZONE, hours: range = OFFICE_HOURS
+) -> DataFrame:
+    """Mean time to resolve with and without nights and weekends, by month and channel."""
+    worked = F.col("office_micros")
+    return (
+        usable_resolutions(tickets)
+        .withColumn("office_micros", office_micros("created", "resolved", zone, hours))
+        .groupBy(local_month("created", zone).alias("month_start"), "channel")
+        .agg(
+            F.count("*").alias("n_tickets"),
+            mean_hours(elapsed_micros("created", "resolved")).alias("avg_hours"),
+            mean_hours(worked).alias("avg_office_hours"),
+            F.count_if(worked <= len(hours) * MICROS_PER_HOUR).alias("within_office_day"),
+        )
+    )
+
+
 def survival_curves(tickets: DataFrame, as_of: datetime) -> DataFrame:
     """Kaplan-Meier share of each channel's tickets that is still open after each whole hour.
 
@@ -91,8 +112,8 @@ def case_mix_factors(tickets: DataFrame, iterations: int = 10) -> DataFrame:
     one row per kind.
     """
     cells = materialize(
-        timed_resolutions(tickets)
-        .where(present("assignee") & (F.col("ttr_hours") >= 0))
+        usable_resolutions(tickets)
+        .where(present("assignee"))
         .groupBy("assignee", "channel", "component")
         .agg(F.count("*").alias("n"), F.sum(F.log1p("ttr_hours")).alias("y"))
         .select("assignee", F.to_json(F.array("channel", "component")).alias("kind"), "n", "y")

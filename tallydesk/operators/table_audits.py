@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.config import DEFAULT_RULES, KNOWN_CHANNELS, RESOLVED_STATUS, ZONE, ReportRules
-from tallydesk.functions.clock import MICROS_PER_SECOND, elapsed_micros, local_day
+from tallydesk.functions.clock import MICROS_PER_SECOND, elapsed_micros, is_later, local_day
 from tallydesk.functions.measures import finite_or_zero, is_resolved, present
 from tallydesk.operators.contacts import is_excluded
+from tallydesk.operators.history import current_versions
 from tallydesk.operators.percentiles import reaches_percentile
 
 
@@ -38,6 +39,29 @@ def ticket_findings(tickets: DataFrame) -> DataFrame:
     return listed.where(present("finding"))
 
 
+def outdated_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
+    """The tickets of which the change feed has a later version than the stored table.
+
+    ``finding`` is ``not_stored``, ``closed_since``, ``reopened_since`` or ``changed_since``.
+    """
+    stored = tickets.select(
+        "ticket_key", F.col("updated").alias("stored_updated"), is_resolved().alias("was_closed")
+    )
+    was_closed = F.col("was_closed")
+    finding = (
+        F.when(was_closed.isNull(), "not_stored")
+        .when(was_closed == is_resolved(), "changed_since")
+        .when(was_closed, "reopened_since")
+        .otherwise("closed_since")
+    )
+    return (
+        current_versions(updates)
+        .join(stored, "ticket_key", "left")
+        .where(was_closed.isNull() | is_later(F.col("updated"), F.col("stored_updated")))
+        .select("ticket_key", finding.alias("finding"), "stored_updated", "updated")
+    )
+
+
 def unknown_ids(metrics: DataFrame, queues: DataFrame, agents: DataFrame) -> DataFrame:
     """The queue and agent ids that carry phone volume but are not in their dimension."""
     key = ["dimension", "missing_id"]

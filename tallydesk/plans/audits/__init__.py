@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.jobs.intake import Intake
 from tallydesk.operators import page_audits, table_audits
+from tallydesk.operators.backlog import opening_differences
 from tallydesk.operators.contacts import daily_figures
 from tallydesk.operators.tickets import daily_cohorts
 from tallydesk.plans import schedule
@@ -61,3 +62,16 @@ def report_totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late and how often contacts are delivered, to choose when to report a day."""
     return table_audits.delivery_lateness(read_input(spark, data_dir, "contacts"))
+
+
+def backlog_opening_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the ledgers' hand-entered opening balances against the stored tickets."""
+    read = partial(read_input, spark, data_dir)
+    first_day = schedule.LEDGER_DAYS.start
+    return opening_differences(read("tickets"), read("backlog_openings"), first_day)
+
+
+def outdated_stored_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tickets that reports from the stored table would miss or show in an old state."""
+    read = partial(read_input, spark, data_dir)
+    return table_audits.outdated_tickets(read("tickets"), read("ticket_updates"))

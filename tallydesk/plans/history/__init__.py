@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.jobs.loads import build_ticket_history
 from tallydesk.operators import history
+from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.tables import Warehouse
 
@@ -26,6 +27,17 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(read_input(spark, data_dir, "ticket_updates"))
 
 
+def status_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show in which statuses tickets stood at the end of every day, to see where work piles up."""
+    updates = read_input(spark, data_dir, "ticket_updates")
+    return history.daily_status_counts(updates, schedule.HISTORY)
+
+
+def time_to_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long tickets lie unassigned, which no scorecard shows."""
+    return history.assignment_waits(read_input(spark, data_dir, "ticket_updates"))
+
+
 def reopen_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whose resolutions do not hold, as a counterweight to the close rate."""
     return history.reopen_rates(read_input(spark, data_dir, "ticket_updates"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.config import KNOWN_CHANNELS, DayRange
 from tallydesk.models import channels, forecast, outcomes, routing, segments
+from tallydesk.operators.tickets import usable_resolutions
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.scratch import scratch_folder
@@ -36,7 +37,7 @@ def ttr_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict at intake how long a ticket will take to resolve."""
     tickets = read_input(spark, data_dir, "tickets")
     model = _saved(spark, outcomes.fit_resolution_time(tickets.where(_before_cut("resolved"))))
-    later = outcomes.usable_resolutions(tickets.where(~_before_cut()))
+    later = usable_resolutions(tickets.where(~_before_cut()))
     return outcomes.predict_resolution_time(model, later).select(
         "ticket_key", F.col("ttr_hours").alias("actual_hours"), "predicted_hours"
     )

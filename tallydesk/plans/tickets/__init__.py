@@ -39,6 +39,11 @@ def ttr_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution.ttr_percentiles(read_input(spark, data_dir, "tickets"))
 
 
+def office_hours_ttr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure resolution times in office hours, so that nights and weekends do not count."""
+    return resolution.office_hours_ttr(read_input(spark, data_dir, "tickets"))
+
+
 def resolution_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per channel the share of tickets that is still open after each hour."""
     return resolution.survival_curves(read_input(spark, data_dir, "tickets"), schedule.AS_OF)

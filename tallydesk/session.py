@@ -25,15 +25,36 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Without a limit, listing a table by day starts one task for every folder.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
+    # Every adaptive step describes its whole plan for the web page, which is off.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several JVM calls per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def _local_defaults(cores: int) -> dict[str, str]:
+    """Sizes that keep one machine's cores busy on inputs of a few megabytes."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+
+
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
+    if is_local(spark):
+        given = spark.sparkContext.getConf()
+        for key, value in _local_defaults(spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(key, given.get(key, value))
+    return spark
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

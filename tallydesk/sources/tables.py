@@ -44,6 +44,10 @@ class _Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("write=").partition("-")[0])
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
@@ -97,10 +101,11 @@ class Table:
         return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
 
     def superseded(self) -> list[str]:
-        """The data folders that are no longer current, for a retention job to expire."""
-        written = (leaf for name in self._folder.children() for leaf in self._leaves(name))
+        """The data folders that can never be current again, for a retention job to expire."""
+        writes = (name for name in self._folder.children() if name.startswith("write="))
+        ended = (name for name in writes if _version_of(name) <= self._manifest.version)
         current = set(self._manifest.folders)
-        return [leaf for leaf in written if leaf.startswith("write=") and leaf not in current]
+        return [leaf for name in ended for leaf in self._leaves(name) if leaf not in current]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions in which ``rows`` belong: one value per folder, however many rows."""
@@ -119,8 +124,8 @@ class Table:
 
     def last_change(self) -> tuple[DataFrame, list[str]]:
         """The rows that the latest change wrote, and the partitions that they are in."""
-        prefix = f"write={self._manifest.version}-"
-        written = [folder for folder in self.folders() if folder.startswith(prefix)]
+        version = self._manifest.version
+        written = [folder for folder in self.folders() if _version_of(folder) == version]
         return self._read(written), [_partition_of(folder) for folder in written]
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:

@@ -46,6 +46,13 @@ def test_a_job_says_which_option_it_lacks(folders, capsys):
     assert "--batch" in capsys.readouterr().err
 
 
+def test_a_missing_table_and_an_unknown_zone_are_refused(warehouse, folders, capsys):
+    assert main(["folders", f"{warehouse.path}/absent", "--superseded"]) == 1
+    assert "nothing has been published" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["load", "issues", *folders, "--zone", "Eastern"])
+
+
 def test_backfill_reports_its_steps(folders, capsys):
     days = ["--first-day", "2023-08-30", "--last-day", "2023-09-02"]
     main(["backfill", *folders, *days, "--days-per-step", "2", "--max-steps", "1"])

@@ -76,6 +76,7 @@ def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, wareh
 
     table = warehouse.table("t")
     assert (rows_of(table.read()), table.notes) == ([(MON, 1)], {"batch": 1})
+    assert table.superseded() == [], "an unpublished write could still be under way"
     table.append(days(spark, (WED, 3)))
     assert_same_rows(table.read(), [(MON, 1), (WED, 3)])
 
