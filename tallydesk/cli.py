@@ -5,8 +5,8 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
-from zoneinfo import available_timezones
+from datetime import date, datetime
+from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -111,8 +111,9 @@ LIVE_JOBS: dict[str, Callable[[Run], LiveJob]] = {
 def _daily(run: Run) -> None:
     """Publish yesterday's reports and the backlog ledger from landed pages."""
     args = run.args
+    run_date = args.run_date or datetime.now(ZoneInfo(args.zone)).date()
     ledger_days = DayRange(args.ledger_start, args.ledger_end)
-    manifest = run_daily_reports(run.intake, args.run_date, ledger_days, args.opening, run.rules)
+    manifest = run_daily_reports(run.intake, run_date, ledger_days, args.opening, run.rules)
     manifest.show(truncate=False)
 
 
@@ -208,9 +209,9 @@ def build_parser() -> ArgumentParser:
         return subparser.add_argument
 
     add = command("daily", _daily, _job_options())
-    add("--run-date", required=True, **day, help="the reports cover the day before")
+    add("--run-date", **day, help="the reports cover the day before (today)")
     add("--ledger-start", required=True, **day, help="first day of the ledger")
-    add("--ledger-end", required=True, **day, help="first day after the ledger")
+    add("--ledger-end", default=date.max, **day, help="first day after the ledger (none)")
     add("--opening", required=True, type=int, help="backlog at the start of the ledger")
     add("--strict", **strict)
 

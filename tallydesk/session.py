@@ -11,24 +11,26 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
+# Settings that are fixed once a session has started.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Jobs and micro-batches repeat a few hundred generated classes; the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolation gives every stream its own class loader, which compiles those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs several JVM calls per expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the split costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 has no statistics, so a time filter could not skip any file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Jobs and micro-batches repeat a few hundred generated classes; the default cache holds 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Isolation gives every stream its own class loader, which compiles those classes again.
-    "spark.sql.artifact.isolation.enabled": "false",
-    # Without a limit, listing a table by day starts one task for every folder.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Every adaptive step describes its whole plan for the web page, which is off.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every column costs several JVM calls per expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,6 +43,7 @@ def _local_defaults(cores: int) -> dict[str, str]:
     """Sizes that keep one machine's cores busy on inputs of a few megabytes."""
     return {
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         "spark.sql.files.openCostInBytes": "512k",
     }
@@ -48,12 +51,12 @@ def _local_defaults(cores: int) -> dict[str, str]:
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Results are the same in any other session."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
+    options = {**STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=options).getOrCreate()
-    if is_local(spark):
-        given = spark.sparkContext.getConf()
-        for key, value in _local_defaults(spark.sparkContext.defaultParallelism).items():
-            spark.conf.set(key, given.get(key, value))
+    local = _local_defaults(spark.sparkContext.defaultParallelism) if is_local(spark) else {}
+    chosen = spark.sparkContext.getConf()
+    for key, default in (SQL_DEFAULTS | local).items():
+        spark.conf.set(key, chosen.get(key, default))
     return spark
 
 

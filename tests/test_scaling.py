@@ -10,6 +10,7 @@ import pytest
 
 from tallydesk.operators import ordered
 from tallydesk.operators.backlog import backlog_ledger
+from tallydesk.operators.contacts import enrich_contacts
 from tallydesk.operators.history import current_versions, validity_periods
 from tallydesk.operators.scorecards import close_rates
 from tallydesk.operators.tickets import daily_cohorts
@@ -18,11 +19,12 @@ from tallydesk.plans.definitions import definition
 from tallydesk.sources import pages
 from tallydesk.sources.inputs import read_input
 from tests.compare import assert_matches_sql
+from tests.rows import frame
 
 
-def plan_of(frame) -> str:
+def plan_of(query) -> str:
     with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
+        query.explain("formatted")
     return text.getvalue()
 
 
@@ -79,6 +81,24 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, sample_dir):
     assert count_nodes(plan_of(enrich(cramped, sample_dir)), "BroadcastHashJoin") == 0
 
 
+def test_hot_agents_and_queues_are_split_when_they_cannot_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    metrics = session.range(0, 90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 1, 'q1', string(id % 500)) AS queue_id",
+        "if(id % 3 = 0, 'hot', string(id % 5000)) AS agent_id",
+        "sqrt(id) AS contacts_queued",
+        "timestamp_seconds(id * 3600) AS hour_start",
+    )
+    agents = session.range(5_000).selectExpr("string(id) AS agent_id", "'name' AS username")
+    enriched = enrich_contacts(metrics, agents, frame(session, "queues", [("q1", "Billing")]))
+    assert len(enriched.collect()) == 90_000
+    assert plan_of(enriched).count("Join(skew=true) LeftOuter") == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [
