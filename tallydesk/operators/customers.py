@@ -10,28 +10,32 @@ from pyspark.sql import functions as F
 from tallydesk.functions.clock import micros, shifted
 from tallydesk.functions.measures import is_resolved, present
 from tallydesk.operators.graphs import follow_to_roots
-from tallydesk.operators.ordered import Ordering, running_sums, slice_where_crowded
+from tallydesk.operators.ordered import Ordering, in_slices, slice_where_crowded
 from tallydesk.operators.spans import bucket_spans, merge_spans
 
 # Tickets of one organization on one component are taken to be about the same problem.
 PROBLEM = ("organization", "component")
 
 
+def _running_shares(volumes: DataFrame, ordering: Ordering) -> DataFrame:
+    own, so_far, total = F.col("n_tickets"), F.col("so_far"), F.col("total")
+    return (
+        ordering.running(volumes, F.sum, row_no=F.lit(1), so_far=own)
+        .withColumn("total", volumes.agg(F.sum(own)).scalar())
+        .withColumn("running_share", so_far / total)
+        .withColumn("in_top_80", (so_far - own) * 100 < total * 80)
+        .drop("so_far", "total")
+    )
+
+
 def organization_pareto(tickets: DataFrame) -> DataFrame:
     """All organizations by ticket volume, with their running share and the top 80% marked."""
-    known = tickets.where(present("organization"))
-    volumes = known.groupBy("organization").agg(
-        F.count("*").alias("n_tickets"), F.count_if(~is_resolved()).alias("unresolved")
-    )
-    by_volume = Ordering([], [F.desc("n_tickets"), "organization"])
-    ranked = running_sums(volumes, by_volume, row_no=F.lit(1), so_far=F.col("n_tickets"))
-    so_far, total = F.col("so_far"), F.col("total")
-    return ranked.withColumn("total", known.agg(F.count("*")).scalar()).select(
-        *volumes.columns,
-        "row_no",
-        (so_far / total).alias("running_share"),
-        ((so_far - F.col("n_tickets")) * 100 < total * 80).alias("in_top_80"),
+    volumes = (
+        tickets.where(present("organization"))
+        .groupBy("organization")
+        .agg(F.count("*").alias("n_tickets"), F.count_if(~is_resolved()).alias("unresolved"))
     )
+    return in_slices(volumes, Ordering([], [F.desc("n_tickets"), "organization"]), _running_shares)
 
 
 def ticket_bursts(

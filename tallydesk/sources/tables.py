@@ -44,6 +44,10 @@ class _Manifest:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:08d}.json"
+
+
 def _version_of(folder: str) -> int:
     return int(folder.removeprefix("write=").partition("-")[0])
 
@@ -101,11 +105,13 @@ class Table:
         return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
 
     def superseded(self) -> list[str]:
-        """The data folders that can never be current again, for a retention job to expire."""
+        """The folders and manifests that can never be current again, for a retention job."""
+        version, current = self._manifest.version, set(self._manifest.folders)
         writes = (name for name in self._folder.children() if name.startswith("write="))
-        ended = (name for name in writes if _version_of(name) <= self._manifest.version)
-        current = set(self._manifest.folders)
-        return [leaf for name in ended for leaf in self._leaves(name) if leaf not in current]
+        ended = (name for name in writes if _version_of(name) <= version)
+        folders = [leaf for name in ended for leaf in self._leaves(name) if leaf not in current]
+        manifests = (f"manifests/{name}" for name in self._folder.children("manifests"))
+        return folders + [name for name in manifests if name < _manifest_name(version)]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions in which ``rows`` belong: one value per folder, however many rows."""
@@ -183,7 +189,7 @@ class Table:
         manifest = _Manifest(
             version, self.file_format, rows.schema.jsonValue(), kept + written, self.notes | notes
         )
-        self._folder.create_text(f"manifests/{version:08d}.json", json.dumps(asdict(manifest)))
+        self._folder.create_text(_manifest_name(version), json.dumps(asdict(manifest)))
         self._manifest = manifest
 
 

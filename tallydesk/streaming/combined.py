@@ -107,7 +107,7 @@ class DayClose(LiveJob):
         self.rules = rules
         self.grace = grace
         self.closed = completed_days(warehouse)
-        self.corrections = warehouse.table("corrections")
+        self.corrections = warehouse.table("corrections", partition_by="week")
         self.received = {
             feed: warehouse.table(f"state/{feed}", partition_by="week") for feed in self.feeds
         }
@@ -131,6 +131,7 @@ class DayClose(LiveJob):
             F.col(_ROW_ID[feed]).alias("row_id"),
             F.col(ARRIVAL[feed]).alias("arrived_at"),
             F.struct(*rows.columns).alias(feed),
+            "week",
         )
 
     def _passed_days(self, open_from: date, clocks: dict[str, int | None]) -> DayRange:

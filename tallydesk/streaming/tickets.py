@@ -20,7 +20,7 @@ from tallydesk.sources.schemas import TICKET_COLUMNS
 from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import CurrentTickets
+from tallydesk.streaming.state import CurrentTickets, with_week
 
 
 def versions_of(batch: Batch, *columns: str) -> DataFrame:
@@ -36,14 +36,15 @@ class TicketsFromPages(LiveJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.tickets = CurrentTickets(warehouse, pages.FETCH_ORDER)
-        self.quarantine = warehouse.table("quarantine/issue_pages")
+        self.quarantine = warehouse.table("quarantine/issue_pages", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         landed = pages.judge_pages(spread(batch["issue_pages"]), pages.ISSUE_PAGES)
         with cached(pages.without_usable_bodies(landed)) as judged:
             issues = pages.issues_from_pages(judged)
             self.tickets.merge(issues.where(present("ticket_key")), batch_id)
-            append_unseen(self.quarantine, pages.rejected_pages(judged), "page_id")
+            rejected = with_week(pages.rejected_pages(judged), "fetched_at")
+            append_unseen(self.quarantine, rejected, "page_id")
 
     def result(self) -> DataFrame:
         return self.tickets.table.read().select(*TICKET_COLUMNS, "page_id")

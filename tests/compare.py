@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tallydesk.plans.definitions import definition
 from tallydesk.sources.schemas import SCHEMAS
 
 SQL_TYPES = {
@@ -34,10 +35,10 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    """The rows that DuckDB gives for ``sql`` on a data folder."""
+def sql_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows that DuckDB gives for the SQL definition ``name`` on a data folder."""
     with database(data_dir) as connection:
-        return connection.sql(sql).fetchall()
+        return connection.sql(definition(name)).fetchall()
 
 
 def _plain(value):

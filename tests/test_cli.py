@@ -81,7 +81,7 @@ def test_every_live_job_can_be_opened(folders, job):
 def test_a_query_is_published_and_shown(warehouse, awkward_dir, folders, capsys):
     main(["query", "transfer_lag", *folders, "--out-format", "csv"])
     published = warehouse.table("transfer_lag")
-    assert published.read().count() == len(sql_rows(awkward_dir, definition("transfer_lag")))
+    assert published.read().count() == len(sql_rows(awkward_dir, "transfer_lag"))
     main(["show", published.path])
     assert "avg_lag_days" in capsys.readouterr().out
 

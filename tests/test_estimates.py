@@ -12,12 +12,9 @@ from tallydesk.operators import sketches
 from tallydesk.operators.scorecards import quality_sample
 from tallydesk.plans import estimates
 from tallydesk.plans.assignees import review_sample
-from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import read_input
 from tests.compare import assert_same_rows, rows_of, sql_rows
 
-TICKETS = f"({definition('local_tickets')})"
-
 
 def keyed(rows, width):
     found = {row[:width]: row[width:] for row in rows}
@@ -42,11 +39,7 @@ def many_tickets(spark, count):
 
 
 def test_quantiles(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        f"""SELECT project, component, unnest([50, 90, 99]), list_sort(list(ttr_micros / 3.6e9))
-            FROM {TICKETS} WHERE closed AND ttr_micros IS NOT NULL GROUP BY project, component""",
-    )
+    exact = sql_rows(any_dir, "sorted_resolution_hours")
     found = keyed(rows_of(estimates.approx_ttr_quantiles(spark, any_dir)), 3)
     assert found.keys() == keyed(exact, 3).keys()
     for project, component, pct, hours in exact:
@@ -58,13 +51,7 @@ def test_quantiles(spark, any_dir):
 
 
 def test_distinct_organizations(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        f"""SELECT grain, date_trunc(grain, created_day)::DATE, channel,
-                   count(*), count(DISTINCT organization)
-            FROM (SELECT *, unnest(['day', 'week', 'month']) AS grain FROM {TICKETS})
-            WHERE created IS NOT NULL AND organization IS NOT NULL GROUP BY ALL""",
-    )
+    exact = sql_rows(any_dir, "exact_distinct_organizations")
     found = keyed(rows_of(estimates.approx_distinct_organizations(spark, any_dir)), 3)
     assert found.keys() == keyed(exact, 3).keys()
     for key, (tickets, organizations) in keyed(exact, 3).items():
@@ -72,17 +59,7 @@ def test_distinct_organizations(spark, any_dir):
 
 
 def test_active_agents(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        f"""WITH served AS (
-                SELECT DISTINCT queue_id, day, agent_id
-                FROM ({definition("queued_contacts")}) WHERE agent_id IS NOT NULL)
-            SELECT own.queue_id, own.day, count(DISTINCT agent_id) FILTER (served.day = own.day),
-                   count(DISTINCT agent_id)
-            FROM (SELECT DISTINCT queue_id, day FROM served) AS own
-            JOIN served ON served.queue_id = own.queue_id AND own.day - served.day BETWEEN 0 AND 27
-            GROUP BY ALL""",
-    )
+    exact = sql_rows(any_dir, "exact_active_agents")
     found = keyed(rows_of(estimates.approx_active_agents(spark, any_dir)), 2)
     assert found.keys() == keyed(exact, 2).keys()
     for key, counts in keyed(exact, 2).items():
@@ -90,11 +67,7 @@ def test_active_agents(spark, any_dir):
 
 
 def test_trouble_spots(spark, any_dir):
-    exact = sql_rows(
-        any_dir,
-        """SELECT organization, component, count(*), sum(count(*)) OVER () FROM tickets
-           WHERE organization IS NOT NULL AND component IS NOT NULL GROUP BY 1, 2""",
-    )
+    exact = sql_rows(any_dir, "exact_problem_counts")
     found = keyed(rows_of(estimates.approx_trouble_spots(spark, any_dir)), 2)
     assert found.keys() <= keyed(exact, 2).keys()
     for pair, (count, total) in keyed(exact, 2).items():
@@ -129,13 +102,7 @@ def test_trouble_spots_among_far_more_pairs_than_are_tracked(spark):
 
 
 def test_the_quality_sample_is_complete_and_unbiased(spark, any_dir):
-    candidates = sql_rows(
-        any_dir,
-        f"""SELECT ticket_key, assignee, date_trunc('month', resolved_day)::DATE AS month,
-                   count(*) OVER own, row_number() OVER (own ORDER BY resolved, ticket_key)
-            FROM {TICKETS} WHERE closed AND assignee IS NOT NULL AND resolved IS NOT NULL
-            WINDOW own AS (PARTITION BY assignee, month)""",
-    )
+    candidates = sql_rows(any_dir, "sample_candidates")
     drawn, known = rows_of(review_sample(spark, any_dir)), keyed(candidates, 1)
     places = [known[(key,)] for _, _, key, _ in drawn]
     assert [place[:3] for place in places] == [(who, month, n) for who, month, _, n in drawn]

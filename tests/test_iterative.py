@@ -35,13 +35,7 @@ def group_means(pairs):
 
 
 def plain_case_mix(data_dir):
-    tickets = sql_rows(
-        data_dir,
-        """SELECT assignee, (channel, component),
-                  ln(1 + (epoch_us(resolved) - epoch_us(created)) / 3.6e9)
-           FROM tickets
-           WHERE status_snapshot = 'Resolved' AND assignee IS NOT NULL AND resolved >= created""",
-    )
+    tickets = sql_rows(data_dir, "case_mix_observations")
     effects = defaultdict(float)
     for _ in range(10):
         kinds = group_means((kind, y - effects[name]) for name, kind, y in tickets)
@@ -60,13 +54,7 @@ def test_page_rank_with_a_dead_end_and_a_node_that_receives_nothing(spark):
 
 
 def test_handoff_rank(spark, any_dir):
-    handoffs = sql_rows(
-        any_dir,
-        """SELECT lag(assignee) OVER (PARTITION BY ticket_key ORDER BY updated, update_id) AS giver,
-                  assignee
-           FROM ticket_updates WHERE updated IS NOT NULL AND assignee IS NOT NULL
-           QUALIFY giver <> assignee""",
-    )
+    handoffs = sql_rows(any_dir, "handoffs")
     assert_same_rows(handoff_rank(spark, any_dir), plain_page_rank(handoffs, 20))
 
 

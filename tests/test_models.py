@@ -8,148 +8,99 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallydesk.config import KNOWN_CHANNELS
 from tallydesk.models import outcomes, routing
 from tallydesk.plans import predictions
-from tallydesk.plans.definitions import definition
+from tallydesk.plans.schedule import MODEL_CUT
+from tallydesk.sources.inputs import read_input
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.rows import at, frame, ticket, write_tables
 
-CUT = "TIMESTAMPTZ '2023-10-23 00:00:00-04'"
-TICKETS = f"({definition('local_tickets')})"
-STAYED_OPEN = "coalesce(resolved_day > created_day, true)"
-
-# For each model: the column that it decides, what values that may take, and the rest in SQL.
-SHAPES = {
-    predictions.ttr_prediction: (
-        "predicted_hours",
-        lambda hours: 0 <= hours < math.inf,
-        f"""SELECT ticket_key, ttr_micros / 3.6e9 FROM {TICKETS}
-            WHERE closed AND resolved >= created AND created >= {CUT}""",
-    ),
-    predictions.overnight_open_risk: (
-        "risk",
-        lambda risk: 0 <= risk <= 1,
-        f"SELECT ticket_key, {STAYED_OPEN} FROM {TICKETS} WHERE created >= {CUT}",
-    ),
-    predictions.missing_channel_fill: (
-        "guess",
-        lambda guess: guess in KNOWN_CHANNELS,
-        f"""SELECT ticket_key, channel FROM tickets
-            WHERE channel IS NULL OR channel IN {KNOWN_CHANNELS} AND created >= {CUT}""",
-    ),
-    predictions.assignee_suggestions: (
-        "suggested",
-        lambda name: name is not None,
-        f"SELECT ticket_key, unnest([1, 2, 3]), assignee FROM tickets WHERE created >= {CUT}",
-    ),
-    predictions.organization_segments: (
-        "segment",
-        lambda segment: segment in range(4),
-        f"""SELECT organization, count(*),
-                   avg((channel = 'Email')::INT), avg((channel = 'Portal')::INT),
-                   avg((channel = 'Live Chat')::INT), avg((channel = 'Phone')::INT)
-            FROM tickets WHERE organization IS NOT NULL AND channel IN {KNOWN_CHANNELS}
-            GROUP BY organization HAVING count(*) >= 5""",
-    ),
-    predictions.contact_volume_forecast: (
-        "forecast",
-        lambda contacts: 0 <= contacts < math.inf,
-        f"""SELECT queue_id, day + to_hours(local_hour + 5), contacts
-            FROM ({definition("history_clock_hours")}) WHERE day >= '2023-11-06'""",
-    ),
+# For each model: the column that it decides, what values that may take, and the SQL that gives
+# the same rows with a naive answer in their last column.
+MODELS = {
+    "ttr_prediction": ("predicted_hours", lambda x: 0 <= x < math.inf, "naive_resolution_times"),
+    "overnight_open_risk": ("risk", lambda x: 0 <= x <= 1, "naive_overnight_risks"),
+    "missing_channel_fill": ("guess", lambda x: x in KNOWN_CHANNELS, "naive_channel_guesses"),
+    "assignee_suggestions": ("suggested", lambda x: x is not None, "naive_suggestions"),
+    "organization_segments": ("segment", lambda x: x in range(4), "naive_segments"),
+    "contact_volume_forecast": ("forecast", lambda x: 0 <= x < math.inf, "naive_forecast"),
 }
 
 
-def scalar(data_dir, sql):
-    return sql_rows(data_dir, sql)[0][0]
+def checked_answers(spark, data_dir, name):
+    """The model's rows and the naive ones, which must differ in nothing but a valid answer."""
+    column, is_valid, naive_sql = MODELS[name]
+    result = getattr(predictions, name)(spark, data_dir)
+    rows = rows_of(result.select(*result.drop(column).columns, column))
+    naive = sql_rows(data_dir, naive_sql)
+    assert all(is_valid(row[-1]) for row in rows)
+    assert_same_rows([row[:-1] for row in rows], [row[:-1] for row in naive])
+    return rows, naive
 
 
-def error_ratio(rows):
-    """The squared error of (actual, predicted, naive) rows, relative to that of the naive guess."""
-    actual, predicted, naive = np.array(rows, dtype=float).T
-    return ((actual - predicted) ** 2).sum() / ((actual - naive) ** 2).sum()
+def squared_error(rows, scale=float):
+    return sum((scale(actual) - scale(answer)) ** 2 for *_, actual, answer in rows)
 
 
-@pytest.mark.parametrize("query", SHAPES)
+@pytest.mark.parametrize("name", MODELS)
 @pytest.mark.parametrize("any_dir", ["awkward", "empty"], indirect=True)
-def test_every_row_gets_a_valid_answer(spark, any_dir, query):
-    column, is_valid, given = SHAPES[query]
-    result = query(spark, any_dir)
-    rows = rows_of(result.select(column, *result.drop(column).columns))
-    assert all(is_valid(row[0]) for row in rows)
-    assert_same_rows([row[1:] for row in rows], sql_rows(any_dir, given))
+def test_every_row_gets_a_valid_answer(spark, any_dir, name):
+    checked_answers(spark, any_dir, name)
 
 
-@pytest.mark.parametrize("query", SHAPES)
-def test_a_rerun_on_reordered_rows_gives_identical_answers(spark, awkward_dir, tmp_path, query):
-    backwards = {name: rows[::-1] for name, rows in awkward_tables(seed=1).items()}
+@pytest.mark.parametrize("name", MODELS)
+def test_a_rerun_on_reordered_rows_gives_identical_answers(spark, awkward_dir, tmp_path, name):
+    query = getattr(predictions, name)
+    backwards = {table: rows[::-1] for table, rows in awkward_tables(seed=1).items()}
     again = query(spark, write_tables(tmp_path, **backwards))
     assert set(rows_of(again)) == set(rows_of(query(spark, awkward_dir)))
 
 
-def test_resolution_time_beats_the_mean(spark, sample_dir):
-    mean = scalar(
-        sample_dir,
-        f"""SELECT avg(ln(1 + ttr_micros / 3.6e9)) FROM {TICKETS}
-            WHERE closed AND resolved >= created AND resolved < {CUT}""",
-    )
-    rows = rows_of(predictions.ttr_prediction(spark, sample_dir))
-    assert error_ratio([(*np.log1p(row[1:]), mean) for row in rows]) <= 0.75
-
-
-def test_overnight_risk_beats_the_overall_share(spark, sample_dir):
-    share = scalar(
-        sample_dir, f"SELECT avg({STAYED_OPEN}::INT) FROM {TICKETS} WHERE created < {CUT}"
-    )
-    rows = rows_of(predictions.overnight_open_risk(spark, sample_dir))
-    assert error_ratio([(*row[1:], share) for row in rows]) <= 0.92
+@pytest.mark.parametrize(
+    "name, scale, ratio",
+    [
+        ("ttr_prediction", math.log1p, 0.75),
+        ("overnight_open_risk", float, 0.92),
+        ("contact_volume_forecast", float, 0.85),
+    ],
+)
+def test_numeric_models_beat_the_mean(spark, sample_dir, name, scale, ratio):
+    rows, naive = checked_answers(spark, sample_dir, name)
+    assert squared_error(rows, scale) <= ratio * squared_error(naive, scale)
 
 
 def test_channel_guesses_beat_the_commonest_channel(spark, sample_dir):
-    commonest = scalar(sample_dir, f"SELECT mode(channel) FROM tickets WHERE created < {CUT}")
-    rows = rows_of(predictions.missing_channel_fill(spark, sample_dir))
-    gains = [(guess == channel) - (commonest == channel) for _, channel, guess in rows if channel]
-    assert fmean(gains) >= 0.2
-
-
-def test_suggestions_beat_the_busiest_assignees(spark, sample_dir):
-    by_load = sql_rows(
-        sample_dir,
-        f"""SELECT assignee FROM tickets WHERE created < {CUT} AND assignee IS NOT NULL
-            GROUP BY assignee ORDER BY count(*) DESC, assignee""",
-    )
-    known = [name for (name,) in by_load]
-    offers = defaultdict(set)
-    for key, _, suggested, assignee in rows_of(predictions.assignee_suggestions(spark, sample_dir)):
-        offers[key, assignee].add(suggested)
-    assert all(len(names) == 3 and names <= set(known) for names in offers.values())
-    assert fmean((who in names) - (who in known[:3]) for (_, who), names in offers.items()) >= 0.3
+    def hit_rate(rows):
+        return fmean(guess == channel for _, channel, guess in rows if channel)
 
+    rows, naive = checked_answers(spark, sample_dir, "missing_channel_fill")
+    assert hit_rate(rows) >= hit_rate(naive) + 0.2
 
-def test_segments_explain_most_of_the_spread(spark, sample_dir):
-    segmented = predictions.organization_segments(spark, sample_dir)
-    rows = np.array([row[2:] for row in rows_of(segmented)])
-    shares, segments = rows[:, :4], rows[:, 4]
 
-    def spread(points):
-        return ((points - points.mean(axis=0)) ** 2).sum()
+def test_suggestions_beat_the_busiest_assignees(spark, sample_dir):
+    def hit_rate(rows):
+        return 3 * fmean(assignee == suggested for *_, assignee, suggested in rows)
 
-    within = sum(spread(shares[segments == segment]) for segment in set(segments))
-    assert within <= 0.3 * spread(shares)
+    rows, naive = checked_answers(spark, sample_dir, "assignee_suggestions")
+    trained_on = read_input(spark, sample_dir, "tickets").where(F.col("created") < MODEL_CUT)
+    assert {row[-1:] for row in rows} <= set(rows_of(trained_on.select("assignee")))
+    assert len({(key, suggested) for key, *_, suggested in rows}) == len(rows)
+    assert hit_rate(rows) >= hit_rate(naive) + 0.3
 
 
-def test_forecast_beats_each_queues_mean_hour(spark, sample_dir):
-    means = sql_rows(
-        sample_dir,
-        f"""SELECT queue_id, avg(contacts) FROM ({definition("history_clock_hours")})
-            WHERE day < '2023-11-06' GROUP BY queue_id""",
-    )
-    mean_of = dict(means)
-    rows = rows_of(predictions.contact_volume_forecast(spark, sample_dir))
-    assert error_ratio([(*row[2:], mean_of[row[0]]) for row in rows]) <= 0.85
+def test_segments_explain_most_of_the_spread(spark, sample_dir):
+    def spread(rows):
+        members = defaultdict(list)
+        for _, _, *shares, segment in rows:
+            members[segment].append(shares)
+        return sum(np.var(shares, axis=0).sum() * len(shares) for shares in members.values())
+
+    rows, naive = checked_answers(spark, sample_dir, "organization_segments")
+    assert spread(rows) <= 0.3 * spread(naive)
 
 
 def test_forecast_ignores_contacts_outside_the_training_weeks(spark, awkward_dir, tmp_path):

@@ -65,7 +65,9 @@ def test_replacing_partitions_keeps_the_files_of_others_and_clears_emptied_ones(
 
     assert_same_rows(warehouse.table("t").read(), [(MON, 1), (TUE, 20)])
     assert table.read([MON]).inputFiles() == monday
-    assert len(table.superseded()) == 3
+    expirable = {name.rpartition("/")[2] for name in table.superseded()}
+    old_days = {f"day={day}" for day in (TUE, WED, "__HIVE_DEFAULT_PARTITION__")}
+    assert expirable == old_days | {"00000001.json"}
 
 
 def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, warehouse):
