@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo, available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from tallydesk.session import build_session
 from tallydesk.sources.formats import FORMATS
 from tallydesk.sources.inputs import read_input, stream_input
 from tallydesk.sources.tables import Table, Warehouse
-from tallydesk.streaming import combined, contacts, tickets
+from tallydesk.streaming import contacts, day_close, tickets, volume
 from tallydesk.streaming.job import LiveJob
 
 
@@ -62,6 +62,10 @@ class Run:
     def days(self) -> DayRange:
         return DayRange.through(self.required("first_day"), self.required("last_day"))
 
+    @property
+    def grace(self) -> timedelta:
+        return timedelta(hours=self.args.grace_hours)
+
     def required(self, option: str):
         """The value of an option that only some jobs of a command need."""
         if (value := getattr(self.args, option)) is None:
@@ -99,11 +103,11 @@ LIVE_JOBS: dict[str, Callable[[Run], LiveJob]] = {
     "hourly_contacts": lambda run: contacts.HourlyContacts(run.warehouse, run.stored("queues")),
     "agent_sessions": lambda run: contacts.AgentSessions(run.warehouse),
     "queue_surges": lambda run: contacts.QueueSurges(run.warehouse, run.stored("queues")),
-    "channel_volume": lambda run: combined.ChannelVolume(
+    "channel_volume": lambda run: volume.ChannelVolume(
         run.warehouse, run.stored("queues"), run.rules
     ),
-    "day_close": lambda run: combined.DayClose(
-        run.warehouse, run.stored("queues"), run.required("first_day"), run.rules
+    "day_close": lambda run: day_close.DayClose(
+        run.warehouse, run.stored("queues"), run.required("first_day"), run.rules, run.grace
     ),
 }
 
@@ -233,6 +237,7 @@ def build_parser() -> ArgumentParser:
     add("--files-per-batch", type=int, help="most new files per feed and batch")
     add("--first-day", **day, help="for backlog_ledger and day_close")
     add("--last-day", **day, help="for backlog_ledger")
+    add("--grace-hours", type=float, default=0, help="for day_close: wait this long for late rows")
 
     add = command("query", _query)
     add("name", choices=catalog(), metavar="name", help="see the list command")

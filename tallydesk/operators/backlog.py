@@ -70,7 +70,10 @@ def project_ledgers(
 def backlog_ledger(
     tickets: DataFrame, days: DayRange, opening: int, rules: ReportRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The project's ledger in day order. Cut it at the run date with ``DayRange.as_of``."""
+    """The project's ledger in day order. Cut it at the run date with ``DayRange.as_of``.
+
+    With one project the running total is a single-partition window, over one row per day.
+    """
     openings = single_row(tickets.sparkSession).select(
         F.lit(rules.project).alias("project"), F.lit(opening).cast("long").alias("opening")
     )

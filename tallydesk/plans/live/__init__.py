@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.tables import Warehouse
-from tallydesk.streaming import combined, contacts, tickets
+from tallydesk.streaming import contacts, day_close, tickets, volume
 from tallydesk.streaming.job import LiveJob
 from tallydesk.streaming.replay import replay
 
@@ -62,10 +62,10 @@ def stream_queue_surges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine both feeds into one live count of arriving work per channel and time of day."""
-    return _replay(spark, data_dir, combined.ChannelVolume, read_input(spark, data_dir, "queues"))
+    return _replay(spark, data_dir, volume.ChannelVolume, read_input(spark, data_dir, "queues"))
 
 
 def stream_day_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's reports once both feeds have passed it, and divert later rows."""
     queues = read_input(spark, data_dir, "queues")
-    return _replay(spark, data_dir, combined.DayClose, queues, schedule.HISTORY.start)
+    return _replay(spark, data_dir, day_close.DayClose, queues, schedule.HISTORY.start)

@@ -6,7 +6,6 @@ from tallydesk.config import DayRange, midnight
 
 # The morning run, and the ledger with the backlog that was counted on its first morning.
 RUN_DATE = date(2023, 9, 1)
-REPORT_DAY = DayRange.day_before(RUN_DATE)
 LEDGER_DAYS = DayRange(date(2023, 8, 18), date(2023, 9, 4))
 OPENING_BACKLOG = 3286
 

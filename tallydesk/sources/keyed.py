@@ -10,20 +10,25 @@ from pyspark.sql import functions as F
 from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Table
 
-# The layout of ticket tables. Changing either number means writing those tables anew.
-KEYS_PER_BLOCK = 1_000_000
-MAX_BLOCKS = 10_000
 KEY_BLOCK = "key_block"
 
+# A block spans this many ticket numbers, plus this share of all the numbers before it. Changing
+# either value means writing the ticket tables anew.
+MIN_BLOCK_WIDTH = 1_000_000
+BLOCK_GROWTH = 0.002
+
 
 def with_key_block(tickets: DataFrame) -> DataFrame:
     """Add the partition of each ticket, which depends on its key alone and so never changes.
 
     The tracker numbers tickets in sequence, so those that still change sit together in the last
-    few blocks. A hash would scatter every batch of changes over the whole table.
+    few blocks, where a hash would scatter every batch of changes over the whole table. Blocks
+    widen as the numbers grow, so that even a trillion tickets fill fewer than 4,000 of them.
+    Keys without a number share the first block.
     """
     number = F.regexp_extract("ticket_key", r"(\d{1,15})\D*\z", 1).try_cast("long")
-    block = F.floor(F.coalesce(number, F.lit(0)) / KEYS_PER_BLOCK) % MAX_BLOCKS
+    widths = F.coalesce(number, F.lit(0)) / MIN_BLOCK_WIDTH
+    block = F.floor(F.log1p(widths * BLOCK_GROWTH) / BLOCK_GROWTH)
     return tickets.withColumn(KEY_BLOCK, block.cast("int"))
 
 

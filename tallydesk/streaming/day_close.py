@@ -1,4 +1,4 @@
-"""Live jobs that read the contact feed and the ticket change feed together."""
+"""Closing report days from the live feeds, instead of at a fixed hour of the morning."""
 
 from __future__ import annotations
 
@@ -9,79 +9,26 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.config import DEFAULT_RULES, PHONE_CHANNEL, DayRange, ReportRules
-from tallydesk.functions.clock import MICROS_PER_SECOND, local_day, local_hour, micros, shifted
-from tallydesk.functions.labels import day_part
+from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules, midnight
+from tallydesk.functions.clock import MICROS_PER_SECOND, hour_since, local_day, micros, shifted
 from tallydesk.functions.measures import present
 from tallydesk.jobs.backfill import completed_days, published_row_counts
 from tallydesk.jobs.reports import publish_days
-from tallydesk.operators.contacts import exclude_queues, hourly_contacts, in_queues
+from tallydesk.operators.contacts import in_queues
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
 from tallydesk.operators.spines import day_spine
-from tallydesk.operators.tickets import daily_cohorts, only_channels
 from tallydesk.session import run_together
-from tallydesk.sources.keyed import KEY_BLOCK, append_unseen
+from tallydesk.sources.keyed import append_unseen
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import CurrentTickets, SeenContacts, add_counts, is_applied
-from tallydesk.streaming.tickets import versions_of
-
-_BUCKET = ("report_day", "channel", "day_part")
+from tallydesk.streaming.state import is_applied
 
 # For each feed, the id that its repeated rows share and the time that decides their report day.
 _ROW_ID = {"contacts": "contact_id", "ticket_updates": "update_id"}
 _EVENT_TIME = {"contacts": "queued_at", "ticket_updates": "created"}
 
 
-class ChannelVolume(LiveJob):
-    """Arriving work per day, channel and part of the day. The feeds may run at any pace."""
-
-    feeds = ("contacts", "ticket_updates")
-
-    def __init__(
-        self, warehouse: Warehouse, queues: DataFrame, rules: ReportRules = DEFAULT_RULES
-    ) -> None:
-        super().__init__(warehouse)
-        self.queues = exclude_queues(queues, rules.excluded_queues)
-        self.rules = rules
-        self.seen = SeenContacts(warehouse)
-        self.tickets = CurrentTickets(warehouse)
-        self.phone = warehouse.table("state/phone_volume", partition_by="week")
-        self.volumes = warehouse.table("channel_volume")
-
-    def _count(self, rows: DataFrame, time: str, *by: str) -> DataFrame:
-        bucketed = rows.withColumn("day_part", day_part(local_hour(time, self.rules.zone)))
-        return bucketed.groupBy(*by, *_BUCKET).agg(F.count("*").alias("volume"))
-
-    def _phone_volume(self, batch: Batch, batch_id: int) -> DataFrame:
-        new = self.seen.add(in_queues(batch["contacts"], self.queues), batch_id, "queued_at")
-        calls = new.rows.withColumns(
-            {"report_day": local_day("queued_at", self.rules.zone), "channel": F.lit(PHONE_CHANNEL)}
-        )
-        add_counts(self.phone, self._count(calls, "queued_at", "week"), _BUCKET, new)
-        return self.phone.read().drop("week")
-
-    def _written_volume(self, batch: Batch, batch_id: int) -> DataFrame:
-        def per_block(tickets: DataFrame) -> DataFrame:
-            counted = only_channels(daily_cohorts(tickets, self.rules), self.rules.written_channels)
-            return self._count(counted, "created", KEY_BLOCK)
-
-        versions = versions_of(batch, "project", "channel", "created")
-        return self.tickets.merge_and_summarize(versions, batch_id, per_block)
-
-    def apply(self, batch: Batch, batch_id: int) -> None:
-        sides = self._phone_volume, self._written_volume
-        phone, written = run_together(
-            self.warehouse.spark, [partial(side, batch, batch_id) for side in sides]
-        )
-        both = phone.unionByName(written)
-        self.volumes.replace(both.groupBy(*_BUCKET).agg(F.sum("volume").alias("volume")))
-
-    def result(self) -> DataFrame:
-        return self.volumes.read()
-
-
 class DayClose(LiveJob):
     """Publishes each day's five reports once, as soon as both feeds have passed that day.
 
@@ -141,12 +88,24 @@ class DayClose(LiveJob):
         today = datetime.fromtimestamp(seconds, ZoneInfo(self.rules.zone)).date()
         return DayRange(open_from, max(open_from, today))
 
+    def _divert(self, contacts: DataFrame, updates: DataFrame, batch_id: int) -> None:
+        if not is_applied(self.corrections, batch_id):
+            late = contacts.unionByName(updates, allowMissingColumns=True)
+            self.corrections.append(late, batch_id=batch_id)
+
     def _publish(self, days: DayRange) -> None:
+        if not days:
+            return
         weeks = {day - timedelta(days=day.weekday()) for day in days}
         due = ~F.col("late") & F.col("report_day").between(days.start, days.last)
         contacts, updates = (self.received[feed].read(weeks).where(due) for feed in self.feeds)
         tickets = latest(updates, ["report_day", "ticket_key"], VERSION_ORDER)
-        metrics = hourly_contacts(in_queues(contacts, self.queues))
+        hour = hour_since("queued_at", midnight(days.start, self.rules.zone)).alias("hour_start")
+        metrics = (
+            in_queues(contacts, self.queues)
+            .groupBy("queue_id", hour)
+            .agg(F.count("*").alias("contacts_queued"))
+        )
         publish_days(self.warehouse, tickets, metrics, self.queues, days, self.rules)
 
     def apply(self, batch: Batch, batch_id: int) -> None:
@@ -154,20 +113,15 @@ class DayClose(LiveJob):
             return
         spark, notes = self.warehouse.spark, self.closed.notes
         open_from = date.fromisoformat(notes.get("open_from", self.first_day.isoformat()))
+        before = notes.get("clocks", {})
+        clocks = {feed: advance_clock(before.get(feed), batch, feed) for feed in self.feeds}
+        days = self._passed_days(open_from, clocks)
 
-        late_contacts, late_updates = run_together(
+        late = run_together(
             spark,
             [partial(self._receive, feed, batch[feed], open_from, batch_id) for feed in self.feeds],
         )
-        if not is_applied(self.corrections, batch_id):
-            late = late_contacts.unionByName(late_updates, allowMissingColumns=True)
-            self.corrections.append(late, batch_id=batch_id)
-
-        before = notes.get("clocks", {})
-        clocks = {feed: advance_clock(before.get(feed), batch, feed) for feed in self.feeds}
-        days = self._passed_days(open_from, clocks)
-        if days:
-            self._publish(days)
+        run_together(spark, [partial(self._divert, *late, batch_id), partial(self._publish, days)])
         self.closed.append(
             day_spine(spark, days, "report_day"),
             batch_id=batch_id,

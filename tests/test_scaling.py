@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tallydesk.config import DayRange
 from tallydesk.operators import ordered
 from tallydesk.operators.backlog import backlog_ledger
 from tallydesk.operators.contacts import enrich_contacts
@@ -33,7 +34,8 @@ def count_nodes(plan: str, name: str) -> int:
 
 
 def test_a_days_scorecard_is_one_pruned_scan_and_one_shuffle(spark, sample_dir):
-    cohort = daily_cohorts(read_input(spark, sample_dir, "tickets"), days=schedule.REPORT_DAY)
+    day = DayRange.day_before(schedule.RUN_DATE)
+    cohort = daily_cohorts(read_input(spark, sample_dir, "tickets"), days=day)
     plan = plan_of(close_rates(cohort))
     assert (count_nodes(plan, "Scan"), count_nodes(plan, "Exchange")) == (1, 1)
     assert "EqualTo(project,10000)" in plan and "GreaterThanOrEqual(created," in plan

@@ -7,12 +7,12 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tallydesk.config import DayRange
+from tallydesk.config import DayRange, ReportRules
 from tallydesk.jobs import reports
 from tallydesk.plans import schedule
 from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import land, read_input, stream_input
-from tallydesk.streaming import combined, contacts, tickets
+from tallydesk.streaming import contacts, day_close, tickets, volume
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, frame, issue, page, ticket
 from tests.stops import stopped_while_writing
@@ -31,7 +31,7 @@ JOBS = {
     "stream_hourly_contacts": (contacts.HourlyContacts, ["queues"], "hourly_contacts"),
     "stream_agent_sessions": (contacts.AgentSessions, [], "agent_sessions"),
     "stream_queue_surges": (contacts.QueueSurges, ["queues"], "queue_surges"),
-    "stream_channel_volume": (combined.ChannelVolume, ["queues"], "channel_volume"),
+    "stream_channel_volume": (volume.ChannelVolume, ["queues"], "channel_volume"),
 }
 
 
@@ -151,7 +151,7 @@ def test_a_bad_page_is_quarantined_once_and_a_late_page_does_not_win(warehouse,
 
 def test_a_day_is_published_once_when_both_feeds_have_passed_it(warehouse, queues, deliver):
     monday = date(2023, 8, 21)
-    job = combined.DayClose(warehouse, queues, monday, grace=timedelta(hours=1))
+    job = day_close.DayClose(warehouse, queues, monday, grace=timedelta(hours=1))
     opened = version(1, "T", "2023-08-21 09:00", created="2023-08-21 09:00", assignee="Ana")
     solved = {**opened, **version(2, "T", "2023-08-22 01:00", status_snapshot="Resolved")}
     in_grace = call(1, "2023-08-21 23:50", exported="2023-08-22 00:59")
@@ -168,12 +168,22 @@ def test_a_day_is_published_once_when_both_feeds_have_passed_it(warehouse, queue
     assert_same_rows(corrections, [("ticket_updates", 2, "Resolved"), ("contacts", 3, None)])
 
 
+def test_a_day_in_a_half_hour_zone_keeps_its_first_contacts(warehouse, queues, deliver):
+    tuesday = date(2023, 8, 22)
+    job = day_close.DayClose(warehouse, queues, tuesday, ReportRules(zone="Asia/Kolkata"))
+    just_after_midnight, next_day = "2023-08-21 14:40", "2023-08-22 14:40"
+    calls = [call(1, just_after_midnight), call(2, next_day)]
+    deliver(job, contacts=calls, ticket_updates=[version(1, "T", next_day)])
+    published = reports.report_table(warehouse, reports.QUEUES).read()
+    assert rows_of(published) == [(tuesday, "Billing", 1, 1)]
+
+
 def test_a_day_close_stopped_at_its_last_step_doubles_nothing(spark, warehouse, awkward_dir):
     def open_job():
         queues = read_input(spark, awkward_dir, "queues")
-        return combined.DayClose(warehouse, queues, schedule.HISTORY.start)
+        return day_close.DayClose(warehouse, queues, schedule.HISTORY.start)
 
-    batch = {feed: read_input(spark, awkward_dir, feed) for feed in combined.DayClose.feeds}
+    batch = {feed: read_input(spark, awkward_dir, feed) for feed in day_close.DayClose.feeds}
     with stopped_while_writing("completed_days"):
         open_job().apply(batch, 0)
     open_job().apply(batch, 0)

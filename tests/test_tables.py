@@ -14,6 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallydesk.sources import tables
+from tallydesk.sources.keyed import with_key_block
 from tallydesk.sources.scratch import materialize, scratch_folder
 from tallydesk.sources.tables import Table
 from tests.compare import assert_same_rows, rows_of
@@ -114,6 +115,16 @@ def test_many_appends_are_compacted(spark, warehouse, monkeypatch, partition_by)
     assert rows_of(table.last_change()[0]) == [(MON, 3)]
 
 
+def test_recent_tickets_share_a_few_blocks_at_any_size(spark):
+    def blocks(*keys):
+        tickets = frame(spark, "ticket_key string", [(key,) for key in keys])
+        return [block for _, block in rows_of(with_key_block(tickets))]
+
+    assert blocks("HD-1", "BIL-999999", "no number", "", "HD-1500000") == [0, 0, 0, 0, 1]
+    older, newest, absurd = blocks(f"HD-{99 * 10**10}", f"HD-{10**12}", "HD-" + "9" * 40)
+    assert newest - older <= 6 and newest < 4_000 and absurd < 8_000
+
+
 def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
