@@ -9,12 +9,12 @@ from tallydesk.jobs import loads
 from tallydesk.jobs.intake import Intake
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import land, read_input, read_pages
-from tallydesk.sources.scratch import scratch_folder
+from tallydesk.sources.scratch import temporary_folder
 from tallydesk.sources.tables import Warehouse
 
 
 def _landed_as_json_lines(spark: SparkSession, data_dir: str, name: str) -> Intake:
-    inbox = scratch_folder(spark, "inbox")
+    inbox = temporary_folder(spark, "inbox")
     land(read_pages(spark, data_dir, name), inbox, name, "json")
     return Intake(Warehouse.scratch(spark), inbox, "json")
 

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` of a location, under the session's settings."""
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
 
 class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
-        self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = getattr(spark._jvm, _PATH_CLASS)
+        self._fs, self._root = hadoop_location(spark, path)
 
-    def _path(self, name: str):
+    def _path(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
 
     def children(self, name: str = ".") -> list[str]:

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.session import is_local
+from tallydesk.sources.folder import hadoop_location
 from tallydesk.sources.formats import reader, writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,6 +40,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """Create a new scratch folder that is removed again when the application exits."""
+    path = scratch_folder(spark, label)
+    files, created = hadoop_location(spark, path)
+    if not files.exists(created) and files.mkdirs(created):
+        files.deleteOnExit(created)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and read them back.
 
@@ -46,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     columns, and the planner decides on broadcasts from the real size instead of an estimate.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    path = f"{temporary_folder(spark, 'step')}/rows"
     writer(rows, "parquet").save(path)
     return reader(spark, rows.schema, "parquet").load(path)
 

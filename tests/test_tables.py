@@ -14,8 +14,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallydesk.sources import tables
+from tallydesk.sources.folder import hadoop_location
 from tallydesk.sources.keyed import with_key_block
-from tallydesk.sources.scratch import materialize, scratch_folder
+from tallydesk.sources.scratch import materialize, scratch_folder, temporary_folder
 from tallydesk.sources.tables import Table
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import frame
@@ -130,6 +131,12 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_new_temporary_folder_is_marked_for_removal(spark):
+    files, created = hadoop_location(spark, temporary_folder(spark, "step"))
+    assert files.cancelDeleteOnExit(created)
+    assert not files.cancelDeleteOnExit(created.getParent())
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
