@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from zoneinfo import ZoneInfo, available_timezones
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules
@@ -257,7 +258,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.action(Run(args))
-    except (UsageError, UnusablePagesError) as error:
+    except (UsageError, UnusablePagesError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(f"tallydesk: {error}", file=sys.stderr)
         return 1
     return 0

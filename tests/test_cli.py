@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from tallydesk.cli import LIVE_JOBS, Run, build_parser, main
+from tallydesk.cli import LIVE_JOBS, LOADS, Run, build_parser, main
 from tallydesk.plans import catalog
 from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import land, read_input
+from tallydesk.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql, sql_rows
 from tests.rows import issue, page, write_tables
 
@@ -53,6 +54,20 @@ def test_a_missing_table_and_an_unknown_zone_are_refused(warehouse, folders, cap
         main(["load", "issues", *folders, "--zone", "Eastern"])
 
 
+def test_a_missing_input_is_named(spark, tmp_path, capsys):
+    assert main(["query", "ticket_ttr", "--data", str(tmp_path)]) == 1
+    assert "tickets.parquet" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("table", LOADS)
+def test_every_load_publishes_its_table(warehouse, folders, table):
+    assert main(["load", table, *folders, "--batch", "first"]) == 0
+    published = warehouse.table(table).read().count()
+    assert published > 0
+    if table in SCHEMAS:
+        assert read_input(warehouse.spark, warehouse.path, table).count() == published
+
+
 def test_backfill_reports_its_steps(folders, capsys):
     days = ["--first-day", "2023-08-30", "--last-day", "2023-09-02"]
     main(["backfill", *folders, *days, "--days-per-step", "2", "--max-steps", "1"])
