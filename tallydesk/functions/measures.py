@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tallydesk.config import AMBER_FROM, GREEN_FROM, RESOLVED_STATUS
 
-_NOISE_DIGITS = 9
-
 
 def present(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
@@ -28,12 +26,12 @@ def finite_or_zero(column: str) -> Column:
     return F.when(F.abs(column) < float("inf"), F.col(column)).otherwise(0.0)
 
 
-def whole(total: Column) -> Column:
-    """A sum of reported figures truncated toward zero.
+def whole_sum(column: str) -> Column:
+    """Aggregate: reported figures summed and then truncated toward zero.
 
-    Floating-point noise is removed first, so the order of addition cannot turn 3 into 2.
+    The sum is an exact decimal, so neither the size of a group nor its order can turn 3 into 2.
     """
-    return F.round(total, _NOISE_DIGITS).cast("long")
+    return F.sum(finite_or_zero(column).cast("decimal(38,18)")).cast("long")
 
 
 def percent(part: Column, total: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.config import EXCLUDED_QUEUES, ONE_HOUR, ZONE, DayRange
 from tallydesk.functions.clock import SECONDS_PER_HOUR, during, floor_time, local_day, local_hour
-from tallydesk.functions.measures import finite_or_zero, percent, present, whole
+from tallydesk.functions.measures import percent, present, whole_sum
 from tallydesk.operators.picking import row_number
 
 
@@ -83,7 +83,7 @@ def _queue_totals(figures: DataFrame, by: Sequence[str], excluded: Sequence[str]
         exclude_queues(figures, excluded)
         .where(present("queue_name"))
         .groupBy(*by, "queue_name")
-        .agg(whole(F.sum(finite_or_zero("contacts_queued"))).alias("contacts_queued"))
+        .agg(whole_sum("contacts_queued").alias("contacts_queued"))
     )
 
 

@@ -53,7 +53,8 @@ def agent_scorecard(
     Unlike queues and channels, assignees grow with the data, so many tasks number one scorecard.
     """
     best_first = Ordering(by, [F.desc("close_pct"), "assignee"])
-    numbered = running_sums(close_rates(cohort, by, rules), best_first, row_no=F.lit(1))
+    rates = materialize(close_rates(cohort, by, rules))
+    numbered = running_sums(rates, best_first, row_no=F.lit(1))
     return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallydesk.config import DEFAULT_RULES, ONE_HOUR, PHONE_CHANNEL, DayRange, ReportRules
 from tallydesk.functions.clock import during, elapsed_hours, local_hour
 from tallydesk.functions.labels import DAY_PARTS, HOUR_LABELS, day_part, hour_label
-from tallydesk.functions.measures import finite_or_zero, whole
+from tallydesk.functions.measures import whole_sum
 from tallydesk.operators.contacts import count_contacts, exclude_queues
 from tallydesk.operators.spines import single_row
 from tallydesk.operators.tickets import daily_cohorts, only_channels
@@ -34,7 +34,7 @@ def phone_by_hour(
     return (
         exclude_queues(figures, rules.excluded_queues)
         .groupBy(*by, local_hour("hour_start", rules.zone).alias("local_hour"))
-        .agg(whole(F.sum(finite_or_zero("contacts_queued"))).alias("volume"))
+        .agg(whole_sum("contacts_queued").alias("volume"))
     )
 
 

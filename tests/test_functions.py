@@ -112,8 +112,15 @@ def test_rounding_is_half_to_even_on_the_binary_value(spark):
 
 def test_figures_count_as_zero_unless_finite_and_truncate_toward_zero(spark):
     figures = [None, float("nan"), float("inf"), float("-inf"), 2.75, -2.75]
-    counted = evaluate(spark, "double", figures, lambda _: measures.finite_or_zero("x"))
-    assert evaluate(spark, "double", counted, measures.whole) == [0, 0, 0, 0, 2, -2]
+    rows = frame(spark, "n int, x double", list(enumerate([*figures, 2.9999999996])))
+    sums = rows.groupBy("n").agg(measures.whole_sum("x")).orderBy("n")
+    assert [total for _, total in rows_of(sums)] == [0, 0, 0, 0, 2, -2, 2]
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 7])
+def test_many_fractions_add_up_exactly(spark, partitions):
+    figures = spark.range(100_000, numPartitions=partitions).withColumn("x", F.lit(0.3))
+    assert rows_of(figures.agg(measures.whole_sum("x"))) == [(30_000,)]
 
 
 def test_mean_duration_does_not_overflow(spark):
