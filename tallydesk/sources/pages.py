@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 from tallydesk.config import STANDARD_QUEUE_TYPE
 from tallydesk.functions.parsing import parse_instant
@@ -36,7 +37,8 @@ FETCH_ORDER = ("fetched_at", "page_id", "entry_no")
 
 _HTTP_OK = 200
 _USABLE_VERDICTS = ("ok", "empty")
-_END_MARK = "end of the landed body"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,8 @@ AGENT_PAGES = PageSource("agent_pages", "UserSummaryList", "struct<Id: string, U
 METRIC_PAGES = PageSource(
     "metric_pages",
     "MetricResults",
-    "struct<Dimensions: map<string, string>, Collections: array<struct<Value: double>>>",
+    "struct<Dimensions: struct<QUEUE: string, AGENT: string>, "
+    "Collections: array<struct<Value: double>>>",
 )
 ISSUE_PAGES = PageSource(
     "issue_pages", "issues", f"struct<key: string, fields: struct<{_FIELDS_TYPE}>>"
@@ -65,22 +68,74 @@ ISSUE_PAGES = PageSource(
 PAGE_SOURCES = (QUEUE_PAGES, AGENT_PAGES, METRIC_PAGES, ISSUE_PAGES)
 
 
-def _with_reply(pages: DataFrame, reply_type: str) -> DataFrame:
+def _loosely(kind: DataType) -> DataType:
+    """The same shape with a variant for every single value."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, _loosely(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_loosely(kind.elementType))
+    return kind if isinstance(kind, MapType) else VariantType()
+
+
+def _typed(value: Column, kind: DataType) -> Column:
+    """A loosely typed value in its declared type, with null for whatever does not fit."""
+    if isinstance(kind, StructType):
+        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.struct(*fields)
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _typed(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return value
+    # A direct cast would spell out an object as text, and cut 2.9 down to 2.
+    is_single = ~F.schema_of_variant(value).contains("<")
+    return F.when(is_single, value.cast("string").try_cast(kind))
+
+
+def _reread(framed: Column, mark: Column, source: PageSource) -> Column:
+    """The reply by the slower JSON reader, which takes any size and members named twice."""
+
+    def parsed(text: Column | str, kind: str) -> Column:
+        return F.from_json(text, kind, _STRICT_JSON | _NO_LIMITS)
+
+    def typed(reply: Column) -> Column:
+        entries = F.transform(reply[source.list_member], lambda raw: parsed(raw, source.entry_type))
+        # The one limit that is left: an entry may be nested at most 1,000 levels deep.
+        has_list = F.col("body").rlike(rf'"{source.list_member}"\s*:\s*\[')
+        complaint = F.format_string(f"cannot read the entries of {source.name} %d", "page_id")
+        entries = F.coalesce(entries, F.when(has_list, F.raise_error(complaint)))
+        total = reply["total"].try_cast("bigint")
+        return reply.withField(source.list_member, entries).withField("total", total)
+
+    end = F.get(parsed(framed, "array<struct<mark: bigint>>"), 1)
+    is_object = F.col("body").rlike(r"^\s*\{") & (end["mark"] == mark)
+    outline = f"struct<{source.list_member}: array<string>, NextToken: string, total: string>"
+    return F.when(is_object, F.transform(F.array(parsed("body", outline)), typed)[0])
+
+
+def _with_reply(pages: DataFrame, source: PageSource) -> DataFrame:
     """Add ``reply``: the typed body, or null unless the whole body is one JSON object.
 
     Parsing to a variant first keeps syntax and types apart: broken JSON rejects the page, while
-    a member of an unexpected type only becomes null.
+    a member of an unexpected shape only becomes null. What the variant parser refuses is read
+    again without its size limits before it is called broken.
     """
-    # JSON allows a member to be named twice, which the variant parser refuses by default.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value, so the body is framed in a list whose
-    # second item is only reached if the body ends where it should.
-    framed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END_MARK}"]')))
+    reply_type = DataType.fromDDL(
+        f"struct<{source.list_member}: array<{source.entry_type}>, "
+        "NextToken: string, total: bigint>"
+    )
+    # Parsers ignore whatever follows the first value, so the body is framed in a list whose second
+    # item is only reached if the body ends where it should. A body cannot quote its own hash.
+    mark = F.xxhash64("body")
+    framed = F.concat(F.lit("["), "body", F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
     # Filters cannot move below a generator, which keeps them from repeating the parse.
-    parsed = pages.withColumn("framed", F.explode(F.array(framed)))
-    is_whole = F.try_variant_get("framed", "$[1]", "string") == _END_MARK
-    reply = F.when(is_whole, F.try_variant_get("framed", "$[0]", reply_type))
-    return parsed.select(*pages.columns, F.explode(F.array(reply)).alias("reply"))
+    parsed = pages.withColumn("framed", F.explode(F.array(F.try_parse_json(framed))))
+    is_whole = F.try_variant_get("framed", "$[1].mark", "bigint") == mark
+    body = F.try_variant_get("framed", "$[0]", _loosely(reply_type).simpleString())
+    loose = parsed.select(*pages.columns, F.explode(F.array(F.when(is_whole, body))).alias("loose"))
+    reply = F.when(F.col("loose").isNotNull(), _typed(F.col("loose"), reply_type)).otherwise(
+        _reread(framed, mark, source)
+    )
+    return loose.select(*pages.columns, F.explode(F.array(reply)).alias("reply"))
 
 
 def judge_pages(pages: DataFrame, source: PageSource) -> DataFrame:
@@ -90,10 +145,6 @@ def judge_pages(pages: DataFrame, source: PageSource) -> DataFrame:
     ``no_list`` (valid JSON without the expected array, such as an error object), ``empty`` and
     ``ok``. The last two are usable.
     """
-    reply_type = (
-        f"struct<{source.list_member}: array<{source.entry_type}>, "
-        "NextToken: string, total: bigint>"
-    )
     refused = F.col("http_status") != _HTTP_OK if "http_status" in pages.columns else F.lit(False)
     reply = F.col("reply")
     entries = reply[source.list_member]
@@ -105,7 +156,7 @@ def judge_pages(pages: DataFrame, source: PageSource) -> DataFrame:
         .when(F.array_size(entries) == 0, "empty")
         .otherwise("ok")
     )
-    return _with_reply(pages, reply_type).select(
+    return _with_reply(pages, source).select(
         *pages.columns,
         verdict.alias("verdict"),
         F.when(~refused, entries).alias("entries"),
@@ -160,12 +211,11 @@ def agents_from_pages(judged: DataFrame) -> DataFrame:
 
 def results_from_pages(judged: DataFrame) -> DataFrame:
     """Every metric result as reported, repeats included, with its place in the fetch order."""
-    dimensions = F.col("entry.Dimensions")
     return _entries(judged, "hour_start").select(
         *FETCH_ORDER,
         "hour_start",
-        F.try_element_at(dimensions, F.lit("QUEUE")).alias("queue_id"),
-        F.try_element_at(dimensions, F.lit("AGENT")).alias("agent_id"),
+        F.col("entry.Dimensions.QUEUE").alias("queue_id"),
+        F.col("entry.Dimensions.AGENT").alias("agent_id"),
         F.get("entry.Collections", 0)["Value"].alias("contacts_queued"),
     )
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+from pyspark.errors import PySparkException
+
 from tallydesk.sources import pages
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, frame, issue, page
@@ -23,6 +28,7 @@ def test_a_page_gets_the_first_verdict_that_applies(spark):
         '{"issues": []} trailing': "malformed",
         '{"issues": []}]': "malformed",
         '{"issues": []},{"issues": []}': "malformed",
+        '{"issues": [{}]},"end of the landed body"] junk': "malformed",
         "{'issues': []}": "malformed",
         '{"issues": [], "total": NaN}': "malformed",
         '{"issues": [{},]}': "malformed",
@@ -62,6 +68,38 @@ def test_odd_members_become_null_without_costing_the_issue_or_the_page(spark):
     )
 
 
+def test_values_of_another_shape_are_not_forced_into_their_type(spark):
+    issues = [issue("A", assignee={"displayName": name}) for name in ({"a": 1}, [], '{"a":1}')]
+    found = judged(spark, pages.ISSUE_PAGES, [page(1, {"issues": issues, "total": 2.9})])
+    assert rows_of(found.select("total")) == [(None,)]
+    names = pages.issues_from_pages(found).orderBy("entry_no").select("assignee")
+    assert rows_of(names) == [(None,), (None,), ('{"a":1}',)]
+
+
+@pytest.mark.parametrize("excess", ["string", "number"])
+def test_a_valid_page_beyond_the_fast_parsers_limits_yields_its_issues(spark, excess):
+    value = {"string": json.dumps("x" * 21_000_000), "number": "1" * 2000}
+    issues = [issue("A", description="@"), 7, issue("B", assignee="Ana", status={"name": "Open"})]
+    body = json.dumps({"issues": issues, "total": 3}).replace('"@"', value[excess])
+    found = judged(spark, pages.ISSUE_PAGES, [page(1, body), page(2, body[:-1])])
+    assert_same_rows(found.select("verdict", "total"), [("ok", 3), ("malformed", None)])
+    flat = pages.issues_from_pages(found).select("entry_no", "ticket_key", "status_snapshot")
+    assert_same_rows(flat, [(1, "A", None), (2, None, None), (3, "B", "Open")])
+
+
+def test_a_page_that_no_parser_can_read_stops_the_run_by_name(spark):
+    body = json.dumps({"issues": [issue("A", tree="@")]}).replace('"@"', "[" * 2000 + "]" * 2000)
+    with pytest.raises(PySparkException, match="entries of issue_pages 7"):
+        judged(spark, pages.ISSUE_PAGES, [page(7, body)]).collect()
+
+
+def test_judging_leaves_the_sessions_settings_alone(spark):
+    session = spark.newSession()
+    before = session.conf.getAll
+    judged(session, pages.ISSUE_PAGES, [page(1, "{}")]).collect()
+    assert session.conf.getAll == before
+
+
 def test_the_last_fetch_wins_then_the_page_then_the_position(spark):
     def states(*pairs):
         return {"issues": [issue(key, status={"name": status}) for key, status in pairs]}
