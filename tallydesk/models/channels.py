@@ -18,6 +18,7 @@ from tallydesk.sources.scratch import materialize
 
 # Every clue starts with this many pseudo-tickets, divided as the channels are overall.
 SMOOTHING = 5.0
+MAX_BROADCAST_ROWS = 100_000
 
 
 def _clues(zone: str) -> dict[str, Column]:
@@ -48,15 +49,22 @@ def count_clues(
 def guess_channels(
     model: DataFrame, tickets: DataFrame, channels: Sequence[str] = KNOWN_CHANNELS, zone: str = ZONE
 ) -> DataFrame:
-    """Add the likeliest channel as ``guess``. A null or unseen value favours no channel."""
+    """Add the likeliest channel as ``guess``. A null or unseen value favours no channel.
+
+    Only organizations grow with the data. The other clues are stored apart from them, so that
+    they can be broadcast and the tickets are shuffled at most once.
+    """
     model = materialize(model)
-    overall = model.where(F.col("clue") == "overall").first()
+    few_valued = materialize(model.where(F.col("clue") != "organization"))
+    is_small = few_valued.count() <= MAX_BROADCAST_ROWS
+    overall = few_valued.where(F.col("clue") == "overall").first()
     totals = [count + 1 for count in (overall["counts"] if overall else [0] * len(channels))]
     priors = [total / sum(totals) for total in totals]
 
     scored, scores = tickets, [F.log(F.lit(prior)) for prior in priors]
     for name, value in _clues(zone).items():
-        known = model.where(F.col("clue") == name).select("value", "counts")
+        source = F.broadcast(few_valued) if is_small and name != "organization" else model
+        known = source.where(F.col("clue") == name).select("value", "counts")
         known = known.toDF(f"_{name}", f"_{name}_counts")
         scored = scored.join(known, value == F.col(f"_{name}"), "left")
         for index, prior in enumerate(priors):

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,8 @@ from tallydesk.operators.spines import single_row
 from tallydesk.operators.tickets import usable_resolutions
 from tallydesk.sources.scratch import materialize
 
-# The solver's work grows with the square of this. Rarer traits are treated like unseen ones.
-MAX_TRAITS = 1_000
 RIDGE = 0.002
+_EVERY_TRAIT = 2**31 - 1
 # Predictions are rounded above the solver's floating-point noise, so that reruns agree.
 _DIGITS = 6
 
@@ -38,28 +39,25 @@ def _traits(zone: str) -> Column:
 
 @dataclass(frozen=True)
 class IntakeModel:
-    """A generalized linear model over a ticket's traits. A trait it never saw adds nothing."""
+    """A linear or logistic model over a ticket's traits. A trait it never saw adds nothing."""
 
     pipeline: PipelineModel
     zone: str = ZONE
 
     @classmethod
-    def fit(cls, tickets: DataFrame, target: Column, family: str, zone: str = ZONE) -> IntakeModel:
-        """Fit to ``target``, with a ``gaussian`` or ``binomial`` family.
+    def fit(cls, cells: DataFrame, solver: Estimator, zone: str = ZONE) -> IntakeModel:
+        """Fit to rows of traits, a label and the number of tickets that they stand for.
 
-        Tickets with equal traits are merged into one weighted row, which gives the same fit. The
-        tickets are thus read once, and the solver iterates over a table that stops growing.
+        Merging equal tickets gives the same fit, and leaves the solver a table that stops growing.
+        Every trait gets a coefficient, however many there are; the feature vectors are sparse.
         """
-        cells = tickets.groupBy(_traits(zone).alias("traits")).agg(
-            F.avg(target.cast("double")).alias("label"), F.count("*").alias("weight")
+        # Two halves of a neutral pseudo-ticket keep the fit defined while there is no history yet.
+        neutral = single_row(cells.sparkSession).select(
+            F.lit(["neutral"]), F.explode(F.lit([0.0, 1.0])), F.lit(0.5)
         )
-        # One neutral pseudo-ticket keeps the fit defined while there is no history yet.
-        neutral = single_row(tickets.sparkSession).select(F.lit(["neutral"]), F.lit(0.5), F.lit(1))
-        stages = [
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=MAX_TRAITS),
-            GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE),
-        ]
-        return cls(Pipeline(stages=stages).fit(materialize(cells.union(neutral))), zone)
+        examples = materialize(cells.union(neutral).toDF("traits", "label", "weight"))
+        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_EVERY_TRAIT)
+        return cls(Pipeline(stages=[encoder, solver]).fit(examples), zone)
 
     @classmethod
     def load(cls, path: str, zone: str = ZONE) -> IntakeModel:
@@ -73,12 +71,16 @@ class IntakeModel:
     def predict(self, tickets: DataFrame, name: str) -> DataFrame:
         """Add the expected target as the column ``name``, without a shuffle."""
         scored = self.pipeline.transform(tickets.withColumn("traits", _traits(self.zone)))
-        return scored.select(*tickets.columns, F.round("prediction", _DIGITS).alias(name))
+        is_chance = self.pipeline.stages[-1].hasParam("probabilityCol")
+        expected = vector_to_array(F.col("probability"))[1] if is_chance else F.col("prediction")
+        return scored.select(*tickets.columns, F.round(expected, _DIGITS).alias(name))
 
 
 def fit_resolution_time(tickets: DataFrame, zone: str = ZONE) -> IntakeModel:
     """Learn ``ln(1 + hours to resolve)``, on which scale the long tail does not dominate."""
-    return IntakeModel.fit(usable_resolutions(tickets), F.log1p("ttr_hours"), "gaussian", zone)
+    cells = usable_resolutions(tickets).groupBy(_traits(zone))
+    solver = LinearRegression(weightCol="weight", regParam=RIDGE)
+    return IntakeModel.fit(cells.agg(F.avg(F.log1p("ttr_hours")), F.count("*")), solver, zone)
 
 
 def predict_resolution_time(model: IntakeModel, tickets: DataFrame) -> DataFrame:
@@ -95,4 +97,11 @@ def with_stayed_open(tickets: DataFrame, zone: str = ZONE) -> DataFrame:
 
 def fit_overnight_risk(tickets: DataFrame, zone: str = ZONE) -> IntakeModel:
     """Learn the chance that a ticket is still in the backlog when its day ends."""
-    return IntakeModel.fit(with_stayed_open(tickets, zone), F.col("stayed_open"), "binomial", zone)
+    label = F.col("stayed_open").cast("double")
+    cells = with_stayed_open(tickets, zone).groupBy(_traits(zone), label).count()
+    return IntakeModel.fit(cells, LogisticRegression(weightCol="weight", regParam=RIDGE), zone)
+
+
+def predict_overnight_risk(model: IntakeModel, tickets: DataFrame) -> DataFrame:
+    """Add ``risk``, from 0 to 1."""
+    return model.predict(tickets, "risk")

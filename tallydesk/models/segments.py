@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallydesk.functions.measures import present
@@ -18,6 +20,8 @@ SHARES = {
 
 Centre = tuple[float, ...]
 
+_NUDGE = 1e-4
+
 
 def channel_mix(tickets: DataFrame, min_tickets: int = 5) -> DataFrame:
     """Each channel's share of an organization's tickets, where it has enough of them to tell."""
@@ -43,24 +47,49 @@ def _nearest(centres: list[Centre]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _segments(mix: DataFrame, centres: list[Centre]) -> list[Row]:
+    """The ``mean`` shares and their summed squared ``spread`` in each segment that has members."""
+    # Decimal sums do not depend on the order of addition, so neither do borderline cases.
+    shares = [F.col(share).cast("decimal(7,6)") for share in SHARES.values()]
+    means = [F.avg(share).cast("double") for share in shares]
+    spreads = [
+        F.sum(share * share).cast("double") - F.count("*") * mean * mean
+        for share, mean in zip(shares, means, strict=True)
+    ]
+    found = mix.groupBy(_nearest(centres).alias("segment")).agg(
+        F.array(*means).alias("mean"), F.array(*spreads).alias("spread")
+    )
+    return sorted(found.collect())
+
+
+def _split_widest(segments: list[Row]) -> list[Centre]:
+    """The segments' means, that of the widest as two just apart in its most varied share."""
+    widest = max(segments, key=lambda segment: sum(segment.spread))
+    axis = widest.spread.index(max(widest.spread))
+    halves = [
+        tuple(mean + nudge * (at == axis) for at, mean in enumerate(widest.mean))
+        for nudge in (-_NUDGE, _NUDGE)
+    ]
+    return [tuple(segment.mean) for segment in segments if segment is not widest] + halves
+
+
 def segment_organizations(
-    mix: DataFrame, max_iterations: int = 20, tolerance: float = 0.005
+    mix: DataFrame, count: int = 4, max_iterations: int = 20, tolerance: float = 0.005
 ) -> DataFrame:
     """Add a k-means ``segment`` to a ``channel_mix``.
 
-    The centres start at the four pure mixes instead of at random. The result is then the same
-    on every run, and segment 0 leans to email, 1 to the portal, 2 to chat and 3 to the phone.
+    All start in one segment. Whenever fewer than ``count`` have members, the widest is split. The
+    centres thus come from the data, but not by chance, and every run gives the same result.
     """
     mix = materialize(mix)
-    centres = [tuple(float(channel == pure) for channel in SHARES) for pure in SHARES]
-    # Decimal means do not depend on the order of addition, so neither do borderline cases.
-    means = [F.avg(F.col(share).cast("decimal(7,6)")).cast("double") for share in SHARES.values()]
+    centres = [(0.0,) * len(SHARES)]
     for _ in range(max_iterations):
-        moved = 0.0
-        for segment, *centre in mix.groupBy(_nearest(centres)).agg(*means).collect():
-            steps = zip(centre, centres[segment], strict=True)
-            moved = max(moved, *(abs(new - old) for new, old in steps))
-            centres[segment] = tuple(centre)
-        if moved <= tolerance:
+        segments = _segments(mix, centres)
+        if len(segments) < count and any(sum(segment.spread) > _NUDGE for segment in segments):
+            centres = _split_widest(segments)
+            continue
+        moves = [math.dist(segment.mean, centres[segment.segment]) for segment in segments]
+        centres = [tuple(segment.mean) for segment in segments] or centres
+        if max(moves, default=0) <= tolerance:
             break
     return mix.withColumn("segment", _nearest(centres))

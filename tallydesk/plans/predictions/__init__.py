@@ -18,8 +18,10 @@ def _before_cut(time: str = "created") -> Column:
     return F.col(time) < F.lit(schedule.MODEL_CUT)
 
 
-def _saved(spark: SparkSession, model: outcomes.IntakeModel) -> outcomes.IntakeModel:
-    path = scratch_folder(spark, "model")
+def _saved(
+    spark: SparkSession, model: outcomes.IntakeModel, model_dir: str | None
+) -> outcomes.IntakeModel:
+    path = model_dir or scratch_folder(spark, "model")
     model.save(path)
     return outcomes.IntakeModel.load(path)
 
@@ -33,22 +35,25 @@ def contact_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_hours(rates, next_week)
 
 
-def ttr_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def ttr_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict at intake how long a ticket will take to resolve."""
     tickets = read_input(spark, data_dir, "tickets")
-    model = _saved(spark, outcomes.fit_resolution_time(tickets.where(_before_cut("resolved"))))
+    fitted = outcomes.fit_resolution_time(tickets.where(_before_cut("resolved")))
+    model = _saved(spark, fitted, model_dir)
     later = usable_resolutions(tickets.where(~_before_cut()))
     return outcomes.predict_resolution_time(model, later).select(
         "ticket_key", F.col("ttr_hours").alias("actual_hours"), "predicted_hours"
     )
 
 
-def overnight_open_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def overnight_open_risk(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """Predict at intake which tickets will still be in the backlog when their day ends."""
     tickets = read_input(spark, data_dir, "tickets")
-    model = _saved(spark, outcomes.fit_overnight_risk(tickets.where(_before_cut())))
+    model = _saved(spark, outcomes.fit_overnight_risk(tickets.where(_before_cut())), model_dir)
     later = outcomes.with_stayed_open(tickets.where(~_before_cut()))
-    return model.predict(later, "risk").select("ticket_key", "stayed_open", "risk")
+    return outcomes.predict_overnight_risk(model, later).select("ticket_key", "stayed_open", "risk")
 
 
 def missing_channel_fill(spark: SparkSession, data_dir: str) -> DataFrame:

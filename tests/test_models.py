@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallydesk.config import KNOWN_CHANNELS
-from tallydesk.models import outcomes, routing
+from tallydesk.models import outcomes, routing, segments
 from tallydesk.plans import predictions
 from tallydesk.plans.schedule import MODEL_CUT
 from tallydesk.sources.inputs import read_input
@@ -128,6 +128,36 @@ def test_a_saved_model_scores_tickets_unlike_any_it_has_seen(spark, tmp_path):
     assert risks["fast"] < 0.2 < risks[""] < 0.8 < risks["slow"]
 
 
+def test_every_one_of_many_components_is_learned(spark):
+    ends = "2023-08-21 10:00", "2023-08-31 09:00"
+    history = [
+        ticket(f"{n}/{copy}", component=str(n), created="2023-08-21 09:00", resolved=ends[n % 2])
+        for n in range(1500)
+        for copy in range(2)
+    ]
+    tickets = frame(spark, "tickets", history).withColumn("status_snapshot", F.lit("Resolved"))
+    scored = outcomes.predict_resolution_time(outcomes.fit_resolution_time(tickets), tickets)
+    scored = outcomes.predict_overnight_risk(outcomes.fit_overnight_risk(tickets), scored)
+    for component, hours, risk in rows_of(scored.select("component", "predicted_hours", "risk")):
+        assert (hours > 200 and risk > 0.9) if int(component) % 2 else (hours < 2 and risk < 0.1)
+
+
+def test_groups_that_all_lean_to_one_channel_get_segments_of_their_own(spark):
+    tickets = [
+        ticket(f"{n}/{place}", organization=str(n), channel=channel)
+        for n in range(200)
+        for place, channel in enumerate(["Email"] * 6 + [KNOWN_CHANNELS[n % 4]] * 4)
+    ]
+
+    def segmented(rows):
+        found = segments.segment_organizations(segments.channel_mix(frame(spark, "tickets", rows)))
+        return {(int(row.organization) % 4, row.segment) for row in found.collect()}
+
+    found = segmented(tickets)
+    assert sorted(segment for _, segment in found) == [0, 1, 2, 3]
+    assert segmented(tickets[::-1]) == found
+
+
 def test_there_are_fewer_suggestions_only_if_there_are_fewer_assignees(spark):
     history = [ticket(f"T{n}", component="Login", assignee=who) for n, who in enumerate("BBA")]
     shortlists = routing.fit_shortlists(frame(spark, "tickets", history))

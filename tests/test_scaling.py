@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from tallydesk.config import DayRange
+from tallydesk.models.channels import count_clues, guess_channels
 from tallydesk.operators import ordered
 from tallydesk.operators.backlog import backlog_ledger
 from tallydesk.operators.contacts import enrich_contacts
@@ -83,6 +84,14 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, sample_dir):
     assert count_nodes(plan_of(enrich(cramped, sample_dir)), "BroadcastHashJoin") == 0
 
 
+def test_tickets_are_shuffled_only_for_a_large_table_of_organizations(spark, sample_dir):
+    cramped = spark.newSession()
+    cramped.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
+    tickets = read_input(cramped, sample_dir, "tickets")
+    plan = plan_of(guess_channels(count_clues(tickets), tickets))
+    assert (count_nodes(plan, "SortMergeJoin"), count_nodes(plan, "BroadcastHashJoin")) == (1, 3)
+
+
 def test_hot_agents_and_queues_are_split_when_they_cannot_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
