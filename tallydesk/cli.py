@@ -15,11 +15,12 @@ from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules
 from tallydesk.jobs import loads
 from tallydesk.jobs.backfill import DAYS_PER_STEP, backfill
 from tallydesk.jobs.daily import run_daily_reports
-from tallydesk.jobs.intake import Intake, UnusablePagesError
+from tallydesk.jobs.intake import IncrementalIntake, Intake, UnusablePagesError
+from tallydesk.models import outcomes
 from tallydesk.plans import catalog
 from tallydesk.session import build_session
 from tallydesk.sources.formats import FORMATS
-from tallydesk.sources.inputs import read_input, stream_input
+from tallydesk.sources.inputs import has_input, read_input, stream_input
 from tallydesk.sources.tables import Table, Warehouse
 from tallydesk.streaming import contacts, day_close, tickets, volume
 from tallydesk.streaming.job import LiveJob
@@ -77,12 +78,19 @@ class Run:
         """An input table of the data folder."""
         return read_input(self.spark, self.args.data, name, self.args.format)
 
+    def stored_if_any(self, name: str) -> DataFrame | None:
+        """What a table of the warehouse starts as when it is loaded for the first time."""
+        found = has_input(self.spark, self.args.data, name, self.args.format)
+        return self.stored(name) if found else None
+
 
 LOADS: dict[str, Callable[[Run], object]] = {
-    "queues": lambda run: loads.refresh_queues(run.intake),
-    "agents": lambda run: loads.refresh_agents(run.intake),
-    "tickets": lambda run: loads.upsert_tickets(run.intake),
-    "contact_metrics": lambda run: loads.upsert_metrics(run.intake, zone=run.args.zone),
+    "queues": lambda run: loads.refresh_queues(run.intake, run.stored_if_any("queues")),
+    "agents": lambda run: loads.refresh_agents(run.intake, run.stored_if_any("agents")),
+    "tickets": lambda run: loads.upsert_tickets(run.intake, run.stored_if_any("tickets")),
+    "contact_metrics": lambda run: loads.upsert_metrics(
+        run.intake, run.stored_if_any("contact_metrics"), run.args.zone
+    ),
     "issues": lambda run: loads.load_issues(run.intake),
     "metric_results": lambda run: loads.load_metric_results(run.intake, run.args.zone),
     "contacts": lambda run: loads.load_contacts(
@@ -112,13 +120,20 @@ LIVE_JOBS: dict[str, Callable[[Run], LiveJob]] = {
     ),
 }
 
+# How each model is fitted and applied.
+MODELS = {
+    "resolution_time": (outcomes.fit_resolution_time, outcomes.predict_resolution_time),
+    "overnight_risk": (outcomes.fit_overnight_risk, outcomes.predict_overnight_risk),
+}
+
 
 def _daily(run: Run) -> None:
     """Publish yesterday's reports and the backlog ledger from landed pages."""
     args = run.args
     run_date = args.run_date or datetime.now(ZoneInfo(args.zone)).date()
     ledger_days = DayRange(args.ledger_start, args.ledger_end)
-    manifest = run_daily_reports(run.intake, run_date, ledger_days, args.opening, run.rules)
+    intake = IncrementalIntake(run.warehouse, args.data, args.format, args.strict)
+    manifest = run_daily_reports(intake, run_date, ledger_days, args.opening, run.rules)
     manifest.show(truncate=False)
 
 
@@ -145,6 +160,22 @@ def _live(run: Run) -> None:
     }
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(streams, **trigger).awaitTermination()
+    if args.compact:
+        job.compact()
+
+
+def _train(run: Run) -> None:
+    """Fit an intake model to the stored tickets and save it."""
+    fit, _ = MODELS[run.args.model]
+    fit(run.stored("tickets"), run.args.zone).save(run.args.model_dir)
+
+
+def _score(run: Run) -> None:
+    """Publish a saved model's prediction for every ticket of a data folder."""
+    args, tickets_to_score = run.args, run.stored("tickets")
+    _, predict = MODELS[args.model]
+    model = outcomes.IntakeModel.load(args.model_dir, args.zone)
+    run.warehouse.publish(args.model, predict(model, tickets_to_score))
 
 
 def _query(run: Run) -> None:
@@ -168,11 +199,10 @@ def _show(run: Run) -> None:
     run.table.read(run.args.partitions).show(truncate=False)
 
 
-def _folders(run: Run) -> None:
-    """Print the folders that hold a published table's files, for other tools to pick up."""
-    table = run.table
-    for folder in table.superseded() if run.args.superseded else table.folders(run.args.partitions):
-        print(f"{table.path}/{folder}")
+def _superseded(run: Run) -> None:
+    """Print the paths of what earlier runs left beside a table, for a retention job."""
+    for path in run.table.superseded():
+        print(path)
 
 
 def _zone(name: str) -> str:
@@ -181,22 +211,28 @@ def _zone(name: str) -> str:
     return name
 
 
-def _job_options() -> ArgumentParser:
+def _input_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     add = options.add_argument
     add("--data", required=True, help="folder with the inputs, each named <table>.<format>")
-    add("--out", required=True, help="warehouse folder to publish in")
     add("--format", choices=FORMATS, default="parquet", help="format of the inputs")
     add("--zone", type=_zone, default=DEFAULT_RULES.zone, help="of report days (%(default)s)")
+    return options
+
+
+def _job_options() -> ArgumentParser:
+    options = _input_options()
+    add = options.add_argument
+    add("--out", required=True, help="warehouse folder to publish in")
     add("--project", default=DEFAULT_RULES.project, help="project to report on (%(default)s)")
     add("--excluded-queues", nargs="*", default=DEFAULT_RULES.excluded_queues, metavar="NAME")
     return options
 
 
-def _table_options() -> ArgumentParser:
+def _model_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
-    options.add_argument("table", help="folder of a published table")
-    options.add_argument("--partitions", nargs="+", help="only these, such as 2023-08-31")
+    options.add_argument("model", choices=MODELS)
+    options.add_argument("--model-dir", required=True, help="folder of the saved model")
     return options
 
 
@@ -239,6 +275,11 @@ def build_parser() -> ArgumentParser:
     add("--first-day", **day, help="for backlog_ledger and day_close")
     add("--last-day", **day, help="for backlog_ledger")
     add("--grace-hours", type=float, default=0, help="for day_close: wait this long for late rows")
+    add("--compact", action="store_true", help="after catching up, leave no superseded row")
+
+    command("train", _train, _input_options(), _model_options())
+    add = command("score", _score, _input_options(), _model_options())
+    add("--out", required=True, help="warehouse folder to publish in")
 
     add = command("query", _query)
     add("name", choices=catalog(), metavar="name", help="see the list command")
@@ -247,9 +288,11 @@ def build_parser() -> ArgumentParser:
     add("--out-format", choices=FORMATS, default="parquet")
 
     command("list", _list)
-    command("show", _show, _table_options())
-    add = command("folders", _folders, _table_options())
-    add("--superseded", action="store_true", help="those that are no longer current instead")
+    add = command("show", _show)
+    add("table", help="folder of a published table")
+    add("--partitions", nargs="+", help="only these, such as 2023-08-31")
+    add = command("superseded", _superseded)
+    add("table", help="folder of a published table")
     return parser
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules
+from tallydesk.functions.clock import during
 from tallydesk.functions.labels import DAY_PARTS
 from tallydesk.jobs import reports
 from tallydesk.jobs.intake import Intake
@@ -58,7 +59,13 @@ def run_daily_reports(
     intake.judge_all(*PAGE_SOURCES)
 
     day, ledger_days = DayRange.day_before(run_date), ledger_days.as_of(run_date)
-    tickets, metrics, queues = materialize(intake.tickets()), intake.metrics(), intake.queues()
+    needed = (F.col("project") == rules.project) & (
+        during("created", day, rules.zone)
+        | during("created", ledger_days, rules.zone)
+        | during("resolved", ledger_days, rules.zone)
+    )
+    tickets = materialize(intake.tickets().where(needed))
+    metrics, queues = intake.metrics(), intake.queues()
     run_together(
         spark,
         [

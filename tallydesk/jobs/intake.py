@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallydesk.session import run_together
 from tallydesk.sources import pages
-from tallydesk.sources.inputs import read_pages
+from tallydesk.sources.inputs import read_input, spread
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import Warehouse
 
@@ -17,6 +18,10 @@ class UnusablePagesError(RuntimeError):
     """A strict run met pages that it could not use."""
 
 
+def _parsed(landed: DataFrame, source: pages.PageSource) -> DataFrame:
+    return pages.without_usable_bodies(pages.judge_pages(spread(landed), source))
+
+
 class Intake:
     """The pages in one folder. Each source is parsed once, when it is first asked for.
 
@@ -40,8 +45,8 @@ class Intake:
     def judged(self, source: pages.PageSource) -> DataFrame:
         """Every page of ``source`` with its verdict and typed entries."""
         if source not in self._judged:
-            landed = read_pages(self.warehouse.spark, self.pages_dir, source.name, self.file_format)
-            judged = materialize(pages.without_usable_bodies(pages.judge_pages(landed, source)))
+            landed = read_input(self.warehouse.spark, self.pages_dir, source.name, self.file_format)
+            judged = self._judge(landed, source)
             self._quarantine(pages.rejected_pages(judged), source)
             self._judged[source] = judged
         return self._judged[source]
@@ -66,8 +71,31 @@ class Intake:
         """The tickets as last fetched."""
         return pages.tickets_from_pages(self.judged(pages.ISSUE_PAGES))
 
+    def _judge(self, landed: DataFrame, source: pages.PageSource) -> DataFrame:
+        return materialize(_parsed(landed, source))
+
     def _quarantine(self, rejected: DataFrame, source: pages.PageSource) -> None:
         table = self.warehouse.table(f"quarantine/{source.name}")
         table.replace(rejected)
         if self.strict and (count := table.read().count()):
             raise UnusablePagesError(f"{count} of the {source.name} are unusable; see {table.path}")
+
+
+class IncrementalIntake(Intake):
+    """An intake for a folder that keeps growing, in which a ``page_id`` is never used twice.
+
+    Judged pages are kept in ``pages/<source>`` of the warehouse, and a run parses only the others.
+    """
+
+    def _judge(self, landed: DataFrame, source: pages.PageSource) -> DataFrame:
+        table = self.warehouse.table(f"pages/{source.name}")
+        if table.exists:
+            known = table.read().select("page_id")
+            unseen = landed.join(known, "page_id", "left_anti")
+            first_unseen = unseen.agg(F.min("page_id")).first()[0]
+            if first_unseen is None:
+                return table.read()
+            # Ids grow as pages land, so this bound keeps the scan away from the bodies of old ones.
+            landed = unseen.where(F.col("page_id") >= first_unseen)
+        table.append(_parsed(landed, source))
+        return table.read()

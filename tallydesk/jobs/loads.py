@@ -1,4 +1,8 @@
-"""Keeping the stored tables up to date. A merge rewrites only the partitions that it touches."""
+"""Keeping the stored tables up to date.
+
+A merge rewrites only the partitions that it touches. It returns what became of each row in this
+run, but stores only the table's own columns, so merging the same pages again changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -20,6 +24,9 @@ from tallydesk.sources.pages import ISSUE_PAGES, METRIC_PAGES, issues_from_pages
 from tallydesk.sources.scratch import materialize
 from tallydesk.sources.tables import Table, Warehouse
 
+# An older batch that comes again is not skipped by name, but still adds no contact twice.
+_REMEMBERED_BATCHES = 100
+
 
 def _with_day(metrics: DataFrame, zone: str) -> DataFrame:
     return metrics.withColumn("day", local_day("hour_start", zone))
@@ -42,10 +49,10 @@ def load_issues(intake: Intake) -> DataFrame:
 def _refresh_dimension(
     table: Table, listed: DataFrame, key: str, name: str, initial: DataFrame | None
 ) -> DataFrame:
-    if initial is not None and not table.exists:
-        table.replace(initial)
-    table.replace(merge_dimension(table.read(like=listed), listed, key, name))
-    return table.read()
+    stored = table.read(like=listed) if table.exists or initial is None else initial
+    merged = materialize(merge_dimension(stored, listed, key, name))
+    table.replace(merged.select(key, name))
+    return merged
 
 
 def refresh_queues(intake: Intake, initial: DataFrame | None = None) -> DataFrame:
@@ -69,14 +76,14 @@ def _upsert(
 ) -> DataFrame:
     """Merge into the touched partitions; return the whole table with this run's ``outcome``."""
     if initial is not None and not table.exists:
-        table.replace(with_partition(initial.withColumn("outcome", F.lit(UNTOUCHED))))
+        table.replace(with_partition(initial))
     fetched = materialize(with_partition(fetched))
     touched = table.partitions_of(fetched)
-    merged = merge(table.read(touched, like=fetched), fetched)
-    table.replace_partitions(with_partition(merged), touched)
+    merged = materialize(merge(table.read(touched, like=fetched), fetched))
+    table.replace_partitions(with_partition(merged.drop("outcome")), touched)
 
-    outcome = F.when(F.col(table.partition_by).isin(touched), F.col("outcome")).otherwise(UNTOUCHED)
-    return table.read().withColumn("outcome", outcome).drop(table.partition_by)
+    others = table.read(set(table.partitions) - set(table.last_written)).drop(table.partition_by)
+    return merged.unionByName(others.withColumn("outcome", F.lit(UNTOUCHED)))
 
 
 def upsert_tickets(intake: Intake, initial: DataFrame | None = None) -> DataFrame:
@@ -106,8 +113,13 @@ def _contact_tables(warehouse: Warehouse) -> tuple[Table, Table]:
 def _load_batch(table: Table, contacts: DataFrame, name: str) -> None:
     finished = table.notes.get("batches", [])
     if name not in finished:
-        labelled = contacts.withColumn("batch", F.lit(name))
-        append_unseen(table, labelled, "contact_id", batches=[*finished, name])
+        append_unseen(
+            table,
+            contacts.withColumn("batch", F.lit(name)),
+            "contact_id",
+            batches=[*finished, name][-_REMEMBERED_BATCHES:],
+            first_batch=table.notes.get("first_batch", name),
+        )
 
 
 def load_contacts(warehouse: Warehouse, batch: DataFrame, name: str, zone: str = ZONE) -> None:
@@ -134,7 +146,7 @@ def stored_contact_counts(warehouse: Warehouse) -> DataFrame:
     """Per queued day: contacts loaded, quarantined, and loaded by the very first batch."""
     loaded, quarantine = _contact_tables(warehouse)
     accepted = ~present("reason")
-    came_first = F.col("batch") == loaded.notes["batches"][0]
+    came_first = F.col("batch") == loaded.notes["first_batch"]
     return (
         loaded.read()
         .unionByName(quarantine.read(), allowMissingColumns=True)

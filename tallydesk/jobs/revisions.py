@@ -67,7 +67,7 @@ def restate_ledger(
     ``first_total`` is the total that had been published; it is null on days that are new.
     """
     published = reports.report_table(warehouse, reports.LEDGER).read()
-    before = published.select("day", F.col("total").alias("first_total"))
+    before = materialize(published.select("day", F.col("total").alias("first_total")))
     return (
         reports.publish_ledger(warehouse, current_versions(updates), days, opening, rules)
         .drop("started")

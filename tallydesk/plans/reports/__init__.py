@@ -9,7 +9,7 @@ from tallydesk.config import midnight
 from tallydesk.jobs import reports, revisions
 from tallydesk.jobs.backfill import backfill, published_row_counts
 from tallydesk.jobs.daily import run_daily_reports
-from tallydesk.jobs.intake import Intake
+from tallydesk.jobs.intake import IncrementalIntake, Intake
 from tallydesk.operators import contacts, scorecards, tickets, volume
 from tallydesk.operators.history import current_versions
 from tallydesk.plans import schedule
@@ -21,7 +21,7 @@ from tallydesk.sources.tables import Warehouse
 
 def daily_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one morning's six reports and describe the files that were written."""
-    intake = Intake(Warehouse.scratch(spark), data_dir)
+    intake = IncrementalIntake(Warehouse.scratch(spark), data_dir)
     return run_daily_reports(
         intake, schedule.RUN_DATE, schedule.LEDGER_DAYS, schedule.OPENING_BACKLOG
     )

@@ -31,6 +31,11 @@ SQL_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Every adaptive step describes its whole plan for the web page, which is off.
     "spark.sql.ui.explainMode": "simple",
+    # Live jobs remember every id they have seen, which the default store keeps on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

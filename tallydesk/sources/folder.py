@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -20,19 +21,24 @@ class Folder:
     """A folder on HDFS, an object store or the local disk. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, _PATH_CLASS)
         self._fs, self._root = hadoop_location(spark, path)
 
     def _path(self, name: str) -> JavaObject:
         return self._hadoop_path(self._root, name)
 
-    def children(self, name: str = ".") -> list[str]:
-        """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._fs.exists(self._path(name))
+
+    def children(self, name: str) -> list[str]:
+        """The sorted names of what is in a subfolder and not hidden; none if it does not exist."""
         path = self._path(name)
         if not self._fs.exists(path):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(path))
-        return sorted(child for child in names if not child.startswith(("_", ".")))
+        return sorted(f"{name}/{child}" for child in names if not child.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The whole of a small text file."""
@@ -44,17 +50,30 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new text file appear whole or not at all."""
-        draft = f".draft-{uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid4().hex}")
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.reveal(draft, name)
+        self.move(draft, name)
 
-    def reveal(self, draft: str, name: str) -> None:
-        """Give a finished draft, a file or a folder, a name that is not taken yet."""
-        target = self._path(name)
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken yet, unless it has been moved already."""
+        source, target = self._path(name), self._path(new_name)
         self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
+        possible = self._fs.exists(source) and not self._fs.exists(target)
+        if not (possible and self._fs.rename(source, target)) and self._fs.exists(source):
             raise FileExistsError(f"{target} was created by another writer")
+
+    def move_contents(self, name: str, into: str) -> None:
+        """Add what a folder holds to another, renaming whole folders wherever possible."""
+        if not self.exists(into):
+            self.move(name, into)
+            return
+        for child in self.children(name):
+            self.move_contents(child, into + child.removeprefix(name))
+
+    def remove(self, name: str) -> None:
+        """Remove a file or folder, which the caller must have made in this run."""
+        self._fs.delete(self._path(name), True)

@@ -33,6 +33,12 @@ def read_input(
     return reader(spark, SCHEMAS[name], file_format).load(_location(data_dir, name, file_format))
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> bool:
+    """Whether ``read_input`` would find the table."""
+    landed = Folder(spark, data_dir).exists(f"{name}.{file_format}")
+    return landed or Table(spark, f"{data_dir}/{name}").exists
+
+
 def spread(pages: DataFrame) -> DataFrame:
     """A scan of landed pages, spread over all cores if its files are too few to occupy them.
 
@@ -74,4 +80,4 @@ def prepare_delivery(rows: DataFrame, data_dir: str, name: str) -> Callable[[],
     delivery = uuid4().hex
     writer(rows, "parquet").save(f"{data_dir}/prepared/{delivery}")
     inbox = Folder(rows.sparkSession, data_dir)
-    return partial(inbox.reveal, f"prepared/{delivery}", f"{name}.parquet/{delivery}")
+    return partial(inbox.move, f"prepared/{delivery}", f"{name}.parquet/{delivery}")

@@ -41,7 +41,7 @@ def append_unseen(table: Table, rows: DataFrame, key: str, **notes: Any) -> None
     if not table.exists:
         table.append(rows.distinct(), **notes)
         return
-    stored = table.read(table.partitions_of(rows) if table.partition_by else None)
+    stored = table.read(table.partitions_of(rows))
     arrived = rows.select(key).distinct()
     # Only keys meet in this join, and a small batch is broadcast so that the table is just scanned.
     with cached(stored.select(key).join(arrived, key, "left_semi")) as repeats:

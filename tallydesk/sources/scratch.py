@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -17,25 +15,19 @@ from tallydesk.sources.formats import reader, writer
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-@functools.cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="tallydesk-", ignore_cleanup_errors=True)
-
-
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if is_local(spark):
-        return _local_folder().name
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out; it then gets a temporary folder that lasts
-    as long as the process.
+    Only a local session may leave that setting out; it then works in Spark's warehouse folder.
     """
     return f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
 

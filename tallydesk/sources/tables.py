@@ -1,22 +1,23 @@
-"""Output tables that change in one step or not at all.
+"""Output tables: plain folders of Parquet, JSON Lines or CSV that hold only their current rows.
 
-Overwriting a folder in place loses the old rows before the new ones are safe. Here Spark writes
-every change to a new folder, and a small manifest then names the folders that are current::
+Overwriting a folder in place loses the old rows before the new ones are safe. A change is therefore
+written beside the table, noted in a receipt, and only then renamed into place::
 
-    agent_scorecard/
-        manifests/00000002.json
-        write=1-5f0c9a2e/report_day=2023-08-30/part-....parquet
-        write=2-b41d77c3/report_day=2023-08-31/part-....parquet
+    agent_scorecard/report_day=2023-08-31/part-....parquet
+    _agent_scorecard/receipts/00000002.json
+    _agent_scorecard/changes/00000002-b41d77c3/old/agent_scorecard/report_day=2023-08-31/...
 
-A run that stops before its manifest is written leaves the table as it was. No file is ever
-modified or removed, so readers are never disturbed. Each table has one writer at a time.
+A run that stops before the receipt leaves the table as it was. If it stops later, the renames are
+completed when the table is next opened. Replaced files are removed if the same run wrote them, and
+are otherwise kept under ``changes``. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -29,31 +30,25 @@ from tallydesk.sources.folder import Folder
 from tallydesk.sources.formats import reader, writer
 from tallydesk.sources.scratch import scratch_folder
 
-# Rows that have piled up from this many appends are written anew in one piece before the next.
-MAX_PIECES = 32
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    version: int = 0
+class _Receipt:
+    """A table's latest change. ``writes`` counts the writes whose files lie in each folder."""
+
+    number: int = 0
+    staged_in: str = ""
+    replaced: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
+    writes: dict[str, int] = field(default_factory=dict)
     file_format: str = "parquet"
     schema: dict[str, Any] = field(default_factory=dict)
-    folders: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
-def _manifest_name(version: int) -> str:
-    return f"manifests/{version:08d}.json"
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("-")[0])
-
-
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _values(folders: Iterable[str]) -> list[str]:
+    return sorted(folder.rpartition("=")[2] for folder in folders)
 
 
 class Table:
@@ -72,125 +67,151 @@ class Table:
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.sort_by = sort_by
         self.file_format = file_format
-        self._folder = Folder(spark, path)
-        self._manifest = _Manifest()
-        if versions := self._folder.children("manifests"):
-            latest = self._folder.read_text(f"manifests/{versions[-1]}")
-            self._manifest = _Manifest(**json.loads(latest))
+        parent, self._name = posixpath.split(self.path)
+        self._parent = Folder(spark, parent or ".")
+        self._receipt = _Receipt()
+        self._made_here: set[str] = set()
+        if receipts := self._parent.children(f"_{self._name}/receipts"):
+            self._receipt = _Receipt(**json.loads(self._parent.read_text(receipts[-1])))
+            self._swap()
 
     @property
     def exists(self) -> bool:
         """Whether anything, even an empty result, has been published."""
-        return self._manifest.version > 0
+        return self._receipt.number > 0
 
     @property
     def notes(self) -> dict[str, Any]:
         """The latest value of every note saved so far."""
-        return dict(self._manifest.notes)
+        return dict(self._receipt.notes)
 
     @property
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
-        return sorted({_partition_of(folder) for folder in self._manifest.folders})
+        return _values(self._receipt.writes)
 
-    def folders(self, partitions: Iterable[Any] | None = None) -> list[str]:
-        """The current data folders, of all partitions or of the given ones."""
-        if partitions is None:
-            return list(self._manifest.folders)
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self._manifest.folders if _partition_of(folder) in wanted]
+    @property
+    def last_written(self) -> list[str]:
+        """The partitions to which the latest change wrote rows."""
+        return _values(self._receipt.written)
 
     def superseded(self) -> list[str]:
-        """The folders and manifests that can never be current again, for a retention job."""
-        version, current = self._manifest.version, set(self._manifest.folders)
-        writes = (name for name in self._folder.children() if name.startswith("write="))
-        ended = (name for name in writes if _version_of(name) <= version)
-        folders = [leaf for name in ended for leaf in self._leaves(name) if leaf not in current]
-        manifests = (f"manifests/{name}" for name in self._folder.children("manifests"))
-        return folders + [name for name in manifests if name < _manifest_name(version)]
+        """The paths of what earlier runs left behind, for a retention job."""
+        changes, receipts = (
+            self._parent.children(f"_{self._name}/{kind}") for kind in ("changes", "receipts")
+        )
+        ended = [name for name in changes if name <= self._receipt.staged_in]
+        return [f"{self._parent.path}/{name}" for name in ended + receipts[:-1]]
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions in which ``rows`` belong: one value per folder, however many rows."""
+        if self.partition_by is None:
+            return self.partitions
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def read(
         self, partitions: Iterable[Any] | None = None, like: DataFrame | None = None
     ) -> DataFrame:
-        """The rows as they are now, unaffected by later changes.
+        """The current rows, which can be used until their partitions are next replaced.
 
         A table that does not exist yet reads as empty if ``like`` supplies its columns.
         """
-        if like is not None and not self.exists:
+        if not self.exists:
+            if like is None:
+                raise FileNotFoundError(f"Nothing has been published at {self.path}")
             return like.limit(0)
-        return self._read(self.folders(partitions))
-
-    def last_change(self) -> tuple[DataFrame, list[str]]:
-        """The rows that the latest change wrote, and the partitions that they are in."""
-        version = self._manifest.version
-        written = [folder for folder in self.folders() if _version_of(folder) == version]
-        return self._read(written), [_partition_of(folder) for folder in written]
+        schema = StructType.fromJson(self._receipt.schema)
+        paths = [f"{self._parent.path}/{folder}" for folder in self._folders(partitions)]
+        if not paths:
+            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*blanks).limit(0)
+        files = reader(self.spark, schema, self._receipt.file_format).option("basePath", self.path)
+        return files.load(paths).select(*schema.names)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(rows, [], notes)
+        self._publish(rows, self._folders(None), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any], **notes: Any) -> None:
         """Put ``rows`` in place of ``partitions``; one that gets no rows is left empty."""
-        replaced = set(self.folders(partitions))
-        self._publish(rows, [folder for folder in self.folders() if folder not in replaced], notes)
+        self._publish(rows, self._folders(partitions), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` to what is there."""
-        self._compact()
-        self._publish(rows, self.folders(), notes)
-
-    def _compact(self) -> None:
-        if self.partition_by is None:
-            if len(self.folders()) >= MAX_PIECES:
-                self.replace(self.read())
-            return
-        pieces = Counter(_partition_of(folder) for folder in self.folders())
-        if scattered := [value for value, count in pieces.items() if count >= MAX_PIECES]:
-            self.replace_partitions(self.read(scattered), scattered)
+        self._publish(rows, [], notes)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not self.exists:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        schema = StructType.fromJson(self._manifest.schema)
-        if not folders:
-            blanks = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(*blanks).limit(0)
-        files = reader(self.spark, schema, self._manifest.file_format).option("basePath", self.path)
-        return files.load([f"{self.path}/{folder}" for folder in folders]).select(*schema.names)
+    def compact(
+        self, min_writes: int, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Write each partition anew whose files have piled up from ``min_writes`` or more."""
+        writes = self._receipt.writes
+        if scattered := _values(folder for folder in writes if writes[folder] >= min_writes):
+            self.replace_partitions(condense(self.read(scattered)), scattered)
 
-    def _leaves(self, name: str) -> list[str]:
-        partitions = [child for child in self._folder.children(name) if "=" in child]
-        return [f"{name}/{partition}" for partition in partitions] or [name]
+    def _folders(self, partitions: Iterable[Any] | None) -> list[str]:
+        folders = list(self._receipt.writes)
+        if partitions is None:
+            return folders
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in folders if folder.rpartition("=")[2] in wanted]
 
-    def _write(self, rows: DataFrame, name: str) -> list[str]:
-        target = f"{self.path}/{name}"
+    def _write(self, rows: DataFrame, staged: str) -> list[str]:
+        """Write ``rows`` out of sight, and return the table's folders that they are meant for."""
+        target = f"{self._parent.path}/{staged}"
         if self.partition_by is None:
             ordered = rows.orderBy(*self.sort_by) if self.sort_by else rows
             writer(ordered, self.file_format).save(target)
-            return [name]
+            return [self._name]
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.hint("rebalance", self.partition_by)
         ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
         writer(ordered, self.file_format).partitionBy(self.partition_by).save(target)
-        return [leaf for leaf in self._leaves(name) if leaf != name]
+        return [self._name + child.removeprefix(staged) for child in self._parent.children(staged)]
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> None:
-        version = self._manifest.version + 1
-        written = self._write(rows, f"write={version}-{uuid4().hex[:8]}")
-        manifest = _Manifest(
-            version, self.file_format, rows.schema.jsonValue(), kept + written, self.notes | notes
-        )
-        self._folder.create_text(_manifest_name(version), json.dumps(asdict(manifest)))
-        self._manifest = manifest
+    def _swap(self) -> None:
+        """Carry out whichever renames of the latest change are still to be done."""
+        staged_in = self._receipt.staged_in
+        if not self._parent.exists(f"{staged_in}/new"):
+            return
+        for folder in self._receipt.replaced:
+            if not self._parent.exists(f"{staged_in}/old/{folder}"):
+                self._parent.move(folder, f"{staged_in}/old/{folder}")
+        self._parent.move_contents(f"{staged_in}/new", self._name)
+        self._parent.move(f"{staged_in}/new", f"{staged_in}/emptied")
+
+    def _receipt_name(self, number: int) -> str:
+        return f"_{self._name}/receipts/{number:08d}.json"
+
+    def _publish(self, rows: DataFrame, replaced: list[str], notes: dict[str, Any]) -> None:
+        if not self.exists and self._parent.children(self._name):
+            raise FileExistsError(f"{self.path} holds files that were not published as this table")
+        number = self._receipt.number + 1
+        staged_in = f"_{self._name}/changes/{number:08d}-{uuid4().hex[:8]}"
+        written = self._write(rows, f"{staged_in}/new")
+        kept = {name: n for name, n in self._receipt.writes.items() if name not in replaced}
+        writes = dict(Counter(kept) + Counter(written))
+        contents = self.file_format, rows.schema.jsonValue(), self.notes | notes
+        receipt = _Receipt(number, staged_in, replaced, written, writes, *contents)
+        self._parent.create_text(self._receipt_name(number), json.dumps(asdict(receipt)))
+        self._receipt = receipt
+        self._swap()
+        self._remove_own_leftovers()
+        self._made_here |= {*written, self._receipt_name(number)} - kept.keys()
+
+    def _remove_own_leftovers(self) -> None:
+        staged_in, replaced = self._receipt.staged_in, set(self._receipt.replaced)
+        last_receipt = {self._receipt_name(self._receipt.number - 1)}
+        if replaced <= self._made_here:
+            own = {staged_in}
+        else:
+            own = {f"{staged_in}/old/{folder}" for folder in replaced & self._made_here}
+        for name in own | (last_receipt & self._made_here):
+            self._parent.remove(name)
+        self._made_here -= replaced | last_receipt
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep published tables current.
 
-Contacts and ticket changes arrive up to days late and must still be counted. A watermark would
-drop them, and a state store without one would grow for ever. These jobs therefore keep their
-state in partitioned tables and update, in ``foreachBatch``, only the partitions a batch touches.
+Contacts and ticket changes arrive up to days late and must still be counted, so no stream has a
+watermark. Repeats are dropped by id in Spark's state store. Large tables are change logs, to which
+a batch appends only what it changed, and small ones are adjusted by those changes.
 """

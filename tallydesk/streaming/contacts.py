@@ -14,36 +14,37 @@ from tallydesk.operators.contacts import in_queues, name_queues
 from tallydesk.operators.spans import bucket_spans, merge_spans
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob
-from tallydesk.streaming.state import SeenContacts, add_counts, is_applied, with_week
+from tallydesk.streaming.state import ChangeLog, add_counts, with_week
 
 _QUARTER = ONE_HOUR / 4
 
 
+def _queued(batch: Batch) -> DataFrame:
+    return with_week(batch["contacts"].where(present("queued_at")), "queued_at")
+
+
 class HourlyContacts(LiveJob):
     """Queued and unanswered contacts per standard queue and hour; late ones correct their hour."""
 
-    feeds = ("contacts",)
+    feeds = deduplicated = ("contacts",)
 
     def __init__(self, warehouse: Warehouse, queues: DataFrame) -> None:
         super().__init__(warehouse)
         self.queues = queues
-        self.seen = SeenContacts(warehouse)
         self.hours = warehouse.table("hourly_contacts", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        new = self.seen.add(
-            in_queues(batch["contacts"], self.queues),
-            batch_id,
-            "queue_id",
-            floor_time("queued_at", ONE_HOUR).alias("hour_start"),
-            present("agent_id").alias("answered"),
-        )
-        keys = ["queue_id", "hour_start"]
-        counts = new.rows.groupBy(*keys, "week").agg(
-            F.count("*").alias("contacts_queued"),
-            F.count_if(~F.col("answered")).alias("unanswered"),
+        keys = ["queue_id", "hour_start", "week"]
+        counts = (
+            in_queues(_queued(batch), self.queues)
+            .withColumn("hour_start", floor_time("queued_at", ONE_HOUR))
+            .groupBy(*keys)
+            .agg(
+                F.count("*").alias("contacts_queued"),
+                F.count_if(~present("agent_id")).alias("unanswered"),
+            )
         )
-        add_counts(self.hours, counts, keys, new)
+        add_counts(self.hours, counts, keys, batch_id)
 
     def result(self) -> DataFrame:
         named = name_queues(self.hours.read(), self.queues)
@@ -53,33 +54,49 @@ class HourlyContacts(LiveJob):
 class AgentSessions(LiveJob):
     """Each agent's stretches of contacts that are at most ``gap`` apart.
 
-    Sessions are filed under the week in which they end. A batch can only reach those that end
-    after its earliest contact less one gap; they are merged with the new contacts as intervals,
-    so a late contact can join two sessions without any older contact being read again.
+    Only the sessions within one gap of a new contact of their agent are merged again, as
+    intervals. So a late contact can join two sessions without any older contact being read.
+    Sessions are filed under the week in which they end.
     """
 
-    feeds = ("contacts",)
+    feeds = deduplicated = ("contacts",)
 
     def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
         super().__init__(warehouse)
         self.gap = gap
-        self.seen = SeenContacts(warehouse)
-        self.sessions = warehouse.table("agent_sessions", partition_by="week")
+        table = warehouse.table("agent_sessions", partition_by="week", sort_by=["span_end"])
+        self.sessions = ChangeLog(table)
+        self.appended = [self.sessions]
+
+    def _within_reach(self, added: DataFrame) -> DataFrame:
+        earliest = added.agg(shifted(F.min("span_start"), -self.gap).alias("reach"))
+        reach, week = with_week(earliest, "reach").select(F.unix_micros("reach"), "week").first()
+        weeks = [one for one in self.sessions.table.partitions if one >= str(week or date.max)]
+        around = added.select(
+            F.col("agent_id").alias("agent"),
+            shifted("span_start", -self.gap).alias("since"),
+            shifted("span_end", self.gap).alias("until"),
+        )
+        touches = [
+            F.col("agent_id") == F.col("agent"),
+            F.col("span_end") >= F.col("since"),
+            F.col("span_start") <= F.col("until"),
+        ]
+        recent = F.col("span_end") >= F.timestamp_micros(F.lit(reach))
+        return self.sessions.read(
+            weeks,
+            like=with_week(added, "span_end"),
+            pick=lambda stored: stored.where(recent).join(around, touches, "left_semi"),
+        )
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        answered = batch["contacts"].where(present("agent_id"))
-        new = self.seen.add(answered, batch_id, "agent_id", "queued_at")
-        if is_applied(self.sessions, batch_id):
-            return
-        reach = new.rows.agg(shifted(F.min("queued_at"), -self.gap).alias("reach"))
-        since = with_week(reach, "reach").first()["week"] or date.max
-        weeks = [week for week in self.sessions.partitions if date.fromisoformat(week) >= since]
-
+        answered = _queued(batch).where(present("agent_id"))
         agent, size = ["agent_id"], F.count("*").alias("contacts")
-        added = bucket_spans(new.rows, agent, "queued_at", self.gap, size)
-        spans = self.sessions.read(weeks, like=added).drop("week").unionByName(added)
+        added = bucket_spans(answered, agent, "queued_at", self.gap, size)
+        old = self._within_reach(added)
+        spans = old.drop("week").unionByName(added)
         merged = merge_spans(spans, agent, self.gap, F.sum("contacts").alias("contacts"))
-        self.sessions.replace_partitions(with_week(merged, "span_end"), weeks, batch_id=batch_id)
+        self.sessions.exchange(old, with_week(merged, "span_end"), batch_id)
 
     def result(self) -> DataFrame:
         names = {"span_start": "first_queued", "span_end": "last_queued"}
@@ -105,7 +122,7 @@ class QueueSurges(LiveJob):
     changed a count, so a late contact can raise an alert or withdraw one.
     """
 
-    feeds = ("contacts",)
+    feeds = deduplicated = ("contacts",)
 
     def __init__(
         self, warehouse: Warehouse, queues: DataFrame, factor: float = 3, min_contacts: int = 3
@@ -114,19 +131,17 @@ class QueueSurges(LiveJob):
         self.queues = queues
         self.factor = factor
         self.min_contacts = min_contacts
-        self.seen = SeenContacts(warehouse)
         self.quarters = warehouse.table("state/quarters", partition_by="week")
         self.alerts = warehouse.table("queue_surges", partition_by="week")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        keys = ["queue_id", "quarter"]
-        quarter = floor_time("queued_at", _QUARTER).alias("quarter")
-        queued = in_queues(batch["contacts"], self.queues)
-        new = self.seen.add(queued, batch_id, "queue_id", quarter)
-        add_counts(self.quarters, new.rows.groupBy(*keys, "week").count(), keys, new)
+        keys = ["queue_id", "quarter", "week"]
+        queued = in_queues(_queued(batch), self.queues)
+        quarters = queued.withColumn("quarter", floor_time("queued_at", _QUARTER))
+        add_counts(self.quarters, quarters.groupBy(*keys).count(), keys, batch_id)
 
         # A window may straddle two weeks, so alerts and counts both reach into the adjacent ones.
-        weeks = _with_adjacent(new.weeks)
+        weeks = _with_adjacent([date.fromisoformat(week) for week in self.quarters.last_written])
         surges = self._surges(_in_windows(self.quarters.read(_with_adjacent(weeks))))
         self.alerts.replace_partitions(surges.where(F.col("week").isin(weeks)), weeks)
 

@@ -2,43 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
-from functools import partial
-from zoneinfo import ZoneInfo
+from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules, midnight
-from tallydesk.functions.clock import MICROS_PER_SECOND, hour_since, local_day, micros, shifted
+from tallydesk.functions.clock import hour_since, local_day, shifted
 from tallydesk.functions.measures import present
 from tallydesk.jobs.backfill import completed_days, published_row_counts
 from tallydesk.jobs.reports import publish_days
 from tallydesk.operators.contacts import in_queues
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
-from tallydesk.operators.spines import day_spine
 from tallydesk.session import run_together
-from tallydesk.sources.keyed import append_unseen
+from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse
-from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import is_applied
+from tallydesk.streaming.job import ARRIVAL, ROW_ID, Batch, LiveJob
+from tallydesk.streaming.state import append_once, is_applied
 
-# For each feed, the id that its repeated rows share and the time that decides their report day.
-_ROW_ID = {"contacts": "contact_id", "ticket_updates": "update_id"}
+# For each feed, the time that decides a row's report day.
 _EVENT_TIME = {"contacts": "queued_at", "ticket_updates": "created"}
 
 
 class DayClose(LiveJob):
     """Publishes each day's five reports once, as soon as both feeds have passed that day.
 
-    A feed has passed a day when it delivers a row that arrived ``grace`` or more after the day's
-    end. The reports hold the rows that arrived before that moment, wherever the batches were
-    cut. Rows that arrive later, or for a day that is closed or before ``first_day``, never change
-    a report: they go to the ``corrections`` table. Repeats and rows without a day go nowhere.
+    A feed passes a day with its first row that arrives ``grace`` or more after the day's end, and
+    the day closes at the arrival that makes the second feed pass it. The reports hold every row
+    that arrived up to that instant, wherever the common order of arrival was cut into batches.
+
+    Rows that arrive later, or are read for a day that is closed or before ``first_day``, never
+    change a report: they go to ``corrections``. Rows without a day go to quarantine.
     """
 
-    feeds = ("contacts", "ticket_updates")
+    feeds = deduplicated = ("contacts", "ticket_updates")
 
     def __init__(
         self,
@@ -53,52 +52,54 @@ class DayClose(LiveJob):
         self.first_day = first_day
         self.rules = rules
         self.grace = grace
+        by_day = {"partition_by": "week", "sort_by": ["report_day", "feed"]}
+        self.waiting = warehouse.table("state/waiting", **by_day)
+        self.corrections = warehouse.table("corrections", **by_day)
+        self.quarantine = warehouse.table("quarantine/undated", partition_by="week")
+        self.first_arrivals = warehouse.table("state/first_arrivals")
         self.closed = completed_days(warehouse)
-        self.corrections = warehouse.table("corrections", partition_by="week")
-        self.received = {
-            feed: warehouse.table(f"state/{feed}", partition_by="week") for feed in self.feeds
-        }
-
-    def _receive(self, feed: str, rows: DataFrame, open_from: date, batch_id: int) -> DataFrame:
-        """Store a feed's new rows, and return those that are too late as corrections."""
-        day = F.col("report_day")
-        arrival_day = local_day(shifted(ARRIVAL[feed], -self.grace), self.rules.zone)
-        dated = (
-            rows.where(present(_EVENT_TIME[feed]))
-            .withColumn("report_day", local_day(_EVENT_TIME[feed], self.rules.zone))
-            .withColumn("late", (arrival_day > day) | (day < F.lit(open_from)))
-            .withColumn("week", F.trunc(day, "week"))
-        )
-        if not is_applied(self.received[feed], batch_id):
-            append_unseen(self.received[feed], dated, _ROW_ID[feed], batch_id=batch_id)
-        new, _ = self.received[feed].last_change()
-        return new.where("late").select(
-            day,
+        self.appended = [self.waiting, self.corrections, self.quarantine, self.closed]
+
+    def _dated(self, feed: str, rows: DataFrame) -> DataFrame:
+        time, arrival = _EVENT_TIME[feed], ARRIVAL[feed]
+        return rows.select(
+            local_day(time, self.rules.zone).alias("report_day"),
             F.lit(feed).alias("feed"),
-            F.col(_ROW_ID[feed]).alias("row_id"),
-            F.col(ARRIVAL[feed]).alias("arrived_at"),
+            F.col(ROW_ID[feed]).alias("row_id"),
+            F.col(arrival).alias("arrived_at"),
+            F.trunc(local_day(F.coalesce(time, arrival), self.rules.zone), "week").alias("week"),
             F.struct(*rows.columns).alias(feed),
-            "week",
         )
 
-    def _passed_days(self, open_from: date, clocks: dict[str, int | None]) -> DayRange:
-        if None in clocks.values():
-            return DayRange(open_from, open_from)
-        seconds = (min(clocks.values()) - micros(self.grace)) // MICROS_PER_SECOND
-        today = datetime.fromtimestamp(seconds, ZoneInfo(self.rules.zone)).date()
-        return DayRange(open_from, max(open_from, today))
-
-    def _divert(self, contacts: DataFrame, updates: DataFrame, batch_id: int) -> None:
-        if not is_applied(self.corrections, batch_id):
-            late = contacts.unionByName(updates, allowMissingColumns=True)
-            self.corrections.append(late, batch_id=batch_id)
+    def _note_arrivals(self, rows: DataFrame) -> None:
+        """Keep each feed's first arrival of every day, where days begin ``grace`` late."""
+        day = local_day(shifted("arrived_at", -self.grace), self.rules.zone)
+        arrivals = rows.select("feed", day.alias("day"), "arrived_at")
+        known = self.first_arrivals.read(like=arrivals).unionByName(arrivals)
+        first = known.groupBy("feed", "day").agg(F.min("arrived_at").alias("arrived_at"))
+        self.first_arrivals.replace(first)
+
+    def _closings(self, open_from: date) -> DataFrame:
+        """Each open ``report_day`` that both feeds have passed, with its ``closed_at``."""
+        day_before = F.lag("day").over(Window.partitionBy("feed").orderBy("day"))
+        return (
+            self.first_arrivals.read()
+            .where(F.col("day") > open_from)
+            .withColumn("since", F.coalesce(day_before, F.lit(open_from)))
+            .withColumn("report_day", F.explode(F.sequence("since", F.date_sub("day", 1))))
+            .groupBy("report_day")
+            .agg(F.max("arrived_at").alias("closed_at"), F.count("*").alias("feeds"))
+            .where(F.col("feeds") == len(self.feeds))
+            .drop("feeds")
+        )
 
-    def _publish(self, days: DayRange) -> None:
+    def _publish(self, timely: DataFrame, days: DayRange) -> None:
         if not days:
             return
-        weeks = {day - timedelta(days=day.weekday()) for day in days}
-        due = ~F.col("late") & F.col("report_day").between(days.start, days.last)
-        contacts, updates = (self.received[feed].read(weeks).where(due) for feed in self.feeds)
+        contacts, updates = (
+            timely.where(F.col("feed") == feed).select("report_day", f"{feed}.*")
+            for feed in self.feeds
+        )
         tickets = latest(updates, ["report_day", "ticket_key"], VERSION_ORDER)
         hour = hour_since("queued_at", midnight(days.start, self.rules.zone)).alias("hour_start")
         metrics = (
@@ -111,26 +112,37 @@ class DayClose(LiveJob):
     def apply(self, batch: Batch, batch_id: int) -> None:
         if is_applied(self.closed, batch_id):
             return
-        spark, notes = self.warehouse.spark, self.closed.notes
-        open_from = date.fromisoformat(notes.get("open_from", self.first_day.isoformat()))
-        before = notes.get("clocks", {})
-        clocks = {feed: advance_clock(before.get(feed), batch, feed) for feed in self.feeds}
-        days = self._passed_days(open_from, clocks)
-
-        late = run_together(
-            spark,
-            [partial(self._receive, feed, batch[feed], open_from, batch_id) for feed in self.feeds],
-        )
-        run_together(spark, [partial(self._divert, *late, batch_id), partial(self._publish, days)])
-        self.closed.append(
-            day_spine(spark, days, "report_day"),
-            batch_id=batch_id,
-            clocks=clocks,
-            open_from=days.end.isoformat(),
-        )
+        spark, day = self.warehouse.spark, F.col("report_day")
+        open_from = date.fromisoformat(self.closed.notes.get("open_from", str(self.first_day)))
+        feeds = (self._dated(feed, batch[feed]) for feed in self.feeds)
+        rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
+        undated = rows.where(~present("report_day")).withColumn("reason", F.lit("no_event_time"))
+        receiving = [
+            partial(append_once, self.waiting, rows.where(day >= open_from), batch_id),
+            partial(append_once, self.quarantine, undated, batch_id),
+            partial(self._note_arrivals, rows),
+        ]
+        run_together(spark, receiving)
+
+        with cached(self._closings(open_from)) as closings:
+            days = DayRange(open_from, open_from + timedelta(days=closings.count()))
+            weeks = {one - timedelta(days=one.weekday()) for one in days}
+            due = self.waiting.read(weeks).where(day.between(days.start, days.last))
+            due = due.join(closings, "report_day")
+            in_time = F.col("arrived_at") <= F.col("closed_at")
+            late = rows.where(day < open_from).unionByName(due.where(~in_time).drop("closed_at"))
+            closing = [
+                partial(self._publish, due.where(in_time), days),
+                partial(append_once, self.corrections, late, batch_id),
+            ]
+            run_together(spark, closing)
+            append_once(self.closed, closings.coalesce(1), batch_id, open_from=str(days.end))
 
     def result(self) -> DataFrame:
-        """Per closed day, the rows of each report and the rows that came too late for them."""
+        """Per day, the rows of each report and the corrections.
+
+        Days before ``first_day`` appear, without a ``closed_at``, if they have corrections.
+        """
         late = (
             self.corrections.read()
             .groupBy("report_day")
@@ -139,4 +151,4 @@ class DayClose(LiveJob):
                 F.count_if(F.col("feed") == "ticket_updates").alias("late_updates"),
             )
         )
-        return published_row_counts(self.warehouse).join(late, "report_day", "left").fillna(0)
+        return published_row_counts(self.warehouse).join(late, "report_day", "full").fillna(0)

@@ -11,21 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallydesk.sources.tables import Warehouse
+from tallydesk.sources.scratch import cached
+from tallydesk.sources.tables import Table, Warehouse
+from tallydesk.streaming.state import ChangeLog
 
 Batch = Mapping[str, DataFrame]
 
 # The column that tells in which order the rows of each feed arrived.
 ARRIVAL = {"contacts": "exported_at", "ticket_updates": "received_at", "issue_pages": "page_id"}
+# The id that the repeats of a row share.
+ROW_ID = {"contacts": "contact_id", "ticket_updates": "update_id"}
+
+# A partition is written anew in one piece once this many batches have appended to it.
+COMPACT_AFTER = 32
 
 
 class LiveJob(ABC):
-    """A job that folds micro-batches of its ``feeds`` into the tables of its own warehouse."""
+    """A job that folds micro-batches of its ``feeds`` into the tables of its own warehouse.
+
+    Of the feeds that are ``deduplicated``, it sees each row once, however late a repeat comes.
+    """
 
     feeds: ClassVar[tuple[str, ...]]
+    deduplicated: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
+        self.appended: list[Table | ChangeLog] = []
 
     @abstractmethod
     def apply(self, batch: Batch, batch_id: int) -> None:
@@ -35,9 +47,16 @@ class LiveJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def compact(self, min_writes: int = 2) -> None:
+        """Merge the files of the ``appended`` tables. By default, no superseded row is left."""
+        for table in self.appended:
+            table.compact(min_writes)
+
     def start(self, streams: Mapping[str, DataFrame], **trigger: Any) -> StreamingQuery:
         """Start on one stream per feed, or resume from the progress saved in the warehouse."""
         columns = {feed: streams[feed].columns for feed in self.feeds}
+        unique = {feed: streams[feed].dropDuplicates([ROW_ID[feed]]) for feed in self.deduplicated}
+        streams = {**streams, **unique}
         tagged = (streams[feed].withColumn("feed", F.lit(feed)) for feed in self.feeds)
         merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
 
@@ -47,8 +66,15 @@ class LiveJob(ABC):
                 for feed, names in columns.items()
             }
             self.apply(batch, batch_id)
+            self.compact(COMPACT_AFTER)
+
+        def hold_and_apply(rows: DataFrame, batch_id: int) -> None:
+            # The state store has to see the whole batch once, even if the job skips a repeated one.
+            with cached(rows):
+                rows.count()
+                split_and_apply(rows, batch_id)
 
-        query = merged.writeStream.foreachBatch(split_and_apply)
+        query = merged.writeStream.foreachBatch(hold_and_apply if unique else split_and_apply)
         query = query.option("checkpointLocation", f"{self.warehouse.path}/progress")
         return (query.trigger(**trigger) if trigger else query).start()
 

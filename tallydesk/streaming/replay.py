@@ -3,51 +3,58 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.session import run_together
 from tallydesk.sources.inputs import prepare_delivery, read_input, stream_input
-from tallydesk.streaming.job import ARRIVAL, LiveJob
+from tallydesk.streaming.job import ARRIVAL, Batch, LiveJob
 
 # Deliveries only need to be of about the same size.
 _CUT_ACCURACY = 100
 
 
-def _prepare(
-    spark: SparkSession, data_dir: str, inbox: str, count: int, feed: str
-) -> list[Callable[[], None]]:
-    """Cut a stored feed into ``count`` deliveries, in the order in which its rows arrived."""
-    rows = read_input(spark, data_dir, feed)
-    arrival, kind = F.col(ARRIVAL[feed]), rows.schema[ARRIVAL[feed]].dataType
+def _cuts(feeds: Batch, count: int) -> list[int]:
+    """The arrivals that cut all feeds together into ``count`` deliveries."""
+    arrivals = (rows.select(F.col(ARRIVAL[feed]).cast("long")) for feed, rows in feeds.items())
+    together = reduce(DataFrame.union, arrivals).toDF("arrival")
     shares = [number / count for number in range(1, count + 1)]
-    ends = rows.agg(F.percentile_approx(arrival.cast("long"), shares, _CUT_ACCURACY)).first()[0]
+    ends = together.agg(F.percentile_approx("arrival", shares, _CUT_ACCURACY)).first()[0]
+    return (ends or [0] * count)[:-1]
 
+
+def _parts(rows: DataFrame, arrival: str, cuts: list[int]) -> list[DataFrame]:
     parts = []
-    for end in (ends or [0] * count)[:-1]:
-        in_time = arrival <= F.lit(end).cast(kind)
+    for end in cuts:
+        in_time = F.col(arrival) <= F.lit(end).cast(rows.schema[arrival].dataType)
         parts.append(rows.where(in_time))
         rows = rows.where(~in_time)
-    writes = [partial(prepare_delivery, part, inbox, feed) for part in (*parts, rows)]
-    return run_together(spark, writes)
+    return [*parts, rows]
 
 
 def replay(open_job: Callable[[], LiveJob], data_dir: str, deliveries: int = 3) -> DataFrame:
     """Deliver the stored feeds to the ``inbox`` of the job's warehouse, and return its result.
 
     Each delivery is taken in by a run of its own, as under a scheduler: the job is opened anew,
-    resumes from its saved progress, catches up and stops.
+    resumes from its saved progress, catches up and stops. Its tables are compacted at the end.
     """
     job = open_job()
     spark, inbox = job.warehouse.spark, f"{job.warehouse.path}/inbox"
-    prepare = partial(_prepare, spark, data_dir, inbox, deliveries)
-    per_feed = run_together(spark, [partial(prepare, feed) for feed in job.feeds])
-    for next_deliveries in zip(*per_feed, strict=True):
-        for deliver in next_deliveries:
+    feeds = {feed: read_input(spark, data_dir, feed) for feed in job.feeds}
+    cuts = _cuts(feeds, deliveries)
+    writes = [
+        partial(prepare_delivery, part, inbox, feed)
+        for feed, rows in feeds.items()
+        for part in _parts(rows, ARRIVAL[feed], cuts)
+    ]
+    prepared = run_together(spark, writes)
+    for number in range(deliveries):
+        for deliver in prepared[number::deliveries]:
             deliver()
         streams = {feed: stream_input(spark, inbox, feed) for feed in job.feeds}
         job.start(streams, availableNow=True).awaitTermination()
         job = open_job()
+    job.compact()
     return job.result()

@@ -1,4 +1,4 @@
-"""The tables in which live jobs remember what they have read.
+"""The tables that live jobs change batch by batch.
 
 Spark delivers the last batch again after a stop. A change that must not happen twice saves the
 batch id in the same step as its rows, and is skipped when that id is found.
@@ -6,24 +6,31 @@ batch id in the same step as its rows, and is skipped when that id is found.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.functions.clock import local_week
-from tallydesk.functions.measures import present
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
-from tallydesk.sources.keyed import KEY_BLOCK, append_unseen, with_key_block
+from tallydesk.sources.keyed import KEY_BLOCK, with_key_block
 from tallydesk.sources.tables import Table, Warehouse
 
+SIGN = "sign"
+_BATCH = "batch_id"
+
 
 def is_applied(table: Table, batch_id: int) -> bool:
     """Whether the table already holds the effect of the batch that is being delivered."""
-    return table.notes.get("batch_id") == batch_id
+    return table.notes.get(_BATCH) == batch_id
+
+
+def append_once(table: Table, rows: DataFrame, batch_id: int, **notes: Any) -> None:
+    """Append a batch's rows unless an earlier attempt has done so."""
+    if not is_applied(table, batch_id):
+        table.append(rows, batch_id=batch_id, **notes)
 
 
 def with_week(rows: DataFrame, time: str) -> DataFrame:
@@ -31,69 +38,91 @@ def with_week(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("week", local_week(time, "UTC"))
 
 
-@dataclass(frozen=True)
-class NewContacts:
-    """The contacts that a batch was the first to bring, and the weeks in which they were queued."""
+def signed(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Rows as changes: a ``sign`` of 1 adds a row, and -1 takes it back."""
+    return rows.withColumn(SIGN, F.lit(sign).cast("long"))
 
-    batch_id: int
-    rows: DataFrame
-    weeks: list[date]
 
+def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+    """Add a batch's counts, which are all columns but the keys. Rows that fall to zero go."""
+    if is_applied(table, batch_id):
+        return
+    names = [name for name in counts.columns if name not in keys]
+    touched = table.partitions_of(counts)
+    both = table.read(touched, like=counts).unionByName(counts)
+    totals = both.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))
+    table.replace_partitions(totals.where(sum(map(F.col, names)) > 0), touched, batch_id=batch_id)
 
-class SeenContacts:
-    """Every contact read so far, so that a repeat is known however late it comes."""
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("state/contacts", partition_by="week")
+def _net(changes: DataFrame) -> DataFrame:
+    same_row = changes.groupBy(*changes.drop(SIGN, _BATCH).columns)
+    return same_row.agg(F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
 
-    def add(self, contacts: DataFrame, batch_id: int, *kept: Column | str) -> NewContacts:
-        """Store the id, ``week`` and ``kept`` columns of the new contacts with a ``queued_at``."""
-        if not is_applied(self.table, batch_id):
-            queued = with_week(contacts.where(present("queued_at")), "queued_at")
-            rows = queued.select("contact_id", "week", *kept)
-            append_unseen(self.table, rows, "contact_id", batch_id=batch_id)
-        rows, weeks = self.table.last_change()
-        return NewContacts(batch_id, rows, [date.fromisoformat(week) for week in weeks])
 
+def _stamped(changes: DataFrame, batch_id: int | None = None) -> DataFrame:
+    return changes.withColumn(_BATCH, F.lit(batch_id).cast("long"))
 
-def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], new: NewContacts) -> None:
-    """Add counts of the new contacts, which are all columns but the keys, to the stored ones."""
-    if is_applied(table, new.batch_id):
-        return
-    keys = [*keys, "week"]
-    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
-    totals = table.read(new.weeks, like=counts).unionByName(counts).groupBy(*keys).agg(*sums)
-    table.replace_partitions(totals, new.weeks, batch_id=new.batch_id)
 
+class ChangeLog:
+    """A table of signed rows, too large to rewrite. Its rows are those whose signs add up to 1."""
+
+    def __init__(self, table: Table) -> None:
+        self.table = table
+
+    def read(
+        self,
+        partitions: Iterable[Any] | None = None,
+        like: DataFrame | None = None,
+        pick: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows. Only those that ``pick`` keeps are shuffled."""
+        if like is not None and not self.table.exists:
+            return like.limit(0)
+        return _net(pick(self.table.read(partitions))).drop(SIGN)
 
-class CurrentTickets:
-    """The version of every ticket that is greatest in ``order``, in blocks of keys."""
+    def record(self, changes: DataFrame, batch_id: int, **notes: Any) -> None:
+        """Append those of a batch's changes that do not cancel each other."""
+        append_once(self.table, _stamped(_net(changes), batch_id), batch_id, **notes)
+
+    def exchange(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Put ``new`` rows in place of ``old`` ones. A row that is in both is not written."""
+        self.record(signed(new).unionByName(signed(old, -1)), batch_id)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The signed rows of the batch that has just been recorded."""
+        written = self.table.read(self.table.last_written)
+        return written.where(F.col(_BATCH) == batch_id).drop(_BATCH)
+
+    def compact(self, min_writes: int) -> None:
+        """Keep only the current rows in partitions that have had ``min_writes`` or more."""
+        self.table.compact(min_writes, lambda changes: _stamped(_net(changes)))
+
+
+class CurrentTickets(ChangeLog):
+    """The version of every ticket that is greatest in ``order``, in blocks of keys.
+
+    Files are sorted by ``order``, so that a search for a short stretch of time skips most of them.
+    """
 
     def __init__(self, warehouse: Warehouse, order: Sequence[str] = VERSION_ORDER) -> None:
-        self.table = warehouse.table("current_tickets", partition_by=KEY_BLOCK)
-        self._summaries = warehouse.table("state/block_summaries")
+        super().__init__(warehouse.table("current_tickets", partition_by=KEY_BLOCK, sort_by=order))
         self._order = order
 
-    def merge(self, versions: DataFrame, batch_id: int) -> list[int]:
-        """Take in new versions and return the blocks that they touched."""
+    def start_with(self, tickets: DataFrame) -> None:
+        """Fill the table with one version per ticket, unless it exists."""
+        if not self.table.exists:
+            self.table.replace(_stamped(signed(with_key_block(tickets))))
+
+    def merge(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Take in new versions, and return the signed changes that they made."""
         if not is_applied(self.table, batch_id):
             versions = with_key_block(versions)
-            blocks = self.table.partitions_of(versions)
-            known = self.table.read(blocks, like=versions).unionByName(versions)
-            winners = latest(known, ["ticket_key"], self._order)
-            self.table.replace_partitions(winners, blocks, batch_id=batch_id, blocks=blocks)
-        return self.table.notes["blocks"]
-
-    def merge_and_summarize(
-        self, versions: DataFrame, batch_id: int, summarize: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Merge, and return the summaries of all blocks after renewing those of touched ones.
-
-        ``summarize`` must group by ``key_block``. A block's summary is replaced rather than
-        adjusted, so a ticket that reopens or moves needs no retraction, even under a minimum.
-        """
-        blocks = self.merge(versions, batch_id)
-        renewed = summarize(self.table.read(blocks))
-        kept = self._summaries.read(like=renewed).where(~F.col(KEY_BLOCK).isin(blocks))
-        self._summaries.replace(kept.unionByName(renewed))
-        return self._summaries.read().drop(KEY_BLOCK)
+            keys = versions.select("ticket_key").distinct()
+            old = self.read(
+                self.table.partitions_of(versions),
+                like=versions,
+                pick=lambda stored: stored.join(keys, "ticket_key", "left_semi"),
+            )
+            new = latest(old.unionByName(versions), ["ticket_key"], self._order)
+            self.exchange(old, new, batch_id)
+        return self.changes(batch_id)

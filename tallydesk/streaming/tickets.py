@@ -15,12 +15,20 @@ from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.tickets import unresolved
 from tallydesk.sources import pages
 from tallydesk.sources.inputs import spread
-from tallydesk.sources.keyed import KEY_BLOCK, append_unseen, with_key_block
+from tallydesk.sources.keyed import KEY_BLOCK, append_unseen
 from tallydesk.sources.schemas import TICKET_COLUMNS
 from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob, advance_clock
-from tallydesk.streaming.state import CurrentTickets, with_week
+from tallydesk.streaming.state import (
+    SIGN,
+    ChangeLog,
+    CurrentTickets,
+    add_counts,
+    is_applied,
+    signed,
+    with_week,
+)
 
 
 def versions_of(batch: Batch, *columns: str) -> DataFrame:
@@ -37,6 +45,7 @@ class TicketsFromPages(LiveJob):
         super().__init__(warehouse)
         self.tickets = CurrentTickets(warehouse, pages.FETCH_ORDER)
         self.quarantine = warehouse.table("quarantine/issue_pages", partition_by="week")
+        self.appended = [self.tickets, self.quarantine]
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         landed = pages.judge_pages(spread(batch["issue_pages"]), pages.ISSUE_PAGES)
@@ -47,7 +56,7 @@ class TicketsFromPages(LiveJob):
             append_unseen(self.quarantine, rejected, "page_id")
 
     def result(self) -> DataFrame:
-        return self.tickets.table.read().select(*TICKET_COLUMNS, "page_id")
+        return self.tickets.read().select(*TICKET_COLUMNS, "page_id")
 
 
 class TicketMerge(LiveJob):
@@ -62,16 +71,15 @@ class TicketMerge(LiveJob):
         super().__init__(warehouse)
         self.initial = initial
         self.tickets = CurrentTickets(warehouse)
+        self.appended = [self.tickets]
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        if not self.tickets.table.exists:
-            no_update = F.lit(None).cast("long").alias("update_id")
-            stored = self.initial.select(*TICKET_COLUMNS, no_update)
-            self.tickets.table.replace(with_key_block(stored))
+        no_update = F.lit(None).cast("long").alias("update_id")
+        self.tickets.start_with(self.initial.select(*TICKET_COLUMNS, no_update))
         self.tickets.merge(batch["ticket_updates"].select(*TICKET_COLUMNS, "update_id"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.tickets.table.read().drop(KEY_BLOCK)
+        return self.tickets.read().drop(KEY_BLOCK)
 
 
 class BacklogLedgers(LiveJob):
@@ -87,55 +95,79 @@ class BacklogLedgers(LiveJob):
         self.days = days
         self.zone = zone
         self.tickets = CurrentTickets(warehouse)
+        self.flows = warehouse.table("state/daily_flows")
         self.ledgers = warehouse.table("backlog_ledgers")
+        self.appended = [self.tickets]
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        flows = self.tickets.merge_and_summarize(
-            versions_of(batch, "project", "created", "resolved"),
-            batch_id,
-            lambda tickets: daily_flows(tickets, [KEY_BLOCK, "project"], self.zone),
+        keys, flows = ["project", "day"], ["created", "resolved"]
+        changes = self.tickets.merge(versions_of(batch, "project", *flows), batch_id)
+        moved = daily_flows(changes, ["project", SIGN], self.zone).select(
+            *keys, *((F.col(flow) * F.col(SIGN)).alias(flow) for flow in flows)
         )
-        self.ledgers.replace(ledgers_from_flows(flows, self.openings, self.days))
+        add_counts(self.flows, moved, keys, batch_id)
+        self.ledgers.replace(ledgers_from_flows(self.flows.read(), self.openings, self.days))
 
     def result(self) -> DataFrame:
         return self.ledgers.read()
 
 
 class UnresolvedBoard(LiveJob):
-    """Unresolved tickets per project and channel, whenever they were created."""
+    """Unresolved tickets per project and channel, whenever they were created.
+
+    The board is kept per block of tickets and adjusted by each batch's changes. A minimum cannot
+    be taken back, so a block is counted again when one of its oldest tickets leaves the board.
+    """
 
     feeds = ("ticket_updates",)
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.tickets = CurrentTickets(warehouse)
+        self.blocks = warehouse.table("state/block_boards")
         self.board = warehouse.table("unresolved_board")
+        self.appended = [self.tickets]
 
     @staticmethod
-    def _per_block(tickets: DataFrame) -> DataFrame:
+    def _entries(changes: DataFrame) -> DataFrame:
+        """What signed tickets add to the board, per time of creation."""
         return (
-            unresolved(tickets)
+            unresolved(changes)
             .where(present("channel"))
-            .groupBy(KEY_BLOCK, "project", "channel")
+            .groupBy(KEY_BLOCK, "project", "channel", F.col("created").alias("oldest_created"))
             .agg(
-                F.count("*").alias("unresolved_count"),
-                F.count_if(~present("assignee")).alias("unassigned"),
-                F.min("created").alias("oldest_created"),
+                F.sum(SIGN).alias("unresolved_count"),
+                F.sum(F.col(SIGN) * F.isnull("assignee").cast("int")).alias("unassigned"),
             )
         )
 
+    @staticmethod
+    def _totals(entries: DataFrame, *by: str) -> DataFrame:
+        adds = F.col("unresolved_count") > 0
+        totals = entries.groupBy(*by, "project", "channel").agg(
+            F.sum("unresolved_count").alias("unresolved_count"),
+            F.sum("unassigned").alias("unassigned"),
+            F.min(F.when(adds, F.col("oldest_created"))).alias("oldest_created"),
+        )
+        return totals.where(adds)
+
+    def _adjust_blocks(self, changes: DataFrame, batch_id: int) -> None:
+        moved = self._entries(changes)
+        before = self.blocks.read(like=moved)
+        left = moved.where(F.col("unresolved_count") < 0)
+        outdated = self.tickets.table.partitions_of(
+            left.join(before, [KEY_BLOCK, "channel", "oldest_created"], "left_semi")
+        )
+        adjusted = before.unionByName(moved).where(~F.col(KEY_BLOCK).isin(outdated))
+        entries = adjusted.unionByName(self._entries(signed(self.tickets.read(outdated))))
+        self.blocks.replace(self._totals(entries, KEY_BLOCK), batch_id=batch_id)
+
     def apply(self, batch: Batch, batch_id: int) -> None:
         columns = "project", "channel", "status_snapshot", "assignee", "created"
-        versions = versions_of(batch, *columns)
-        self.board.replace(
-            self.tickets.merge_and_summarize(versions, batch_id, self._per_block)
-            .groupBy("project", "channel")
-            .agg(
-                F.sum("unresolved_count").alias("unresolved_count"),
-                F.sum("unassigned").alias("unassigned"),
-                F.min("oldest_created").alias("oldest_created"),
-            )
-        )
+        changes = self.tickets.merge(versions_of(batch, *columns), batch_id)
+        if not is_applied(self.blocks, batch_id):
+            self._adjust_blocks(changes, batch_id)
+        self.board.replace(self._totals(self.blocks.read()))
 
     def result(self) -> DataFrame:
         return self.board.read()
@@ -154,7 +186,8 @@ class StaleTicketAlerts(LiveJob):
         super().__init__(warehouse)
         self.quiet = quiet
         self.tickets = CurrentTickets(warehouse)
-        self.alerts = warehouse.table("stale_ticket_alerts", partition_by=KEY_BLOCK)
+        self.alerts = ChangeLog(warehouse.table("stale_ticket_alerts", partition_by=KEY_BLOCK))
+        self.appended = [self.tickets, self.alerts]
 
     def _is_due(self, clock: int | None) -> Column:
         if clock is None:
@@ -162,18 +195,16 @@ class StaleTicketAlerts(LiveJob):
         return F.col("updated") <= F.timestamp_micros(F.lit(clock - micros(self.quiet)))
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        changed = self.tickets.merge(versions_of(batch, "assignee", "status_snapshot"), batch_id)
-        before = self.alerts.notes.get("clock")
+        changes = self.tickets.merge(versions_of(batch, "assignee", "status_snapshot"), batch_id)
+        before = self.alerts.table.notes.get("clock")
         clock = advance_clock(before, batch, "ticket_updates")
 
-        # This is a narrow range of `updated`, so file statistics skip most of the table.
-        fell_due = self._is_due(clock) & ~self._is_due(before) & ~F.col(KEY_BLOCK).isin(changed)
-        stored = self.tickets.table
-        blocks = changed + stored.partitions_of(unresolved(stored.read()).where(fell_due))
-        standing = unresolved(stored.read(blocks)).where(self._is_due(clock))
+        # Tickets are sorted by `updated`, so file statistics skip all but this narrow range.
+        fell_due = self.tickets.read().where(self._is_due(clock) & ~self._is_due(before))
+        due = unresolved(changes.where(self._is_due(before)).unionByName(signed(fell_due)))
         due_at = shifted("updated", self.quiet).alias("due_at")
-        alerts = standing.select("ticket_key", "assignee", "status_snapshot", due_at, KEY_BLOCK)
-        self.alerts.replace_partitions(alerts, blocks, clock=clock)
+        alerts = due.select("ticket_key", "assignee", "status_snapshot", due_at, KEY_BLOCK, SIGN)
+        self.alerts.record(alerts, batch_id, clock=clock)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop(KEY_BLOCK)

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.config import DEFAULT_RULES, PHONE_CHANNEL, ReportRules
 from tallydesk.functions.clock import local_day, local_hour
 from tallydesk.functions.labels import day_part
+from tallydesk.functions.measures import present
 from tallydesk.operators.contacts import exclude_queues, in_queues
 from tallydesk.operators.tickets import daily_cohorts, only_channels
-from tallydesk.session import run_together
-from tallydesk.sources.keyed import KEY_BLOCK
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob
-from tallydesk.streaming.state import CurrentTickets, SeenContacts, add_counts
+from tallydesk.streaming.state import SIGN, CurrentTickets, add_counts, signed
 from tallydesk.streaming.tickets import versions_of
 
 _BUCKET = ("report_day", "channel", "day_part")
@@ -26,6 +23,7 @@ class ChannelVolume(LiveJob):
     """Arriving work per day, channel and part of the day. The feeds may run at any pace."""
 
     feeds = ("contacts", "ticket_updates")
+    deduplicated = ("contacts",)
 
     def __init__(
         self, warehouse: Warehouse, queues: DataFrame, rules: ReportRules = DEFAULT_RULES
@@ -33,38 +31,23 @@ class ChannelVolume(LiveJob):
         super().__init__(warehouse)
         self.queues = exclude_queues(queues, rules.excluded_queues)
         self.rules = rules
-        self.seen = SeenContacts(warehouse)
         self.tickets = CurrentTickets(warehouse)
-        self.phone = warehouse.table("state/phone_volume", partition_by="week")
         self.volumes = warehouse.table("channel_volume")
-
-    def _count(self, rows: DataFrame, time: str, *by: str) -> DataFrame:
-        bucketed = rows.withColumn("day_part", day_part(local_hour(time, self.rules.zone)))
-        return bucketed.groupBy(*by, *_BUCKET).agg(F.count("*").alias("volume"))
-
-    def _phone_volume(self, batch: Batch, batch_id: int) -> DataFrame:
-        new = self.seen.add(in_queues(batch["contacts"], self.queues), batch_id, "queued_at")
-        calls = new.rows.withColumns(
-            {"report_day": local_day("queued_at", self.rules.zone), "channel": F.lit(PHONE_CHANNEL)}
-        )
-        add_counts(self.phone, self._count(calls, "queued_at", "week"), _BUCKET, new)
-        return self.phone.read().drop("week")
-
-    def _written_volume(self, batch: Batch, batch_id: int) -> DataFrame:
-        def per_block(tickets: DataFrame) -> DataFrame:
-            counted = only_channels(daily_cohorts(tickets, self.rules), self.rules.written_channels)
-            return self._count(counted, "created", KEY_BLOCK)
-
-        versions = versions_of(batch, "project", "channel", "created")
-        return self.tickets.merge_and_summarize(versions, batch_id, per_block)
+        self.appended = [self.tickets]
 
     def apply(self, batch: Batch, batch_id: int) -> None:
-        sides = self._phone_volume, self._written_volume
-        phone, written = run_together(
-            self.warehouse.spark, [partial(side, batch, batch_id) for side in sides]
+        changes = self.tickets.merge(versions_of(batch, "project", "channel", "created"), batch_id)
+        written = only_channels(daily_cohorts(changes, self.rules), self.rules.written_channels)
+        calls = signed(in_queues(batch["contacts"].where(present("queued_at")), self.queues))
+        arrivals = written.select("created", "channel", SIGN).union(
+            calls.select("queued_at", F.lit(PHONE_CHANNEL), SIGN)
         )
-        both = phone.unionByName(written)
-        self.volumes.replace(both.groupBy(*_BUCKET).agg(F.sum("volume").alias("volume")))
+        counts = arrivals.groupBy(
+            local_day("created", self.rules.zone).alias("report_day"),
+            "channel",
+            day_part(local_hour("created", self.rules.zone)).alias("day_part"),
+        ).agg(F.sum(SIGN).alias("volume"))
+        add_counts(self.volumes, counts, _BUCKET, batch_id)
 
     def result(self) -> DataFrame:
         return self.volumes.read()

@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tallydesk.cli import LIVE_JOBS, LOADS, Run, build_parser, main
+from tallydesk.cli import LIVE_JOBS, LOADS, MODELS, Run, build_parser, main
 from tallydesk.plans import catalog
 from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import land, read_input
 from tallydesk.sources.schemas import SCHEMAS
 from tests.compare import assert_matches_sql, sql_rows
-from tests.rows import issue, page, write_tables
+from tests.rows import issue, page, ticket, write_tables
 
 MORNING = "--run-date 2023-09-02 --ledger-start 2023-08-30 --ledger-end 2023-09-04 --opening 7"
 
@@ -31,8 +31,7 @@ def test_daily_follows_its_options_and_exports_the_details(warehouse, tmp_path,
     assert main(["daily", "--data", data, "--out", warehouse.path, *options]) == 0
     assert "|backlog_ledger|4|8|" in capsys.readouterr().out.replace(" ", "")
 
-    main(["folders", f"{warehouse.path}/reports/unresolved_details", "--partitions", "2023-09-01"])
-    (export,) = Path(capsys.readouterr().out.strip()).glob("*.csv")
+    (export,) = Path(warehouse.path).glob("reports/unresolved_details/report_day=2023-09-01/*.csv")
     records = csv.DictReader(export.read_text().splitlines())
     assert [record["ticket_key"] for record in records] == ["HD-1"]
 
@@ -48,7 +47,7 @@ def test_a_job_says_which_option_it_lacks(folders, capsys):
 
 
 def test_a_missing_table_and_an_unknown_zone_are_refused(warehouse, folders, capsys):
-    assert main(["folders", f"{warehouse.path}/absent", "--superseded"]) == 1
+    assert main(["superseded", f"{warehouse.path}/absent"]) == 1
     assert "nothing has been published" in capsys.readouterr().err
     with pytest.raises(SystemExit):
         main(["load", "issues", *folders, "--zone", "Eastern"])
@@ -68,6 +67,33 @@ def test_every_load_publishes_its_table(warehouse, folders, table):
         assert read_input(warehouse.spark, warehouse.path, table).count() == published
 
 
+@pytest.mark.parametrize(
+    "table, query",
+    [
+        ("queues", "queue_dimension_refresh"),
+        ("agents", "agent_dimension_refresh"),
+        ("tickets", "ticket_pages_upsert"),
+        ("contact_metrics", "contact_metrics_upsert"),
+    ],
+)
+def test_a_first_load_merges_into_the_stored_rows(warehouse, awkward_dir, folders, table, query):
+    assert main(["load", table, *folders]) == 0
+    assert not {"outcome", "old_name"} & set(warehouse.table(table).read().columns)
+    merged = read_input(warehouse.spark, warehouse.path, table)
+    expected = f"SELECT {', '.join(merged.columns)} FROM ({definition(query)})"
+    assert_matches_sql(merged, expected, awkward_dir)
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_trained_model_scores_tickets_later(warehouse, awkward_dir, tmp_path, model):
+    saved = [model, "--model-dir", str(tmp_path / "model")]
+    assert main(["train", *saved, "--data", awkward_dir]) == 0
+    new = write_tables(tmp_path / "new", tickets=[ticket("HD-1", channel="Email")])
+    assert main(["score", *saved, "--data", new, "--out", warehouse.path]) == 0
+    (scored,) = warehouse.table(model).read().collect()
+    assert scored.ticket_key == "HD-1" and scored[-1] >= 0
+
+
 def test_backfill_reports_its_steps(folders, capsys):
     days = ["--first-day", "2023-08-30", "--last-day", "2023-09-02"]
     main(["backfill", *folders, *days, "--days-per-step", "2", "--max-steps", "1"])
@@ -78,7 +104,7 @@ def test_live_catches_up_with_json_lines_file_by_file(spark, warehouse, awkward_
     inbox = f"{warehouse.path}-inbox"
     updates = read_input(spark, awkward_dir, "ticket_updates")
     land(updates.repartition(2), inbox, "ticket_updates", "json")
-    options = ["--inbox", inbox, "--format", "json", "--files-per-batch", "1"]
+    options = ["--inbox", inbox, "--format", "json", "--files-per-batch", "1", "--compact"]
     main(["live", "unresolved_by_channel", *folders, *options])
 
     assert warehouse.table("current_tickets").notes["batch_id"] == 1

@@ -12,11 +12,12 @@ from tallydesk.config import DayRange
 from tallydesk.jobs import loads, reports, revisions
 from tallydesk.jobs.backfill import backfill, published_row_counts
 from tallydesk.jobs.daily import run_daily_reports
-from tallydesk.jobs.intake import Intake, UnusablePagesError
+from tallydesk.jobs.intake import IncrementalIntake, Intake, UnusablePagesError
 from tallydesk.plans import schedule
 from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.pages import ISSUE_PAGES
+from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.rows import at, frame, issue, page, ticket, write_tables
 from tests.stops import stopped_while_writing
@@ -24,6 +25,10 @@ from tests.stops import stopped_while_writing
 MORNING = schedule.RUN_DATE, schedule.LEDGER_DAYS, schedule.OPENING_BACKLOG
 
 
+def files(table, partitions=None):
+    return set(table.read(partitions).inputFiles())
+
+
 def test_unusable_pages_are_quarantined_with_their_reason_and_body(warehouse, tmp_path):
     cut_off = ' {"issues": [{"key": "A"},'
     landed = [page(1, {"issues": []}), page(2, cut_off), page(3, "{}", http_status=503)]
@@ -56,6 +61,29 @@ def test_a_daily_rerun_completes_a_stopped_run_and_doubles_nothing(warehouse, aw
         assert_matches_sql(reports.report_table(warehouse, name).read(), that_day, awkward_dir)
 
 
+def test_other_tools_find_each_row_of_a_report_once_after_two_runs(spark, warehouse, awkward_dir):
+    for _ in range(2):
+        manifest = run_daily_reports(IncrementalIntake(warehouse, awkward_dir), *MORNING).collect()
+    for name, n_rows, _ in manifest:
+        plain = spark.read.format("csv" if name == reports.DETAILS else "parquet")
+        plain = plain.options(header=True, multiLine=True, escape='"')
+        assert plain.load(f"{warehouse.path}/reports/{name}").count() == n_rows > 0
+
+
+def test_a_second_morning_parses_only_new_pages_and_equals_a_rebuild(
+    warehouse, awkward_dir, tmp_path
+):
+    landed = {name: rows for name, rows in awkward_tables(seed=1).items() if "pages" in name}
+    first = write_tables(tmp_path / "first", **{name: rows[::2] for name, rows in landed.items()})
+    run_daily_reports(IncrementalIntake(warehouse, first), *MORNING)
+    for rows in landed.values():
+        rows[::2] = [row | {"body": "spoiled since it was parsed"} for row in rows[::2]]
+    second = IncrementalIntake(warehouse, write_tables(tmp_path / "second", **landed))
+    manifest = run_daily_reports(second, *MORNING)
+    assert_matches_sql(manifest, definition("daily_reports_run"), awkward_dir)
+    assert second.judged(ISSUE_PAGES).count() == len(landed["issue_pages"])
+
+
 def test_a_backfill_skips_complete_days_and_redoes_half_written_ones(spark, warehouse, awkward_dir):
     stored = map(partial(read_input, spark, awkward_dir), ["tickets", "contact_metrics", "queues"])
     first = DayRange(date(2023, 8, 29), date(2023, 9, 1))
@@ -63,13 +91,13 @@ def test_a_backfill_skips_complete_days_and_redoes_half_written_ones(spark, ware
     run = partial(backfill, warehouse, *stored, DayRange(first.start, second.end), days_per_step=3)
 
     assert run(max_steps=1) == [first]
-    finished = reports.report_table(warehouse, reports.VOLUME).folders()
+    finished = files(reports.report_table(warehouse, reports.VOLUME))
     with stopped_while_writing(reports.DETAILS):
         run()
     assert run() == [second]
     assert run() == []
 
-    assert reports.report_table(warehouse, reports.VOLUME).folders(first) == finished
+    assert files(reports.report_table(warehouse, reports.VOLUME), first) == finished
     those_days = f"""SELECT * FROM ({definition("report_backfill_restart")})
                      WHERE report_day BETWEEN '{first.start}' AND '{second.last}'"""
     assert_matches_sql(published_row_counts(warehouse), those_days, awkward_dir)
@@ -91,7 +119,7 @@ def test_a_refresh_rewrites_touched_days_only_and_clears_an_emptied_one(spark, w
         version(6, "moved", "2023-08-24", "2023-08-26"),
     ]
     revisions.publish_open_tickets(warehouse, frame(spark, "ticket_updates", early))
-    quiet_day = revisions.open_tickets_table(warehouse).folders(["2023-08-21"])
+    quiet_day = files(revisions.open_tickets_table(warehouse), ["2023-08-21"])
     feed = frame(spark, "ticket_updates", early + late)
     listed = revisions.refresh_open_tickets(warehouse, feed, since=at("2023-08-26"))
 
@@ -99,7 +127,7 @@ def test_a_refresh_rewrites_touched_days_only_and_clears_an_emptied_one(spark, w
     assert_same_rows(listed.select("ticket_key", "run_no"), expected)
     table = revisions.open_tickets_table(warehouse)
     assert table.partitions == ["2023-08-21", "2023-08-23", "2023-08-24"]
-    assert table.folders(["2023-08-21"]) == quiet_day
+    assert files(table, ["2023-08-21"]) == quiet_day
 
 
 @pytest.mark.parametrize(
@@ -114,7 +142,9 @@ def test_a_refresh_rewrites_touched_days_only_and_clears_an_emptied_one(spark, w
 def test_merging_the_same_pages_again_changes_nothing(spark, warehouse, awkward_dir, merge, name):
     stored, intake = read_input(spark, awkward_dir, name), Intake(warehouse, awkward_dir)
     once = rows_of(merge(intake, stored).select(*stored.columns))
+    written = rows_of(warehouse.table(name).read())
     assert_same_rows(merge(intake).select(*stored.columns), once)
+    assert_same_rows(warehouse.table(name).read(), written)
 
 
 def test_a_ticket_upsert_survives_a_stop_and_leaves_other_blocks_alone(warehouse, tmp_path):
@@ -123,15 +153,16 @@ def test_a_ticket_upsert_survives_a_stop_and_leaves_other_blocks_alone(warehouse
         return Intake(warehouse, write_tables(tmp_path / folder, issue_pages=landed))
 
     loads.upsert_tickets(intake("monday", "2023-08-21T09:00Z", "HD-1", "HD-2000001"))
-    before = warehouse.table("tickets")
+    before = rows_of(warehouse.table("tickets").read())
+    first_block = files(warehouse.table("tickets"), [0])
     tuesday = intake("tuesday", "2023-08-22T09:00Z", "HD-2000001", None)
     with stopped_while_writing("tickets"):
         loads.upsert_tickets(tuesday)
-    assert_same_rows(warehouse.table("tickets").read(), rows_of(before.read()))
+    assert_same_rows(warehouse.table("tickets").read(), before)
 
     outcomes = loads.upsert_tickets(tuesday).select("ticket_key", "outcome")
     assert_same_rows(outcomes, [("HD-1", "untouched"), ("HD-2000001", "replaced")])
-    assert warehouse.table("tickets").folders([0]) == before.folders([0])
+    assert files(warehouse.table("tickets"), [0]) == first_block
     keyless = warehouse.table("quarantine/issues").read()
     assert rows_of(keyless.select("page_id", "entry_no", "reason")) == [(1, 2, "no_key")]
 
@@ -144,8 +175,7 @@ def test_a_metrics_upsert_leaves_days_without_fetched_figures_alone(spark, wareh
 
     expected = [(1.0, "untouched"), (None, "replaced")]
     assert_same_rows(merged.select("contacts_queued", "outcome"), expected)
-    writes = [folder.split("-")[0] for folder in warehouse.table("contact_metrics").folders()]
-    assert writes == ["write=1", "write=2"]
+    assert warehouse.table("contact_metrics").last_written == ["2023-08-31"]
 
 
 def test_contacts_are_stored_once_across_batches_stops_and_reruns(spark, warehouse):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,16 +42,18 @@ def queues(spark):
 
 
 @pytest.fixture
-def deliver(spark):
-    """Applies one batch after another to a job and returns its result after each."""
-    batch_ids = iter(range(100))
+def deliver(spark, tmp_path):
+    """Lands one batch after another for a job, lets it catch up, and returns its result."""
+    inbox = str(tmp_path / "inbox")
 
-    def apply(job, **rows):
-        batch = {feed: frame(spark, feed, rows.get(feed, [])) for feed in job.feeds}
-        job.apply(batch, next(batch_ids))
+    def catch_up(job, **rows):
+        for feed in job.feeds:
+            land(frame(spark, feed, rows.get(feed, [])).coalesce(1), inbox, feed)
+        streams = {feed: stream_input(spark, inbox, feed) for feed in job.feeds}
+        job.start(streams, availableNow=True).awaitTermination()
         return job.result()
 
-    return apply
+    return catch_up
 
 
 def call(contact_id, queued, exported=None):
@@ -92,14 +95,60 @@ def test_a_late_contact_joins_two_sessions_across_a_week_boundary(warehouse, del
     assert_same_rows(joined, [("a1", at("2023-08-20 19:40"), at("2023-08-20 20:40"), 3)])
 
 
+def test_a_late_contact_rewrites_only_the_sessions_next_to_it(warehouse, deliver):
+    job = contacts.AgentSessions(warehouse)
+    hours = [at("2023-08-21 00:00") + timedelta(hours=n) for n in range(500)]
+    deliver(job, contacts=[(n, "q1", f"a{n % 2}", time, time) for n, time in enumerate(hours)])
+    assert deliver(job, contacts=[call(999, "2023-08-21 01:30")]).count() == 500
+    written = job.sessions.changes(1).select("agent_id", "contacts", "sign")
+    assert_same_rows(written, [("a1", 1, -1), ("a1", 2, 1)])
+    assert job.sessions.table.read().count() == 502
+    job.compact()
+    assert warehouse.spark.read.parquet(job.sessions.table.path).count() == 500
+
+
+def test_a_batch_writes_only_the_tickets_that_it_changes(spark, warehouse, deliver):
+    stored = frame(spark, "tickets", [ticket(f"HD-{n}", updated="2023-08-21") for n in range(500)])
+    job = tickets.TicketMerge(warehouse, stored)
+    newer, older = version(1, "HD-1", "2023-08-22"), version(2, "HD-2", "2023-08-20")
+    deliver(job, ticket_updates=[newer])
+    assert job.tickets.table.read().count() == 502
+    assert deliver(job, ticket_updates=[newer, older]).count() == 500
+    assert job.tickets.table.read().count() == 502
+
+
+def test_a_running_job_leaves_no_superseded_state_behind(warehouse, deliver, monkeypatch):
+    monkeypatch.setattr("tallydesk.streaming.job.COMPACT_AFTER", 2)
+    job = tickets.UnresolvedBoard(warehouse)
+    for day in (21, 22, 23):
+        deliver(job, ticket_updates=[version(day, "T", f"2023-08-{day}", channel="Email")])
+    assert job.tickets.table.read().count() == 1
+    assert not list(Path(warehouse.path).rglob("changes/*"))
+
+
+def test_the_board_finds_the_next_oldest_ticket_when_the_oldest_leaves(warehouse, deliver):
+    job = tickets.UnresolvedBoard(warehouse)
+    first, second, third = (
+        version(day, f"T{day}", "2023-08-25", created=f"2023-08-{day}", channel="Email")
+        for day in (21, 22, 23)
+    )
+    solved = {"updated": at("2023-08-26"), "status_snapshot": "Resolved"}
+    deliver(job, ticket_updates=[first, second, third])
+    board = deliver(job, ticket_updates=[second | solved])
+    assert_same_rows(board, [("10000", "Email", 2, 2, at("2023-08-21"))])
+    board = deliver(job, ticket_updates=[first | solved])
+    assert_same_rows(board, [("10000", "Email", 1, 1, at("2023-08-23"))])
+
+
 def test_a_late_contact_corrects_its_own_hour_and_no_other_week(warehouse, queues, deliver):
     job = contacts.HourlyContacts(warehouse, queues)
     deliver(job, contacts=[call(1, "2023-08-08 09:00"), call(2, "2023-08-22 09:00")])
-    earlier_week = job.hours.folders(["2023-08-07"])
+    earlier_week = job.hours.read(["2023-08-07"]).inputFiles()
     hours = deliver(job, contacts=[call(2, "2023-08-22 09:00"), call(3, "2023-08-22 09:59")])
     expected = [(at("2023-08-08 09:00"), 1), (at("2023-08-22 09:00"), 2)]
     assert_same_rows(hours.select("hour_start", "contacts_queued"), expected)
-    assert earlier_week and job.hours.folders(["2023-08-07"]) == earlier_week
+    assert earlier_week and job.hours.read(["2023-08-07"]).inputFiles() == earlier_week
+    assert not Path(warehouse.path, "state").exists(), "repeats are found without a table of ids"
 
 
 def test_late_contacts_of_the_week_before_withdraw_a_surge(warehouse, queues, deliver):
@@ -153,19 +202,44 @@ def test_a_day_is_published_once_when_both_feeds_have_passed_it(warehouse, queue
     monday = date(2023, 8, 21)
     job = day_close.DayClose(warehouse, queues, monday, grace=timedelta(hours=1))
     opened = version(1, "T", "2023-08-21 09:00", created="2023-08-21 09:00", assignee="Ana")
-    solved = {**opened, **version(2, "T", "2023-08-22 01:00", status_snapshot="Resolved")}
+    passing = version(2, "undated", "2023-08-22 01:00")
+    solved = opened | version(3, "T", "2023-08-22 08:01", status_snapshot="Resolved")
     in_grace = call(1, "2023-08-21 23:50", exported="2023-08-22 00:59")
 
     next_day = call(2, "2023-08-22 08:00")
     assert deliver(job, contacts=[in_grace, next_day], ticket_updates=[opened]).isEmpty()
-    assert rows_of(deliver(job, ticket_updates=[solved])) == [(monday, 1, 1, 0, 1, 1, 0, 1)]
-    published = reports.report_table(warehouse, reports.QUEUES)
-    assert rows_of(published.read()) == [(monday, "Billing", 1, 1)]
+    closed = deliver(job, ticket_updates=[passing, solved])
+    assert_same_rows(closed, [(monday, at("2023-08-22 08:00"), 1, 1, 0, 1, 1, 0, 1)])
+    published = reports.report_table(warehouse, reports.QUEUES).read()
+    assert rows_of(published) == [(monday, "Billing", 1, 1)]
 
-    deliver(job, contacts=[in_grace, call(3, "2023-08-21 12:00")], ticket_updates=[solved])
-    assert reports.report_table(warehouse, reports.QUEUES).folders() == published.folders()
+    late = [in_grace, call(3, "2023-08-21 12:00"), call(4, "2023-08-20 12:00")]
+    accounted = deliver(job, contacts=late, ticket_updates=[solved])
+    again = reports.report_table(warehouse, reports.QUEUES).read()
+    assert again.inputFiles() == published.inputFiles()
     corrections = job.corrections.read().select("feed", "row_id", "ticket_updates.status_snapshot")
-    assert_same_rows(corrections, [("ticket_updates", 2, "Resolved"), ("contacts", 3, None)])
+    expected = [("ticket_updates", 3, "Resolved"), ("contacts", 3, None), ("contacts", 4, None)]
+    assert_same_rows(corrections, expected)
+    assert_same_rows(accounted.select("late_contacts", "late_updates"), [(1, 1), (1, 0)])
+    assert rows_of(job.quarantine.read().select("row_id", "reason")) == [(2, "no_event_time")]
+
+
+@pytest.mark.parametrize("cuts", [[], [2], [1, 3]])
+def test_a_day_holds_what_arrived_before_it_closed_under_any_cut(warehouse, queues, deliver, cuts):
+    monday = date(2023, 8, 21)
+    arrivals = [
+        ("contacts", call(1, "2023-08-21 10:00")),
+        ("contacts", call(2, "2023-08-21 23:58", exported="2023-08-22 00:01")),
+        ("ticket_updates", version(1, "T", "2023-08-22 06:00", created="2023-08-22 06:00")),
+        ("contacts", call(3, "2023-08-21 23:59", exported="2023-08-22 06:01")),
+    ]
+    job = day_close.DayClose(warehouse, queues, monday)
+    for start, end in zip([0, *cuts], [*cuts, None], strict=True):
+        batch = {feed: [row for of, row in arrivals[start:end] if of == feed] for feed in job.feeds}
+        deliver(job, **batch)
+    published = reports.report_table(warehouse, reports.QUEUES).read()
+    assert rows_of(published) == [(monday, "Billing", 2, 1)]
+    assert rows_of(job.corrections.read().select("row_id")) == [(3,)]
 
 
 def test_a_day_in_a_half_hour_zone_keeps_its_first_contacts(warehouse, queues, deliver):
@@ -183,7 +257,9 @@ def test_a_day_close_stopped_at_its_last_step_doubles_nothing(spark, warehouse,
         queues = read_input(spark, awkward_dir, "queues")
         return day_close.DayClose(warehouse, queues, schedule.HISTORY.start)
 
-    batch = {feed: read_input(spark, awkward_dir, feed) for feed in day_close.DayClose.feeds}
+    # The stream drops repeated rows before a batch reaches the job.
+    feeds = day_close.DayClose.feeds
+    batch = {feed: read_input(spark, awkward_dir, feed).distinct() for feed in feeds}
     with stopped_while_writing("completed_days"):
         open_job().apply(batch, 0)
     open_job().apply(batch, 0)

@@ -7,14 +7,14 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallydesk.sources import tables
-from tallydesk.sources.folder import hadoop_location
+from tallydesk.sources.folder import Folder, hadoop_location
 from tallydesk.sources.keyed import with_key_block
 from tallydesk.sources.scratch import materialize, scratch_folder, temporary_folder
 from tallydesk.sources.tables import Table
@@ -54,7 +54,7 @@ def test_csv_is_what_other_tools_expect(spark, warehouse):
     texts = ['say "hi", twice', "two\nlines", "carriage\rreturn", "both\r\nkinds", " padded "]
     table = warehouse.table("export", file_format="csv")
     table.replace(frame(spark, "n int, text string", list(enumerate(texts))).coalesce(1))
-    (path,) = Path(table.path).glob("*/*.csv")
+    (path,) = Path(table.path).glob("*.csv")
     with path.open(newline="") as lines:
         assert [record["text"] for record in csv.DictReader(lines)] == texts
 
@@ -67,9 +67,41 @@ def test_replacing_partitions_keeps_the_files_of_others_and_clears_emptied_ones(
 
     assert_same_rows(warehouse.table("t").read(), [(MON, 1), (TUE, 20)])
     assert table.read([MON]).inputFiles() == monday
-    expirable = {name.rpartition("/")[2] for name in table.superseded()}
-    old_days = {f"day={day}" for day in (TUE, WED, "__HIVE_DEFAULT_PARTITION__")}
-    assert expirable == old_days | {"00000001.json"}
+    assert_same_rows(spark.read.parquet(table.path), [(1, MON), (20, TUE)])
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_run_removes_only_what_it_wrote_itself(spark, warehouse, partition_by):
+    def stored_values():
+        files = Path(warehouse.path).rglob("*.parquet")
+        return sorted(n for file in files for n in pq.ParquetFile(file).read()["n"].to_pylist())
+
+    warehouse.table("t", partition_by=partition_by).replace(days(spark, (MON, 0)))
+    table = warehouse.table("t", partition_by=partition_by)
+    table.append(days(spark, (MON, 1)))
+    for number in (2, 3, 4):
+        table.replace(days(spark, (MON, number)))
+    assert rows_of(spark.read.parquet(table.path).select("n")) == [(4,)]
+    assert stored_values() == [0, 1, 4]
+    assert [Path(path).parent.name for path in table.superseded()] == ["changes", "receipts"]
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not published"):
+        Table(spark, str(tmp_path)).replace(days(spark, (MON, 1)))
+
+
+@pytest.mark.parametrize("renames", range(1, 6))
+def test_a_stop_between_renames_is_completed_on_opening(spark, warehouse, monkeypatch, renames):
+    table = warehouse.table("t", partition_by="day")
+    table.replace(days(spark, (MON, 1), (TUE, 2)))
+    move, allowed = Folder.move, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "move", lambda *names: (next(allowed), move(*names)))
+        table.replace(days(spark, (TUE, 20), (WED, 30)))
+    assert_same_rows(warehouse.table("t").read(), [(TUE, 20), (WED, 30)])
+    assert_same_rows(spark.read.parquet(table.path), [(20, TUE), (30, WED)])
 
 
 def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, warehouse):
@@ -85,10 +117,10 @@ def test_a_failed_write_leaves_the_table_and_its_notes_as_they_were(spark, wareh
     assert_same_rows(table.read(), [(MON, 1), (WED, 3)])
 
 
-def test_a_reader_is_not_disturbed_by_later_changes(spark, warehouse):
+def test_a_table_can_be_replaced_by_rows_that_are_read_from_it(spark, warehouse):
     before = warehouse.publish("t", days(spark, (MON, 1)))
     after = warehouse.publish("t", before.withColumn("n", F.col("n") + 1))
-    assert (rows_of(before), rows_of(after)) == ([(MON, 1)], [(MON, 2)])
+    assert rows_of(after) == [(MON, 2)]
 
 
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, warehouse):
@@ -106,14 +138,13 @@ def test_a_second_writer_is_refused(spark, warehouse):
 
 
 @pytest.mark.parametrize("partition_by", [None, "day"])
-def test_many_appends_are_compacted(spark, warehouse, monkeypatch, partition_by):
-    monkeypatch.setattr(tables, "MAX_PIECES", 3)
+def test_many_appends_are_compacted(spark, warehouse, partition_by):
     table = warehouse.table("t", partition_by=partition_by)
     for number in range(4):
         table.append(days(spark, (MON, number)))
-    assert len(table.folders()) == 2
+        table.compact(min_writes=3, condense=lambda rows: rows.coalesce(1))
+    assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), [(MON, number) for number in range(4)])
-    assert rows_of(table.last_change()[0]) == [(MON, 3)]
 
 
 def test_recent_tickets_share_a_few_blocks_at_any_size(spark):
@@ -140,8 +171,8 @@ def test_only_the_new_temporary_folder_is_marked_for_removal(spark):
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session_on(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf={}, sparkContext=context)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": "/tables"}, sparkContext=context)
 
-    assert Path(scratch_folder(session_on("local[2]"), "step")).parent.is_dir()
+    assert scratch_folder(session_on("local[2]"), "step").startswith("/tables/checkpoints/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session_on("yarn"), "step")
