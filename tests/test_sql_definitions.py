@@ -13,25 +13,26 @@ from tests.compare import assert_matches_sql
 DEFINED = [name for name in catalog() if has_definition(name)]
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
-    """The selected comparisons, under way side by side: one alone leaves most cores idle."""
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark):
+    """One folder's selected comparisons, side by side: one alone leaves most cores idle."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
 
-    def compare(name: str, data: str) -> None:
-        assert_matches_sql(catalog()[name](spark, folders[data]), definition(name), folders[data])
+    def compare(name: str) -> None:
+        assert_matches_sql(catalog()[name](spark, folder), definition(name), folder)
 
     selected = [
-        (item.callspec.params["name"], item.callspec.params["data"])
+        item.callspec.params["name"]
         for item in request.session.items
         if request.fixturename in item.fixturenames
+        and item.callspec.params[request.fixturename] == request.param
     ]
     pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    # The live jobs come last and take longest.
+    yield {name: pool.submit(compare, name) for name in reversed(selected)}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_sql(comparisons, name, data):
-    comparisons[name, data].result()
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
