@@ -196,13 +196,19 @@ _MONTH = f"(?:{'|'.join(MONTHS)})"
 _SHORT_MONTH = f"(?:{'|'.join(name[:3] for name in MONTHS)})"
 
 # Where two patterns fit at one place, the earlier wins. What stays readable is the top-level
-# domain, the country of an account or phone, and the digit that names a card's industry.
+# domain, a credential's label, the country of an account or phone, and a card's first digit.
 FORMATS = (
     Characters(
         "email",
         r"[\w.%+À-ɏ-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
         secret=r"[0-9A-Za-z](?=.*\.)",
     ),
+    Characters("credential", "AKIA[0-9A-Z]{16}", secret=r"(?<=.{4})\w"),
+    Characters(
+        "credential",
+        r"(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?(?=\w{0,127}\d)\w{8,128}",
+        secret=r"[0-9A-Za-z](?=\w*$)",
+    ),
     Iban(
         "iban",
         r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){1,6} [0-9A-Z]{3}\d(?: \d{1,3})?)",

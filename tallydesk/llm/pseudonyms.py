@@ -18,8 +18,6 @@ from tallydesk.llm.pii_formats import FORMATS, Format, weave
 # A value is no part of a longer word or decimal number, but a time may follow a date.
 _BEFORE = r"(?<![0-9A-Za-z])(?:(?<!\d\.)|(?!\d))"
 _AFTER = r"(?:(?![0-9A-Za-z]|(?<=\d)\.\d)|(?=T\d\d:))"
-# Every format has one of these, and most texts have none.
-_TELLTALE = "[0-9@]"
 
 
 def _substituted(text: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
@@ -51,7 +49,9 @@ def _substituted(text: Column, key: str, formats: Sequence[Format], inverse: boo
         return F.struct(rewritten.alias("text"), F.array_compact(values["kind"]).alias("kinds"))
 
     found = F.transform(F.regexp_extract_all(text, F.lit(any_value), 0), substitute)
-    return F.when(text.rlike(_TELLTALE), let(found, put_back))
+    # Every standard format has one of these, and most texts have none.
+    worth_searching = text.rlike("[0-9@]") | text.contains("AKIA") | (set(formats) != set(FORMATS))
+    return F.when(worth_searching, let(found, put_back))
 
 
 def _apply(docs: DataFrame, new: Column, kinds_column: str | None) -> DataFrame:
