@@ -39,7 +39,7 @@ from tallydesk.sources.scratch import materialize, temporary_folder
 
 Batches = Iterable[pa.RecordBatch]
 
-_PIECES = "key long, check long, doc_id long, start int, strings int, settled boolean"
+_PIECES = "key long, check long, doc_id long, start int, strings int"
 _STRINGS_PER_STEP = 1 << 15
 _TERMINATOR, _SEPARATOR, _FIRST_BYTE = range(3)
 
@@ -122,7 +122,7 @@ def _pieces(sharding: Sharding, crowded: np.ndarray, batches: Batches) -> Iterat
 
 def _crowded_minimizers(texts: DataFrame, sharding: Sharding) -> np.ndarray:
     probe = texts.sample(sharding.probe_share, seed=0)
-    pieces = probe.mapInArrow(partial(_pieces, sharding, np.empty(0, np.int64)), _PIECES)
+    pieces = salted(probe, partial(_pieces, sharding, np.empty(0, np.int64)), _PIECES)
     sizes = pieces.groupBy("key").agg(F.count_distinct("check").alias("size"))
     crowded = sizes.where(F.col("size") >= sharding.crowded_pieces).orderBy(F.desc("size"))
     return np.sort(np.array([row.key for row in crowded.take(sharding.max_crowded)], np.int64))
@@ -204,7 +204,7 @@ def _cut(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 def _shared_pieces(texts: DataFrame, sharding: Sharding) -> DataFrame:
     """The pieces that share their ``key`` with a different one, and folded ones without a key."""
     crowded = _crowded_minimizers(texts, sharding)
-    pieces = salted(texts.mapInArrow(partial(_pieces, sharding, crowded), _PIECES))
+    pieces = salted(texts, partial(_pieces, sharding, crowded), _PIECES)
     minimizer = (
         Window.partitionBy("key", "salt")
         .orderBy("check", "doc_id", "start")

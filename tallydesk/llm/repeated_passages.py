@@ -130,7 +130,7 @@ def _later_copies(texts: DataFrame) -> DataFrame:
 
 
 def _where_settled_or(rows: DataFrame, found: Column) -> DataFrame:
-    return salted(rows).withColumn("found", F.col("salt").isNotNull() | found).where("found")
+    return rows.withColumn("found", F.col("salt").isNotNull() | found).where("found")
 
 
 def _positions(rows: DataFrame) -> DataFrame:
@@ -150,16 +150,19 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     texts = identified_texts(docs)
     copies = _later_copies(texts)
 
-    anchors = texts.join(copies, "doc_id", "left_anti").mapInArrow(
-        partial(_anchors, anchoring), "key long, doc_id long, position int, settled boolean"
+    anchors = salted(
+        texts.join(copies, "doc_id", "left_anti"),
+        partial(_anchors, anchoring),
+        "key long, doc_id long, position int",
     )
     alike = Window.partitionBy("key", "salt")
     in_several = F.min("doc_id").over(alike) < F.max("doc_id").over(alike)
     shared = _where_settled_or(anchors, in_several)
 
-    windows = texts.join(_positions(shared), "doc_id").mapInArrow(
+    windows = salted(
+        texts.join(_positions(shared), "doc_id"),
         partial(_extend, anchoring),
-        "key long, check long, doc_id long, position int, settled boolean",
+        "key long, check long, doc_id long, position int",
     )
     first_id = F.min("doc_id").over(Window.partitionBy("key", "check", "salt"))
     repeated = _where_settled_or(windows, first_id < F.col("doc_id"))

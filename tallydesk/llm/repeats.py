@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,8 +50,14 @@ def settle_locally(parts: Iterable[Columns], *keys: str) -> Iterator[pa.RecordBa
         yield from pa.table(rows | {"settled": settled}).to_batches(_ROWS_PER_BATCH)
 
 
-def salted(rows: DataFrame) -> DataFrame:
-    """Give settled rows a ``salt`` that scatters them. It is null for rows that have to meet."""
+def salted(texts: DataFrame, keyed_rows: Callable[..., Iterator], columns: str) -> DataFrame:
+    """Map texts to rows through a function that ends in ``settle_locally``, and add ``salt``.
+
+    The salt scatters settled rows, and is null for those that have to meet. Texts are put in order
+    first, because a task that is run again must send every row where the lost one sent it.
+    """
+    ordered = texts.sortWithinPartitions("doc_id")
+    rows = ordered.mapInArrow(keyed_rows, f"{columns}, settled boolean")
     return rows.withColumn("salt", F.when(F.col("settled"), F.col("doc_id"))).drop("settled")
 
 
