@@ -301,7 +301,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.action(Run(args))
-    except (UsageError, UnusablePagesError, AnalysisException) as error:
+    except (UsageError, UnusablePagesError, BlockingIOError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
         print(f"tallydesk: {error}", file=sys.stderr)

@@ -13,9 +13,10 @@ from tallydesk.sources.tables import Table
 KEY_BLOCK = "key_block"
 
 # A block spans this many ticket numbers, plus this share of all the numbers before it. Changing
-# either value means writing the ticket tables anew.
+# any of these values means writing the ticket tables anew.
 MIN_BLOCK_WIDTH = 1_000_000
 BLOCK_GROWTH = 0.002
+UNNUMBERED_BLOCKS = 64
 
 
 def with_key_block(tickets: DataFrame) -> DataFrame:
@@ -24,12 +25,12 @@ def with_key_block(tickets: DataFrame) -> DataFrame:
     The tracker numbers tickets in sequence, so those that still change sit together in the last
     few blocks, where a hash would scatter every batch of changes over the whole table. Blocks
     widen as the numbers grow, so that even a trillion tickets fill fewer than 4,000 of them.
-    Keys without a number share the first block.
+    Keys without a number are hashed over blocks of their own, below zero.
     """
     number = F.regexp_extract("ticket_key", r"(\d{1,15})\D*\z", 1).try_cast("long")
-    widths = F.coalesce(number, F.lit(0)) / MIN_BLOCK_WIDTH
-    block = F.floor(F.log1p(widths * BLOCK_GROWTH) / BLOCK_GROWTH)
-    return tickets.withColumn(KEY_BLOCK, block.cast("int"))
+    block = F.floor(F.log1p(number / MIN_BLOCK_WIDTH * BLOCK_GROWTH) / BLOCK_GROWTH)
+    hashed = -1 - F.pmod(F.xxhash64("ticket_key"), UNNUMBERED_BLOCKS)
+    return tickets.withColumn(KEY_BLOCK, F.coalesce(block, hashed).cast("int"))
 
 
 def append_unseen(table: Table, rows: DataFrame, key: str, **notes: Any) -> None:

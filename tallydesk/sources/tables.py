@@ -8,8 +8,8 @@ written beside the table, noted in a receipt, and only then renamed into place::
     _agent_scorecard/changes/00000002-b41d77c3/old/agent_scorecard/report_day=2023-08-31/...
 
 A run that stops before the receipt leaves the table as it was. If it stops later, the renames are
-completed when the table is next opened. Replaced files are removed if the same run wrote them, and
-are otherwise kept under ``changes``. Each table has one writer at a time.
+completed when a job next opens the table. Replaced files are removed if the same run wrote them,
+and are otherwise kept under ``changes``. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -77,7 +77,6 @@ class Table:
         self._made_here: set[str] = set()
         if receipts := self._parent.children(f"_{self._name}/receipts"):
             self._receipt = _Receipt(**json.loads(self._parent.read_text(receipts[-1])))
-            self._swap()
 
     @property
     def exists(self) -> bool:
@@ -104,6 +103,7 @@ class Table:
         changes, receipts = (
             self._parent.children(f"_{self._name}/{kind}") for kind in ("changes", "receipts")
         )
+        self._require_complete()
         ended = [name for name in changes if name <= self._receipt.staged_in]
         return [f"{self._parent.path}/{name}" for name in ended + receipts[:-1]]
 
@@ -124,6 +124,7 @@ class Table:
             if like is None:
                 raise FileNotFoundError(f"Nothing has been published at {self.path}")
             return like.limit(0)
+        self._require_complete()
         schema = StructType.fromJson(self._receipt.schema)
         paths = [f"{self._parent.path}/{folder}" for folder in self._folders(partitions)]
         if not paths:
@@ -152,6 +153,24 @@ class Table:
         if scattered := _values(folder for folder in writes if writes[folder] >= min_writes):
             self.replace_partitions(condense(self.read(scattered)), scattered)
 
+    def complete(self) -> None:
+        """Carry out what is left of the latest change's renames. Only the writer may call this."""
+        if not self._is_changing():
+            return
+        staged_in = self._receipt.staged_in
+        for folder in self._receipt.replaced:
+            if not self._parent.exists(f"{staged_in}/old/{folder}"):
+                self._parent.move(folder, f"{staged_in}/old/{folder}")
+        self._parent.move_contents(f"{staged_in}/new", self._name)
+        self._parent.move(f"{staged_in}/new", f"{staged_in}/emptied")
+
+    def _is_changing(self) -> bool:
+        return self.exists and self._parent.exists(f"{self._receipt.staged_in}/new")
+
+    def _require_complete(self) -> None:
+        if self._is_changing():
+            raise BlockingIOError(f"{self.path} is being changed; if its job stopped, run it again")
+
     def _folders(self, partitions: Iterable[Any] | None) -> list[str]:
         folders = list(self._receipt.writes)
         if partitions is None:
@@ -172,23 +191,13 @@ class Table:
         writer(ordered, self.file_format).partitionBy(self.partition_by).save(target)
         return [self._name + child.removeprefix(staged) for child in self._parent.children(staged)]
 
-    def _swap(self) -> None:
-        """Carry out whichever renames of the latest change are still to be done."""
-        staged_in = self._receipt.staged_in
-        if not self._parent.exists(f"{staged_in}/new"):
-            return
-        for folder in self._receipt.replaced:
-            if not self._parent.exists(f"{staged_in}/old/{folder}"):
-                self._parent.move(folder, f"{staged_in}/old/{folder}")
-        self._parent.move_contents(f"{staged_in}/new", self._name)
-        self._parent.move(f"{staged_in}/new", f"{staged_in}/emptied")
-
     def _receipt_name(self, number: int) -> str:
         return f"_{self._name}/receipts/{number:08d}.json"
 
     def _publish(self, rows: DataFrame, replaced: list[str], notes: dict[str, Any]) -> None:
         if not self.exists and self._parent.children(self._name):
             raise FileExistsError(f"{self.path} holds files that were not published as this table")
+        self.complete()
         number = self._receipt.number + 1
         staged_in = f"_{self._name}/changes/{number:08d}-{uuid4().hex[:8]}"
         written = self._write(rows, f"{staged_in}/new")
@@ -198,7 +207,7 @@ class Table:
         receipt = _Receipt(number, staged_in, replaced, written, writes, *contents)
         self._parent.create_text(self._receipt_name(number), json.dumps(asdict(receipt)))
         self._receipt = receipt
-        self._swap()
+        self.complete()
         self._remove_own_leftovers()
         self._made_here |= {*written, self._receipt_name(number)} - kept.keys()
 
@@ -227,8 +236,10 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, name: str, **layout: Any) -> Table:
-        """Open the table ``name``; ``layout`` is passed on to ``Table``."""
-        return Table(self.spark, f"{self.path}/{name}", **layout)
+        """Open the table ``name`` as its writer; ``layout`` is passed on to ``Table``."""
+        table = Table(self.spark, f"{self.path}/{name}", **layout)
+        table.complete()
+        return table
 
     def publish(self, name: str, rows: DataFrame, **layout: Any) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return it as read from its files."""

@@ -93,13 +93,15 @@ def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
 
 
 @pytest.mark.parametrize("renames", range(1, 6))
-def test_a_stop_between_renames_is_completed_on_opening(spark, warehouse, monkeypatch, renames):
+def test_a_stop_between_renames_is_completed_by_a_writer(spark, warehouse, monkeypatch, renames):
     table = warehouse.table("t", partition_by="day")
     table.replace(days(spark, (MON, 1), (TUE, 2)))
     move, allowed = Folder.move, iter(range(renames))
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
         patch.setattr(Folder, "move", lambda *names: (next(allowed), move(*names)))
         table.replace(days(spark, (TUE, 20), (WED, 30)))
+    with pytest.raises(BlockingIOError, match="run it again"):
+        Table(spark, table.path).read()
     assert_same_rows(warehouse.table("t").read(), [(TUE, 20), (WED, 30)])
     assert_same_rows(spark.read.parquet(table.path), [(20, TUE), (30, WED)])
 
@@ -152,7 +154,9 @@ def test_recent_tickets_share_a_few_blocks_at_any_size(spark):
         tickets = frame(spark, "ticket_key string", [(key,) for key in keys])
         return [block for _, block in rows_of(with_key_block(tickets))]
 
-    assert blocks("HD-1", "BIL-999999", "no number", "", "HD-1500000") == [0, 0, 0, 0, 1]
+    assert blocks("HD-1", "BIL-999999", "HD-1500000") == [0, 0, 1]
+    unnumbered = set(blocks("", *"abcdefghijklmnopqrstuvwxyz"))
+    assert len(unnumbered) > 10 and max(unnumbered) < 0
     older, newest, absurd = blocks(f"HD-{99 * 10**10}", f"HD-{10**12}", "HD-" + "9" * 40)
     assert newest - older <= 6 and newest < 4_000 and absurd < 8_000
 
