@@ -26,6 +26,10 @@ from tallydesk.streaming.state import append_once, is_applied
 _EVENT_TIME = {"contacts": "queued_at", "ticket_updates": "created"}
 
 
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
 class DayClose(LiveJob):
     """Publishes each day's five reports once, as soon as both feeds have passed that day.
 
@@ -71,6 +75,13 @@ class DayClose(LiveJob):
             F.struct(*rows.columns).alias(feed),
         )
 
+    def _hold(self, rows: DataFrame, open_from: date, batch_id: int) -> None:
+        """Store the rows of open days, and let go of the weeks that are closed altogether."""
+        if not is_applied(self.waiting, batch_id):
+            over = [week for week in self.waiting.partitions if week < str(_monday(open_from))]
+            still_open = rows.where(F.col("report_day") >= open_from)
+            self.waiting.replace_partitions(still_open, over, batch_id=batch_id)
+
     def _note_arrivals(self, rows: DataFrame) -> None:
         """Keep each feed's first arrival of every day, where days begin ``grace`` late."""
         day = local_day(shifted("arrived_at", -self.grace), self.rules.zone)
@@ -118,7 +129,7 @@ class DayClose(LiveJob):
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
         undated = rows.where(~present("report_day")).withColumn("reason", F.lit("no_event_time"))
         receiving = [
-            partial(append_once, self.waiting, rows.where(day >= open_from), batch_id),
+            partial(self._hold, rows, open_from, batch_id),
             partial(append_once, self.quarantine, undated, batch_id),
             partial(self._note_arrivals, rows),
         ]
@@ -126,8 +137,7 @@ class DayClose(LiveJob):
 
         with cached(self._closings(open_from)) as closings:
             days = DayRange(open_from, open_from + timedelta(days=closings.count()))
-            weeks = {one - timedelta(days=one.weekday()) for one in days}
-            due = self.waiting.read(weeks).where(day.between(days.start, days.last))
+            due = self.waiting.read(map(_monday, days)).where(day.between(days.start, days.last))
             due = due.join(closings, "report_day")
             in_time = F.col("arrived_at") <= F.col("closed_at")
             late = rows.where(day < open_from).unionByName(due.where(~in_time).drop("closed_at"))
