@@ -1,7 +1,7 @@
 """A quality classifier made of two Zstandard dictionaries.
 
 A text compresses better with a dictionary of texts like it. The difference between its sizes under
-a dictionary of bad and one of good text, relative to their sum, is its *margin*. Platt scaling
+a dictionary of bad and one of good text, per byte of the text, is its *margin*. Platt scaling
 turns margins into probabilities.
 """
 
@@ -34,8 +34,8 @@ class Training:
     """
 
     max_rows: int = 6_000
-    max_pieces: int = 12_000
-    piece_bytes: int = 256
+    max_pieces: int = 3_000
+    piece_bytes: int = 1024
     dictionary_bytes: int = 32 << 10
     level: int = 3
     folds: int = 3
@@ -50,7 +50,7 @@ class Dictionaries:
     training: Training
 
     def margin(self, text: Column | str) -> Column:
-        """From -1 to 1 over all pieces of a text, higher if it is more like the good ones."""
+        """The bytes that the good dictionary saves over the bad one, per byte of a text."""
 
         def margins(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = [self._compressor(content) for content in (self.bad, self.good)]
@@ -75,7 +75,7 @@ class Dictionaries:
         size = math.ceil(len(text) / math.ceil(len(text) / self.training.piece_bytes))
         pieces = [text[start : start + size] for start in range(0, len(text), size)]
         bad, good = (sum(map(len, map(each.compress, pieces))) for each in compressors)
-        return (bad - good) / (bad + good)
+        return (bad - good) / len(text)
 
 
 @dataclass(frozen=True)
