@@ -304,8 +304,14 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the least id, with all its columns.
 
-    Of rows that repeat an id one stays; rows without an id go.
+    Of rows that repeat an id one stays; rows without an id go. The rows are not shuffled if Spark
+    finds the written list of dropped ids small enough to broadcast.
     """
-    first = duplicate_classes(docs, similarity).where(F.col("doc_id") == F.col("class_id"))
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    later = duplicate_classes(docs, similarity).where(F.col("doc_id") != F.col("class_id"))
+    dropped = materialize(later.select("doc_id"))
+    kept = docs.dropna(subset="doc_id").join(dropped, "doc_id", "left_anti")
+    repeated = materialize(kept.groupBy("doc_id").count().where(F.col("count") > 1))
+    if not repeated.isEmpty():
+        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
     return kept.to(docs.schema)
