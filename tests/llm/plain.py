@@ -20,10 +20,8 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = Counter(windows(words, 3))
-    repeated = {
-        at + step for at, triple in enumerate(windows(words, 3)) if triples[triple] > 1
-        for step in range(3)
-    }
+    starts = [at for at, triple in enumerate(windows(words, 3)) if triples[triple] > 1]
+    repeated = {at + step for at in starts for step in range(3)}
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -46,7 +44,9 @@ def duplicate_classes(texts: dict[int, str | None]) -> dict[int, int]:
     bags = {doc_id: shingles(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
-        if classes[a] != classes[b] and probability_jaccard(bags[a], bags[b]) >= Fraction(4, 5):
+        if classes[a] == classes[b] or bags[a].keys().isdisjoint(bags[b].keys()):
+            continue
+        if probability_jaccard(bags[a], bags[b]) >= Fraction(4, 5):
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
     return classes
