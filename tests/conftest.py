@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            # The heap store starts faster and takes less disk than the library's default.
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+            ),
             # Neither UTC nor the report zone, so that any reliance on it shows.
             "spark.sql.session.timeZone": "Australia/Adelaide",
         },

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallydesk.config import DayRange, ReportRules
 from tallydesk.jobs import reports
-from tallydesk.plans import schedule
+from tallydesk.plans import live, schedule
 from tallydesk.plans.definitions import definition
+from tallydesk.session import SQL_DEFAULTS
 from tallydesk.sources.inputs import land, read_input, stream_input
 from tallydesk.streaming import contacts, day_close, tickets, volume
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -87,6 +88,14 @@ def test_scrambled_batches_and_a_stop_inside_one_change_nothing(
     assert_matches_sql(run(), definition(name), awkward_dir)
 
 
+def test_the_default_state_store_remembers_ids_across_restarts(spark, awkward_dir):
+    session = spark.newSession()
+    for setting, value in SQL_DEFAULTS.items():
+        session.conf.set(setting, value)
+    hours = live.stream_hourly_contacts(session, awkward_dir)
+    assert_matches_sql(hours, definition("stream_hourly_contacts"), awkward_dir)
+
+
 def test_a_late_contact_joins_two_sessions_across_a_week_boundary(warehouse, deliver):
     job = contacts.AgentSessions(warehouse)
     apart = [call(1, "2023-08-20 19:40"), call(2, "2023-08-20 20:40")]
