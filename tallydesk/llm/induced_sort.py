@@ -58,21 +58,35 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 class _Level:
-    """One text of the recursion."""
+    """One text of the recursion.
+
+    A suffix's *bucket* is its first symbol together with how often that is repeated. A whole run
+    of equal symbols can then be placed at once, instead of each suffix waiting for the next.
+    """
 
     def __init__(self, text: np.ndarray, spill: Spill) -> None:
         padded = np.concatenate([text, np.zeros(_COMPARED_AT_ONCE, text.dtype)])
         self.text, self.spill = padded[: len(text)], spill
         self.ahead = sliding_window_view(padded, _COMPARED_AT_ONCE)
-        # A run of equal symbols is small if the symbol after it is greater.
-        opens = opens_run(text)
-        heads = text[opens]
-        self.is_small = np.append(heads[:-1] < heads[1:], True)[opens.cumsum(dtype=np.int32) - 1]
+        starts = np.flatnonzero(opens_run(text)).astype(np.int32)
+        symbols, lengths = text[starts], np.diff(starts, append=np.int32(len(text)))
+        small = np.append(symbols[:-1] < symbols[1:], True)
+        self.is_small = np.repeat(small, lengths)
         self.is_seed = self.is_small & ~np.roll(self.is_small, 1)
         self.seeds = np.flatnonzero(self.is_seed).astype(np.int32)
-        symbols = int(text.max()) + 1
+        # The text is read as a ring, so the first suffix places the final one.
+        self.run_before = np.zeros(len(text), np.min_scalar_type(-lengths.max() - 1))
+        self.run_before[starts] = np.roll(lengths, 1)
+
+        # More repeats sort later among a symbol's large suffixes, and earlier among its small ones.
+        longest = np.zeros(int(text.max()) + 1, np.int32)
+        np.maximum.at(longest, symbols, lengths)
+        bounds = bounds_of(2 * longest).astype(np.int32)
+        repeats = np.repeat(starts + lengths - 1, lengths) - np.arange(len(text), dtype=np.int32)
+        buckets = np.where(self.is_small, bounds[1:][text] - 1 - repeats, bounds[text] + repeats)
+        self.bucket = buckets.astype(np.min_scalar_type(bounds[-1]))
         self.large_below, self.small_below, self.seeds_below = (
-            bounds_of(np.bincount(text[kind], minlength=symbols))
+            bounds_of(np.bincount(self.bucket[kind], minlength=bounds[-1]))
             for kind in (~self.is_small, self.is_small, self.is_seed)
         )
 
@@ -108,26 +122,28 @@ class _Level:
     def _scan(
         self, queue: RankQueue, next_rank: np.ndarray, wanted: np.ndarray, cap: int
     ) -> Iterator[np.ndarray]:
-        """Serve a queue, giving the ``wanted`` suffix before each one its bucket's next rank."""
-        last = None
+        """Serve a queue, and give the suffixes of each ``wanted`` run their buckets' next ranks."""
+        last, placed_by = None, self.run_before * np.roll(wanted, 1)
         for served in queue.drain():
             wave = self._link(served, last, cap) if cap else served
             last = served[-1:]
             yield wave
 
-            sources = np.flatnonzero(wanted[wave[:, POSITION] - 1])
-            symbols = self.text[wave[sources, POSITION] - 1]
-            order = np.argsort(symbols, kind="stable")
-            sources, symbols = sources[order], symbols[order]
-            opens = opens_run(symbols)
-            # The text is read as a ring here, so the first suffix places the final one.
-            induced = _tuples((wave[sources, POSITION] - 1) % len(self.text))
-            induced[:, RANK] = next_rank[symbols] + np.arange(len(opens)) - run_heads(opens)
-            np.add.at(next_rank, symbols, 1)
+            sources = np.arange(len(wave)).repeat(placed_by[wave[:, POSITION]])
+            steps = np.arange(1, len(sources) + 1) - run_heads(opens_run(sources))
+            positions = (wave[:, POSITION][sources] - steps) % len(self.text)
+            buckets = self.bucket[positions]
+            order = buckets.argsort(kind="stable")
+            buckets = buckets[order]
+            opens = opens_run(buckets)
+            induced = _tuples(positions[order])
+            induced[:, RANK] = next_rank[buckets] + np.arange(len(opens)) - run_heads(opens)
+            np.add.at(next_rank, buckets, 1)
             if cap and len(later := np.flatnonzero(~opens)):
-                between = _range_minima(wave[:, SHARED], sources[later - 1] + 1, sources[later] + 1)
-                induced[later, NEIGHBOUR] = induced[later - 1, POSITION]
-                induced[later, SHARED] = np.minimum(between + 1, cap)
+                own, other = order[later], order[later - 1]
+                between = _range_minima(wave[:, SHARED], sources[other] + 1, sources[own] + 1)
+                induced[later, NEIGHBOUR] = positions[other]
+                induced[later, SHARED] = np.minimum(between + steps[own], cap)
             queue.push(induced)
 
     def _place_large(self, seeds: Iterable[np.ndarray], cap: int) -> RankQueue:
@@ -135,7 +151,7 @@ class _Level:
         size, remaining = len(self.text), len(self.seeds)
         ascending = RankQueue(int(self.large_below[-1]) + remaining, self.spill)
         for block in seeds:
-            large_before = self.large_below[1:][self.text[block[:, POSITION]]]
+            large_before = self.large_below[1:][self.bucket[block[:, POSITION]]]
             block[:, RANK] = large_before + remaining - 1 - np.arange(len(block))
             remaining -= len(block)
             ascending.push(block)
@@ -145,7 +161,7 @@ class _Level:
         skipped = self.small_below - self.seeds_below
         for block in _in_blocks(self._scan(ascending, first_ranks, ~self.is_small, cap)):
             large = block.compress(~self.is_small[block[:, POSITION]], axis=0)
-            large[:, RANK] = size - 1 - large[:, RANK] - skipped[self.text[large[:, POSITION]]]
+            large[:, RANK] = size - 1 - large[:, RANK] - skipped[self.bucket[large[:, POSITION]]]
             descending.push(large)
         return descending
 
@@ -157,8 +173,8 @@ class _Level:
 
     def _seed_names(self) -> np.ndarray:
         """For each seed, the dense rank of the stretch from it to the next seed."""
-        by_symbol = self.seeds[np.argsort(self.text[self.seeds], kind="stable")[::-1]]
-        positions = (block[:, POSITION] for block in self.induce([_tuples(by_symbol)], cap=0))
+        by_bucket = self.seeds[np.argsort(self.bucket[self.seeds], kind="stable")[::-1]]
+        positions = (block[:, POSITION] for block in self.induce([_tuples(by_bucket)], cap=0))
         ordered = np.concatenate([found[self.is_seed[found]] for found in positions])[::-1]
         number = (self.is_seed.cumsum(dtype=np.int32) - 1)[ordered]
         lengths = np.diff(self.seeds, append=self.seeds[-1])[number] + 1
