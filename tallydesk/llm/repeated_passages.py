@@ -15,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.llm.arrays import mix, ranges, window_hashes
+from tallydesk.llm.arrays import GOLDEN, mix, ranges, window_hashes
 from tallydesk.llm.frames import identified_texts
 from tallydesk.llm.repeats import SPANS_TYPE, Columns, Spans, salted, settle_locally
-from tallydesk.llm.texts import Texts, chunks
+from tallydesk.llm.texts import Texts, Words, chunks
 from tallydesk.sources.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
@@ -49,9 +50,24 @@ class Anchoring:
         return self.window_words - self.period + 1
 
 
-def _listed(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the value of every item of a list column."""
-    return column.value_parent_indices().to_numpy(), column.flatten().to_numpy()
+def _within_text(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return hashes + owner.view(np.uint64) * GOLDEN
+
+
+def _first_of_each(owner: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Equal windows of one text share their fate, so only the first is sent to its group."""
+    return np.sort(np.unique(_within_text(owner, hashes), return_index=True)[1])
+
+
+def _with_equals(words: Words, width: int, listed: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The text and position of every window that equals one at its text's listed positions."""
+    owner, first, hashes = words.windows(width)
+    row, position = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
+    is_listed = np.zeros(len(words.hashes), bool)
+    is_listed[(words.bounds[row] + position)[position < words.counts[row]]] = True
+    keys = _within_text(owner, hashes)
+    equal = np.flatnonzero(pc.is_in(keys, pa.array(keys[is_listed[first]])))
+    return owner[equal], first[equal] - words.bounds[owner[equal]]
 
 
 def _anchors(anchoring: Anchoring, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -62,6 +78,7 @@ def _anchors(anchoring: Anchoring, batches: Batches) -> Iterator[pa.RecordBatch]
         owner, first, hashes = words.windows(anchoring.anchor_words)
         position = (first - words.bounds[owner]).astype(np.int32)
         chosen = np.flatnonzero(on_cover[position % anchoring.period])
+        chosen = chosen[_first_of_each(owner[chosen], hashes[chosen])]
         return {
             "key": hashes[chosen].view(np.int64),
             "doc_id": chunk["doc_id"].to_numpy()[owner[chosen]],
@@ -76,7 +93,7 @@ def _extend(anchoring: Anchoring, batches: Batches) -> Iterator[pa.RecordBatch]:
 
     def windows_of(chunk: pa.RecordBatch) -> Columns:
         words = Texts.of(chunk["text"]).words()
-        owner, anchor = _listed(chunk["positions"])
+        owner, anchor = _with_equals(words, anchoring.anchor_words, chunk["positions"])
         low = np.maximum(anchor - anchoring.period + 1, 0)
         high = np.minimum(anchor, words.counts[owner] - width) + 1
         fits = low < high
@@ -84,11 +101,13 @@ def _extend(anchoring: Anchoring, batches: Batches) -> Iterator[pa.RecordBatch]:
         counts = around.ends - around.starts
         owner, position = np.repeat(around.owner, counts), ranges(around.starts, counts)
         first = words.bounds[owner] + position
+        keys = window_hashes(words.hashes, width)[first]
+        sent = _first_of_each(owner, keys)
         return {
-            "key": window_hashes(words.hashes, width)[first].view(np.int64),
-            "check": window_hashes(mix(~words.hashes), width)[first].view(np.int64),
-            "doc_id": chunk["doc_id"].to_numpy()[owner],
-            "position": position.astype(np.int32),
+            "key": keys[sent].view(np.int64),
+            "check": window_hashes(mix(~words.hashes), width)[first[sent]].view(np.int64),
+            "doc_id": chunk["doc_id"].to_numpy()[owner[sent]],
+            "position": position[sent].astype(np.int32),
         }
 
     return settle_locally(map(windows_of, chunks(batches)), "key", "check")
@@ -98,7 +117,7 @@ def _cut(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
         words = texts.words()
-        owner, position = _listed(chunk["positions"])
+        owner, position = _with_equals(words, width, chunk["positions"])
         copies = np.flatnonzero(np.asarray(chunk["is_copy"]) & (words.counts >= width))
         removed = Spans.union(
             np.concatenate([owner, copies]),
