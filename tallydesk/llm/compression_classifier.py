@@ -138,8 +138,9 @@ def _drawn_pieces(sample: DataFrame, label: int, training: Training) -> list[tup
         "fold",
         F.substring("text", F.col("start"), training.piece_bytes).alias("piece"),
     )
-    drawn = pieces.orderBy("draw", "piece").take(training.max_pieces)
-    return [(row.fold, bytes(row.piece)) for row in drawn]
+    # Collecting the limit directly would fetch that many pieces from every partition.
+    drawn = materialize(pieces.orderBy("draw", "piece").limit(training.max_pieces))
+    return [(row.fold, bytes(row.piece)) for row in sorted(drawn.collect())]
 
 
 def fit(
