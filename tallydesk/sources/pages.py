@@ -87,8 +87,9 @@ def _typed(value: Column, kind: DataType) -> Column:
     if isinstance(kind, MapType):
         return value
     # A direct cast would spell out an object as text, and cut 2.9 down to 2.
-    is_single = ~F.schema_of_variant(value).contains("<")
-    return F.when(is_single, value.cast("string").try_cast(kind))
+    text = value.cast("string")
+    is_single = ~F.ascii(text).isin(ord("{"), ord("[")) | (F.schema_of_variant(value) == "STRING")
+    return F.when(is_single, text.try_cast(kind))
 
 
 def _reread(framed: Column, mark: Column, source: PageSource) -> Column:
