@@ -4,8 +4,9 @@ A window of an item's size slides over every word of every document. Where its S
 a Hamming radius of the item's, the weighted Jaccard similarity of their shingles decides.
 
 Window sizes are the item sizes rounded down to three binary digits, so that items of similar size
-share a pass. An item is indexed by each of its own windows of that size, and a candidate is
-widened to the item's full size before it is verified.
+share a pass. An item is indexed by each of its own windows of that size, and also at the size of
+the shortest quotation that can reach the threshold. An unbroken quotation thus always has a window
+at distance 0. A candidate is widened to the item's full size before it is verified.
 """
 
 from __future__ import annotations
@@ -65,6 +66,13 @@ def window_size(words: int) -> int:
     return words >> spare_bits << spare_bits
 
 
+def _indexed_sizes(words: int, matching: Matching) -> tuple[int, int]:
+    """The window sizes for a whole item and for the least part of it that can still match."""
+    overlap = matching.shingle_words - 1
+    least_shingles = max(int(matching.threshold * (words - overlap)), 1)
+    return window_size(words), window_size(least_shingles + overlap)
+
+
 class _ItemIndex:
     """One block of benchmark items, searchable by the fingerprints of their windows."""
 
@@ -74,11 +82,12 @@ class _ItemIndex:
         self.starts, self.lengths = words.bounds[:-1], words.counts
         self.shingles = window_hashes(words.hashes, matching.shingle_words)
         usable = np.flatnonzero(self.lengths >= matching.shingle_words)
-        sizes = np.array([window_size(length) for length in self.lengths[usable].tolist()])
+        lengths = self.lengths[usable].tolist()
+        sizes = np.array([_indexed_sizes(length, matching) for length in lengths]).reshape(-1, 2)
         simhash = SlidingSimHash(words.hashes)
         self.by_size = {}
         for size in np.unique(sizes).tolist():
-            sized = usable[sizes == size]
+            sized = usable[(sizes == size).any(axis=1)]
             counts = self.lengths[sized] - size + 1
             item, offset = np.repeat(sized, counts), ranges(0, counts)
             fingerprints = simhash.fingerprints(size)[self.starts[item] + offset]

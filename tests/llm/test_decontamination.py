@@ -68,6 +68,44 @@ def test_matches_equal_an_exhaustive_search(spark, block_bytes):
     assert (16_370, 59) in [(row.first_word, row.n_words) for row in found]
 
 
+def recall(spark, items: dict, quotations: list[tuple[int, str]]) -> float:
+    """The share that is found of the (item, text) pairs that an exhaustive search accepts."""
+    expected = {
+        (doc_id, item_id)
+        for doc_id, (item_id, text) in enumerate(quotations)
+        if plain.best_similarity(text, items[item_id]) >= 0.8
+    }
+    docs = documents(spark, enumerate(text for _, text in quotations))
+    found = {row[:2] for row in benchmark_matches(docs, benchmark(spark, items.items())).collect()}
+    assert found <= expected and len(expected) > 100
+    return len(found) / len(expected)
+
+
+def test_every_shortened_quotation_that_reaches_the_threshold_is_found(spark):
+    items = {size: prose(size, size) for size in range(6, 70)}
+    quotations = [
+        (size, " ".join(part))
+        for size in items
+        for cut in {size // 12, size // 7, (size - 4) // 5, size // 4}
+        for part in (
+            words(1, 9) + words(size, size - cut),
+            words(size, size)[cut:] + words(2, 9),
+            words(1, 20) + words(size, size)[cut:] + words(2, 9),
+        )
+    ]
+    assert recall(spark, items, quotations) == 1
+
+
+def test_nearly_all_edited_quotations_are_found(spark):
+    items = {size: prose(size, size) for size in range(50, 110)}
+    quotations = [
+        (size, f"{prose(1, 9)} {edited(item, seed + size, size // 50)} {prose(2, 9)}")
+        for size, item in items.items()
+        for seed in (0, 1000, 2000)
+    ]
+    assert recall(spark, items, quotations) >= 0.99
+
+
 def test_odd_rows_are_flagged_and_dropped_as_documented(spark):
     leak = f"{ITEMS[2]} {ITEMS[1]}"
     rows = [(1, leak), (1, leak), (2, None), (2, None), (3, ITEMS[3]), (None, leak)]
