@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date
 
@@ -51,6 +52,8 @@ class Characters(Format):
 
     secret: str
 
+    LETTERS = 26
+
     @staticmethod
     def _first_of_alphabet(character: Column) -> Column:
         return F.ascii(F.when(character >= "a", "a").when(character >= "A", "A").otherwise("0"))
@@ -60,7 +63,7 @@ class Characters(Format):
             _all(value, self.secret),
             lambda character: field(
                 F.ascii(character) - self._first_of_alphabet(character),
-                F.when(character >= "A", 26).otherwise(10),
+                F.when(character >= "A", self.LETTERS).otherwise(10),
             ),
         )
 
@@ -80,6 +83,15 @@ class InternationalPhone(Characters):
         return F.size(_all(value, r"\d")).between(8, 15)
 
 
+class HexadecimalAddress(Characters):
+    """An IPv6 or hardware address: three to eight groups, which are not letters alone."""
+
+    LETTERS = 6
+
+    def is_valid(self, value: Column) -> Column:
+        return F.size(_all(value, r"\w+")).between(3, 8) & value.rlike(r"\d")
+
+
 class Card(Characters):
     """A payment card number, which ends in a Luhn check digit."""
 
@@ -192,11 +204,49 @@ class Date(Format):
         return F.date_format(F.date_add(F.lit(self.FIRST_DAY), number), self.layout)
 
 
+class DayFirstDate(Format):
+    """A date such as 25/12/1990, from 1900 to 2099, which cannot be read month first.
+
+    These are permuted among themselves, or a pseudonym could pass for that of a month-first date.
+    A leap day stays one and moves to another of the 49 leap years.
+    """
+
+    DAYS = ",".join(
+        f"{day}/{month:02d}"
+        for month in range(1, 13)
+        for day in range(13, monthrange(1900, month)[1] + 1)
+    )
+    LEAP_DAY = "29/02"
+
+    def is_valid(self, value: Column) -> Column:
+        day = F.array_join(F.reverse(F.split(value, "/")), "-").try_cast("date")
+        return F.year(day).between(1900, 2099)
+
+    def fields(self, value: Column) -> Column:
+        year = F.substring(value, 7, 4).cast("int") - 1900
+        day = F.find_in_set(F.substring(value, 1, 5), F.lit(self.DAYS)) - 1
+        leap = F.floor(year / 4) - 1
+        return F.when(
+            value.startswith(self.LEAP_DAY),
+            F.array(field(F.floor(leap / 7), 7), field(leap % 7, 7)),
+        ).otherwise(F.array(field(year, 200), field(day, self.DAYS.count("/"))))
+
+    def written(self, value: Column, numbers: Column) -> Column:
+        leap_year = 1904 + 4 * (7 * numbers[0] + numbers[1])
+        day = F.split(F.lit(self.DAYS), ",")[numbers[1]]
+        return F.when(
+            value.startswith(self.LEAP_DAY), F.format_string(f"{self.LEAP_DAY}/%d", leap_year)
+        ).otherwise(F.format_string("%s/%d", day, 1900 + numbers[0]))
+
+
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _SHORT_MONTH = f"(?:{'|'.join(name[:3] for name in MONTHS)})"
 
 # Where two patterns fit at one place, the earlier wins. What stays readable is the top-level
-# domain, a credential's label, the country of an account or phone, and a card's first digit.
+# domain, a credential's label, the country of an account or phone, a card's first digit and the
+# first group of an IPv6 address.
 FORMATS = (
     Characters(
         "email",
@@ -206,7 +256,8 @@ FORMATS = (
     Characters("credential", "AKIA[0-9A-Z]{16}", secret=r"(?<=.{4})\w"),
     Characters(
         "credential",
-        r"(?i:password|passwd|secret|token|api[_-]?key) ?[=:] ?[\"']?(?=\w{0,127}\d)\w{8,128}",
+        r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
+        r"(?=\w{0,127}\d)\w{8,128}",
         secret=r"[0-9A-Za-z](?=\w*$)",
     ),
     Iban(
@@ -229,10 +280,21 @@ FORMATS = (
         "phone", r"\+[2-9]\d{0,14}(?:[-. ]\d{1,8}){0,5}", secret=r"(?<=\d[-. ]?\d[-. ]?)\d"
     ),
     Ipv4("ip", r"\d{1,3}(?:\.\d{1,3}){3}"),
+    HexadecimalAddress(
+        "ip",
+        f"(?i:[23]{_HEX}{{3}}|fd{_HEX}{{2}}|fe80)(?:{_GROUP}{{7}}|{_GROUP}{{0,5}}:{_GROUP}{{1,6}})",
+        secret=r"(?<=.{4})\w",
+    ),
+    HexadecimalAddress("mac", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", secret=r"\w"),
     Date("date", r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
+    Date("date", r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
+    DayFirstDate("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"),
     Date("date", r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
+    Date("date", r"[1-9]\d?/[1-9]\d?/\d{4}", "M/d/yyyy"),
     Date("date", r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
     Date("date", rf"\d\d-{_SHORT_MONTH}-\d{{4}}", "dd-MMM-yyyy"),
     Date("date", rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
     Date("date", rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
+    Date("date", rf"[1-9]\d? {_SHORT_MONTH} \d{{4}}", "d MMM yyyy"),
+    Date("date", rf"{_SHORT_MONTH} [1-9]\d?, \d{{4}}", "MMM d, yyyy"),
 )

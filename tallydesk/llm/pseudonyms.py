@@ -77,5 +77,9 @@ def pseudonymize(
 
 
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
-    """Restore the ``text`` that ``pseudonymize`` was given, from the same key and formats."""
+    """Restore the ``text`` that ``pseudonymize`` was given, from the same key and formats.
+
+    Some dates, such as 11/23/1950 and 2 May 1971, fit a short and a long layout. A pseudonym of
+    that kind is restored to the right day in the long one.
+    """
     return _apply(docs, _substituted(F.col("text"), key, formats, inverse=True), None)
