@@ -1,11 +1,16 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given.
+the last return the columns that they were given. As a script, this publishes every stage::
+
+    spark-submit --properties-file secrets.conf corpus_pipeline.py --data raw --out corpus
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +20,11 @@ from tallydesk.llm.mixing import mix_sources
 from tallydesk.llm.near_duplicates import drop_near_duplicates
 from tallydesk.llm.pseudonyms import pseudonymize
 from tallydesk.llm.quality_rules import drop_low_quality
-from tallydesk.llm.recipe import MIXTURE, pseudonym_key
+from tallydesk.llm.recipe import KEY_SETTING, MIXTURE, pseudonym_key
+from tallydesk.llm.stages import publish_stages
+from tallydesk.session import build_session
 from tallydesk.sources.scratch import materialize
+from tallydesk.sources.tables import Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +68,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Publish the stages that ``out_dir`` lacks, and return the size of the corpus after each.
+
+    A corpus that is meant to be used must not rest on the public trial key, so that is refused.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        raise ValueError(f"set {KEY_SETTING} to the key of the pseudonyms")
+    return publish_stages(Warehouse(spark, out_dir), data_dir, STAGES, side_tables=["benchmark"])
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run ``publish`` from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--out", required=True, help="folder for the stages; reuse it to resume")
+    options = parser.parse_args(argv)
+    publish(build_session("corpus pipeline"), options.data, options.out).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

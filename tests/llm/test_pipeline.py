@@ -73,6 +73,12 @@ def test_empty_documents_give_no_rows(spark, no_corpus, query):
     assert query(spark, no_corpus).collect() == []
 
 
+def test_nothing_is_published_under_the_trial_key(spark, tmp_path):
+    with pytest.raises(ValueError, match="pseudonyms.secret"):
+        corpus_pipeline.publish(spark, f"{tmp_path}/raw", f"{tmp_path}/corpus")
+    assert not any(tmp_path.iterdir())
+
+
 def test_empty_pages_and_conversations_give_no_rows(spark, no_corpus):
     assert judge_urls(read_table(spark, no_corpus, "pages"), UrlModel((0.0, 0.0))).collect() == []
     turns = read_table(spark, no_corpus, "conversations")
