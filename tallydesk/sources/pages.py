@@ -10,7 +10,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from tallydesk.config import STANDARD_QUEUE_TYPE
 from tallydesk.functions.parsing import parse_instant
@@ -68,28 +76,28 @@ ISSUE_PAGES = PageSource(
 PAGE_SOURCES = (QUEUE_PAGES, AGENT_PAGES, METRIC_PAGES, ISSUE_PAGES)
 
 
-def _loosely(kind: DataType) -> DataType:
-    """The same shape with a variant for every single value."""
+def _loosely(kind: DataType, leaf: DataType) -> DataType:
+    """The same shape with the type ``leaf`` for every single value."""
     if isinstance(kind, StructType):
-        return StructType([StructField(field.name, _loosely(field.dataType)) for field in kind])
+        return StructType([StructField(each.name, _loosely(each.dataType, leaf)) for each in kind])
     if isinstance(kind, ArrayType):
-        return ArrayType(_loosely(kind.elementType))
-    return kind if isinstance(kind, MapType) else VariantType()
+        return ArrayType(_loosely(kind.elementType, leaf))
+    return kind if isinstance(kind, MapType) else leaf
 
 
-def _typed(value: Column, kind: DataType) -> Column:
+def _typed(value: Column, kind: DataType, leaf: DataType) -> Column:
     """A loosely typed value in its declared type, with null for whatever does not fit."""
+    if kind == _loosely(kind, leaf):
+        return value
     if isinstance(kind, StructType):
-        fields = (_typed(value[field.name], field.dataType).alias(field.name) for field in kind)
+        fields = (_typed(value[each.name], each.dataType, leaf).alias(each.name) for each in kind)
         return F.struct(*fields)
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda item: _typed(item, kind.elementType))
-    if isinstance(kind, MapType):
-        return value
-    # A direct cast would spell out an object as text, and cut 2.9 down to 2.
-    text = value.cast("string")
-    is_single = ~F.ascii(text).isin(ord("{"), ord("[")) | (F.schema_of_variant(value) == "STRING")
-    return F.when(is_single, text.try_cast(kind))
+        return F.transform(value, lambda item: _typed(item, kind.elementType, leaf))
+    # A direct cast of a variant would spell out an object as text, and cut 2.9 down to 2.
+    if isinstance(leaf, VariantType):
+        value = F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.cast("string"))
+    return value.try_cast(kind)
 
 
 def _reread(framed: Column, mark: Column, source: PageSource) -> Column:
@@ -131,10 +139,20 @@ def _with_reply(pages: DataFrame, source: PageSource) -> DataFrame:
     # Filters cannot move below a generator, which keeps them from repeating the parse.
     parsed = pages.withColumn("framed", F.explode(F.array(F.try_parse_json(framed))))
     is_whole = F.try_variant_get("framed", "$[1].mark", "bigint") == mark
-    body = F.try_variant_get("framed", "$[0]", _loosely(reply_type).simpleString())
-    loose = parsed.select(*pages.columns, F.explode(F.array(F.when(is_whole, body))).alias("loose"))
-    reply = F.when(F.col("loose").isNotNull(), _typed(F.col("loose"), reply_type)).otherwise(
-        _reread(framed, mark, source)
+
+    def body(leaf: DataType) -> Column:
+        read = F.try_variant_get("framed", "$[0]", _loosely(reply_type, leaf).simpleString())
+        return F.array(F.when(is_whole, read))
+
+    loose, texts = parsed.withColumn("texts", F.explode(body(StringType()))), F.col("texts")
+    # Only a text that opens with a bracket can have been an object or a list. Few pages have one,
+    # and the others are spared a variant for every value.
+    in_doubt = F.to_json(texts).rlike(r'":"[{\[]')
+    checked = F.transform(body(VariantType()), lambda read: _typed(read, reply_type, VariantType()))
+    reply = (
+        F.when(texts.isNull(), _reread(framed, mark, source))
+        .when(in_doubt, checked[0])
+        .otherwise(_typed(texts, reply_type, StringType()))
     )
     return loose.select(*pages.columns, F.explode(F.array(reply)).alias("reply"))
 
