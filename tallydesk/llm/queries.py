@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.llm import compression_classifier
 from tallydesk.llm.decontamination import flag_contaminated
+from tallydesk.llm.embedding_duplicates import embedding_components
 from tallydesk.llm.frames import read_table
 from tallydesk.llm.mixing import mix_sources
 from tallydesk.llm.near_duplicates import duplicate_classes
@@ -83,3 +84,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it against the others of its language and source."""
     return judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the nearly parallel vectors of each label, and keep the first of every component."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"))

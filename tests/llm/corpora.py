@@ -18,7 +18,8 @@ ODD_TEXTS = [None, "", " \t\n", "one", "two words", "é" * 3000, "a " * 400, "\x
 CLASHING = """
     row key check position positions pieces start strings salt found class_id bucket band tile
     signature fingerprint origin counts limits kept leaf rest rows last_epoch new margin chance
-    label fold removed is_copy n best item_id part rendered end
+    label fold removed is_copy n best item_id part rendered end left right group place kind copies
+    windows score rank run gram last other
 """.split()
 
 
@@ -49,4 +50,9 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:
-    return frame.withColumns({name: F.lit("mine") for name in [*CLASHING, "odd.name"]})
+    names = [name for name in [*CLASHING, "odd.name"] if name not in frame.columns]
+    return frame.withColumns({name: F.lit("mine") for name in names})
+
+
+def embeddings(spark: SparkSession, rows) -> DataFrame:
+    return with_clashes(table(spark, rows, "vec_id long, embedding array<double>, label string"))

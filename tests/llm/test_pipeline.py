@@ -66,6 +66,7 @@ def test_each_stage_acts_on_its_own_cases(spark, tmp_path):
         queries.byte_removals,
         queries.source_mixture,
         queries.quality_verdicts,
+        queries.embedding_classes,
         corpus_pipeline.run,
     ],
 )
@@ -85,12 +86,14 @@ def test_empty_pages_and_conversations_give_no_rows(spark, no_corpus):
     assert read_back(format_conversations(turns)).collect() == []
 
 
-def test_passage_removals_equal_their_sql(spark, sample_dir):
-    sql = Path(queries.__file__).with_name("passage_removals.sql").read_text()
+@pytest.mark.parametrize("query", [queries.passage_removals, queries.embedding_classes])
+def test_queries_equal_their_sql(spark, sample_dir, query):
+    sql = Path(queries.__file__).with_name(f"{query.__name__}.sql").read_text()
     with database(sample_dir) as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for name in SCHEMAS:
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
         expected = connection.sql(sql).fetchall()
-    assert_same_rows(queries.passage_removals(spark, sample_dir), expected)
+    assert_same_rows(query(spark, sample_dir), expected)
 
 
 def test_quality_scores_predict_the_held_out_labels(spark, sample_dir):
