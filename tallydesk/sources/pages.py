@@ -10,19 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import StructType
 
 from tallydesk.config import STANDARD_QUEUE_TYPE
 from tallydesk.functions.parsing import parse_instant
 from tallydesk.operators.picking import latest
+from tallydesk.sources.json_bodies import with_reply
 from tallydesk.sources.schemas import METRIC_KEY, TICKET_COLUMNS
 
 # The issue fields that the reports read. The tracker's three custom fields hold the customer
@@ -45,8 +38,6 @@ FETCH_ORDER = ("fetched_at", "page_id", "entry_no")
 
 _HTTP_OK = 200
 _USABLE_VERDICTS = ("ok", "empty")
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 
 @dataclass(frozen=True)
@@ -57,6 +48,13 @@ class PageSource:
     list_member: str
     entry_type: str
 
+    @property
+    def reply_type(self) -> StructType:
+        """The members that are read from a body."""
+        return StructType.fromDDL(
+            f"{self.list_member} array<{self.entry_type}>, NextToken string, total bigint"
+        )
+
 
 _FIELDS_TYPE = ", ".join(f"{name}: {kind}" for name, kind in ISSUE_FIELDS.items())
 
@@ -76,93 +74,12 @@ ISSUE_PAGES = PageSource(
 PAGE_SOURCES = (QUEUE_PAGES, AGENT_PAGES, METRIC_PAGES, ISSUE_PAGES)
 
 
-def _loosely(kind: DataType, leaf: DataType) -> DataType:
-    """The same shape with the type ``leaf`` for every single value."""
-    if isinstance(kind, StructType):
-        return StructType([StructField(each.name, _loosely(each.dataType, leaf)) for each in kind])
-    if isinstance(kind, ArrayType):
-        return ArrayType(_loosely(kind.elementType, leaf))
-    return kind if isinstance(kind, MapType) else leaf
-
-
-def _typed(value: Column, kind: DataType, leaf: DataType) -> Column:
-    """A loosely typed value in its declared type, with null for whatever does not fit."""
-    if kind == _loosely(kind, leaf):
-        return value
-    if isinstance(kind, StructType):
-        fields = (_typed(value[each.name], each.dataType, leaf).alias(each.name) for each in kind)
-        return F.struct(*fields)
-    if isinstance(kind, ArrayType):
-        return F.transform(value, lambda item: _typed(item, kind.elementType, leaf))
-    # A direct cast of a variant would spell out an object as text, and cut 2.9 down to 2.
-    if isinstance(leaf, VariantType):
-        value = F.when(~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"), value.cast("string"))
-    return value.try_cast(kind)
-
-
-def _reread(framed: Column, mark: Column, source: PageSource) -> Column:
-    """The reply by the slower JSON reader, which takes any size and members named twice."""
-
-    def parsed(text: Column | str, kind: str) -> Column:
-        return F.from_json(text, kind, _STRICT_JSON | _NO_LIMITS)
-
-    def typed(reply: Column) -> Column:
-        entries = F.transform(reply[source.list_member], lambda raw: parsed(raw, source.entry_type))
-        # The one limit that is left: an entry may be nested at most 1,000 levels deep.
-        has_list = F.col("body").rlike(rf'"{source.list_member}"\s*:\s*\[')
-        complaint = F.format_string(f"cannot read the entries of {source.name} %d", "page_id")
-        entries = F.coalesce(entries, F.when(has_list, F.raise_error(complaint)))
-        total = reply["total"].try_cast("bigint")
-        return reply.withField(source.list_member, entries).withField("total", total)
-
-    end = F.get(parsed(framed, "array<struct<mark: bigint>>"), 1)
-    is_object = F.col("body").rlike(r"^\s*\{") & (end["mark"] == mark)
-    outline = f"struct<{source.list_member}: array<string>, NextToken: string, total: string>"
-    return F.when(is_object, F.transform(F.array(parsed("body", outline)), typed)[0])
-
-
-def _with_reply(pages: DataFrame, source: PageSource) -> DataFrame:
-    """Add ``reply``: the typed body, or null unless the whole body is one JSON object.
-
-    Parsing to a variant first keeps syntax and types apart: broken JSON rejects the page, while
-    a member of an unexpected shape only becomes null. What the variant parser refuses is read
-    again without its size limits before it is called broken.
-    """
-    reply_type = DataType.fromDDL(
-        f"struct<{source.list_member}: array<{source.entry_type}>, "
-        "NextToken: string, total: bigint>"
-    )
-    # Parsers ignore whatever follows the first value, so the body is framed in a list whose second
-    # item is only reached if the body ends where it should. A body cannot quote its own hash.
-    mark = F.xxhash64("body")
-    framed = F.concat(F.lit("["), "body", F.lit(',{"mark":'), mark.cast("string"), F.lit("}]"))
-    # Filters cannot move below a generator, which keeps them from repeating the parse.
-    parsed = pages.withColumn("framed", F.explode(F.array(F.try_parse_json(framed))))
-    is_whole = F.try_variant_get("framed", "$[1].mark", "bigint") == mark
-
-    def body(leaf: DataType) -> Column:
-        read = F.try_variant_get("framed", "$[0]", _loosely(reply_type, leaf).simpleString())
-        return F.array(F.when(is_whole, read))
-
-    loose, texts = parsed.withColumn("texts", F.explode(body(StringType()))), F.col("texts")
-    # Only a text that opens with a bracket can have been an object or a list. Few pages have one,
-    # and the others are spared a variant for every value.
-    in_doubt = F.to_json(texts).rlike(r'":"[{\[]')
-    checked = F.transform(body(VariantType()), lambda read: _typed(read, reply_type, VariantType()))
-    reply = (
-        F.when(texts.isNull(), _reread(framed, mark, source))
-        .when(in_doubt, checked[0])
-        .otherwise(_typed(texts, reply_type, StringType()))
-    )
-    return loose.select(*pages.columns, F.explode(F.array(reply)).alias("reply"))
-
-
 def judge_pages(pages: DataFrame, source: PageSource) -> DataFrame:
     """Add ``verdict`` and, for usable pages, ``entries``, ``next_token`` and ``total``.
 
     The verdict is the first that applies of ``http_error``, ``no_body``, ``malformed``,
     ``no_list`` (valid JSON without the expected array, such as an error object), ``empty`` and
-    ``ok``. The last two are usable.
+    ``ok``. The last two are usable. No body makes the run fail.
     """
     refused = F.col("http_status") != _HTTP_OK if "http_status" in pages.columns else F.lit(False)
     reply = F.col("reply")
@@ -175,10 +92,10 @@ def judge_pages(pages: DataFrame, source: PageSource) -> DataFrame:
         .when(F.array_size(entries) == 0, "empty")
         .otherwise("ok")
     )
-    return _with_reply(pages, source).select(
+    return with_reply(pages, source.reply_type, wanted=~refused).select(
         *pages.columns,
         verdict.alias("verdict"),
-        F.when(~refused, entries).alias("entries"),
+        entries.alias("entries"),
         F.when(is_usable(verdict), reply["NextToken"]).alias("next_token"),
         F.when(is_usable(verdict), reply["total"]).alias("total"),
     )
@@ -210,6 +127,24 @@ def _last_listed(judged: DataFrame) -> DataFrame:
     return latest(listed, ["Id"], FETCH_ORDER)
 
 
+def _last_reported(judged: DataFrame) -> DataFrame:
+    return latest(results_from_pages(judged), METRIC_KEY, FETCH_ORDER)
+
+
+def _last_fetched(judged: DataFrame) -> DataFrame:
+    keyed = issues_from_pages(judged).where(F.col("ticket_key").isNotNull())
+    return latest(keyed, ["ticket_key"], FETCH_ORDER)
+
+
+def current_entries(judged: DataFrame, source: PageSource) -> DataFrame:
+    """``page_id`` and ``entry_no`` of the last fetched entry for each thing that pages list."""
+    if source == METRIC_PAGES:
+        current = _last_reported(judged)
+    else:
+        current = _last_fetched(judged) if source == ISSUE_PAGES else _last_listed(judged)
+    return current.select("page_id", "entry_no")
+
+
 def queues_from_pages(judged: DataFrame) -> DataFrame:
     """``queue_id`` and ``queue_name`` of the queues whose last listing calls them standard."""
     return (
@@ -241,7 +176,7 @@ def results_from_pages(judged: DataFrame) -> DataFrame:
 
 def metrics_from_pages(judged: DataFrame) -> DataFrame:
     """The last reported ``contacts_queued`` of each hour, queue and agent."""
-    return latest(results_from_pages(judged), METRIC_KEY, FETCH_ORDER).drop(*FETCH_ORDER)
+    return _last_reported(judged).drop(*FETCH_ORDER)
 
 
 def issues_from_pages(judged: DataFrame) -> DataFrame:
@@ -265,5 +200,4 @@ def issues_from_pages(judged: DataFrame) -> DataFrame:
 
 def tickets_from_pages(judged: DataFrame) -> DataFrame:
     """The last fetched state of every issue that has a key."""
-    keyed = issues_from_pages(judged).where(F.col("ticket_key").isNotNull())
-    return latest(keyed, ["ticket_key"], FETCH_ORDER).select(*TICKET_COLUMNS)
+    return _last_fetched(judged).select(*TICKET_COLUMNS)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.errors import PySparkException
 
+from tallydesk.operators.page_audits import field_types
 from tallydesk.sources import pages
 from tests.compare import assert_same_rows, rows_of
 from tests.rows import at, frame, issue, page
@@ -87,10 +87,69 @@ def test_a_valid_page_beyond_the_fast_parsers_limits_yields_its_issues(spark, ex
     assert_same_rows(flat, [(1, "A", None), (2, None, None), (3, "B", "Open")])
 
 
-def test_a_page_that_no_parser_can_read_stops_the_run_by_name(spark):
-    body = json.dumps({"issues": [issue("A", tree="@")]}).replace('"@"', "[" * 2000 + "]" * 2000)
-    with pytest.raises(PySparkException, match="entries of issue_pages 7"):
-        judged(spark, pages.ISSUE_PAGES, [page(7, body)]).collect()
+ODD_VALUES = [
+    *("null", "true", "3", "-0", "1.50", "1e3", "12345678901234567890.123", "[]", "{}", '""'),
+    *('"3"', '"1.50"', '":x"', '"7:"', r'"\u007b\"a\": 1}\\"', '"[]"', '"null"', '{"name": 1.50}'),
+    *('[[{"name": "x"}], {"name": "y"}]', '[7, {"Value": 2}]', '[{"name": {}, "Value": "3"}]'),
+]
+# Each @ is a place at which the declared type expects something.
+PLACES = {
+    pages.ISSUE_PAGES: [
+        '"issues": @, "total": @, "NextToken": @',
+        '"error": {"issues": [@]}',
+        '"issues": [@, {"key": @, "fields": @}, {"key": "last"}]',
+        '"issues": [{"fields": {"assignee": {"displayName": @}, "components": @, "status": @}}]',
+    ],
+    pages.METRIC_PAGES: [
+        '"MetricResults": [{"Dimensions": {"QUEUE": @}, "Collections": [{"Value": @}]}]',
+        '"MetricResults": [{"Collections": @, "Dimensions": {"AGENT": "a1"}}]',
+    ],
+}
+
+
+@pytest.mark.parametrize("source", PLACES, ids=lambda source: source.name)
+def test_a_page_reads_the_same_when_the_fast_parser_refuses_it(spark, source):
+    members = [place.replace("@", value) for place in PLACES[source] for value in ODD_VALUES]
+    extras = ["", '"a": 1, "a": 2,', f'"a": {"1" * 2000},', f'"a": {"[" * 2000}{"]" * 2000},']
+    bodies = [f"{{{extra} {member}}}" for extra in extras for member in members]
+    found = judged(spark, source, [page(*numbered) for numbered in enumerate(bodies)])
+    flatten = pages.issues_from_pages if source == pages.ISSUE_PAGES else pages.results_from_pages
+    for rows in found.select("page_id", "verdict", "next_token", "total"), flatten(found):
+        forms = [[] for _ in extras]
+        for page_id, *values in rows_of(rows.drop("fetched_at")):
+            forms[page_id // len(members)].append((page_id % len(members), *values))
+        for form in forms[1:]:
+            assert_same_rows(form, forms[0])
+
+
+def test_padding_changes_neither_a_verdict_nor_a_value(spark):
+    result = {"Dimensions": {"QUEUE": {"a": 1}, "AGENT": 7}, "Collections": [{"Value": "3"}]}
+    replies = [{"MetricResults": [result]}, {"error": {"MetricResults": []}}]
+    replies += [reply | {"padding": "x" * 21_000_000} for reply in replies]
+    found = judged(spark, pages.METRIC_PAGES, [page(*numbered) for numbered in enumerate(replies)])
+    typed = {"Dimensions": {"QUEUE": None, "AGENT": "7"}, "Collections": [{"Value": 3.0}]}
+    assert_same_rows(found.select("verdict", "entries"), [("ok", [typed]), ("no_list", None)] * 2)
+
+
+def test_neither_depth_nor_a_nested_list_stops_the_run(spark):
+    deep = json.dumps({"issues": [issue("A]", tree="@", status={"name": "Open"}), issue("B")]})
+    deep = deep.replace('"@"', '[{"]": ' * 1000 + "1" + "}]" * 1000)
+    nested = '{"a": 1, "a": 2, "error": {"issues": []}}'
+    twice = '{"issues": [{"key": "first"}], "issues": [{"key": "early", "key": "C"}]}'
+    landed = [page(1, deep), page(2, nested), page(3, nested, http_status=500), page(4, twice)]
+    found = judged(spark, pages.ISSUE_PAGES, landed)
+    verdicts = enumerate(["ok", "no_list", "http_error", "ok"], start=1)
+    assert_same_rows(found.select("page_id", "verdict"), verdicts)
+    flat = pages.issues_from_pages(found).select("ticket_key", "status_snapshot")
+    assert_same_rows(flat, [("A]", "Open"), ("B", None), ("C", None)])
+
+
+def test_field_types_do_not_depend_on_the_parser(spark):
+    fields = {"string": "{}", "number": 1, "boolean": True, "null": None, "object": {}, "array": []}
+    body = json.dumps({"issues": [{"fields": fields}]})
+    landed = frame(spark, "issue_pages", [page(1, body), page(2, '{"a": 1, "a": 2, ' + body[1:])])
+    found = field_types(landed).select("field_name", "json_type", "occurrences")
+    assert_same_rows(found, [(name, name, 2) for name in fields])
 
 
 def test_judging_leaves_the_sessions_settings_alone(spark):

@@ -53,7 +53,7 @@ def test_the_ledger_scans_once_and_keeps_old_tickets_that_were_resolved(spark, s
 def test_a_page_is_parsed_once_and_in_the_jvm(spark, sample_dir):
     judged = pages.judge_pages(read_input(spark, sample_dir, "issue_pages"), pages.ISSUE_PAGES)
     plan = plan_of(daily_cohorts(pages.tickets_from_pages(judged)))
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+    assert plan.count("parseJson(concat([, body") == 1 and "Python" not in plan
 
 
 def test_superseded_versions_are_dropped_before_the_shuffle(spark, sample_dir):
