@@ -5,11 +5,11 @@ in band buckets, which are cut into *tiles* of bounded size. A task compares a t
 has the texts of promising documents joined in, and verifies them. It reports only which classes
 merged, so no step lists pairs.
 
-1. Each block of a bucket is a tile, together with the bucket's first document. That settles every
-   ordinary bucket, and ties a huge group of near copies together in linear work.
-2. A bucket of several blocks may still hold several classes. Documents that share too little with
-   any other class drop out, which dissolves the buckets that boilerplate makes. The blocks of the
-   rest are paired, except within the bucket's largest class.
+1. An ordinary bucket is one tile. In a crowded one, documents are compared with its first document
+   only, which ties a huge group of near copies together in linear work.
+2. A crowded bucket may still hold several classes. Its documents are grouped anew by the rare
+   shingles that they share (see ``prefix_filter``), which dissolves the buckets that a common
+   template makes and loses no link.
 """
 
 from __future__ import annotations
@@ -18,17 +18,18 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.frames import identified_texts
-from tallydesk.llm.probminhash import Shingles, probability_jaccard, signatures
+from tallydesk.llm.prefix_filter import ROUNDING, TILE_COLUMNS, around_leaders, prefix_tiles
+from tallydesk.llm.probminhash import Overlaps, Shingles, probability_jaccard, signatures
 from tallydesk.llm.texts import chunks
 from tallydesk.operators.graphs import connected_components
 from tallydesk.sources.scratch import materialize
@@ -36,7 +37,6 @@ from tallydesk.sources.scratch import materialize
 Batches = Iterable[pa.RecordBatch]
 
 _REGISTER_BYTES = 2
-_ROUNDING = 1e-9
 _STANDARD_ERRORS = 5
 
 
@@ -45,13 +45,15 @@ class Similarity:
     """When two texts are near duplicates, and how they are searched for.
 
     With the defaults, a pair right on the threshold is missed with a chance below 1 in 100,000.
-    The block sizes bound a task's memory and do not change the result.
+    A bucket is crowded beyond ``crowd`` documents or one block. These sizes bound the work per
+    document and a task's memory, and lose no link.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_size: int = 5
+    crowd: int = 32
     block_documents: int = 1024
     block_shingles: int = 2_000_000
 
@@ -89,6 +91,7 @@ def _shingle_shares(similarity: Similarity, batches: Batches) -> Iterator[pa.Rec
             {
                 "doc_id": chunk["doc_id"].take(owner),
                 "class_id": chunk["class_id"].take(owner),
+                "load": chunk["load"].take(owner),
                 "shingle": shingles.hashes.view(np.int64),
                 "share": shingles.weights / np.bincount(owner, shingles.weights)[owner],
             }
@@ -96,46 +99,50 @@ def _shingle_shares(similarity: Similarity, batches: Batches) -> Iterator[pa.Rec
 
 
 class _Tile:
-    """The documents of one bucket that one task compares with each other."""
+    """Documents of which one task compares the ``left`` ones, listed first, with the ``right``."""
 
     def __init__(self, rows: list[dict], similarity: Similarity) -> None:
         self.rows, self.similarity = rows, similarity
         self.classes = np.array([row["class_id"] for row in rows])
+        self.right = np.array([row["right"] for row in rows])
+        self.lefts = sum(row["left"] for row in rows)
         registers = np.frombuffer(b"".join(row["signature"] for row in rows), np.uint16)
         self.signatures = registers.reshape(len(rows), -1)
 
-    def partners(self, at: int) -> list[int]:
+    def partners(self, at: int) -> np.ndarray:
         """Later rows of other classes that look similar and share no earlier band with this one."""
-        others = at + 1 + np.flatnonzero(self.classes[at + 1 :] != self.classes[at])
+        facing = self.right.copy()
+        facing[: self.lefts] |= self.right[at]
+        others = at + 1 + np.flatnonzero((facing & (self.classes != self.classes[at]))[at + 1 :])
+        if not len(others):
+            return others
         agree = self.signatures[others] == self.signatures[at]
         close = np.flatnonzero(agree.sum(axis=1) >= self.similarity.least_agreement)
         bands = agree[close].reshape(-1, self.similarity.bands, self.similarity.band_size)
         met_before = bands[:, : self.rows[at]["band"]].all(axis=2).any(axis=1)
-        return others[close[~met_before]].tolist()
+        return others[close[~met_before]]
 
     def shortlist(self) -> list[dict]:
         """The rows that have a partner."""
-        listed = set()
-        for at in range(len(self.rows) - 1):
-            if partners := self.partners(at):
-                listed.update(partners, [at])
-        return [self.rows[at] for at in listed]
+        listed = np.zeros(len(self.rows), bool)
+        for at in range(self.lefts):
+            if len(partners := self.partners(at)):
+                listed[at] = listed[partners] = True
+        return list(compress(self.rows, listed))
 
     def merges(self) -> list[dict]:
         """Verify partners, and link each class ``a`` to the least class ``b`` that it joins."""
         before, classes = self.classes.tolist(), self.classes
-        for at, row in enumerate(self.rows[:-1]):
-            for other in self.partners(at):
+        bags, threshold = [row["bag"] for row in self.rows], self.similarity.threshold - ROUNDING
+        overlaps = Overlaps(bags)
+        for at in range(self.lefts):
+            for other in overlaps.within_reach(at, self.partners(at), threshold).tolist():
                 low, high = sorted((classes[at], classes[other]))
-                if low != high and self._similar(row, self.rows[other]):
+                if low != high and probability_jaccard(bags[at], bags[other]) >= threshold:
                     classes[classes == high] = low
         moves = set(zip(before, classes.tolist(), strict=True))
         return [{"a": old, "b": new} for old, new in moves if old != new]
 
-    def _similar(self, row: dict, other: dict) -> bool:
-        exact = probability_jaccard(row["bag"], other["bag"])
-        return exact >= self.similarity.threshold - _ROUNDING
-
 
 def _tiles(rows: Iterable[dict], similarity: Similarity) -> Iterator[_Tile]:
     return (_Tile(list(tile), similarity) for _, tile in groupby(rows, itemgetter("tile")))
@@ -143,10 +150,9 @@ def _tiles(rows: Iterable[dict], similarity: Similarity) -> Iterator[_Tile]:
 
 def _shortlist(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    schema = pa.schema((name, pa.int64()) for name in ("tile", "band", "doc_id", "class_id"))
     for tile in _tiles(rows, similarity):
         if listed := tile.shortlist():
-            yield pa.RecordBatch.from_pylist(listed, schema)
+            yield pa.RecordBatch.from_pylist(listed).select(TILE_COLUMNS)
 
 
 def _verify(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -165,13 +171,12 @@ def _merges(tiled: DataFrame, suspects: DataFrame, similarity: Similarity) -> Da
     """The ``component`` that each class ``node`` of the tiled documents merges into."""
 
     def by_tile(rows: DataFrame, *columns: str) -> DataFrame:
-        joined = rows.select("tile", "band", "doc_id", "class_id").join(
-            suspects.select("doc_id", *columns), "doc_id"
-        )
-        return joined.repartition("tile").sortWithinPartitions("tile", "doc_id")
+        joined = rows.select(*TILE_COLUMNS).join(suspects.select("doc_id", *columns), "doc_id")
+        return joined.repartition("tile").sortWithinPartitions("tile", F.desc("left"), "doc_id")
 
     listed = by_tile(tiled, "signature").mapInArrow(
-        partial(_shortlist, similarity), "tile long, band long, doc_id long, class_id long"
+        partial(_shortlist, similarity),
+        "tile long, band long, doc_id long, class_id long, left boolean, right boolean",
     )
     links = by_tile(listed, "signature", "text").mapInArrow(
         partial(_verify, similarity), "a long, b long"
@@ -197,30 +202,20 @@ def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
         F.greatest("shingles", F.lit(least_load)).alias("load"),
         F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
+    size = F.count("*")
     buckets = banded.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"),
-        F.max("doc_id").alias("last"),
-        _blocks(F.sum("load"), similarity).alias("blocks"),
+        (size > 1).alias("shared"),
+        ((size > similarity.crowd) | (F.sum("load") > similarity.block_shingles)).alias("crowded"),
     )
-    shared = buckets.where(F.col("leader") < F.col("last")).drop("last")
-    return materialize(banded.join(materialize(shared), "bucket"))
-
+    shared = materialize(buckets.where("shared").drop("shared"))
+    return materialize(banded.join(shared, "bucket")).withColumn("class_id", F.col("doc_id"))
 
-def _blocks(load: Column, similarity: Similarity) -> Column:
-    return F.ceil(load / similarity.block_shingles)
 
-
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
-
-
-def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    blocks = F.when(
-        F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    ).otherwise(F.array(_block_among("blocks")))
-    return members.withColumn("block", F.explode(blocks)).withColumns(
-        {"tile": F.xxhash64("bucket", "block"), "class_id": F.col("doc_id")}
-    )
+def _first_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    both_sides = {"tile": F.col("bucket"), "left": F.lit(True), "right": F.lit(True)}
+    whole = members.where(~F.col("crowded")).withColumns(both_sides).select(*TILE_COLUMNS)
+    return whole.union(around_leaders(members.where("crowded"), similarity.block_shingles))
 
 
 def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
@@ -229,36 +224,12 @@ def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(materialize(groups.where("mixed")), key, "left_semi")
 
 
-def _still_linkable(members: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """Drop members that cannot reach another class: similarity is at most the shared weight."""
-    texts = suspects.join(members.select("doc_id", "class_id").distinct(), "doc_id")
-    shares = texts.select("doc_id", "class_id", "text").mapInArrow(
+def _second_tiles(unsettled: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    shares = unsettled.join(suspects.select("doc_id", "text"), "doc_id").mapInArrow(
         partial(_shingle_shares, similarity),
-        "doc_id long, class_id long, shingle long, share double",
-    )
-    shared = _in_mixed_groups(shares, "shingle").groupBy("doc_id").agg(F.sum("share").alias("sum"))
-    linkable = shared.where(F.col("sum") >= similarity.threshold - _ROUNDING)
-    return materialize(members.join(linkable, "doc_id", "left_semi"))
-
-
-def _tiles_across_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Number the blocks of the largest class last, and pair every other block with all blocks."""
-    classes = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("load"))
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("load", "class_id"))["class_id"].alias("largest"),
-        _blocks(F.max("load"), similarity).alias("inner"),
-        _blocks(F.sum("load") - F.max("load"), similarity).alias("outer"),
-    )
-    inside, outer = F.col("class_id") == F.col("largest"), F.col("outer")
-    block = F.when(inside, outer + _block_among("inner")).otherwise(_block_among("outer"))
-    met = F.when(inside, outer).otherwise(outer + F.col("inner"))
-    pair = F.least("block", "partner"), F.greatest("block", "partner")
-    return (
-        members.join(materialize(buckets.where(outer > 0)), "bucket")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), met - 1)))
-        .withColumn("tile", F.xxhash64("bucket", *pair))
+        "doc_id long, class_id long, load long, shingle long, share double",
     )
+    return prefix_tiles(shares, similarity.threshold, similarity.crowd, similarity.block_shingles)
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -267,7 +238,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Words are compared exactly; the blanks between them do not matter. A text shorter than a
     shingle matches only the same words, and all null or empty texts form one class. A similarity
     on the threshold links. Rows without an id are left out, rows that share one are one document,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are compared whole, and an empty table gives
+    no rows.
     """
     texts = identified_texts(docs)
     signed = materialize(
@@ -287,17 +259,15 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
         .join(members.select("doc_id").distinct(), "doc_id")
         .join(texts, "doc_id")
     )
-    merges = _merges(_tiles_within_blocks(members), suspects, similarity)
+    merges = _merges(_first_tiles(members, similarity), suspects, similarity)
     folded = originals.select("fingerprint", F.col("doc_id").alias("class_id"))
     classes = _relabelled(signed.join(folded, "fingerprint"), merges)
 
-    crowded = members.where(F.col("blocks") > 1).withColumn("class_id", F.col("doc_id"))
-    if not crowded.isEmpty():
-        unsettled = materialize(_in_mixed_groups(_relabelled(crowded, merges), "bucket"))
-        linkable = _still_linkable(unsettled, suspects, similarity)
-        if not linkable.isEmpty():
-            tiled = _tiles_across_blocks(linkable, similarity)
-            classes = _relabelled(classes, _merges(tiled, suspects, similarity))
+    mixed = _in_mixed_groups(_relabelled(members.where("crowded"), merges), "bucket")
+    unsettled = materialize(mixed.select("doc_id", "class_id", "load").distinct())
+    if not unsettled.isEmpty():
+        tiled = _second_tiles(unsettled, suspects, similarity)
+        classes = _relabelled(classes, _merges(tiled, suspects, similarity))
     return classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
 
 

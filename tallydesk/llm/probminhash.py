@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tallydesk.llm.arrays import GOLDEN, bounds_of, mix, opens_run, span_hashes
+from tallydesk.llm.arrays import GOLDEN, bounds_of, mix, opens_run, ranges, span_hashes
 from tallydesk.llm.texts import Texts
 
 # One text's distinct shingle hashes in ascending order, and how often each occurs.
@@ -100,3 +100,32 @@ def probability_jaccard(left: Bag, right: Bag) -> float:
     x_from_here = left_weights.sum() - x.cumsum() + x
     y_before_here = right_weights.sum() - y.sum() + y.cumsum() - y
     return float((1 / (x_from_here / x + y_before_here / y)).sum())
+
+
+class Overlaps:
+    """Some bags under one numbering of their shingles, to compare one with many at a time."""
+
+    def __init__(self, bags: list[Bag]) -> None:
+        self._sizes = np.array([len(hashes) for hashes, _ in bags])
+        self._bounds = bounds_of(self._sizes)
+        distinct, self._numbers = np.unique_inverse(np.concatenate([hashes for hashes, _ in bags]))
+        self._shares = np.concatenate([weights / weights.sum() for _, weights in bags])
+        self._own_shares = np.zeros(len(distinct))
+
+    def within_reach(self, at: int, others: np.ndarray, threshold: float) -> np.ndarray:
+        """Those other bags that share enough weight with bag ``at`` to be that similar.
+
+        If shared shingles make up ``a`` of one text and ``b`` of the other, the similarity is at
+        most ``ab / (a + b - ab)``, and exactly that where no shingle repeats.
+        """
+        if not len(others):
+            return others
+        own = slice(self._bounds[at], self._bounds[at + 1])
+        theirs = ranges(self._bounds[others], self._sizes[others])
+        self._own_shares[self._numbers[own]] = self._shares[own]
+        shared = self._own_shares[self._numbers[theirs]]
+        self._own_shares[self._numbers[own]] = 0
+        cuts = bounds_of(self._sizes[others])[:-1]
+        a = np.add.reduceat(shared, cuts)
+        b = np.add.reduceat(self._shares[theirs] * (shared > 0), cuts)
+        return others[(a > 0) & (a * b >= threshold * (a + b - a * b))]

@@ -40,13 +40,13 @@ def probability_jaccard(x: Counter, y: Counter) -> Fraction:
     )
 
 
-def duplicate_classes(texts: dict[int, str | None]) -> dict[int, int]:
+def duplicate_classes(texts: dict[int, str | None], threshold: str = "0.8") -> dict[int, int]:
     bags = {doc_id: shingles(text) for doc_id, text in texts.items()}
     classes = {doc_id: doc_id for doc_id in texts}
     for a, b in combinations(texts, 2):
         if classes[a] == classes[b] or bags[a].keys().isdisjoint(bags[b].keys()):
             continue
-        if probability_jaccard(bags[a], bags[b]) >= Fraction(4, 5):
+        if probability_jaccard(bags[a], bags[b]) >= Fraction(threshold):
             low, high = sorted((classes[a], classes[b]))
             classes = {doc_id: low if old == high else old for doc_id, old in classes.items()}
     return classes
@@ -54,11 +54,12 @@ def duplicate_classes(texts: dict[int, str | None]) -> dict[int, int]:
 
 def best_similarity(text: str | None, item: str | None) -> float:
     words, wanted = (re.findall(r"[^\W_]+", (each or "").lower()) for each in (text, item))
-    target, best = Counter(windows(wanted, 5)), 0.0
-    if not target.keys() & set(windows(words, 5)):
+    width = min(5, len(wanted))
+    target, best = Counter(windows(wanted, width)), 0.0
+    if not wanted or not target.keys() & set(windows(words, width)):
         return best
     for start in range(-len(wanted), len(words)):
-        seen = Counter(windows(words[max(start, 0) : start + len(wanted)], 5))
+        seen = Counter(windows(words[max(start, 0) : start + len(wanted)], width))
         best = max(best, (seen & target).total() / (seen | target).total())
     return best
 

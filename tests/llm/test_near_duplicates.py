@@ -1,13 +1,16 @@
 """ProbMinHash estimates, and near-duplicate classes against all pairs in plain Python."""
 
+from itertools import combinations, groupby
+
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallydesk.llm import near_duplicates
+from tallydesk.llm import near_duplicates, prefix_filter
 from tallydesk.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
-from tallydesk.llm.probminhash import Shingles, probability_jaccard, signatures
+from tallydesk.llm.probminhash import Overlaps, Shingles, probability_jaccard, signatures
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes, words
 
@@ -30,6 +33,15 @@ def test_exact_similarity_follows_its_definition(a, b):
     assert probability_jaccard(*shingled(a, b).bags()) == pytest.approx(float(expected))
 
 
+@settings(deadline=None)
+@given(REPETITIVE, REPETITIVE)
+def test_the_bound_from_shared_weight_never_undercuts_the_similarity(a, b):
+    bags = shingled(a, "unrelated", b).bags()
+    exact = probability_jaccard(bags[0], bags[2])
+    reached = Overlaps(bags).within_reach(0, np.array([1, 2]), exact - 1e-9)
+    assert reached.tolist() == ([2] if exact else [])
+
+
 def test_signatures_estimate_the_weighted_similarity():
     chorus, verse = prose(1, 10) + " ", prose(2, 60)
     shingles = shingled(chorus * 2 + verse, chorus * 20 + verse)
@@ -71,11 +83,40 @@ def test_links_between_the_blocks_of_a_crowded_bucket_are_found(spark):
 
 
 def test_boilerplate_alone_never_pairs_the_blocks_of_a_bucket(spark, monkeypatch):
-    monkeypatch.delattr(near_duplicates, "_tiles_across_blocks")
+    monkeypatch.delattr(prefix_filter, "_tiles_across_blocks")
     texts = {n: f"{prose(1000, 100)} {prose(n, 40)}" for n in range(200)}
     assert classes_of(spark, texts, block_documents=8) == {n: n for n in texts}
 
 
+def test_comparisons_grow_linearly_on_templated_texts(spark, monkeypatch):
+    merges, compared = near_duplicates._merges, {150: 0, 600: 0}
+
+    def counting(tiled, *others):
+        for _, tile in groupby(sorted(tiled.collect()), lambda row: row.tile):
+            for a, b in combinations(tile, 2):
+                compared[a.doc_id // 1000] += (a.left and b.right) or (b.left and a.right)
+        return merges(tiled, *others)
+
+    monkeypatch.setattr(near_duplicates, "_merges", counting)
+    ids = [1000 * size + n for size in compared for n in range(size)]
+    texts = {n: f"{prose(n // 1000, 100)} own{n} {prose(n, 19)}" for n in ids}
+    assert classes_of(spark, texts) == {n: n for n in texts}
+    assert all(count < 15 * size for size, count in compared.items())
+
+
+def test_the_prefix_filter_loses_no_link_within_short_or_long_lists(spark):
+    # One register on a heavy chorus, and a first document that links with nothing.
+    chorus = "la " * 3000
+    texts = [prose(99, 60), prose(1, 40)]
+    texts += [f"{prose(1, 40)} {prose(100 + n, 3 + 3 * n)}" for n in range(12)]
+    texts += [edited(prose(2 + n % 2, 40), n, n % 4) for n in range(24)]
+    texts += [" ".join(words(7, 200)[9 * n : 9 * n + 30]) for n in range(10)]
+    numbered = {n: chorus + text for n, text in enumerate(texts)}
+    found = classes_of(spark, numbered, threshold=0.99, bands=1, band_size=1, crowd=4)
+    expected = plain.duplicate_classes(numbered, threshold="0.99")
+    assert found == expected and 5 < len(set(expected.values())) < 30
+
+
 def test_one_row_of_each_class_stays(spark):
     first, other = prose(1, 200), prose(2, 200)
     rows = [(5, first), (5, first), (None, other), (9, other), (7, edited(first, 1, 1)), (8, None)]
