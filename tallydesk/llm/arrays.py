@@ -36,6 +36,12 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def run_slices(values: np.ndarray) -> Iterator[slice]:
+    """The runs of equal values."""
+    cuts = np.flatnonzero(opens_run(values)).tolist()
+    return map(slice, cuts, [*cuts[1:], len(values)])
+
+
 def run_heads(opens: np.ndarray) -> np.ndarray:
     """For each row, the index of the row that opens its run."""
     return np.maximum.accumulate(np.arange(len(opens)) * opens)

@@ -4,59 +4,72 @@ A window of an item's size slides over every word of every document. Where its S
 a Hamming radius of the item's, the weighted Jaccard similarity of their shingles decides.
 
 Window sizes are the item sizes rounded down to three binary digits, so that items of similar size
-share a pass. An item is indexed by each of its own windows of that size, and also at the size of
-the shortest quotation that can reach the threshold. An unbroken quotation thus always has a window
-at distance 0. A candidate is widened to the item's full size before it is verified.
+share them. An item is indexed by each of its own windows of that size, and also at the size of the
+shortest quotation that can reach the threshold. An unbroken quotation thus always has a window at
+distance 0.
+
+The corpus is read once, whatever the size of the benchmark. Windows with too many shingles that no
+item has cannot be part of a match, and a Bloom filter keeps them out of the shuffle. The distinct
+fingerprints of the others meet those of the items in tiles, each of which builds its own index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallydesk.llm.arrays import GOLDEN, ranges, window_hashes
+from tallydesk.llm.arrays import GOLDEN, merge_spans, ranges, window_hashes
+from tallydesk.llm.bloom import BloomFilter
 from tallydesk.llm.frames import identified_texts
-from tallydesk.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
-from tallydesk.llm.texts import Texts, Words, chunks
-from tallydesk.operators.ordered import Ordering, running_sums
+from tallydesk.llm.quotations import Passages, plain_words
+from tallydesk.llm.simhash import MAX_WINDOW, HammingIndex, window_fingerprints
+from tallydesk.llm.texts import Words, chunks
+from tallydesk.llm.tiles import map_tiles, tiled
 from tallydesk.sources.scratch import materialize
 
-MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_words long"
+Batches = Iterable[pa.RecordBatch]
 
-_WINDOWS_PER_STEP = 1 << 14
-_SHINGLES_PER_STEP = 1 << 20
+_LONG = pa.int64()
+# A text with windows of interest gives one row with its text, and one per distinct fingerprint.
+_EXTRACT = pa.schema(
+    {"key": _LONG, "id": _LONG, "text": pa.string(), "words": _LONG, "size": _LONG, "print": _LONG}
+)
+_MATCH = pa.schema(
+    {
+        "doc_id": _LONG,
+        "item_id": _LONG,
+        "similarity": pa.float64(),
+        "first_word": _LONG,
+        "n_words": _LONG,
+    }
+)
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a passage counts as a benchmark item.
 
-    ``block_bytes`` bounds the benchmark text that is indexed and sent to the tasks at a time. A
-    larger benchmark costs one more pass over the corpus per block and gives the same result.
+    ``block_fingerprints`` bounds the index of one task. ``filter_bytes`` bounds the Bloom filter,
+    which is all of the benchmark that is collected and broadcast. A benchmark that overfills it
+    lets more windows into the shuffle and loses no match.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 7
-    block_bytes: int = 2 << 20
-
+    block_fingerprints: int = 1 << 18
+    filter_bytes: int = 32 << 20
 
-def plain_words(column: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, so that punctuation hides nothing."""
-    texts = Texts.of(pc.utf8_lower(column))
-    data = texts.data
-    in_word = (data >= 0x80) | (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10)
-    # U+0080 to U+00BF and U+2000 to U+2FFF hold the other spaces, quotes, dashes and signs.
-    for first_byte, length in ((0xC2, 2), (0xE2, 3)):
-        in_word[np.flatnonzero(data == first_byte)[:, None] + np.arange(length)] = False
-    return texts.words(in_word)
+    def width(self, words: int) -> int:
+        """The words per shingle in a window or item of this size."""
+        return min(self.shingle_words, words)
 
 
 def window_size(words: int) -> int:
@@ -68,110 +81,133 @@ def window_size(words: int) -> int:
 
 def _indexed_sizes(words: int, matching: Matching) -> tuple[int, int]:
     """The window sizes for a whole item and for the least part of it that can still match."""
-    overlap = matching.shingle_words - 1
+    overlap = matching.width(words) - 1
     least_shingles = max(int(matching.threshold * (words - overlap)), 1)
     return window_size(words), window_size(least_shingles + overlap)
 
 
-class _ItemIndex:
-    """One block of benchmark items, searchable by the fingerprints of their windows."""
-
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        self.matching, self.ids = matching, items["item_id"].combine_chunks()
-        words = plain_words(items["text"].combine_chunks())
-        self.starts, self.lengths = words.bounds[:-1], words.counts
-        self.shingles = window_hashes(words.hashes, matching.shingle_words)
-        usable = np.flatnonzero(self.lengths >= matching.shingle_words)
-        lengths = self.lengths[usable].tolist()
-        sizes = np.array([_indexed_sizes(length, matching) for length in lengths]).reshape(-1, 2)
-        simhash = SlidingSimHash(words.hashes)
-        self.by_size = {}
-        for size in np.unique(sizes).tolist():
-            sized = usable[(sizes == size).any(axis=1)]
-            counts = self.lengths[sized] - size + 1
-            item, offset = np.repeat(sized, counts), ranges(0, counts)
-            fingerprints = simhash.fingerprints(size)[self.starts[item] + offset]
-            self.by_size[size] = HammingIndex(fingerprints, matching.radius), item, offset
-
-    def candidates(self, words: Words, begin: int) -> np.ndarray:
-        """The distinct (text, item, start, end) passages for one step of windows."""
-        features = words.hashes[begin : begin + _WINDOWS_PER_STEP + MAX_WINDOW]
-        simhash = SlidingSimHash(features)
-        found = [np.empty((0, 4), np.int64)]
-        for size, (index, items, offsets) in self.by_size.items():
-            window, entry = index.search(simhash.fingerprints(size))
-            if not len(window):
-                continue
-            text = np.searchsorted(words.bounds, begin + window, side="right") - 1
-            item, start = items[entry], begin + window - offsets[entry]
-            low, high = words.bounds[text], words.bounds[text + 1]
-            passages = np.column_stack(
-                [text, item, np.maximum(start, low), np.minimum(start + self.lengths[item], high)]
-            )
-            found.append(passages[begin + window + size <= high])
-        return np.unique(np.concatenate(found), axis=0)
-
-    def similarities(self, shingles: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """Per passage, the summed lesser counts of its and its item's shingles over the greater."""
-        _, item, start, end = passages.T
-        sizes = np.concatenate([end - start, self.lengths[item]]) - self.matching.shingle_words + 1
-        ours, theirs = np.split(sizes := np.maximum(sizes, 0), 2)
-        hashes = np.concatenate(
-            [shingles[ranges(start, ours)], self.shingles[ranges(self.starts[item], theirs)]]
-        )
-        passage = np.repeat(np.tile(np.arange(len(passages)), 2), sizes)
-        _, first, group = np.unique(
-            hashes + passage.view(np.uint64) * GOLDEN, return_index=True, return_inverse=True
-        )
-        surplus = np.bincount(group, np.repeat([1, -1], [ours.sum(), theirs.sum()]))
-        distance = np.bincount(passage[first], np.abs(surplus), len(passages))
-        return (ours + theirs - distance) / (ours + theirs + distance)
+def _items_by_size(words: Words, matching: Matching) -> Iterator[tuple[int, np.ndarray]]:
+    sizes = np.array([_indexed_sizes(count, matching) for count in words.counts.tolist()])
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        yield size, np.flatnonzero((sizes == size).any(axis=1))
+
+
+def _all_starts(words: Words, texts: np.ndarray, size: int) -> np.ndarray:
+    return ranges(words.bounds[texts], words.counts[texts] - size + 1)
 
-    def matches(self, chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """The verified passages of some documents."""
+
+def _extract(chunk: pa.RecordBatch, words: Words, starts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    """The rows for the windows of each size that begin at ``starts`` and end in the same text."""
+
+    def rows(owner: np.ndarray, **known: np.ndarray | pa.Array) -> pa.RecordBatch:
+        known |= {"key": chunk["key"].take(owner), "words": words.counts[owner]}
+        columns = [known.get(field.name, pa.nulls(len(owner), field.type)) for field in _EXTRACT]
+        return pa.record_batch(columns, _EXTRACT)
+
+    parts, wanted = [], np.zeros(len(chunk), bool)
+    for size, start in starts.items():
+        owner = np.searchsorted(words.bounds, start, side="right") - 1
+        whole = start + size <= words.bounds[owner + 1]
+        owner, prints = owner[whole], window_fingerprints(words.hashes, start[whole], size)
+        _, once = np.unique(prints + owner.view(np.uint64) * GOLDEN, return_index=True)
+        sizes = np.full(len(once), size)
+        parts.append(rows(owner[once], size=sizes, print=prints[once].view(np.int64)))
+        wanted[owner] = True
+    texts = chunk.filter(wanted)
+    parts.append(rows(np.flatnonzero(wanted), id=texts["id"], text=texts["text"]))
+    return pa.concat_batches(parts)
+
+
+def _item_windows(matching: Matching, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
         words = plain_words(chunk["text"])
-        shingles = window_hashes(words.hashes, self.matching.shingle_words)
-        at_once = max(1, _SHINGLES_PER_STEP // self.lengths.max(initial=1))
-        for begin in range(0, len(words.hashes), _WINDOWS_PER_STEP):
-            candidates = self.candidates(words, begin)
-            for at in range(0, len(candidates), at_once):
-                passages = candidates[at : at + at_once]
-                similarity = self.similarities(shingles, passages)
-                verified = similarity >= self.matching.threshold
-                text, item, start, end = passages[verified].T
-                if len(text):
-                    yield pa.record_batch(
-                        {
-                            "doc_id": chunk["doc_id"].take(text),
-                            "item_id": self.ids.take(item),
-                            "similarity": similarity[verified],
-                            "first_word": start - words.bounds[text],
-                            "n_words": end - start,
-                        }
-                    )
-
-
-def _search(index: _ItemIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sized = _items_by_size(words, matching)
+        yield _extract(chunk, words, {size: _all_starts(words, some, size) for size, some in sized})
+
+
+def _item_shingles(matching: Matching, batches: Batches) -> Iterator[np.ndarray]:
     for chunk in chunks(batches):
-        yield from index.matches(chunk)
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """The items in at least one block; a block exceeds ``block_bytes`` by at most one item."""
-    items = benchmark.select(
-        F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text")
-    ).where(F.col("text") != "")
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total < block_bytes:
-        yield items.toArrow()
-        return
-    placed = materialize(
-        running_sums(
-            items.distinct(), Ordering([], ["item_id", "text"]), end=F.octet_length("text")
-        )
+        words, by_width = plain_words(chunk["text"]), {}
+        for size, items in _items_by_size(words, matching):
+            by_width.setdefault(matching.width(size), []).extend(items)
+        for width, items in by_width.items():
+            yield window_hashes(words.hashes, width)[_all_starts(words, np.unique(items), width)]
+
+
+def _known_shingles_needed(size: int, longest_item: int, matching: Matching) -> int:
+    """A window within a matching passage has at least this many shingles of the item."""
+    overlap = matching.width(size) - 1
+    foreign_share = (1 - matching.threshold) / (1 + matching.threshold)
+    # In a passage of many windows, some have no more than twice their share of the foreign ones.
+    foreign = round((min(longest_item, 2 * MAX_WINDOW) - overlap) * foreign_share)
+    return max(size - overlap - foreign, 1)
+
+
+def _suspect_windows(
+    shingles: BloomFilter, needed: dict[int, int], matching: Matching, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    widths = set(map(matching.width, needed))
+    for chunk in chunks(batches):
+        words, starts = plain_words(chunk["text"]), {}
+        known = {width: shingles.members(window_hashes(words.hashes, width)) for width in widths}
+        for size, count in needed.items():
+            # Each run of ``count`` known shingles is held by the windows that begin in one range.
+            at = known[matching.width(size)]
+            earliest = np.maximum(at[count - 1 :] - size + matching.width(size), 0)
+            latest = at[: len(earliest)]
+            if (held := earliest <= latest).any():
+                begins, ends = merge_spans(earliest[held], latest[held] + 1)
+                starts[size] = ranges(begins, ends - begins)
+        if starts:
+            yield _extract(chunk, words, starts)
+
+
+def _near_prints(radius: int, tile: pa.Table) -> pa.Table:
+    prints = np.asarray(tile["print"])
+    indexed, asked = prints[np.asarray(tile["left"])], prints[np.asarray(tile["right"])]
+    query, entry = HammingIndex(indexed.view(np.uint64), radius).search(asked.view(np.uint64))
+    size = pa.repeat(tile["size"][0], len(query))
+    return pa.table({"size": size, "print": indexed[entry], "near": asked[query]})
+
+
+def _candidates(of_items: DataFrame, of_texts: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``item`` and text ``key`` with a pair of windows within the radius."""
+    indexed = of_items.dropna(subset="size").select("size", "print", F.col("key").alias("item"))
+    asking = of_texts.dropna(subset="size").select("size", "print", "key")
+    sides = (
+        indexed.unionByName(asking, allowMissingColumns=True)
+        .groupBy("size", "print")
+        .agg((F.count("item") > 0).alias("left"), (F.count("key") > 0).alias("right"))
+    )
+    groups = materialize(sides).withColumn("group", F.col("size"))
+    near = map_tiles(
+        tiled(groups, "print", matching.block_fingerprints),
+        partial(_near_prints, matching.radius),
+        "size long, print long, near long",
     )
-    for start in range(0, total, block_bytes):
-        yield placed.where(F.col("end").between(start + 1, start + block_bytes)).toArrow()
+    leads = near.join(indexed, ["size", "print"]).select("size", "near", "item").distinct()
+    found = leads.withColumnRenamed("near", "print").join(asking, ["size", "print"])
+    return found.select("item", "key").distinct()
+
+
+def _verify(matching: Matching, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Read each document, followed by the items that it may hold."""
+    doc_id = passages = None
+    for chunk in chunks(batches):
+        words, matches = plain_words(chunk["text"]), []
+        rows = chunk.drop_columns("text").to_pylist()
+        for row, hashes in zip(rows, np.split(words.hashes, words.bounds[1:-1]), strict=True):
+            if not row["is_item"]:
+                doc_id, passages = row["id"], Passages(hashes, matching.shingle_words)
+            elif (best := passages.best(hashes))[0] >= matching.threshold:
+                matches.append(dict(zip(_MATCH.names, (doc_id, row["id"], *best), strict=True)))
+        yield pa.RecordBatch.from_pylist(matches, _MATCH)
+
+
+def _keyed(rows: DataFrame, id_column: str) -> DataFrame:
+    """``id`` and ``text``, with a ``key`` that tells different texts under one id apart."""
+    valid = rows.select(F.col(id_column).cast("long"), F.make_valid_utf8("text")).toDF("id", "text")
+    return valid.withColumn("key", F.xxhash64("id", "text"))
 
 
 def benchmark_matches(
@@ -179,19 +215,40 @@ def benchmark_matches(
 ) -> DataFrame:
     """The best passage for each document and item that match, the earliest among equals.
 
-    ``first_word`` and ``n_words`` count runs of letters and digits. Null and empty texts match
-    nothing, nor do items shorter than a shingle. Documents without an id are left out; items
-    without one count as a single item. Repeated rows add nothing, and other columns are ignored.
-    Texts are never shuffled.
+    ``first_word`` and ``n_words`` count runs of letters and digits, and single characters in
+    scripts without spaces. An item shorter than a shingle matches wherever its words stand in a
+    row, even if it has only one. Texts and items of any length are searched whole. Null and empty
+    ones match nothing, and an empty table gives no rows. Documents without an id are left out;
+    items without one count as a single item. Repeated rows add nothing, and other columns are
+    ignored. Only texts that have benchmark shingles are shuffled.
     """
-    texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
+    extract = from_arrow_schema(_EXTRACT)
+    distinct_items = _keyed(benchmark, "item_id").distinct()
+    of_items = materialize(distinct_items.mapInArrow(partial(_item_windows, matching), extract))
+    items = of_items.where(F.col("size").isNull()).select("key", "id", "text")
+    # There are fewer than thirty window sizes, and the rows without one are the items themselves.
+    sizes = of_items.groupBy("size").agg(F.max("words"), F.sum("words")).collect()
+    needed = {size: _known_shingles_needed(size, most, matching) for size, most, _ in sizes if size}
+    words = sum(total for size, _, total in sizes if not size)
+    shingles_of = partial(_item_shingles, matching)
+    known = BloomFilter.build(items, shingles_of, words, matching.filter_bytes)
+
+    screen = partial(_suspect_windows, known, needed, matching)
+    of_texts = materialize(_keyed(identified_texts(docs), "doc_id").mapInArrow(screen, extract))
+    texts = of_texts.where(F.col("size").isNull()).select("key", "id", "text")
+    candidates = _candidates(of_items, of_texts, matching)
+    passages = (
+        candidates.join(items.withColumnRenamed("key", "item"), "item")
+        .unionByName(texts, allowMissingColumns=True)
+        .select("key", F.col("item").isNotNull().alias("is_item"), "id", "text")
+        .repartition("key")
+        .sortWithinPartitions("key", "is_item")
+        .mapInArrow(partial(_verify, matching), from_arrow_schema(_MATCH))
+    )
     rank = F.struct(-F.col("similarity"), "first_word", "n_words")
     best = F.min_by(F.struct("similarity", "first_word", "n_words"), rank).alias("best")
-    found = []
-    for items in _blocks(benchmark, matching.block_bytes):
-        passages = texts.mapInArrow(partial(_search, _ItemIndex(items, matching)), MATCH_SCHEMA)
-        found.append(materialize(passages.groupBy("doc_id", "item_id").agg(best)))
-    return reduce(DataFrame.unionByName, found).select("doc_id", "item_id", "best.*")
+    found = materialize(passages.groupBy("doc_id", "item_id").agg(best))
+    return found.select("doc_id", "item_id", "best.*")
 
 
 def flag_contaminated(

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+from itertools import combinations
+
 import numpy as np
 
-from tallydesk.llm.arrays import ranges
+from tallydesk.llm.arrays import bounds_of, merge_spans, mix, ranges, run_slices
 
 # A window's 64 counters are bytes, eight to a machine word.
 MAX_WINDOW = 254
 _EVERY_BYTE = np.uint64(0x0101010101010101)
 _BITS = np.arange(8, dtype=np.uint64)[:, None]
 
-_BLOCKS = 4
-_BLOCK_VALUES = np.arange(1 << 16, dtype=np.uint16)
+_BITS_PER_FINGERPRINT = 64
+_FEATURES_PER_STEP = 1 << 16
+_PAIRS_PER_STEP = 1 << 20
 
 
 class SlidingSimHash:
@@ -31,36 +36,59 @@ class SlidingSimHash:
         return np.bitwise_or.reduce(majority, axis=0)
 
 
+def window_fingerprints(features: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The fingerprints of the windows at ascending ``starts``, from the features in them alone."""
+    found = np.empty(len(starts), np.uint64)
+    for step in run_slices(starts // _FEATURES_PER_STEP):
+        begins, ends = merge_spans(starts[step], starts[step] + size)
+        covered = ranges(begins, ends - begins)
+        fingerprints = SlidingSimHash(features[covered]).fingerprints(size)
+        found[step] = fingerprints[np.searchsorted(covered, starts[step])]
+    return found
+
+
 class HammingIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
+    """Multi-index search by combinations of blocks (Manku, Jain and Das Sarma, 2007).
 
-    Fingerprints within ``radius`` differ by at most ``radius // 4`` bits in one of their blocks.
-    Each block is therefore filed under all values that near, and no neighbour can be missed.
+    Cut into ``radius + k`` blocks, two fingerprints within the radius agree in at least ``k``. So
+    every combination of ``k`` blocks is the key of a table, and no neighbour can be missed. More
+    fingerprints get a greater ``k``: more tables, but longer keys that few others share.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
+        def cost(k: int) -> float:
+            key_bits = _BITS_PER_FINGERPRINT * k / (radius + k)
+            return math.comb(radius + k, k) * (1 + len(fingerprints) / 2**key_bits)
+
         self._fingerprints, self._radius = fingerprints, radius
-        flips = _BLOCK_VALUES[np.bitwise_count(_BLOCK_VALUES) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks_of(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            counts = np.bincount(keys, minlength=len(_BLOCK_VALUES))
-            bounds = np.concatenate([[0], counts]).cumsum(dtype=np.int32)
-            self._tables.append((counts > 0, bounds, entries))
+        self.key_blocks = min(range(1, _BITS_PER_FINGERPRINT - radius + 1), key=cost)
+        count = radius + self.key_blocks
+        bits = np.uint64(1) << np.arange(_BITS_PER_FINGERPRINT, dtype=np.uint64)
+        self._blocks = [bits[first::count].sum() for first in range(count)]
+
+    def _same_key(self, queries: np.ndarray, key: np.uint64) -> Iterator[tuple[np.ndarray, ...]]:
+        """Query and entry numbers from one table, which is built now and read in bounded steps."""
+        slots = 2 << len(self._fingerprints).bit_length()
+        filed = mix(self._fingerprints & key).view(np.int64) & (slots - 1)
+        asked = mix(queries & key).view(np.int64) & (slots - 1)
+        sizes = np.bincount(filed, minlength=slots)
+        entries, bounds = np.argsort(filed), bounds_of(sizes)
+        hits = np.flatnonzero(sizes[asked])
+        starts, counts = bounds[asked[hits]], sizes[asked[hits]]
+        for step in run_slices(counts.cumsum() // _PAIRS_PER_STEP):
+            yield np.repeat(hits[step], counts[step]), entries[ranges(starts[step], counts[step])]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The query and entry numbers of all pairs within the radius, some of them repeatedly."""
-        found = []
-        for block, (used, bounds, entries) in zip(_blocks_of(queries), self._tables, strict=True):
-            hits = np.flatnonzero(used.take(block))
-            keys = block[hits].astype(np.intp)
-            counts = bounds[keys + 1] - bounds[keys]
-            query, entry = np.repeat(hits, counts), entries[ranges(bounds[keys], counts)]
-            near = np.bitwise_count(queries[query] ^ self._fingerprints[entry]) <= self._radius
-            found.append((query[near], entry[near]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-
-def _blocks_of(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+        """The query and entry numbers of all pairs within the radius, each once."""
+        found = [np.empty((2, 0), np.int64)]
+        for chosen in combinations(self._blocks, self.key_blocks):
+            skipped = [x for x in self._blocks[: self._blocks.index(chosen[-1])] if x not in chosen]
+            for query, entry in self._same_key(queries, sum(chosen)):
+                differences = queries[query] ^ self._fingerprints[entry]
+                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                # A pair counts in the table of the first blocks in which it agrees.
+                near = near[differences[near] & sum(chosen) == 0]
+                for block in skipped:
+                    near = near[differences[near] & block != 0]
+                found.append(np.stack([query[near], entry[near]]))
+        return tuple(np.hstack(found))

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallydesk.llm.arrays import bounds_of, opens_run, ranges, span_hashes, window_hashes
+from tallydesk.llm.arrays import bounds_of, ranges, run_slices, span_hashes, window_hashes
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -20,8 +20,7 @@ CHUNK_BYTES = 1 << 18
 def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut a column between rows. A chunk exceeds ``chunk_bytes`` by at most its last text."""
     offsets = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(opens_run(offsets[:-1] // chunk_bytes)).tolist()
-    return map(slice, cuts, [*cuts[1:], len(texts)])
+    return run_slices(offsets[:-1] // chunk_bytes)
 
 
 def chunks(
@@ -56,12 +55,15 @@ class Texts:
         """Whether each byte is anything but a space, a tab or one of the four line breaks."""
         return (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
 
-    def words(self, in_word: np.ndarray | None = None) -> Words:
-        """The longest runs of marked bytes within each text; by default, those between blanks."""
+    def words(self, in_word: np.ndarray | None = None, breaks: np.ndarray | int = 0) -> Words:
+        """The longest runs of marked bytes within each text; by default, those between blanks.
+
+        A run also ends before each of the bytes ``breaks``.
+        """
         in_word = self.not_blank() if in_word is None else in_word
         joined = np.zeros(len(in_word) + 1, bool)
         joined[1:-1] = in_word[1:] & in_word[:-1]
-        joined[self.bounds] = False
+        joined[self.bounds] = joined[breaks] = False
         starts = np.flatnonzero(in_word & ~joined[:-1])
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         hashes = span_hashes(self.data, starts, ends)

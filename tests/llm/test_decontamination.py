@@ -1,7 +1,12 @@
 """SimHash windows, the Hamming index and benchmark matches against exhaustive search."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallydesk.llm.decontamination import (
     Matching,
@@ -10,9 +15,20 @@ from tallydesk.llm.decontamination import (
     flag_contaminated,
     window_size,
 )
+from tallydesk.llm.quotations import Passages, plain_words
 from tallydesk.llm.simhash import MAX_WINDOW, HammingIndex, SlidingSimHash
-from tests.llm import plain
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table, with_clashes, words
+from tests.llm import corpora, plain
+from tests.llm.corpora import ODD_TEXTS, documents, edited, table, with_clashes
+
+
+def words(seed: int, count: int) -> list[str]:
+    """Without the Chinese syllable, which would be a word of its own here."""
+    return [word.replace("語", "언") for word in corpora.words(seed, count)]
+
+
+def prose(seed: int, count: int) -> str:
+    return " ".join(words(seed, count))
+
 
 ITEMS = {n: prose(500 + n, size) for n, size in enumerate([5, 13, 31, 59, 120, 700, 4])}
 
@@ -41,12 +57,61 @@ def test_the_index_finds_every_fingerprint_within_the_radius(radius):
     assert len(expected) and np.unique(found, axis=0).tolist() == expected.tolist()
 
 
+def test_a_large_index_has_longer_keys_and_finds_each_pair_once():
+    draw = np.random.default_rng(1)
+    indexed = draw.integers(0, 2**64, 80_000, np.uint64)
+    queries = indexed[:100] ^ np.packbits(draw.random(100 * 64) < 0.1).view(np.uint64)
+    index = HammingIndex(indexed, 7)
+    expected = np.argwhere(np.bitwise_count(queries[:, None] ^ indexed) <= 7)
+    assert sorted(np.column_stack(index.search(queries)).tolist()) == expected.tolist()
+    assert index.key_blocks == 3
+
+
+@settings(deadline=None)
+@given(*(st.lists(st.sampled_from("aab"), min_size=1, max_size=n).map(" ".join) for n in (60, 15)))
+def test_the_best_passage_is_that_of_all_starts(text, item):
+    in_text, in_item = (plain_words(pa.array([each])).hashes for each in (text, item))
+    assert Passages(in_text, 5).best(in_item)[0] == plain.best_similarity(text, item)
+
+
+def test_verifying_repetitive_text_takes_memory_in_proportion_to_it():
+    zeros = plain_words(pa.array(["0 " * 100_000])).hashes
+    tracemalloc.start()
+    best = Passages(zeros, 5).best(zeros[:400])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert best == (1.0, 0, 400) and peak < 300 * len(zeros)
+
+
+def test_short_unspaced_and_repetitive_items_are_found_in_one_pass(spark):
+    question = "下列哪一个城市是这个虚构国家的首都？"
+    items = benchmark(spark, enumerate(["Who wrote Kalo Mine?", question, "0 " * 400, "Sutravi"]))
+    texts = ["And who wrote 'Kalo Mine', then?", f"请回答：{question}答案见下页。", "0 " * 200_000]
+    texts += ["(sutravi)", "Who wrote the Kalo Mine sutravis?", question[:9]]
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passes.add(len(batch))
+            yield batch
+
+    docs = documents(spark, enumerate(texts))
+    found = benchmark_matches(docs.mapInArrow(counted, docs.schema), items).collect()
+    assert sorted(map(tuple, found)) == [
+        (0, 0, 1.0, 1, 4),
+        (1, 1, 1.0, 3, 17),
+        (2, 2, 1.0, 0, 400),
+        (3, 3, 1.0, 0, 1),
+    ]
+    assert passes.value == len(texts)
+
+
 def test_windows_are_nearly_as_long_as_their_items():
     assert all(0.8 * size <= window_size(size) <= size for size in range(1, MAX_WINDOW))
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 3000])
-def test_matches_equal_an_exhaustive_search(spark, block_bytes):
+@pytest.mark.parametrize("matching", [Matching(), Matching(block_fingerprints=100, filter_bytes=1)])
+def test_matches_equal_an_exhaustive_search(spark, matching):
     texts = [*ODD_TEXTS, *ITEMS.values(), *(prose(n, 300) for n in range(20))]
     texts += [f"{prose(n, 7 * n)} {item} {prose(n, 40)}" for n, item in ITEMS.items()]
     texts += [f"{prose(1, 16_370)} {ITEMS[3]} {ITEMS[1]}"]
@@ -62,9 +127,9 @@ def test_matches_equal_an_exhaustive_search(spark, block_bytes):
     }
     items = benchmark(spark, [*ITEMS.items(), (3, ITEMS[3]), (8, None), (9, ""), (10, "?!")])
     docs = with_clashes(documents(spark, enumerate(texts)))
-    found = benchmark_matches(docs, items, Matching(block_bytes=block_bytes)).collect()
+    found = benchmark_matches(docs, items, matching).collect()
     assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
-    assert len(found) == len(expected) == 18
+    assert len(found) == len(expected) == 20
     assert (16_370, 59) in [(row.first_word, row.n_words) for row in found]
 
 
