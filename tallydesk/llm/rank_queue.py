@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,9 +11,15 @@ from uuid import uuid4
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from tallydesk.sources.folder import hadoop_location
+from tallydesk.sources.scratch import temporary_folder
 
 # A tuple is a row of four 32-bit numbers, the first of which is its priority.
 _TUPLE = np.dtype("V16")
+# The file systems that Python tasks can open through Arrow.
+_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 
 
 @dataclass(frozen=True)
@@ -27,6 +35,19 @@ class Spill:
         return files, f"{folder}/run-{uuid4().hex}"
 
 
+def shared_spill(spark: SparkSession, capacity: int) -> Spill:
+    """A new folder of the working space, named in full so that no task takes it for a local one.
+
+    If tasks cannot open its file system, this warns at once and queues stay in memory.
+    """
+    files, path = hadoop_location(spark, temporary_folder(spark, "suffixes"))
+    folder = files.makeQualified(path).toUri()
+    if folder.getScheme() not in _SCHEMES:
+        logging.getLogger(__name__).warning("queues cannot spill to %s", folder.toString())
+        capacity = sys.maxsize
+    return Spill(folder.toASCIIString(), capacity)
+
+
 def _fields(items: np.ndarray) -> np.ndarray:
     return items.view(np.int32).reshape(-1, 4)
 

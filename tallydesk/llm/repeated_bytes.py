@@ -8,6 +8,9 @@ Pieces are first grouped by their fingerprints alone. Identical pieces are folde
 earliest, and a minimizer that is left with one piece has nothing to be compared with. The bytes of
 all other pieces are fetched into shards and suffix-sorted, where equal strings show as neighbours
 with a long common prefix.
+
+Periodic text has up to a piece per byte. A task sees for itself that these repeat, and passes on
+each run of them as one piece of any length.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallydesk.llm.arrays import (
+    GOLDEN,
     doublings,
     merge_spans,
+    mix,
     opens_run,
     ranges,
     run_heads,
@@ -32,14 +38,16 @@ from tallydesk.llm.arrays import (
 )
 from tallydesk.llm.frames import identified_texts
 from tallydesk.llm.induced_sort import POSITION, SHARED, sorted_suffixes
-from tallydesk.llm.rank_queue import Spill
+from tallydesk.llm.rank_queue import Spill, shared_spill
 from tallydesk.llm.repeats import SPANS_TYPE, Columns, Spans, salted, settle_locally
 from tallydesk.llm.texts import CHUNK_BYTES, Texts, chunks
-from tallydesk.sources.scratch import materialize, temporary_folder
+from tallydesk.operators.picking import first_rows
+from tallydesk.sources.scratch import materialize
 
 Batches = Iterable[pa.RecordBatch]
 
-_PIECES = "key long, check long, doc_id long, start int, strings int"
+_REPEATS = "doc_id long, start int, strings int"
+_PIECES = f"key long, check long, {_REPEATS}, run boolean"
 _STRINGS_PER_STEP = 1 << 15
 _TERMINATOR, _SEPARATOR, _FIRST_BYTE = range(3)
 
@@ -49,9 +57,9 @@ class Sharding:
     """The least length of a repeat, and sizes that shape the work without changing its result.
 
     A minimizer is *crowded* if it has ``crowded_pieces`` different pieces in a ``probe_share`` of
-    the documents, as one inside a very common line has. Its strings are then addressed one by one,
-    which spreads them evenly. ``max_crowded`` bounds the list of such minimizers, largest first.
-    A shard that still outgrows ``queue_tuples`` spills to the shared working space.
+    the documents, or accordingly more in all of them, as one inside a very common line has. Its
+    strings are then addressed one by one, which spreads them evenly. A shard that outgrows
+    ``queue_tuples`` spills to the shared working space.
     """
 
     match_bytes: int = 100
@@ -60,7 +68,6 @@ class Sharding:
     queue_tuples: int = 2 << 20
     probe_share: float = 0.02
     crowded_pieces: int = 100
-    max_crowded: int = 100_000
 
     def __post_init__(self) -> None:
         if not 8 < self.minimizer_bytes <= self.match_bytes < np.iinfo(np.int16).max:
@@ -84,11 +91,30 @@ def _minimizers(data: np.ndarray, sharding: Sharding) -> np.ndarray:
     return found
 
 
-def _pieces(sharding: Sharding, crowded: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _stretches(batches: Batches, overlap: int) -> Iterator[tuple[np.ndarray, Texts, int]]:
+    """Ids, texts and their offset in the document, with long texts cut into overlapping parts."""
+    for chunk in chunks(batches):
+        ids, texts = chunk["doc_id"].to_numpy(), Texts.of(chunk["text"])
+        last = texts.data[texts.bounds[-2] :]
+        bounds = np.minimum(texts.bounds, texts.bounds[-2] + CHUNK_BYTES + overlap)
+        yield ids, Texts(texts.data[: bounds[-1]], bounds), 0
+        for offset in range(CHUNK_BYTES, len(last) - overlap, CHUNK_BYTES):
+            part = last[offset : offset + CHUNK_BYTES + overlap]
+            yield ids[-1:], Texts(part, np.array([0, len(part)])), offset
+
+
+def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(starts), np.uint64)
+    for begin in range(0, len(starts), _STRINGS_PER_STEP):
+        step = slice(begin, begin + _STRINGS_PER_STEP)
+        hashes[step] = span_hashes(data, starts[step], ends[step])
+    return hashes
+
+
+def _pieces(sharding: Sharding, batches: Batches) -> Iterator[pa.RecordBatch]:
     length = sharding.match_bytes
 
-    def pieces_of(chunk: pa.RecordBatch) -> Columns:
-        texts = Texts.of(chunk["text"])
+    def pieces_of(ids: np.ndarray, texts: Texts, offset: int) -> Columns:
         minimizer = _minimizers(texts.data, sharding)
         limits = np.maximum(texts.bounds[1:] - length + 1, texts.bounds[:-1])
         opens = np.append(opens_run(minimizer), True)
@@ -97,35 +123,34 @@ def _pieces(sharding: Sharding, crowded: np.ndarray, batches: Batches) -> Iterat
         owner = np.searchsorted(texts.bounds, cuts[:-1], side="right") - 1
         whole = cuts[:-1] < limits[owner]
         owner, start, strings = owner[whole], cuts[:-1][whole], np.diff(cuts)[whole]
+        check = _fingerprints(texts.data, start, start + strings + length - 1)
+
+        again = np.ones(len(check), bool)
+        again[np.unique(check + owner.view(np.uint64) * GOLDEN, return_index=True)[1]] = False
+        heads = np.flatnonzero(~again | opens_run(again))
+        owner, start, check, run = owner[heads], start[heads], check[heads], again[heads]
         at = minimizer[start].astype(np.int64)
-        key = span_hashes(texts.data, at, at + sharding.minimizer_bytes).view(np.int64)
-
-        split = np.searchsorted(crowded, key) < np.searchsorted(crowded, key, side="right")
-        if split.any():
-            parts = np.where(split, strings, 1)
-            start = ranges(start, parts)
-            owner, strings, key, split = (np.repeat(x, parts) for x in (owner, strings, key, split))
-            strings[split] = 1
-            # Hashing the inverted bytes keeps the key independent of the check.
-            single = start[split]
-            key[split] = span_hashes(~texts.data, single, single + length).view(np.int64)
+        key = _fingerprints(texts.data, at, at + sharding.minimizer_bytes)
+        start += offset - texts.bounds[owner]
+        # A run has nothing to meet, so it goes under a key of its own.
+        place = ids[owner[run]].view(np.uint64) * GOLDEN + start[run].view(np.uint64)
+        key[run] = check[run] = mix(place)
         return {
-            "key": key,
-            "check": span_hashes(texts.data, start, start + strings + length - 1).view(np.int64),
-            "doc_id": chunk["doc_id"].to_numpy()[owner],
-            "start": (start - texts.bounds[owner]).astype(np.int32),
-            "strings": strings.astype(np.int32),
+            "key": key.view(np.int64),
+            "check": check.view(np.int64),
+            "doc_id": ids[owner],
+            "start": start.astype(np.int32),
+            "strings": np.add.reduceat(strings, heads).astype(np.int32),
+            "run": run,
         }
 
-    return settle_locally(map(pieces_of, chunks(batches)), "check", "key")
+    return settle_locally(starmap(pieces_of, _stretches(batches, length - 1)), "check", "key")
 
 
-def _crowded_minimizers(texts: DataFrame, sharding: Sharding) -> np.ndarray:
-    probe = texts.sample(sharding.probe_share, seed=0)
-    pieces = salted(probe, partial(_pieces, sharding, np.empty(0, np.int64)), _PIECES)
-    sizes = pieces.groupBy("key").agg(F.count_distinct("check").alias("size"))
-    crowded = sizes.where(F.col("size") >= sharding.crowded_pieces).orderBy(F.desc("size"))
-    return np.sort(np.array([row.key for row in crowded.take(sharding.max_crowded)], np.int64))
+def _crowded_minimizers(texts: DataFrame, sharding: Sharding) -> DataFrame:
+    pieces = salted(texts.sample(sharding.probe_share, seed=0), partial(_pieces, sharding), _PIECES)
+    crowded = (F.count_distinct("check") >= sharding.crowded_pieces).alias("crowded")
+    return materialize(pieces.groupBy("key").agg(crowded).where("crowded"))
 
 
 def _shards(batches: Batches, shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -184,6 +209,22 @@ def _later_strings(sharding: Sharding, spill: Spill, batches: Batches) -> Iterat
         )
 
 
+def _joined(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Make one piece of those in a sorted batch whose bytes overlap."""
+    for batch in batches:
+        ids, start, strings = (column.to_numpy().astype(np.int64) for column in batch.columns)
+        opens = opens_run(ids)
+        start += (opens.cumsum() - 1) << 32
+        first, end = merge_spans(start, start + strings + length - 1)
+        yield pa.record_batch(
+            {
+                "doc_id": ids[opens][first >> 32],
+                "start": first.astype(np.int32),
+                "strings": (end - first - length + 1).astype(np.int32),
+            }
+        )
+
+
 def _cut(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts = Texts.of(chunk["text"])
@@ -203,25 +244,68 @@ def _cut(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _shared_pieces(texts: DataFrame, sharding: Sharding) -> DataFrame:
     """The pieces that share their ``key`` with a different one, and folded ones without a key."""
-    crowded = _crowded_minimizers(texts, sharding)
-    pieces = salted(texts, partial(_pieces, sharding, crowded), _PIECES)
+    pieces = (
+        salted(texts, partial(_pieces, sharding), _PIECES)
+        .join(_crowded_minimizers(texts, sharding), "key", "left")
+        .withColumns(
+            {
+                "folded": F.col("run") | F.col("salt").isNotNull(),
+                "salt": F.coalesce("salt", F.when(F.col("crowded"), F.col("check"))),
+            }
+        )
+    )
     minimizer = (
         Window.partitionBy("key", "salt")
         .orderBy("check", "doc_id", "start")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     identical = Window.partitionBy("key", "salt", "check").orderBy("doc_id", "start")
-    return materialize(
-        pieces.withColumn("varied", F.min("check").over(minimizer) < F.max("check").over(minimizer))
-        .withColumn("folded", F.col("salt").isNotNull() | (F.rank().over(identical) > 1))
-        .where(F.col("varied") | F.col("folded"))
-        .select(F.when(~F.col("folded"), F.col("key")).alias("key"), "doc_id", "start", "strings")
+    scattered = F.col("salt").isNotNull()
+    many = F.count("*").over(minimizer) * sharding.probe_share >= sharding.crowded_pieces
+    marked = pieces.withColumns(
+        {
+            "varied": scattered | (F.min("check").over(minimizer) < F.max("check").over(minimizer)),
+            "crowded": scattered | many,
+            "folded": F.col("folded") | (F.rank().over(identical) > 1),
+        }
+    )
+    key = F.when(~F.col("folded"), F.col("key")).alias("key")
+    shared = marked.where(F.col("varied") | F.col("folded"))
+    return materialize(shared.select(key, "crowded", "doc_id", "start", "strings"))
+
+
+def _with_bytes(pieces: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Add each piece's ``text``. They are listed per stretch, so that no list is very long."""
+
+    def with_text(piece: Column) -> Column:
+        size = piece["strings"] + length - 1
+        return piece.withField("text", F.substring("text", piece["start"] + 1, size))
+
+    lists = pieces.groupBy("doc_id", F.floor(F.col("start") / CHUNK_BYTES).alias("stretch")).agg(
+        F.collect_set(F.struct("key", "start", "strings")).alias("pieces")
+    )
+    return (
+        texts.join(lists, "doc_id")
+        .select("doc_id", F.inline(F.transform("pieces", with_text)))
+        .where(F.length("text") >= length)
     )
 
 
-def _per_document(pieces: DataFrame, *columns: str) -> DataFrame:
-    """A list per document, which is no longer than the document has bytes."""
-    return pieces.groupBy("doc_id").agg(F.collect_set(F.struct(*columns)).alias("pieces"))
+def _later_single_strings(pieces: DataFrame, length: int) -> DataFrame:
+    """All but the first occurrence of each string, without bringing its occurrences together."""
+    shift = F.col("shift")
+    string = F.substring("text", shift + 1, length)
+    shifts = F.explode(F.sequence(F.lit(0), F.length("text") - length))
+    strings = materialize(
+        pieces.withColumn("shift", shifts).select(
+            "doc_id",
+            (F.col("start") + shift).alias("start"),
+            *(F.xxhash64(F.lit(half), string).alias(half) for half in ("key", "check")),
+        )
+    )
+    place = ["doc_id", "start"]
+    firsts = first_rows(strings, ["key", "check"], place, 1, "number")
+    return strings.join(firsts, place, "left_anti").select(*place, F.lit(1).alias("strings"))
 
 
 def remove_repeated_bytes(docs: DataFrame, sharding: Sharding = Sharding()) -> DataFrame:
@@ -231,27 +315,32 @@ def remove_repeated_bytes(docs: DataFrame, sharding: Sharding = Sharding()) -> D
     overlap and are judged on the input. Returns per row ``doc_id``, the ``kept`` bytes, the input's
     ``n_bytes`` and the ``removed`` spans. A cut may split a character, so ``kept`` is binary. A
     null text is empty. Rows without an id are left out. Rows that share an id count as copies of
-    one document, and all lose the same spans. Other columns are ignored.
+    one document, and all lose the same spans. Texts of any length are worked on whole, in parts of
+    bounded size. Other columns are ignored, and an empty table gives no rows.
     """
     texts = identified_texts(docs).withColumn("text", F.col("text").cast("binary"))
     shared = _shared_pieces(texts, sharding)
-    folded = F.col("key").isNull()
-
-    def with_bytes(piece: Column) -> Column:
-        size = piece["strings"] + sharding.match_bytes - 1
-        return piece.withField("text", F.substring("text", piece["start"] + 1, size))
-
-    spill = Spill(temporary_folder(docs.sparkSession, "suffixes"), sharding.queue_tuples)
-    later = (
-        texts.join(_per_document(shared.where(~folded), "key", "start", "strings"), "doc_id")
-        .select("doc_id", F.inline(F.transform("pieces", with_bytes)))
-        .where(F.length("text") >= sharding.match_bytes)
+    length, folded = sharding.match_bytes, F.col("key").isNull()
+    spill = shared_spill(docs.sparkSession, sharding.queue_tuples)
+    repeats = (
+        _with_bytes(shared.where(~folded & ~F.col("crowded")), texts, length)
         .repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(partial(_later_strings, sharding, spill), "doc_id long, start int, strings int")
+        .mapInArrow(partial(_later_strings, sharding, spill), _REPEATS)
+        .unionByName(shared.where(folded).drop("key", "crowded"))
+    )
+    crowded = shared.where(~folded & F.col("crowded"))
+    if not crowded.isEmpty():
+        holders = texts.join(materialize(crowded.select("doc_id").distinct()), "doc_id")
+        singly = _later_single_strings(_with_bytes(crowded, holders, length), length)
+        repeats = repeats.unionByName(singly)
+    spans = (
+        repeats.repartition("doc_id")
+        .sortWithinPartitions("doc_id", "start")
+        .mapInArrow(partial(_joined, length), _REPEATS)
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "strings")).alias("pieces"))
     )
-    repeats = later.unionByName(shared.where(folded).drop("key"))
-    return texts.join(_per_document(repeats, "start", "strings"), "doc_id", "left").mapInArrow(
-        partial(_cut, sharding.match_bytes),
-        f"doc_id long, kept binary, n_bytes long, removed {SPANS_TYPE}",
+    return texts.join(spans, "doc_id", "left").mapInArrow(
+        partial(_cut, length), f"doc_id long, kept binary, n_bytes long, removed {SPANS_TYPE}"
     )

@@ -4,11 +4,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallydesk.llm.induced_sort import POSITION, SHARED, sorted_suffixes
-from tallydesk.llm.rank_queue import RankQueue, Spill
-from tallydesk.llm.repeated_bytes import Sharding, remove_repeated_bytes
+from tallydesk.llm.rank_queue import RankQueue, Spill, shared_spill
+from tallydesk.llm.repeated_bytes import Sharding, _pieces, remove_repeated_bytes
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
 
@@ -67,6 +68,24 @@ def test_texts_of_very_few_symbols(spark):
     assert_like_plain_python(spark, texts, Sharding(match_bytes=20, minimizer_bytes=9))
 
 
+@pytest.mark.parametrize("period", ["=", "ab", f"{'=' * 120} {prose(1, 9)}"])
+def test_periodic_text_leaves_its_task_as_a_few_pieces(period):
+    text = (period * 1_000_000)[:1_000_000].encode()
+    batch = pa.record_batch({"doc_id": [1], "text": [text]})
+    pieces = pa.Table.from_batches(_pieces(Sharding(), [batch]))
+    assert len(pieces) < 1000 and sum(pieces["strings"].to_pylist()) == len(text) - 99
+
+
+def test_very_long_runs_lose_all_but_their_first_period(spark):
+    texts = {1: "=" * 12_000_000, 2: "ab" * 6_000_000, 3: f"<{'=' * 100}>"}
+    rows = remove_repeated_bytes(documents(spark, texts.items())).collect()
+    assert {row.doc_id: bytes(row.kept) for row in rows} == {1: b"=", 2: b"ab", 3: b"<>"}
+
+
+def test_the_spill_folder_names_its_file_system(spark):
+    assert shared_spill(spark, 10).folder.startswith("file:/")
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     text = prose(1, 40)
     rows = [(1, text), (1, text), (2, f"<{text}>"), (2, f"<{text}>"), (2, "short"), (None, text)]
