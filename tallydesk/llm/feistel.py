@@ -32,15 +32,19 @@ def permute(fields: Column, key: str, inverse: bool = False) -> Column:
             def moves(position: Column) -> Column:
                 return (position + round_no) % 2 == 0
 
-            def shifted(number: Column, position: Column) -> Column:
-                other_half = F.filter(numbers, lambda _, other: ~moves(other))
-                parts = (value["radix"], round_no, position, other_half)
-                message = F.concat_ws("/", F.lit(round_key), *(x.cast("string") for x in parts))
-                shift = F.conv(F.substring(F.sha2(message, 256), 1, 15), 16, 10).cast("long")
+            def shifted(digest: Column, number: Column, position: Column) -> Column:
+                own = F.sha2(F.concat_ws("/", digest, position.cast("string")), 256)
+                shift = F.conv(F.substring(own, 1, 15), 16, 10).cast("long")
                 moved = F.pmod(number + sign * shift, value[position]["radix"])
                 return F.when(moves(position), moved).otherwise(number)
 
-            return F.transform(numbers, shifted)
+            other_half = F.filter(numbers, lambda _, position: ~moves(position))
+            parts = (part.cast("string") for part in (value["radix"], round_no, other_half))
+            # The other half is hashed once per round, so a long value takes linear time.
+            return let(
+                F.sha2(F.concat_ws("/", F.lit(round_key), *parts), 256),
+                lambda digest: F.transform(numbers, lambda x, at: shifted(digest, x, at)),
+            )
 
         return F.aggregate(F.sequence(F.lit(first), F.lit(last)), value["number"], one_round)
 

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from abc import ABC, abstractmethod
 from calendar import monthrange
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 from datetime import date
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallydesk.llm.feistel import field
+from tallydesk.llm.frames import constant, let
 
 MONTHS = (
     "January February March April May June July August September October November December"
 ).split()
 
+# Formats are searched for tier by tier, each in what the earlier tiers have left. A check digit
+# is strong evidence, so a card cuts short a phone number that runs into it. Values of the first
+# tier may have any length, and are not validated.
+UNVALIDATED, CHECKED, CHECKED_UNUSUAL, ORDINARY = range(4)
+
 
 def weave(gaps: Column, items: Column) -> Column:
     """The first gap, the first item, the second gap and so on, as one text."""
@@ -32,6 +42,8 @@ class Format(ABC):
 
     kind: str
     pattern: str
+    _: KW_ONLY
+    tier: int = ORDINARY
 
     def is_valid(self, value: Column) -> Column:
         """Whether a text that fits the pattern really is such a value."""
@@ -76,6 +88,57 @@ class Characters(Format):
         return weave(F.split(value, self.secret), characters)
 
 
+@cache
+def alphabets() -> list[tuple[int, int]]:
+    """The first code point and size of every run of digits, or of letters of one case or none.
+
+    A frozen edition of Unicode keeps pseudonyms the same under every version of Python.
+    """
+    runs = groupby(range(0x10000), lambda point: unicodedata.ucd_3_2_0.category(chr(point)))
+    points = (list(run) for category, run in runs if category in ("Nd", "Lu", "Ll", "Lo"))
+    return [(run[0], len(run)) for run in points if len(run) > 1]
+
+
+@dataclass(frozen=True)
+class Opaque(Format):
+    """A value of any length and script, of which a leading ``head`` and a ``tail`` stay readable.
+
+    Every letter and digit in between is a field, and stays within its alphabet.
+    """
+
+    head: str = ""
+    tail: str = ""
+
+    SECRET = r"[\p{L}\p{Nd}]"
+
+    def _part(self, value: Column, number: int) -> Column:
+        return F.regexp_extract(value, rf"(?s)^({self.head})(.*)({self.tail})\z", number)
+
+    def fields(self, value: Column) -> Column:
+        known = constant(alphabets(), "array<array<int>>")
+
+        def read(point: Column) -> Column:
+            def within(alphabet: Column) -> Column:
+                return field(point - alphabet[0], alphabet[1])
+
+            in_ascii = known[F.when(point >= ord("a"), 2).when(point >= ord("A"), 1).otherwise(0)]
+            holding = F.filter(known, lambda run: (run[0] <= point) & (point < run[0] + run[1]))
+            alone = F.array(point, F.lit(1))
+            return let(F.coalesce(F.when(point < 0x80, in_ascii), F.get(holding, 0), alone), within)
+
+        points = F.transform(_all(self._part(value, 2), self.SECRET), lambda sign: F.ascii(sign))
+        return F.transform(points, read)
+
+    def written(self, value: Column, numbers: Column) -> Column:
+        def moved(old: Column, step: Column) -> Column:
+            return F.decode(F.unhex(F.lpad(F.hex(F.ascii(old) + step), 8, "0")), "UTF-32")
+
+        head, middle, tail = (self._part(value, number) for number in (1, 2, 3))
+        steps = F.zip_with(numbers, self.fields(value), lambda new, old: new - old["number"])
+        characters = F.zip_with(_all(middle, self.SECRET), steps, moved)
+        return F.concat(head, weave(F.split(middle, self.SECRET), characters), tail)
+
+
 class InternationalPhone(Characters):
     """A number with a country code has 8 to 15 digits."""
 
@@ -204,39 +267,52 @@ class Date(Format):
         return F.date_format(F.date_add(F.lit(self.FIRST_DAY), number), self.layout)
 
 
-class DayFirstDate(Format):
-    """A date such as 25/12/1990, from 1900 to 2099, which cannot be read month first.
+@dataclass(frozen=True)
+class BoundDate(Format):
+    """A date from 1900 to 2099 in a layout that only some days show, such as 25/12/1990.
 
-    These are permuted among themselves, or a pseudonym could pass for that of a month-first date.
+    These days are permuted among themselves, or a pseudonym could pass for one of another layout.
     A leap day stays one and moves to another of the 49 leap years.
     """
 
-    DAYS = ",".join(
-        f"{day}/{month:02d}"
-        for month in range(1, 13)
-        for day in range(13, monthrange(1900, month)[1] + 1)
-    )
-    LEAP_DAY = "29/02"
+    before_year: str
+
+    @property
+    def _days(self) -> list[str]:
+        days = (
+            self.before_year.format(month=month, day=day)
+            for month in range(1, 13)
+            for day in range(1, monthrange(1900, month)[1] + 1)
+        )
+        return [day for day in days if re.fullmatch(self.pattern, f"{day}1900")]
+
+    @property
+    def _leap_day(self) -> str:
+        return self.before_year.format(month=2, day=29)
+
+    def _year_and_day(self, value: Column) -> tuple[Column, Column]:
+        day = F.find_in_set(F.left(value, F.length(value) - 4), F.lit(",".join(self._days)))
+        return F.substring(value, -4, 4).cast("int") - 1900, day - 1
 
     def is_valid(self, value: Column) -> Column:
-        day = F.array_join(F.reverse(F.split(value, "/")), "-").try_cast("date")
-        return F.year(day).between(1900, 2099)
+        year, day = self._year_and_day(value)
+        leaps = value.startswith(self._leap_day) & (year > 0) & (year % 4 == 0)
+        return year.between(0, 199) & ((day >= 0) | leaps)
 
     def fields(self, value: Column) -> Column:
-        year = F.substring(value, 7, 4).cast("int") - 1900
-        day = F.find_in_set(F.substring(value, 1, 5), F.lit(self.DAYS)) - 1
+        year, day = self._year_and_day(value)
         leap = F.floor(year / 4) - 1
         return F.when(
-            value.startswith(self.LEAP_DAY),
+            value.startswith(self._leap_day),
             F.array(field(F.floor(leap / 7), 7), field(leap % 7, 7)),
-        ).otherwise(F.array(field(year, 200), field(day, self.DAYS.count("/"))))
+        ).otherwise(F.array(field(year, 200), field(day, len(self._days))))
 
     def written(self, value: Column, numbers: Column) -> Column:
         leap_year = 1904 + 4 * (7 * numbers[0] + numbers[1])
-        day = F.split(F.lit(self.DAYS), ",")[numbers[1]]
+        day = F.split(F.lit(",".join(self._days)), ",")[numbers[1]]
         return F.when(
-            value.startswith(self.LEAP_DAY), F.format_string(f"{self.LEAP_DAY}/%d", leap_year)
-        ).otherwise(F.format_string("%s/%d", day, 1900 + numbers[0]))
+            value.startswith(self._leap_day), F.format_string(f"{self._leap_day}%d", leap_year)
+        ).otherwise(F.format_string("%s%d", day, 1900 + numbers[0]))
 
 
 _HEX = "[0-9A-Fa-f]"
@@ -244,32 +320,43 @@ _GROUP = f"(?::{_HEX}{{1,4}})"
 _MONTH = f"(?:{'|'.join(MONTHS)})"
 _SHORT_MONTH = f"(?:{'|'.join(name[:3] for name in MONTHS)})"
 
-# Where two patterns fit at one place, the earlier wins. What stays readable is the top-level
-# domain, a credential's label, the country of an account or phone, a card's first digit and the
-# first group of an IPv6 address.
+# A mailbox is written in letters with case or without, so that it does not take in the words that
+# adjoin it in a script without spaces.
+_CASED, _UNCASED = r"[\p{LC}\p{M}\d_.%+-]", r"[\p{Lo}\p{M}\d_.%+-]"
+_EMAIL = (
+    rf"(?:(?<!{_CASED}){_CASED}++|(?<!{_UNCASED}){_UNCASED}++(?<!\d))"
+    r"@[\p{L}\p{N}][\p{L}\p{M}\p{N}.-]*\.(?:\p{LC}{2,}+|[\p{Lo}\p{M}]{2,}+)"
+)
+_LABEL = r"""(?i:password|passwd|secret|token|(?:api|access|secret)[_-]?key)["']? ?[=:] ?"""
+# A secret reaches to its closing quote or a blank. After a colon or a blank, it has to be more
+# than a short number or a plain word, as these follow such labels in prose.
+_QUOTED = r""""(?:[^"\\\n]++|\\.)++"|'(?:[^'\\\n]++|\\.)++'"""
+_BARE = r"""(?:(?<==)(?!=)|(?=\S{6})(?!\p{L}++\p{P}*+(?!\S)))["']?[^\s"']++"""
+
+_CARD = r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}"
+# The first digit of the large card schemes, where it is not plainly inside another number.
+_USUAL_CARD_START = r"(?=[3-6])(?<!\d[-/.])(?<!\+[-. ()\d]{1,11})"
+_DATE_START = rf"\d++[/:]\w++[/:]|\d\d?[- ]{_SHORT_MONTH}[a-z]*[- ]\d{{4}}"
+
+# Where two patterns of a tier fit at one place, the earlier wins. What stays readable is the
+# top-level domain, a credential's label, the country of an account or phone, a card's first digit
+# and the first group of an IPv6 address.
 FORMATS = (
-    Characters(
-        "email",
-        r"[\w.%+À-ɏ-]{1,64}+@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-        secret=r"[0-9A-Za-z](?=.*\.)",
-    ),
-    Characters("credential", "AKIA[0-9A-Z]{16}", secret=r"(?<=.{4})\w"),
-    Characters(
+    Opaque("email", _EMAIL, tail=r"\.[^.]*", tier=UNVALIDATED),
+    Opaque(
         "credential",
-        r"(?i:password|passwd|secret|token|api[_-]?key)[\"']? ?[=:] ?[\"']?"
-        r"(?=\w{0,127}\d)\w{8,128}",
-        secret=r"[0-9A-Za-z](?=\w*$)",
+        f"AKIA[0-9A-Z]{{16}}|{_LABEL}(?:{_QUOTED}|{_BARE})",
+        head=f"AKIA|{_LABEL}",
+        tier=UNVALIDATED,
     ),
     Iban(
         "iban",
         r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){1,6} [0-9A-Z]{3}\d(?: \d{1,3})?)",
         secret=r"(?<=.{4})\w",
+        tier=CHECKED,
     ),
-    Card(
-        "card",
-        r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
-        secret=r"(?<=.)\d(?=.)",
-    ),
+    Card("card", f"{_USUAL_CARD_START}(?:{_CARD})", secret=r"(?<=.)\d(?=.)", tier=CHECKED),
+    Card("card", _CARD, secret=r"(?<=.)\d(?=.)", tier=CHECKED_UNUSUAL),
     SocialSecurityNumber("ssn", r"\d{3}-\d\d-\d{4}"),
     Characters(
         "phone",
@@ -277,7 +364,10 @@ FORMATS = (
         secret=r"(?<!\+)\d",
     ),
     InternationalPhone(
-        "phone", r"\+[2-9]\d{0,14}(?:[-. ]\d{1,8}){0,5}", secret=r"(?<=\d[-. ]?\d[-. ]?)\d"
+        "phone",
+        r"\+[2-9]\d{0,14}(?: ?\(\d{1,4}\) ?\d{1,10})?"
+        rf"(?:[-. ](?!{_DATE_START})\d{{1,12}}){{0,5}}",
+        secret=r"(?<=\d[-. ()]{0,2}\d[-. ()]{0,2})(?!(?<=\()\d\))\d",
     ),
     Ipv4("ip", r"\d{1,3}(?:\.\d{1,3}){3}"),
     HexadecimalAddress(
@@ -288,7 +378,10 @@ FORMATS = (
     HexadecimalAddress("mac", f"{_HEX}{{2}}(?::{_HEX}{{2}}){{5}}", secret=r"\w"),
     Date("date", r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     Date("date", r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
-    DayFirstDate("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}"),
+    BoundDate("date", r"(?:1[3-9]|[23]\d)/\d\d/\d{4}", "{day}/{month:02}/"),
+    BoundDate("date", r"(?:1[3-9]|[23]\d)/[1-9]/\d{4}", "{day}/{month}/"),
+    BoundDate("date", r"[1-9]/0[1-9]/\d{4}", "{month}/{day:02}/"),
+    BoundDate("date", r"0[1-9]/[1-9]/\d{4}", "{month:02}/{day}/"),
     Date("date", r"\d\d/\d\d/\d{4}", "MM/dd/yyyy"),
     Date("date", r"[1-9]\d?/[1-9]\d?/\d{4}", "M/d/yyyy"),
     Date("date", r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),

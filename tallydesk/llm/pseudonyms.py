@@ -12,51 +12,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.feistel import permute
-from tallydesk.llm.frames import let, packed, unpacked
-from tallydesk.llm.pii_formats import FORMATS, Format, weave
+from tallydesk.llm.frames import constant, let, packed, unpacked
+from tallydesk.llm.pii_formats import FORMATS, Format
+from tallydesk.llm.pii_scanner import with_segments
 
-# A value is no part of a longer word or decimal number, but a time may follow a date.
-_BEFORE = r"(?<![0-9A-Za-z])(?:(?<!\d\.)|(?!\d))"
-_AFTER = r"(?:(?![0-9A-Za-z]|(?<=\d)\.\d)|(?=T\d\d:))"
 
+def _substituted(segments: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
+    def substitute(segment: Column) -> Column:
+        value, number = segment["text"], segment["format"]
 
-def _substituted(text: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
-    """A struct of the new ``text`` and the ``kinds`` of the values in it."""
-    if not key:
-        raise ValueError("the key must not be empty")
-    any_value = f"{_BEFORE}(?:{'|'.join(each.pattern for each in formats)}){_AFTER}"
-
-    def substitute(value: Column) -> Column:
-        def in_format(number: Column) -> Column:
-            def chosen(part: Callable[[Format], Column | str]) -> Column:
-                return F.coalesce(*(F.when(number == n, part(x)) for n, x in enumerate(formats)))
-
-            permuted = permute(chosen(lambda each: each.fields(value)), key, inverse)
-            written = let(permuted, lambda numbers: chosen(lambda x: x.written(value, numbers)))
-            return F.struct(
-                F.when(number.isNull(), value).otherwise(written).alias("text"),
-                chosen(lambda each: each.kind).alias("kind"),
-            )
+        def chosen(part: Callable[[Format], Column]) -> Column:
+            return F.coalesce(*(F.when(number == n, part(x)) for n, x in enumerate(formats)))
 
-        fitting = (
-            F.when(value.rlike(f"^(?:{each.pattern})$"), F.when(each.is_valid(value), number))
-            for number, each in enumerate(formats)
-        )
-        return let(F.coalesce(*fitting), in_format)
+        permuted = permute(chosen(lambda each: each.fields(value)), key, inverse)
+        written = let(permuted, lambda numbers: chosen(lambda each: each.written(value, numbers)))
+        return F.when(number.isNull(), value).otherwise(written)
 
-    def put_back(values: Column) -> Column:
-        rewritten = F.when(F.size(values) > 0, weave(F.split(text, any_value), values["text"]))
-        return F.struct(rewritten.alias("text"), F.array_compact(values["kind"]).alias("kinds"))
+    return F.array_join(F.transform(segments, substitute), "")
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(any_value), 0), substitute)
-    # Every standard format has one of these, and most texts have none.
-    worth_searching = text.rlike("[0-9@]") | text.contains("AKIA") | (set(formats) != set(FORMATS))
-    return F.when(worth_searching, let(found, put_back))
 
-
-def _apply(docs: DataFrame, new: Column, kinds_column: str | None) -> DataFrame:
-    kinds = {kinds_column: F.coalesce("new.kinds", F.array())} if kinds_column else {}
-    return unpacked(packed(docs, new=new), text=F.coalesce("new.text", "row.text"), **kinds)
+def _apply(
+    docs: DataFrame, key: str, formats: Sequence[Format], inverse: bool, kinds_column: str | None
+) -> DataFrame:
+    if not key:
+        raise ValueError("the key must not be empty")
+    text, segments = F.col("row.text"), F.col("segments")
+    # Every standard format has one of these, and many texts have none.
+    has_sign = text.rlike("[0-9@=:]") | text.contains("AKIA")
+    searched = F.when(has_sign | (set(formats) != set(FORMATS)), text)
+    names = constant([each.kind for each in formats], "array<string>")
+    found = F.transform(F.array_compact(segments["format"]), lambda number: names[number])
+    kinds = {kinds_column: F.coalesce(found, F.array())} if kinds_column else {}
+    new_text = F.coalesce(_substituted(segments, key, formats, inverse), text)
+    return unpacked(with_segments(packed(docs), searched, formats), text=new_text, **kinds)
 
 
 def pseudonymize(
@@ -70,16 +58,19 @@ def pseudonymize(
     What only looks like a value, such as a card number with a wrong check digit, stays. So do null
     and empty texts, with no kinds. Rows are independent and keep their other columns, except one
     named ``kinds_column``. Like any permutation, this maps about one value per format to itself.
+    Texts, addresses and credentials may have any length, and an empty table gives no rows.
 
     Whoever has the key, or Spark's plans and event logs with the digest of it, can undo this.
     """
-    return _apply(docs, _substituted(F.col("text"), key, formats, inverse=False), kinds_column)
+    return _apply(docs, key, formats, inverse=False, kinds_column=kinds_column)
 
 
 def reidentify(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Restore the ``text`` that ``pseudonymize`` was given, from the same key and formats.
 
     Some dates, such as 11/23/1950 and 2 May 1971, fit a short and a long layout. A pseudonym of
-    that kind is restored to the right day in the long one.
+    that kind is restored to the right day in the long one. A spaced card number that directly
+    adjoins other groups of four digits is restored unless its pseudonym happens to form another
+    valid number with them that is found first.
     """
-    return _apply(docs, _substituted(F.col("text"), key, formats, inverse=True), None)
+    return _apply(docs, key, formats, inverse=True, kinds_column=None)
