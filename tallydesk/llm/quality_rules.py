@@ -2,13 +2,12 @@
 
 What counts as too many symbols differs between a novel and a forum on programming. Instead of
 fixed cutoffs, each ratio is sketched per language and source over all documents, and a document
-fails when it lies far outside the quartiles of its own group.
+fails when it lies far beyond the tail quantiles of its own group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,24 +31,29 @@ RATIOS = {
     "dup_lines": ("n_dup_lines", "n_lines"),
     "repeat_words": ("n_repeat_words", "n_words"),
 }
-# Most clean texts have no symbol and no repeat at all, so their quartiles coincide.
-MIN_SPREADS = {"word_length": 0.6, "symbols": 0.03, "dup_lines": 0.12, "repeat_words": 0.1}
+# Too few symbols or repeats are no fault, but words can be too short as well as too long.
+TWO_SIDED = ("word_length",)
+# What a single occurrence adds to a count, where that is not 1.
+OCCURRENCES = {"n_repeat_words": 2 * REPEAT_WORDS}
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The two base rules, and how thresholds are derived from a group's quartiles.
+    """The two base rules, and how thresholds are derived from a group's sketches.
 
-    A threshold lies ``reach`` interquartile ranges beyond a quartile, the range counting as at
-    least the ratio's entry in ``min_spreads``. A group with fewer than ``min_documents`` borrows
-    the merged sketches of its language, or failing that those of the corpus.
+    A group's *edge* is the harmonic mean of the quantiles that cut off its ``tails``. It moves with
+    each of them, but junk that fills only the outer ones cannot drag it along. A threshold lies
+    beyond the edge by ``reach`` times the edge's distance from the median.
+
+    Each group is blended with its language, and each language with the corpus, as if it had
+    ``prior_documents`` more documents of theirs. The larger it is, the less that matters.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
+    tails: tuple[float, ...] = (0.15, 0.1, 0.05, 0.01)
     reach: float = 3.0
-    min_spreads: Mapping[str, float] = field(default_factory=MIN_SPREADS.copy)
-    min_documents: int = 100
+    prior_documents: float = 100
 
 
 def _line_counts(texts: Texts, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -105,44 +109,57 @@ def _ratios() -> dict[str, Column]:
     return {name: F.try_divide(counts[part], counts[of]) for name, (part, of) in RATIOS.items()}
 
 
+def _sketched_ratios(rules: QualityRules) -> list[Column]:
+    """The ratios with one occurrence added, which gives a scale to those that are mostly zero.
+
+    In a text of a few words that occurrence would outweigh all else, so it is spread over the
+    length at which a text begins to count.
+    """
+    counts = F.col("counts")
+    added = F.least(counts["n_words"] / max(rules.min_words, 1), F.lit(1))
+    return [
+        F.try_divide(counts[part] + added * OCCURRENCES.get(part, 1), counts[of]).alias(name)
+        for name, (part, of) in RATIOS.items()
+    ]
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     # Structs are equal even where a field is null, so unknown languages and sources join too.
     return packed(docs, origin=F.struct("lang", "source"), counts=text_counts("text"))
 
 
+def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    """The ``low`` and ``high`` limit of every ``ratio``, ``lang`` and ``source``."""
+    keys = ["ratio", "lang", "source"]
+    ratios = measured.select("origin.*", *_sketched_ratios(rules))
+    values = ratios.unpivot(keys[1:], list(RATIOS), "ratio", "value")
+    groups = materialize(quantiles.sketch(values, keys, "value"))
+    corpus, languages = (quantiles.merge(groups, keys[:depth]) for depth in (1, 2))
+    languages = quantiles.blend(languages, corpus, rules.prior_documents)
+    blended = quantiles.blend(groups, languages, rules.prior_documents)
+
+    lower = {f"lower_{n}": tail for n, tail in enumerate(rules.tails)}
+    upper = {f"upper_{n}": 1 - tail for n, tail in enumerate(rules.tails)}
+
+    def limit(levels: dict[str, float]) -> Column:
+        edge = len(levels) / sum(1 / F.col(name) for name in levels)
+        return edge + rules.reach * (edge - F.col("median"))
+
+    # Limits give way by the sketches' error and the added occurrence, so that a value which all
+    # documents share passes.
+    low = F.when(F.col("ratio").isin(*TWO_SIDED), limit(lower)).otherwise(0.0)
+    return quantiles.quantiles(blended, keys, median=0.5, **lower, **upper).select(
+        *keys,
+        (low / (1 + quantiles.RELATIVE_ERROR) - 1 / max(rules.min_words, 1)).alias("low"),
+        (limit(upper) / (1 - quantiles.RELATIVE_ERROR)).alias("high"),
+    )
+
+
 def _thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
     """One row per ``origin`` with the ``limits`` of every ratio."""
-    ratios = measured.select("origin.*", *(ratio.alias(name) for name, ratio in _ratios().items()))
-    values = ratios.unpivot(["lang", "source"], list(RATIOS), "ratio", "value")
-    sketches = materialize(quantiles.sketch(values, ["ratio", "lang", "source"], "value"))
-
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantiles.quantiles(sketches, keys, lower=0.25, upper=0.75)
-        return found.select(
-            F.struct(*keys).alias(f"{name}_key"), F.struct("count", "lower", "upper").alias(name)
-        )
-
-    chosen = F.coalesce(
-        F.when(F.col("own.count") >= rules.min_documents, F.col("own")),
-        F.when(F.col("language.count") >= rules.min_documents, F.col("language")),
-        "corpus",
-    )
-    least = F.create_map(*(F.lit(item) for pair in rules.min_spreads.items() for item in pair))
-    margin = rules.reach * F.greatest(chosen["upper"] - chosen["lower"], least[F.col("ratio")])
-    limits = F.struct(
-        (chosen["lower"] - margin).alias("low"), (chosen["upper"] + margin).alias("high")
-    )
-    return materialize(
-        quartiles("own", "ratio", "lang", "source")
-        .select("own_key.*", "own")
-        .join(
-            quartiles("language", "ratio", "lang"),
-            F.struct("ratio", "lang") == F.col("language_key"),
-        )
-        .join(quartiles("corpus", "ratio"), F.struct("ratio") == F.col("corpus_key"))
-        .groupBy(F.struct("lang", "source").alias("origin"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("ratio", limits))).alias("limits"))
-    )
+    by_ratio = F.map_from_entries(F.collect_list(F.struct("ratio", F.struct("low", "high"))))
+    origins = _limits(measured, rules).groupBy(F.struct("lang", "source").alias("origin"))
+    return materialize(origins.agg(by_ratio.alias("limits")))
 
 
 def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
@@ -162,12 +179,18 @@ def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
+def adaptive_limits(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The ``low`` and ``high`` limit per ``ratio``, ``lang`` and ``source``, for inspection."""
+    return _limits(_measured(docs), rules)
+
+
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept`` and the outlying ratios.
 
     Null and empty texts have no words and fail the base rules. A null ``lang`` or ``source`` is a
     value like any other. Rows are judged one by one, so repeated rows and null ids stay as they
-    are. A value on a threshold passes. Other columns are ignored.
+    are. A value on a threshold passes. Texts of any length are measured whole. Other columns are
+    ignored, and an empty table gives no rows.
     """
     measured = materialize(_measured(docs).select("row.doc_id", "origin", "counts"))
     *base, n_lines = (f"counts.{name}" for name in COUNTS)

@@ -29,6 +29,23 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def blend(sketches: DataFrame, parents: DataFrame, weight: float) -> DataFrame:
+    """Add to each sketch that of its parent, scaled to ``weight`` values.
+
+    A parent is keyed by some of its children's keys. A sketch of ``n`` values then decides a share
+    of ``n / (n + weight)`` of its own quantiles. Counts become decimals, whose sums stay exact.
+    """
+    keys, shared = (rows.drop("bucket", "count").columns for rows in (sketches, parents))
+    share = F.col("count").cast("double") / F.sum("count").over(Window.partitionBy(*shared))
+    lent = parents.select(
+        F.struct(*shared).alias("parent"),
+        "bucket",
+        (weight * share).cast("decimal(20,9)").alias("count"),
+    )
+    borrowed = sketches.select(*keys).distinct().join(lent, F.struct(*shared) == F.col("parent"))
+    return sketches.unionByName(borrowed.drop("parent"))
+
+
 def quantiles(sketches: DataFrame, keys: Sequence[str], **levels: float) -> DataFrame:
     """The ``count`` of values and the named quantiles of the merged sketches of each key."""
     group = Window.partitionBy(*keys)

@@ -3,11 +3,12 @@
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallydesk.llm import quantiles
-from tallydesk.llm.quality_rules import drop_low_quality, judge_documents
+from tallydesk.llm.quality_rules import adaptive_limits, drop_low_quality, judge_documents
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, words
 from tests.llm.plans import assert_no_shuffle
@@ -34,7 +35,7 @@ def test_counts_and_base_rules_follow_their_definitions(spark):
 
 
 def test_a_text_is_judged_against_its_own_language_and_source(spark):
-    rows = [(n, prose(n, 90), "en", "novels") for n in range(-300, 600)]
+    rows = [(n, prose(n, 90), "en", "novels") for n in range(-1200, 600)]
     rows += [(600 + n, marked_up(n), "en", "markup") for n in range(110)]
     rows += [(800 + n, marked_up(n), None, None) for n in range(110)]
     probes = [("en", "novels"), ("en", "markup"), ("en", "rare"), (None, "rare"), ("xx", "rare")]
@@ -45,6 +46,45 @@ def test_a_text_is_judged_against_its_own_language_and_source(spark):
     assert judged[-1].outliers == "symbols"
 
 
+def with_symbols(seed: int, symbols: int) -> str:
+    return " ".join(f"{seed:04}{at:02}{'#' if at < symbols else 'x'}" for at in range(100))
+
+
+def symbol_limits(spark, rows) -> dict:
+    limits = adaptive_limits(table(spark, rows, SCHEMA)).where("ratio = 'symbols'")
+    return {(row.lang, row.source): row.high for row in limits.collect()}
+
+
+def test_limits_follow_the_tail_and_grow_with_a_group_without_a_step(spark):
+    rows = [(n, with_symbols(n, 0), "en", "flat") for n in range(3000)]
+    rows += [(n, with_symbols(n, 20 * (n % 5 == 0)), "en", "tailed") for n in range(1000)]
+    for size in (10, 99, 101):
+        rows += [(n, with_symbols(n, 30 * n // size), "en", str(size)) for n in range(size)]
+    high = {source: limit for (_, source), limit in symbol_limits(spark, rows).items()}
+    assert high["flat"] < 0.05 and high["tailed"] > 0.2
+    assert high["flat"] < high["10"] < high["99"] == pytest.approx(high["101"], rel=0.05)
+
+
+def test_verdicts_equal_those_from_exact_quantiles(spark):
+    draw = np.random.default_rng(1)
+    lang, source = draw.choice(2, 1500, p=[0.9, 0.1]), draw.choice(3, 1500, p=[0.7, 0.28, 0.02])
+    symbols = np.minimum(draw.pareto(1.2, 1500) * (1 + source + lang) / 3, 100).astype(int)
+    rows = [(n, with_symbols(n, symbols[n]), str(lang[n]), str(source[n])) for n in range(1500)]
+    judged = judge_documents(table(spark, rows, SCHEMA)).orderBy("doc_id").collect()
+    kept = np.array([row.kept for row in judged])
+    for own_lang, own_source in set(zip(lang, source, strict=True)):
+        own = (lang == own_lang) & (source == own_source)
+        language = (lang == own_lang) + 100 / len(rows)
+        weights = own + 100 * language / language.sum()
+        levels = [0.5, 0.85, 0.9, 0.95, 0.99]
+        median, *tails = np.quantile(symbols + 1, levels, weights=weights, method="inverted_cdf")
+        edge = len(tails) / sum(1 / tail for tail in tails)
+        limit = edge + 3 * (edge - median)
+        assert kept[own & (symbols < 0.95 * limit)].all()
+        assert not kept[own & (symbols > 1.05 * limit)].any()
+    assert 10 < (~kept).sum() < 100
+
+
 def test_filter_keeps_rows_and_columns_as_they_are(spark):
     clean = [(n, prose(n, 80), "en", None) for n in range(9)]
     clean += [clean[0], (None, prose(9, 80), None, None)]
