@@ -138,7 +138,7 @@ class Table:
         self._publish(rows, self._folders(None), notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Any], **notes: Any) -> None:
-        """Put ``rows`` in place of ``partitions``; one that gets no rows is left empty."""
+        """Empty ``partitions`` and add ``rows``, to these or to any others, in one step."""
         self._publish(rows, self._folders(partitions), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.config import ONE_HOUR
-from tallydesk.functions.clock import floor_time, shifted
+from tallydesk.functions.clock import floor_time, local_week, shifted
 from tallydesk.functions.measures import present
 from tallydesk.operators.contacts import in_queues, name_queues
 from tallydesk.operators.spans import bucket_spans, merge_spans
+from tallydesk.sources.scratch import cached
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import Batch, LiveJob
-from tallydesk.streaming.state import ChangeLog, add_counts, with_week
+from tallydesk.streaming.state import add_counts, is_applied, with_week
 
 _QUARTER = ONE_HOUR / 4
+_SESSION_ENDS = {"span_start": "first_queued", "span_end": "last_queued"}
 
 
 def _queued(batch: Batch) -> DataFrame:
@@ -56,22 +58,36 @@ class AgentSessions(LiveJob):
 
     Only the sessions within one gap of a new contact of their agent are merged again, as
     intervals. So a late contact can join two sessions without any older contact being read.
-    Sessions are filed under the week in which they end.
+
+    The table holds current sessions only. They are filed on a ``shelf`` for the week in which they
+    end and one of ``agent_groups``, which must stay the same for a warehouse. A batch rewrites the
+    shelves on which it supersedes a session, and appends to the others.
     """
 
     feeds = deduplicated = ("contacts",)
 
-    def __init__(self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30)) -> None:
+    def __init__(
+        self, warehouse: Warehouse, gap: timedelta = timedelta(minutes=30), agent_groups: int = 8
+    ) -> None:
         super().__init__(warehouse)
-        self.gap = gap
-        table = warehouse.table("agent_sessions", partition_by="week", sort_by=["span_end"])
-        self.sessions = ChangeLog(table)
+        self.gap, self.agent_groups = gap, agent_groups
+        self.sessions = warehouse.table(
+            "agent_sessions", partition_by="shelf", sort_by=["last_queued"]
+        )
         self.appended = [self.sessions]
 
+    def _first_shelf(self, time: Column | str) -> Column:
+        return F.floor(F.unix_date(local_week(time, "UTC")) / 7) * self.agent_groups
+
+    def _shelved(self, spans: DataFrame) -> DataFrame:
+        group = F.pmod(F.xxhash64("agent_id"), self.agent_groups)
+        shelved = spans.withColumn("shelf", self._first_shelf("span_end") + group)
+        return shelved.withColumnsRenamed(_SESSION_ENDS)
+
     def _within_reach(self, added: DataFrame) -> DataFrame:
-        earliest = added.agg(shifted(F.min("span_start"), -self.gap).alias("reach"))
-        reach, week = with_week(earliest, "reach").select(F.unix_micros("reach"), "week").first()
-        weeks = [one for one in self.sessions.table.partitions if one >= str(week or date.max)]
+        earliest = shifted(F.min("span_start"), -self.gap)
+        reach, first = added.agg(F.unix_micros(earliest), self._first_shelf(earliest)).first()
+        shelves = [x for x in self.sessions.partitions if reach is not None and int(x) >= first]
         around = added.select(
             F.col("agent_id").alias("agent"),
             shifted("span_start", -self.gap).alias("since"),
@@ -79,28 +95,30 @@ class AgentSessions(LiveJob):
         )
         touches = [
             F.col("agent_id") == F.col("agent"),
-            F.col("span_end") >= F.col("since"),
-            F.col("span_start") <= F.col("until"),
+            F.col("last_queued") >= F.col("since"),
+            F.col("first_queued") <= F.col("until"),
         ]
-        recent = F.col("span_end") >= F.timestamp_micros(F.lit(reach))
-        return self.sessions.read(
-            weeks,
-            like=with_week(added, "span_end"),
-            pick=lambda stored: stored.where(recent).join(around, touches, "left_semi"),
-        )
+        recent = F.col("last_queued") >= F.timestamp_micros(F.lit(reach))
+        stored = self.sessions.read(shelves, like=self._shelved(added))
+        return stored.where(recent).join(around, touches, "left_semi")
 
     def apply(self, batch: Batch, batch_id: int) -> None:
+        if is_applied(self.sessions, batch_id):
+            return
         answered = _queued(batch).where(present("agent_id"))
         agent, size = ["agent_id"], F.count("*").alias("contacts")
         added = bucket_spans(answered, agent, "queued_at", self.gap, size)
-        old = self._within_reach(added)
-        spans = old.drop("week").unionByName(added)
-        merged = merge_spans(spans, agent, self.gap, F.sum("contacts").alias("contacts"))
-        self.sessions.exchange(old, with_week(merged, "span_end"), batch_id)
+        with cached(self._within_reach(added)) as old:
+            spans = added.union(old.drop("shelf"))
+            merged = merge_spans(spans, agent, self.gap, F.sum("contacts").alias("contacts"))
+            rows = self._shelved(merged)
+            if touched := self.sessions.partitions_of(old):
+                stored = self.sessions.read(touched)
+                rows = rows.unionByName(stored.join(old, [*agent, "first_queued"], "left_anti"))
+            self.sessions.replace_partitions(rows, touched, batch_id=batch_id)
 
     def result(self) -> DataFrame:
-        names = {"span_start": "first_queued", "span_end": "last_queued"}
-        return self.sessions.read().drop("week").withColumnsRenamed(names)
+        return self.sessions.read().drop("shelf")
 
 
 def _with_adjacent(weeks: list[date]) -> list[date]:

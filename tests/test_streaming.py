@@ -104,16 +104,16 @@ def test_a_late_contact_joins_two_sessions_across_a_week_boundary(warehouse, del
     assert_same_rows(joined, [("a1", at("2023-08-20 19:40"), at("2023-08-20 20:40"), 3)])
 
 
-def test_a_late_contact_rewrites_only_the_sessions_next_to_it(warehouse, deliver):
+def test_a_late_contact_rewrites_one_shelf_and_leaves_no_superseded_session(warehouse, deliver):
     job = contacts.AgentSessions(warehouse)
     hours = [at("2023-08-21 00:00") + timedelta(hours=n) for n in range(500)]
-    deliver(job, contacts=[(n, "q1", f"a{n % 2}", time, time) for n, time in enumerate(hours)])
-    assert deliver(job, contacts=[call(999, "2023-08-21 01:30")]).count() == 500
-    written = job.sessions.changes(1).select("agent_id", "contacts", "sign")
-    assert_same_rows(written, [("a1", 1, -1), ("a1", 2, 1)])
-    assert job.sessions.table.read().count() == 502
-    job.compact()
-    assert warehouse.spark.read.parquet(job.sessions.table.path).count() == 500
+    deliver(job, contacts=[(n, "q1", f"a{n % 20}", time, time) for n, time in enumerate(hours)])
+    before = set(Path(job.sessions.path).rglob("*.parquet"))
+    result = rows_of(deliver(job, contacts=[call(999, "2023-08-21 01:30")]))
+    (written,) = set(Path(job.sessions.path).rglob("*.parquet")) - before
+    plain = warehouse.spark.read.parquet
+    assert len(result) == 500 and plain(str(written)).count() < 60
+    assert_same_rows(plain(job.sessions.path).drop("shelf"), result)
 
 
 def test_a_batch_writes_only_the_tickets_that_it_changes(spark, warehouse, deliver):
