@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from zoneinfo import ZoneInfo
 
-# The support desk's reporting rules: its clock and tracker project, the status that counts as
-# closed, the intake channels, the queues that carry no phone work and the close-rate bands.
+# The support desk's reporting rules: its clock and tracker project, the statuses that count as
+# closed and as waiting, the intake channels, the queues that carry no phone work and the
+# close-rate bands.
 ZONE = "America/New_York"
 PROJECT = "10000"
 RESOLVED_STATUS = "Resolved"
+WAITING_STATUS = "Waiting for Customer"
 WRITTEN_CHANNELS = ("Email", "Portal", "Live Chat")
 PHONE_CHANNEL = "Phone"
 KNOWN_CHANNELS = (*WRITTEN_CHANNELS, PHONE_CHANNEL)

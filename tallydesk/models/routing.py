@@ -40,17 +40,19 @@ def fit_shortlists(tickets: DataFrame, choices: int = 3) -> DataFrame:
     return best.groupBy("context").agg(in_order["assignee"].alias("shortlist"))
 
 
-def suggest_assignees(shortlists: DataFrame, tickets: DataFrame, choices: int = 3) -> DataFrame:
-    """Each ticket once per ``suggested`` assignee, with ``choice_no`` 1 for the best.
-
-    The narrowest context is asked first, and wider ones fill the places that it leaves.
-    """
+def with_shortlist(shortlists: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Add each ticket's ``shortlist``: that of its narrowest context, and then the wider ones."""
     matched, lists = tickets, []
     for level in range(len(CONTEXTS)):
         name = f"_shortlist_{level}"
         known = shortlists.withColumnRenamed("shortlist", name)
         matched = matched.withColumn("context", _context(level)).join(known, "context", "left")
         lists.append(F.coalesce(name, F.array()))
-    ranked = F.slice(F.array_distinct(F.concat(*lists)), 1, choices)
-    listed = matched.select(*tickets.columns, F.posexplode(ranked).alias("choice_no", "suggested"))
+    return matched.select(*tickets.columns, F.array_distinct(F.concat(*lists)).alias("shortlist"))
+
+
+def suggest_assignees(shortlists: DataFrame, tickets: DataFrame, choices: int = 3) -> DataFrame:
+    """Each ticket once per ``suggested`` assignee, with ``choice_no`` 1 for the best."""
+    ranked = F.posexplode(F.slice("shortlist", 1, choices)).alias("choice_no", "suggested")
+    listed = with_shortlist(shortlists, tickets).select(*tickets.columns, ranked)
     return listed.withColumn("choice_no", F.col("choice_no") + 1)

@@ -6,16 +6,19 @@ Each feed row is a whole version of a ticket. Rows arrive late, twice and out of
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallydesk.config import DEFAULT_RULES, ZONE, DayRange, ReportRules
+from tallydesk.config import DEFAULT_RULES, WAITING_STATUS, ZONE, DayRange, ReportRules
 from tallydesk.functions.clock import (
     MICROS_PER_HOUR,
     elapsed_micros,
     local_day,
     local_week,
     mean_hours,
+    micros,
 )
 from tallydesk.functions.measures import is_resolved, present
 from tallydesk.operators.backlog import open_at_day_end
@@ -220,3 +223,43 @@ def handoff_ranks(updates: DataFrame, iterations: int = 20, damping: float = 0.8
     return ranks.withColumnsRenamed(
         {"node": "assignee", "weight_in": "handed_in", "weight_out": "handed_out"}
     )
+
+
+def service_clocks(updates: DataFrame, as_of: datetime, target: timedelta) -> DataFrame:
+    """Each ticket's service clock at ``as_of``, and when and with whom it passed ``target``.
+
+    The clock is ``stopped`` while a ticket has a resolution time or the closed status, ``paused``
+    while the customer is awaited, and otherwise ``running``. Reopening resets nothing. A clock that
+    stops right on the target has not passed it.
+    """
+    state, lasted, overrun = F.col("state"), F.col("lasted"), F.col("ran") - micros(target)
+
+    def time_in(name: str) -> Column:
+        return F.when(state == name, lasted).otherwise(0)
+
+    def read_clocks(versions: DataFrame, ordering: Ordering) -> DataFrame:
+        end = F.coalesce("next_updated", F.lit(as_of))
+        followed = ordering.neighbours(versions, after={"next_updated": "updated"})
+        timed = followed.withColumn("lasted", elapsed_micros("updated", end))
+        breaches = (overrun > 0) & (overrun <= time_in("running"))
+        return (
+            ordering.running(timed, F.sum, ran=time_in("running"))
+            .groupBy("ticket_key")
+            .agg(
+                F.max(F.when(~present("next_updated"), state)).alias("state"),
+                (F.sum(time_in("running")) / MICROS_PER_HOUR).alias("running_hours"),
+                (F.sum(time_in("paused")) / MICROS_PER_HOUR).alias("paused_hours"),
+                F.timestamp_micros(F.max(F.when(breaches, F.unix_micros(end) - overrun))).alias(
+                    "breached_at"
+                ),
+                F.max(F.when(breaches, F.col("assignee"))).alias("breached_with"),
+            )
+        )
+
+    clock_state = (
+        F.when(present("resolved") | is_resolved(), "stopped")
+        .when(F.col("status_snapshot") == WAITING_STATUS, "paused")
+        .otherwise("running")
+    )
+    known = updates.where(F.col("updated") < F.lit(as_of))
+    return _along_versions(known, read_clocks, "assignee", clock_state.alias("state"))

@@ -104,8 +104,13 @@ class CurrentTickets(ChangeLog):
     Files are sorted by ``order``, so that a search for a short stretch of time skips most of them.
     """
 
-    def __init__(self, warehouse: Warehouse, order: Sequence[str] = VERSION_ORDER) -> None:
-        super().__init__(warehouse.table("current_tickets", partition_by=KEY_BLOCK, sort_by=order))
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        order: Sequence[str] = VERSION_ORDER,
+        name: str = "current_tickets",
+    ) -> None:
+        super().__init__(warehouse.table(name, partition_by=KEY_BLOCK, sort_by=order))
         self._order = order
 
     def start_with(self, tickets: DataFrame) -> None:
