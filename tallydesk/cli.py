@@ -11,18 +11,23 @@ from zoneinfo import ZoneInfo, available_timezones
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules
-from tallydesk.jobs import loads
+from tallydesk.config import DEFAULT_RULES, DayRange, ReportRules, midnight
+from tallydesk.jobs import loads, upkeep
+from tallydesk.jobs.archive import archive_pages
 from tallydesk.jobs.backfill import DAYS_PER_STEP, backfill
 from tallydesk.jobs.daily import run_daily_reports
+from tallydesk.jobs.erasure import UnsafeFolderError, erase_customers
 from tallydesk.jobs.intake import IncrementalIntake, Intake, UnusablePagesError
 from tallydesk.models import outcomes
+from tallydesk.models.outcomes import IntakeModel
+from tallydesk.models.triage import TriageModels
+from tallydesk.operators.history import service_clocks
 from tallydesk.plans import catalog
 from tallydesk.session import build_session
 from tallydesk.sources.formats import FORMATS
 from tallydesk.sources.inputs import has_input, read_input, stream_input
 from tallydesk.sources.tables import Table, Warehouse
-from tallydesk.streaming import contacts, day_close, tickets, volume
+from tallydesk.streaming import contacts, day_close, tickets, triage, volume
 from tallydesk.streaming.job import LiveJob
 
 
@@ -109,6 +114,11 @@ LIVE_JOBS: dict[str, Callable[[Run], LiveJob]] = {
     ),
     "unresolved_by_channel": lambda run: tickets.UnresolvedBoard(run.warehouse),
     "stale_ticket_alerts": lambda run: tickets.StaleTicketAlerts(run.warehouse),
+    "intake_triage": lambda run: triage.IntakeTriage(
+        run.warehouse,
+        TriageModels.load(run.required("model_dir"), run.args.zone),
+        midnight(run.required("first_day"), run.args.zone),
+    ),
     "hourly_contacts": lambda run: contacts.HourlyContacts(run.warehouse, run.stored("queues")),
     "agent_sessions": lambda run: contacts.AgentSessions(run.warehouse),
     "queue_surges": lambda run: contacts.QueueSurges(run.warehouse, run.stored("queues")),
@@ -120,12 +130,19 @@ LIVE_JOBS: dict[str, Callable[[Run], LiveJob]] = {
     ),
 }
 
-# How each model is fitted and applied.
+# Each model's class, and how it is fitted and applied.
 MODELS = {
-    "resolution_time": (outcomes.fit_resolution_time, outcomes.predict_resolution_time),
-    "overnight_risk": (outcomes.fit_overnight_risk, outcomes.predict_overnight_risk),
+    "resolution_time": (
+        IntakeModel,
+        outcomes.fit_resolution_time,
+        outcomes.predict_resolution_time,
+    ),
+    "overnight_risk": (IntakeModel, outcomes.fit_overnight_risk, outcomes.predict_overnight_risk),
+    "triage": (TriageModels, TriageModels.fit, TriageModels.score),
 }
 
+REFUSALS = (UsageError, UnusablePagesError, UnsafeFolderError, BlockingIOError, AnalysisException)
+
 
 def _daily(run: Run) -> None:
     """Publish yesterday's reports and the backlog ledger from landed pages."""
@@ -166,18 +183,59 @@ def _live(run: Run) -> None:
 
 def _train(run: Run) -> None:
     """Fit an intake model to the stored tickets and save it."""
-    fit, _ = MODELS[run.args.model]
+    _, fit, _ = MODELS[run.args.model]
     fit(run.stored("tickets"), run.args.zone).save(run.args.model_dir)
 
 
 def _score(run: Run) -> None:
     """Publish a saved model's prediction for every ticket of a data folder."""
     args, tickets_to_score = run.args, run.stored("tickets")
-    _, predict = MODELS[args.model]
-    model = outcomes.IntakeModel.load(args.model_dir, args.zone)
+    kind, _, predict = MODELS[args.model]
+    model = kind.load(args.model_dir, args.zone)
     run.warehouse.publish(args.model, predict(model, tickets_to_score))
 
 
+def _merge_names(run: Run) -> None:
+    """Publish the spellings of each assignee and customer, and the tickets under one of them."""
+    upkeep.merge_name_spellings(run.warehouse, run.stored("tickets"))
+
+
+def _reconcile(run: Run) -> None:
+    """Publish where the reported phone figures disagree with the raw contacts."""
+    stored = map(run.stored, ("contacts", "contact_metrics", "queues"))
+    upkeep.reconcile_phone_sources(run.warehouse, *stored, run.args.zone)
+
+
+def _service_clocks(run: Run) -> None:
+    """Publish each ticket's service clock, and when and with whom it passed the target."""
+    as_of, target = midnight(run.args.as_of, run.args.zone), timedelta(hours=run.args.target_hours)
+    clocks = service_clocks(run.stored("ticket_updates"), as_of, target)
+    run.warehouse.publish("service_clocks", clocks)
+
+
+def _forecast(run: Run) -> None:
+    """Publish a forecast of each project's backlog."""
+    ahead = run.args.cut, run.args.days, run.args.zone
+    upkeep.publish_backlog_forecast(run.warehouse, run.stored("tickets"), *ahead)
+
+
+def _dispatch(run: Run) -> None:
+    """Publish a balanced plan for the open tickets that nobody owns."""
+    upkeep.publish_dispatch_plan(run.warehouse, run.stored("tickets"))
+
+
+def _archive(run: Run) -> None:
+    """Publish the landed pages that reports still read, and archive the others."""
+    pages = archive_pages(run.warehouse, run.args.data, run.args.format)
+    pages.groupBy("source", "outcome").count().orderBy("source", "outcome").show()
+
+
+def _erase(run: Run) -> None:
+    """Publish copies of the tickets, their changes and the issue pages without some customers."""
+    account = erase_customers(run.warehouse, run.args.data, run.args.customers, run.args.format)
+    account.groupBy("source").sum().orderBy("source").show()
+
+
 def _query(run: Run) -> None:
     """Run a named query, and print the start of its result or publish all of it."""
     args = run.args
@@ -220,10 +278,15 @@ def _input_options() -> ArgumentParser:
     return options
 
 
-def _job_options() -> ArgumentParser:
+def _output_options() -> ArgumentParser:
     options = _input_options()
+    options.add_argument("--out", required=True, help="warehouse folder to publish in")
+    return options
+
+
+def _job_options() -> ArgumentParser:
+    options = _output_options()
     add = options.add_argument
-    add("--out", required=True, help="warehouse folder to publish in")
     add("--project", default=DEFAULT_RULES.project, help="project to report on (%(default)s)")
     add("--excluded-queues", nargs="*", default=DEFAULT_RULES.excluded_queues, metavar="NAME")
     return options
@@ -272,14 +335,27 @@ def build_parser() -> ArgumentParser:
     add("--inbox", required=True, help="folder with a subfolder <feed>.<format> for each feed")
     add("--every", help='keep running at an interval such as "1 minute", not just catch up')
     add("--files-per-batch", type=int, help="most new files per feed and batch")
-    add("--first-day", **day, help="for backlog_ledger and day_close")
+    add("--first-day", **day, help="for backlog_ledger, day_close and intake_triage")
+    add("--model-dir", help="for intake_triage: folder of the saved triage models")
     add("--last-day", **day, help="for backlog_ledger")
     add("--grace-hours", type=float, default=0, help="for day_close: wait this long for late rows")
     add("--compact", action="store_true", help="after catching up, leave no superseded row")
 
     command("train", _train, _input_options(), _model_options())
-    add = command("score", _score, _input_options(), _model_options())
-    add("--out", required=True, help="warehouse folder to publish in")
+    command("score", _score, _output_options(), _model_options())
+
+    command("merge-names", _merge_names, _output_options())
+    command("reconcile", _reconcile, _output_options())
+    command("dispatch", _dispatch, _output_options())
+    command("archive", _archive, _output_options())
+    add = command("erase", _erase, _output_options())
+    add("--customers", required=True, nargs="+", metavar="NAME")
+    add = command("service-clocks", _service_clocks, _output_options())
+    add("--as-of", required=True, **day, help="read the clocks at the start of this day")
+    add("--target-hours", type=float, default=24, help="of running time (%(default)s)")
+    add = command("forecast", _forecast, _output_options())
+    add("--cut", required=True, **day, help="first day to forecast")
+    add("--days", type=int, default=21, help="how many days (%(default)s)")
 
     add = command("query", _query)
     add("name", choices=catalog(), metavar="name", help="see the list command")
@@ -301,7 +377,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.action(Run(args))
-    except (UsageError, UnusablePagesError, BlockingIOError, AnalysisException) as error:
+    except REFUSALS as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
         print(f"tallydesk: {error}", file=sys.stderr)

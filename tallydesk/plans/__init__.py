@@ -24,6 +24,7 @@ from tallydesk.plans import (
     predictions,
     reports,
     tickets,
+    upkeep,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -40,6 +41,7 @@ TOPICS = (
     live,
     estimates,
     predictions,
+    upkeep,
 )
 
 

@@ -51,3 +51,9 @@ def agent_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def handoff_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the assignees with whom handed-on tickets tend to end up."""
     return history.handoff_ranks(read_input(spark, data_dir, "ticket_updates"))
+
+
+def service_clock_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find when and with whom each ticket passed its target, not counting waits for customers."""
+    updates = read_input(spark, data_dir, "ticket_updates")
+    return history.service_clocks(updates, schedule.AS_OF, schedule.SERVICE_TARGET)

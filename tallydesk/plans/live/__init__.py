@@ -7,10 +7,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallydesk.models.triage import TriageModels
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
+from tallydesk.sources.scratch import scratch_folder
 from tallydesk.sources.tables import Warehouse
-from tallydesk.streaming import contacts, day_close, tickets, volume
+from tallydesk.streaming import contacts, day_close, tickets, triage, volume
 from tallydesk.streaming.job import LiveJob
 from tallydesk.streaming.replay import replay
 
@@ -45,6 +47,16 @@ def stream_stale_ticket_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, tickets.StaleTicketAlerts)
 
 
+def stream_intake_triage(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """Score each new ticket once as it arrives, from saved models, for the dispatchers."""
+    path = model_dir or scratch_folder(spark, "model")
+    TriageModels.fit(read_input(spark, data_dir, "tickets"), cut=schedule.MODEL_CUT).save(path)
+    models = TriageModels.load(path)
+    return _replay(spark, data_dir, triage.IntakeTriage, models, schedule.MODEL_CUT)
+
+
 def stream_hourly_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly counts per standard queue current as contacts are delivered."""
     return _replay(spark, data_dir, contacts.HourlyContacts, read_input(spark, data_dir, "queues"))

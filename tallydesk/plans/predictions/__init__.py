@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.config import KNOWN_CHANNELS, DayRange
+from tallydesk.jobs.upkeep import publish_backlog_forecast
 from tallydesk.models import channels, forecast, outcomes, routing, segments
 from tallydesk.operators.tickets import usable_resolutions
 from tallydesk.plans import schedule
@@ -35,6 +36,13 @@ def contact_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_hours(rates, next_week)
 
 
+def backlog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each project's backlog three weeks forward, and show how much of today's will stay."""
+    tickets = read_input(spark, data_dir, "tickets")
+    ahead = schedule.MODEL_CUT_DAY, schedule.BACKLOG_FORECAST_DAYS
+    return publish_backlog_forecast(Warehouse.scratch(spark), tickets, *ahead)
+
+
 def ttr_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict at intake how long a ticket will take to resolve."""
     tickets = read_input(spark, data_dir, "tickets")

@@ -1,6 +1,6 @@
-"""The dates and balances that the named queries run with. Jobs take all of them as arguments."""
+"""The dates and values that the named queries run with. Jobs take all of them as arguments."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from tallydesk.config import DayRange, midnight
 
@@ -25,7 +25,11 @@ REDELIVERED_DAY = DayRange.through(date(2023, 10, 1), date(2023, 10, 1))
 OPEN_TICKETS_PUBLISHED = midnight(date(2023, 11, 1))
 
 # Models learn from what came before these and are applied to what came after.
-MODEL_CUT = midnight(date(2023, 10, 23))
+MODEL_CUT_DAY = date(2023, 10, 23)
+MODEL_CUT = midnight(MODEL_CUT_DAY)
+BACKLOG_FORECAST_DAYS = 21
 FORECAST_DAYS = DayRange(date(2023, 11, 6), HISTORY.end)
 
 SITE_ZONES = ("America/New_York", "Asia/Kolkata")
+SERVICE_TARGET = timedelta(hours=24)
+DEPARTED_CUSTOMERS = ("Vrelloskan Group", "Aazel Resellers")

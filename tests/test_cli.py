@@ -11,7 +11,7 @@ from tallydesk.cli import LIVE_JOBS, LOADS, MODELS, Run, build_parser, main
 from tallydesk.plans import catalog
 from tallydesk.plans.definitions import definition
 from tallydesk.sources.inputs import land, read_input
-from tallydesk.sources.schemas import SCHEMAS
+from tallydesk.sources.schemas import SCHEMAS, TICKET_COLUMNS
 from tests.compare import assert_matches_sql, sql_rows
 from tests.rows import issue, page, ticket, write_tables
 
@@ -91,7 +91,7 @@ def test_a_trained_model_scores_tickets_later(warehouse, awkward_dir, tmp_path,
     new = write_tables(tmp_path / "new", tickets=[ticket("HD-1", channel="Email")])
     assert main(["score", *saved, "--data", new, "--out", warehouse.path]) == 0
     (scored,) = warehouse.table(model).read().collect()
-    assert scored.ticket_key == "HD-1" and scored[-1] >= 0
+    assert scored.ticket_key == "HD-1" and scored[len(TICKET_COLUMNS)] >= 0
 
 
 def test_backfill_reports_its_steps(folders, capsys):
@@ -113,9 +113,12 @@ def test_live_catches_up_with_json_lines_file_by_file(spark, warehouse, awkward_
 
 
 @pytest.mark.parametrize("job", LIVE_JOBS)
-def test_every_live_job_can_be_opened(folders, job):
+def test_every_live_job_can_be_opened(folders, empty_dir, tmp_path, job):
     days = ["--first-day", "2023-08-30", "--last-day", "2023-09-02"]
-    args = build_parser().parse_args(["live", job, *folders, "--inbox", "unused", *days])
+    saved = ["--model-dir", str(tmp_path / "models")]
+    if job == "intake_triage":
+        assert main(["train", "triage", *saved, "--data", empty_dir]) == 0
+    args = build_parser().parse_args(["live", job, *folders, "--inbox", "unused", *days, *saved])
     assert LIVE_JOBS[job](Run(args)).feeds
 
 
