@@ -100,10 +100,12 @@ def _candidates(
             sides = np.flatnonzero(left), np.flatnonzero(right & (home == at_home))
             for rows, others, close in subspaces.range_join(by_block[block], *sides, at_home):
                 for earlier in by_block[:block]:
-                    open_ = close.any(axis=0)
+                    if not (open_ := close.any(axis=0)).any():
+                        break
                     others, close = others[open_], close[:, open_]
                     close &= ~subspaces.within_budget(earlier[rows], earlier[others])
-                yield rows, others, close
+                if close.any():
+                    yield rows, others, close
 
 
 def _link_tile(linking: Linking, tile: pa.Table) -> pa.Table:
