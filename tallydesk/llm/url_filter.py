@@ -1,16 +1,18 @@
 """Judging URLs by explicit rules and a logistic regression, with built-in functions only.
 
-The model's features are the hashed character n-grams of host and path. Its gradient is a grouped
-sum in Spark, and scoring is one expression per row that needs neither a join nor a shuffle.
+The model's features are the hashed character n-grams of host and path. MLlib fits it, and scoring
+is one expression per row that needs neither a join nor a shuffle.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ class Training:
     max_rows: int = 100_000
     buckets: int = 1 << 14
     ridge: float = 1e-3
-    max_steps: int = 50
-    tolerance: float = 1e-3
+    max_steps: int = 100
+    tolerance: float = 1e-4
 
 
 def host_of(url: Column | str) -> Column:
@@ -59,13 +61,13 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
-def _features(host: Column, path: Column, buckets: int) -> Column:
-    """The bucket of every n-gram, from 1 up. Those at the end of a part are cut short."""
+def ngram_hashes(host: Column, path: Column) -> Column:
+    """A 32-bit hash of every n-gram. Those at the end of a part are cut short."""
 
     def ngrams(part: str, characters: Column) -> Column:
         def starting_at(_: Column, index: Column) -> Column:
             grams = (F.slice(characters, index + 1, size) for size in NGRAM_SIZES)
-            return F.array(*(F.pmod(F.hash(F.lit(part), gram), buckets) + 1 for gram in grams))
+            return F.array(*(F.hash(F.lit(part), gram) for gram in grams))
 
         return F.flatten(F.transform(characters, starting_at))
 
@@ -75,17 +77,6 @@ def _features(host: Column, path: Column, buckets: int) -> Column:
     return F.concat(of("host", host), of("path", path))
 
 
-def _chance(features: Column, weights: Sequence[float]) -> Column:
-    """The model's probability. Counts are scaled so that long URLs do not get extreme scores."""
-    table = constant(list(weights), "array<double>")
-
-    def scaled_sum(found: Column) -> Column:
-        total = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.sqrt(F.size(found))
-
-    return 1 / (1 + F.exp(-weights[_INTERCEPT] - let(features, scaled_sum)))
-
-
 @dataclass(frozen=True)
 class UrlModel:
     """The intercept, followed by the weight of each bucket."""
@@ -94,55 +85,49 @@ class UrlModel:
 
     def block_chance(self, host: Column, path: Column) -> Column:
         """The probability that a URL with these parts should be blocked."""
-        return _chance(_features(host, path, len(self.weights) - 1), self.weights)
-
-
-def _gradient(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Of the summed log loss; at most one row per bucket leaves the executors."""
-    error = _chance(F.col("features"), weights.tolist()) - F.col("blocked")
-
-    def terms(miss: Column) -> Column:
-        def term(bucket: Column, size: Column) -> Column:
-            return F.struct(bucket.alias("bucket"), size.alias("term"))
+        table = constant(list(self.weights[1:]), "array<double>")
 
-        share = miss / F.sqrt(F.size("features"))
-        of_ngrams = F.transform("features", lambda bucket: term(bucket, share))
-        return F.concat(F.array(term(F.lit(_INTERCEPT), miss)), of_ngrams)
+        def scaled_sum(found: Column) -> Column:
+            total = F.aggregate(found, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
+            return total / F.sqrt(F.size(found))
 
-    sums = examples.select(F.inline(let(error, terms))).groupBy("bucket").sum("term")
-    gradient = np.zeros_like(weights)
-    for bucket, total in sums.collect():
-        gradient[bucket] = total
-    return gradient
+        # These are the buckets in which HashingTF files whole numbers.
+        size = len(self.weights) - 1
+        buckets = F.transform(ngram_hashes(host, path), lambda gram: F.pmod(F.hash(gram), size))
+        logit = self.weights[_INTERCEPT] + let(F.array_distinct(buckets), scaled_sum)
+        return 1 / (1 + F.exp(-logit))
 
 
 def fit(labelled: DataFrame, training: Training = Training()) -> UrlModel:
-    """Learn from rows of ``url`` and boolean ``blocked``, by Barzilai-Borwein gradient steps.
+    """Learn from rows of ``url`` and boolean ``blocked``, and warn if the steps do not suffice.
 
-    Rows with a null in either are ignored, and repeated rows count once. Without rows, every
+    A URL's features are scaled to length 1, so that a long one does not get an extreme score. Rows
+    with a null in either column are ignored, and repeated rows count once. Without rows, every
     chance is one half.
     """
-    features = _features(host_of("url"), path_of("url"), training.buckets)
-    examples = materialize(
-        labelled.select("url", F.col("blocked").cast("int"))
+    drawn = (
+        labelled.select("url", F.col("blocked").cast("long"))
         .dropna()
         .distinct()
         .orderBy(F.xxhash64("url"), "blocked")
         .limit(training.max_rows)
-        .select("blocked", features.alias("features"))
+        .select("blocked", ngram_hashes(host_of("url"), path_of("url")))
     )
-    rows = max(examples.count(), 1)
-    weights = np.zeros(training.buckets + 1)
-    rate, last = 1.0, None
-    for _ in range(training.max_steps):
-        gradient = _gradient(examples, weights) / rows + training.ridge * weights
-        if np.linalg.norm(gradient) < training.tolerance:
-            break
-        if last is not None:
-            change = last - gradient
-            rate *= (last @ change) / (change @ change)
-        weights, last = weights - rate * gradient, gradient
-    return UrlModel(tuple(weights.round(6).tolist()))
+    # One example of each class without any feature keeps the fit defined if a class is missing.
+    neutral = labelled.sparkSession.range(2, numPartitions=1).select("id", F.array())
+    examples = materialize(drawn.union(neutral).toDF("label", "grams"))
+    present = HashingTF(inputCol="grams", outputCol="tf", numFeatures=training.buckets, binary=True)
+    scaled = Normalizer(inputCol="tf", outputCol="features")
+    model = LogisticRegression(
+        regParam=training.ridge,
+        maxIter=training.max_steps,
+        tol=training.tolerance,
+        standardization=False,
+    ).fit(scaled.transform(present.transform(examples)))
+    if model.summary.totalIterations >= training.max_steps:
+        logging.getLogger(__name__).warning("no convergence in %d steps", training.max_steps)
+    weights = [model.intercept, *model.coefficients.toArray().tolist()]
+    return UrlModel(tuple(round(weight, 6) for weight in weights))
 
 
 def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
@@ -164,7 +149,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     The longest rule that fits decides; among equals the longer host, and then a block. Every URL
     is tried against every rule, so these are meant for a hand-kept list. Without a rule, a URL is
     blocked if its chance exceeds one half. A null or malformed URL is scored as an empty host and
-    path. Rows are independent, and columns with the five names are replaced.
+    path. Rows are independent, and columns with the five names are replaced. URLs of any length are
+    scored whole, and an empty table gives no rows.
     """
     host, path, rule = F.col("host"), F.col("path"), F.col("rule")
     judged = packed(pages, host=host_of("url"), path=path_of("url")).withColumns(

@@ -2,8 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallydesk.llm import url_filter
 from tallydesk.llm.url_filter import ALLOW, BLOCK, Rule, Training, UrlModel, fit, judge_urls
 from tests.llm.corpora import table, with_clashes, words
 from tests.llm.plans import assert_native, assert_no_shuffle
@@ -61,6 +64,25 @@ def test_held_out_urls_are_judged_by_host_and_path(spark):
     assert sum((row.verdict == BLOCK) == row.blocked for row in rows) >= 0.97 * len(rows)
 
 
+def test_chances_equal_those_of_a_plain_logistic_regression(spark):
+    training = Training(buckets=256, tolerance=1e-9)
+    judged = judge_urls(labelled(spark, range(80)), fit(labelled(spark, range(80)), training))
+    hashes = url_filter.ngram_hashes(F.col("host"), F.col("path"))
+    rows = judged.withColumn("hashes", F.transform(hashes, lambda gram: F.hash(gram))).collect()
+    inputs = np.zeros((len(rows) + 2, training.buckets + 1))
+    for features, row in zip(inputs, rows):
+        buckets = np.unique(np.array(row.hashes) % training.buckets)
+        features[buckets] = len(buckets) ** -0.5
+    inputs[:, -1], labels = 1, [*(row.blocked for row in rows), 0, 1]
+    ridge = np.diag([training.ridge * len(inputs)] * training.buckets + [0])
+    weights = np.zeros(len(ridge))
+    for _ in range(20):
+        chances = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = (inputs.T * chances * (1 - chances)) @ inputs + ridge
+        weights -= np.linalg.solve(curvature, inputs.T @ (chances - labels) + ridge @ weights)
+    assert [row.block_chance for row in rows] == pytest.approx(chances[:-2], abs=1e-3)
+
+
 def test_a_model_without_examples_blocks_nothing(spark):
     (row,) = judge_urls(labelled(spark, [1]), fit(labelled(spark, []))).collect()
     assert (row.block_chance, row.verdict) == (0.5, ALLOW)
