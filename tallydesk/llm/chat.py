@@ -101,6 +101,7 @@ def format_conversations(
     Every input row is a turn, also a repeated one. Ties in ``turn`` are ordered by role and text.
     Turns without a number come last, in a part without one. A null role or text is empty, invalid
     UTF-8 is replaced, and a null ``conv_id`` is one conversation. Other columns are ignored.
+    Texts of any length are rendered whole, and an empty table gives no rows.
     """
     role, text = (F.make_valid_utf8(F.coalesce(x, F.lit(""))).alias(x) for x in ("role", "text"))
     rendered = turns.select(

@@ -90,7 +90,8 @@ class CompressionClassifier:
         """Add ``margin``, the probability ``score`` of label 1, and ``predicted`` to every row.
 
         Only ``text`` is read, and all of it. Null and empty texts have margin 0 and its score. A
-        score of exactly one half predicts 1. Columns with these three names are replaced.
+        score of exactly one half predicts 1. Columns with these three names are replaced. Rows are
+        independent, and an empty table gives none.
         """
         measured = packed(docs, margin=self.dictionaries.margin("text"))
         score = 1 / (1 + F.exp(-(self.slope * F.col("margin") + self.intercept)))

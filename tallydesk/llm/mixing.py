@@ -164,7 +164,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
 
     Null and empty texts have no tokens and are never selected. A null language or source is a node
     like any other. Rows of a leaf that share an id, null included, tie in the order. They are
-    selected together, and at a leaf's end split its last tokens evenly, rounding up.
+    selected together, and at a leaf's end split its last tokens evenly, rounding up. Texts of any
+    length are counted whole, and an empty table gives no rows.
     """
     placed = _placed(docs, mixture, tokens)
     cuts = _cuts(materialize(placed.select("leaf", "row.doc_id", "n_tokens")), mixture)

@@ -164,7 +164,7 @@ def remove_repeated_passages(docs: DataFrame, anchoring: Anchoring = Anchoring()
     ``n_words`` and the ``removed`` spans of words. Windows are judged on the input, and repeats
     within one document stay. A null text becomes empty. Rows without an id are left out. Rows
     that share an id count as copies of one document, and all lose the same spans. Other columns
-    are ignored.
+    are ignored. Texts of any length are searched whole, and an empty table gives no rows.
     """
     texts = identified_texts(docs)
     copies = _later_copies(texts)

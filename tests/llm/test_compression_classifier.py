@@ -1,9 +1,13 @@
 """The compression classifier on held-out texts."""
 
+import math
+
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from tallydesk.llm.compression_classifier import Training, fit
+from tallydesk.llm.compression_classifier import Training, _platt, fit
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_clashes, words
 from tests.llm.plans import assert_no_shuffle
 
@@ -39,6 +43,34 @@ def test_held_out_texts_get_confident_and_right_scores(spark, model):
     assert sum((row.score - row.predicted) ** 2 for row in rows) / len(rows) < 0.01
 
 
+def test_scores_equal_plain_compression_under_both_dictionaries(spark, model):
+    def compressed_size(data: bytes, dictionary: bytes) -> int:
+        options = {"write_dict_id": False, "write_content_size": False}
+        packer = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(dictionary), **options)
+        piece = math.ceil(len(data) / math.ceil(len(data) / 1024))
+        return sum(len(packer.compress(data[at : at + piece])) for at in range(0, len(data), piece))
+
+    texts = [*ODD_TEXTS[2:], *(f"{prose(n, 30 * n)} {spam(n, 200)}" for n in range(20))]
+    for text, row in zip(texts, scores(spark, model, texts), strict=True):
+        data, known = text.encode(), model.dictionaries
+        margin = (compressed_size(data, known.bad) - compressed_size(data, known.good)) / len(data)
+        assert row.margin == margin
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * margin - model.intercept)))
+
+
+def test_no_point_of_a_grid_is_a_better_calibration():
+    draw = np.random.default_rng(1)
+    known = np.repeat([0, 1], [30, 70])
+    margins, targets = draw.normal(known / 10, 0.08), np.where(known, 71 / 72, 1 / 32)
+
+    def loss(slope: float, intercept: float) -> float:
+        chances = 1 / (1 + np.exp(-slope * margins - intercept))
+        return -(targets * np.log(chances) + (1 - targets) * np.log(1 - chances)).sum()
+
+    grid = [loss(slope, intercept / 10) for slope in range(40) for intercept in range(-20, 20)]
+    assert loss(*_platt(margins, known)) <= min(grid)
+
+
 def test_the_whole_text_counts(spark, model):
     texts = [f"{prose(1, 500)} {spam(1, 50_000)}", f"{spam(1, 500)} {prose(1, 50_000)}"]
     assert [row.predicted for row in scores(spark, model, texts)] == [0, 1]

@@ -1,5 +1,6 @@
 """Budgets worked out by hand, and selections against a plain walk through the epochs."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -36,6 +37,38 @@ def test_shortages_go_to_siblings_before_ancestors(spark, available, total, expe
     assert [found[leaf] for leaf in LEAVES] == expected
 
 
+def plain_budgets(path: tuple, offered: float, available: dict, weights: dict) -> dict:
+    """Offer each child its share, and share out again what the full ones cannot take."""
+    if path in available:
+        return {path: offered}
+    room, shares = Counter(), {}
+    for leaf, tokens in available.items():
+        if leaf[: len(path)] == path:
+            room[leaf[: len(path) + 1]] += tokens
+    while hungry := room.keys() - shares.keys():
+        level = (offered - sum(shares.values())) / sum(weights[child] for child in hungry)
+        full = [child for child in hungry if level * weights[child] >= room[child]]
+        shares |= {child: min(room[child], level * weights[child]) for child in full or hungry}
+    below = (plain_budgets(child, share, available, weights) for child, share in shares.items())
+    return {leaf: budget for budgets in below for leaf, budget in budgets.items()}
+
+
+@pytest.mark.parametrize("share", [0.3, 0.9])
+def test_budgets_of_a_random_tree_equal_repeated_sharing(spark, share):
+    draw = random.Random(share)
+    domains = {f"source{n}": f"domain{draw.randrange(5)}" for n in range(25)}
+    leaves = [(domains[source], lang, source) for source in domains for lang in ("en", "de", "fr")]
+    available = {leaf: int(10 ** draw.uniform(1, 5)) for leaf in draw.sample(leaves, 50)}
+    weights = {leaf[:depth]: draw.randint(1, 9) for leaf in leaves for depth in (1, 2, 3)}
+    total = int(share * sum(available.values()))
+    by_path = {"/".join(path): weight for path, weight in weights.items()}
+    docs = table(spark, [(tokens, "", *leaf[1:]) for leaf, tokens in available.items()], SCHEMA)
+    mixture = Mixture(domains, by_path, total_tokens=total, max_epochs=1)
+    found = {row[:3]: row.budget for row in token_budgets(docs, mixture, F.col("doc_id")).collect()}
+    assert found == pytest.approx(plain_budgets((), total, available, weights), abs=3)
+    assert sum(found.values()) == total
+
+
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
     rows = [(n, prose(n, 1 + n % 9), "en", "hot") for n in range(3000)]
     rows += [(3000 + n, prose(n, 20), "en", None) for n in range(40)]
