@@ -1,7 +1,8 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given. As a script, this publishes every stage::
+the last return the columns that they were given, whatever their names. Every stage works on whole
+texts of any length, and gives no rows for an empty table. As a script, this publishes all stages::
 
     spark-submit --properties-file secrets.conf corpus_pipeline.py --data raw --out corpus
 """
@@ -28,28 +29,49 @@ from tallydesk.sources.tables import Warehouse
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and outlying documents; null and empty texts count as short."""
+    """Drop short, repetitive and outlying documents; null and empty texts count as short.
+
+    A value on a limit passes. A null language or source is a group like any other. Rows are judged
+    one by one, so repeated rows and those without an id stay if their text does.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies, that with the least id."""
+    """Keep one row of each group of exact and near copies, that with the least id.
+
+    A similarity on the threshold links. All null and empty texts are one group. Of rows that repeat
+    an id one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark, and rows without an id."""
+    """Drop the documents that hold an item of the folder's benchmark, and rows without an id.
+
+    A similarity on the threshold matches. Null and empty texts stay, as does everything if the
+    benchmark is empty. Rows that repeat an id stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms. Every row stays, with ``n_chars`` counted anew."""
+    """Replace personal data by pseudonyms. Every row stays, with ``n_chars`` counted anew.
+
+    Null and empty texts are unchanged, and a null text has a null length. Repeated rows get the
+    same pseudonyms.
+    """
     protected = pseudonymize(docs, pseudonym_key(spark), kinds_column=None)
     return protected.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample and repeat documents to the target weights, one row per document and epoch."""
+    """Sample and repeat documents to the target weights, one row per document and epoch.
+
+    Null and empty texts are never drawn. A null language or source is a node like any other. Rows
+    that share an id, or lack one, tie and are drawn together. The added columns replace any of the
+    same name.
+    """
     return mix_sources(docs, MIXTURE)
 
 
