@@ -13,6 +13,8 @@ from tallydesk.sources.folder import hadoop_location
 from tallydesk.sources.formats import reader, writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A property of the Spark thread, which ``run_together`` passes on to the threads that it starts.
+_SCOPE_PROPERTY = "tallydesk.scratch.scope"
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,14 +35,32 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """Create a new scratch folder that is removed again when the application exits."""
-    path = scratch_folder(spark, label)
+    """Create a new scratch folder that is removed again when the application exits.
+
+    Within a ``scratch_scope``, it is removed when that ends.
+    """
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope}/{label}-{uuid4().hex}" if scope else scratch_folder(spark, label)
     files, created = hadoop_location(spark, path)
-    if not files.exists(created) and files.mkdirs(created):
+    if not files.exists(created) and files.mkdirs(created) and not scope:
         files.deleteOnExit(created)
     return path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free a block's intermediate results at its end, so that a job can run without end."""
+    context, path = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        files, created = hadoop_location(spark, path)
+        files.delete(created, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet files and read them back.
 

@@ -80,7 +80,8 @@ class AgentSessions(LiveJob):
         return F.floor(F.unix_date(local_week(time, "UTC")) / 7) * self.agent_groups
 
     def _shelved(self, spans: DataFrame) -> DataFrame:
-        group = F.pmod(F.xxhash64("agent_id"), self.agent_groups)
+        # Shuffles use the same hash, so a task writes files to few of the groups.
+        group = F.pmod(F.hash("agent_id"), self.agent_groups)
         shelved = spans.withColumn("shelf", self._first_shelf("span_end") + group)
         return shelved.withColumnsRenamed(_SESSION_ENDS)
 

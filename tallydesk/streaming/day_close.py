@@ -17,7 +17,7 @@ from tallydesk.operators.contacts import in_queues
 from tallydesk.operators.history import VERSION_ORDER
 from tallydesk.operators.picking import latest
 from tallydesk.session import run_together
-from tallydesk.sources.scratch import cached
+from tallydesk.sources.scratch import cached, scratch_scope
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import ARRIVAL, ROW_ID, Batch, LiveJob
 from tallydesk.streaming.state import append_once, is_applied
@@ -118,7 +118,8 @@ class DayClose(LiveJob):
             .groupBy("queue_id", hour)
             .agg(F.count("*").alias("contacts_queued"))
         )
-        publish_days(self.warehouse, tickets, metrics, self.queues, days, self.rules)
+        with scratch_scope(self.warehouse.spark):
+            publish_days(self.warehouse, tickets, metrics, self.queues, days, self.rules)
 
     def apply(self, batch: Batch, batch_id: int) -> None:
         if is_applied(self.closed, batch_id):

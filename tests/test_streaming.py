@@ -110,9 +110,9 @@ def test_a_late_contact_rewrites_one_shelf_and_leaves_no_superseded_session(ware
     deliver(job, contacts=[(n, "q1", f"a{n % 20}", time, time) for n, time in enumerate(hours)])
     before = set(Path(job.sessions.path).rglob("*.parquet"))
     result = rows_of(deliver(job, contacts=[call(999, "2023-08-21 01:30")]))
-    (written,) = set(Path(job.sessions.path).rglob("*.parquet")) - before
+    (shelf,) = {file.parent for file in set(Path(job.sessions.path).rglob("*.parquet")) - before}
     plain = warehouse.spark.read.parquet
-    assert len(result) == 500 and plain(str(written)).count() < 60
+    assert len(result) == 500 and plain(str(shelf)).count() < 60
     assert_same_rows(plain(job.sessions.path).drop("shelf"), result)
 
 
@@ -273,3 +273,12 @@ def test_a_day_close_stopped_at_its_last_step_doubles_nothing(spark, warehouse,
         open_job().apply(batch, 0)
     open_job().apply(batch, 0)
     assert_matches_sql(open_job().result(), definition("stream_day_close"), awkward_dir)
+
+
+def test_closing_a_day_leaves_nothing_in_the_working_space(spark, warehouse, queues, deliver):
+    working_space = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(working_space.iterdir())
+    job = day_close.DayClose(warehouse, queues, date(2023, 8, 21))
+    calls = [call(1, "2023-08-21 09:00"), call(2, "2023-08-22 09:00")]
+    assert deliver(job, contacts=calls, ticket_updates=[version(1, "T", "2023-08-22")]).count() == 1
+    assert set(working_space.iterdir()) == before
