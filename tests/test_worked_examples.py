@@ -356,3 +356,145 @@ def test_phone_ticket_lead_lag(run):
             ("Live Chat", 2, 2351, None),
         ],
     )
+
+
+def contacts_of(*calls):
+    """Contacts given as (queue, agent, local time or instant); the first is delivered twice."""
+    rows = [
+        (number, queue, agent, at(time) if isinstance(time, str) else time, at("2023-11-13"))
+        for number, (queue, agent, time) in enumerate(calls)
+    ]
+    return [*rows, rows[0]]
+
+
+def test_organization_backlog(run):
+    tickets = [
+        ticket("a", organization="", created="2023-08-21 23:59", resolved="2023-08-22 00:00"),
+        ticket("b", organization="", created="2023-08-21 23:59", resolved="2023-08-25"),
+        ticket("undated", organization="", resolved="2023-08-25"),
+        ticket("nobody's", created="2023-08-21"),
+    ]
+    assert_same_rows(
+        run("organization_backlog", tickets=tickets),
+        [
+            ("", date(2023, 8, 21), 0, 2, 0, 2, 2),
+            ("", date(2023, 8, 22), 2, 0, 1, 1, 2),
+            ("", date(2023, 8, 25), 1, 0, 2, -1, 2),
+        ],
+    )
+
+
+def test_unresolved_rollup(run):
+    tickets = [
+        ticket("a", channel="Email", organization="X"),
+        ticket("b", channel="Email", organization="Y", **CLOSED),
+        ticket("c", organization="X", status_snapshot="resolved"),
+        ticket("d"),
+    ]
+    assert_same_rows(
+        run("unresolved_rollup", tickets=tickets),
+        [(depth, "10000", "Email", None, 2, 1, 1) for depth in (2, 3)]
+        + [(depth, "10000", None, None, 2, 2, 1) for depth in (2, 3)]
+        + [(1, "10000", None, None, 4, 3, 1), (0, None, None, None, 4, 3, 1)],
+    )
+
+
+def test_ticket_bursts(run):
+    times = {"b": "08-21 23:45", "a": "08-21 23:45", "c": "08-22 00:15", "d": "08-22 00:45:01"}
+    tickets = [
+        ticket(f"{key}{component or ''}", organization="X", component=component)
+        | {"created": at(f"2023-{time}"), "channel": None if key == "c" else "Email"}
+        for key, time in times.items()
+        for component in ("1", None)
+    ]
+    assert_same_rows(
+        run("ticket_bursts", tickets=tickets),
+        [("X", "1", at("2023-08-21 23:45"), at("2023-08-22 00:15"), "a1", 3, 1)],
+    )
+
+
+def test_queue_week_over_week(run):
+    queues = [("q1", "Sales"), ("q2", "Sales"), ("q3", None), ("q4", "testqueue")]
+    figures = [(queue, "a", 2.25, at("2023-08-21 23:00")) for queue, _ in queues]
+    figures += [("q1", "a", 5.9, at("2023-08-28 00:00")), ("q2", "a", None, at("2023-08-29"))]
+    assert_same_rows(
+        run("queue_week_over_week", queues=queues, contact_metrics=figures),
+        [
+            ("Sales", date(2023, 8, 21), 4, 0, None),
+            ("Sales", date(2023, 8, 28), 5, 4, 25.0),
+            ("Sales", date(2023, 8, 29), 0, 0, None),
+        ],
+    )
+
+
+def test_contacts_by_zone_hour(run):
+    times = ["2023-11-05 01:29", "2023-11-05 01:30", at("2023-11-05 01:00", fold=1), None]
+    contacts = contacts_of(*((queue, None, time) for queue in ("q1", "q2", "q3") for time in times))
+    day, india = date(2023, 11, 5), "Asia/Kolkata"
+    assert_same_rows(
+        run("contacts_by_zone_hour", contacts=contacts, queues=[("q1", None), ("q2", "testqueue")]),
+        [("America/New_York", day, 1, 3), (india, day, 10, 1), (india, day, 11, 2)],
+    )
+
+
+def test_weekday_hour_profile(run):
+    times = ["2023-11-05 01:00", at("2023-11-05 01:00", fold=1), "2023-11-12 01:59"]
+    times += ["2023-08-06 23:59", "2023-11-13 00:00", None]
+    contacts = contacts_of(*(("q1", None, time) for time in times))
+    profile = run("weekday_hour_profile", contacts=contacts, queues=[("q1", None), ("idle", None)])
+    assert profile.count() == 2 * 168
+    assert_same_rows(profile.where("idle_days < 14"), [("q1", 7, 1, 3 / 14, 2, 12)])
+
+
+def test_phone_agent_weekly_load(run):
+    contacts = contacts_of(
+        ("q2", "a", "2023-08-21 00:00"),
+        ("q1", "a", "2023-08-27 23:59"),
+        ("q1", "b", "2023-08-22"),
+        ("q1", None, "2023-08-22"),
+        ("unknown", "a", "2023-08-22"),
+        ("q2", "a", "2023-08-28 00:00"),
+    )
+    known = {"queues": [("q1", None), ("q2", "testqueue")], "agents": [("a", "ana")]}
+    assert_same_rows(
+        run("phone_agent_weekly_load", contacts=contacts, **known),
+        [
+            ("a", date(2023, 8, 21), "ana", 2, 2, "q1", 0.5),
+            ("b", date(2023, 8, 21), None, 1, 1, "q1", 0.5),
+            ("a", date(2023, 8, 28), "ana", 1, 1, "q2", 1.0),
+        ],
+    )
+
+
+def test_staffing_pools(run):
+    links = [("q1", "a"), ("q2", "a"), ("q2", "b"), ("q3", "q1"), ("q4", None), ("unknown", "a")]
+    calls = [(*link, None) for link in links] * 10
+    contacts = contacts_of(*[("q3", "b", None)] * 9, *calls)
+    queues = [(f"q{number}", None) for number in range(1, 5)]
+    large = [("queue", "q1"), ("queue", "q2"), ("agent", "a"), ("agent", "b")]
+    assert_same_rows(
+        run("staffing_pools", contacts=contacts, queues=queues),
+        [(*member, "q1", 2, 2) for member in large]
+        + [("queue", "q3", "q3", 1, 1), ("agent", "q1", "q3", 1, 1)],
+    )
+
+
+def test_agent_scorecard_monthly(run):
+    august = {"created": "2023-08-31 23:00"}
+    tickets = [ticket("a", assignee="Ana", resolved="2023-08-31 22:00", **august, **CLOSED)]
+    tickets += [ticket("b", assignee="Bo", **august, **CLOSED), ticket("nobody's", **august)]
+    tickets += [
+        ticket(f"c{n}", assignee="Cy", resolved="2023-08-31 23:07:30", **august, **CLOSED)
+        for n in range(3)
+    ]
+    tickets += [ticket("c", assignee="Cy", **august)]
+    tickets += [ticket("d", assignee="Cy", created="2023-09-01 00:00")]
+    assert_same_rows(
+        run("agent_scorecard_monthly", tickets=tickets),
+        [
+            ("10000", date(2023, 8, 1), "Ana", 1, 1, -1.0, 100.0, "green", 1),
+            ("10000", date(2023, 8, 1), "Bo", 1, 1, None, 100.0, "green", 1),
+            ("10000", date(2023, 8, 1), "Cy", 4, 3, 0.12, 75.0, "amber", 3),
+            ("10000", date(2023, 9, 1), "Cy", 1, 0, None, 0.0, "red", 1),
+        ],
+    )
