@@ -24,17 +24,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 
-# Each ratio's numerator and denominator.
+# Each ratio is a count per word. Its second entry is what a single occurrence adds to the count.
 RATIOS = {
-    "word_length": ("word_chars", "n_words"),
-    "symbols": ("n_symbols", "n_words"),
-    "dup_lines": ("n_dup_lines", "n_lines"),
-    "repeat_words": ("n_repeat_words", "n_words"),
+    "word_length": ("word_chars", 0),
+    "symbols": ("n_symbols", 1),
+    "dup_lines": ("n_dup_lines", 1),
+    "repeat_words": ("n_repeat_words", 2 * REPEAT_WORDS),
 }
 # Too few symbols or repeats are no fault, but words can be too short as well as too long.
 TWO_SIDED = ("word_length",)
-# What a single occurrence adds to a count, where that is not 1.
-OCCURRENCES = {"n_repeat_words": 2 * REPEAT_WORDS}
 
 
 @dataclass(frozen=True)
@@ -106,7 +104,7 @@ def text_counts(text: Column | str) -> Column:
 
 def _ratios() -> dict[str, Column]:
     counts = F.col("counts")
-    return {name: F.try_divide(counts[part], counts[of]) for name, (part, of) in RATIOS.items()}
+    return {name: F.try_divide(counts[x], counts["n_words"]) for name, (x, _) in RATIOS.items()}
 
 
 def _sketched_ratios(rules: QualityRules) -> list[Column]:
@@ -115,12 +113,8 @@ def _sketched_ratios(rules: QualityRules) -> list[Column]:
     In a text of a few words that occurrence would outweigh all else, so it is spread over the
     length at which a text begins to count.
     """
-    counts = F.col("counts")
-    added = F.least(counts["n_words"] / max(rules.min_words, 1), F.lit(1))
-    return [
-        F.try_divide(counts[part] + added * OCCURRENCES.get(part, 1), counts[of]).alias(name)
-        for name, (part, of) in RATIOS.items()
-    ]
+    words = F.greatest("counts.n_words", F.lit(max(rules.min_words, 1)))
+    return [(ratio + RATIOS[name][1] / words).alias(name) for name, ratio in _ratios().items()]
 
 
 def _measured(docs: DataFrame) -> DataFrame:
@@ -145,14 +139,11 @@ def _limits(measured: DataFrame, rules: QualityRules) -> DataFrame:
         edge = len(levels) / sum(1 / F.col(name) for name in levels)
         return edge + rules.reach * (edge - F.col("median"))
 
-    # Limits give way by the sketches' error and the added occurrence, so that a value which all
-    # documents share passes.
-    low = F.when(F.col("ratio").isin(*TWO_SIDED), limit(lower)).otherwise(0.0)
-    return quantiles.quantiles(blended, keys, median=0.5, **lower, **upper).select(
-        *keys,
-        (low / (1 + quantiles.RELATIVE_ERROR) - 1 / max(rules.min_words, 1)).alias("low"),
-        (limit(upper) / (1 - quantiles.RELATIVE_ERROR)).alias("high"),
-    )
+    # Limits give way by the sketches' error, so that a value which all documents share passes.
+    low = F.when(F.col("ratio").isin(*TWO_SIDED), limit(lower) / (1 + quantiles.RELATIVE_ERROR))
+    high = limit(upper) / (1 - quantiles.RELATIVE_ERROR)
+    found = quantiles.quantiles(blended, keys, median=0.5, **lower, **upper)
+    return found.select(*keys, low.otherwise(0.0).alias("low"), high.alias("high"))
 
 
 def _thresholds(measured: DataFrame, rules: QualityRules) -> DataFrame:
