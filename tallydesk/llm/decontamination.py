@@ -96,7 +96,7 @@ def _all_starts(words: Words, texts: np.ndarray, size: int) -> np.ndarray:
     return ranges(words.bounds[texts], words.counts[texts] - size + 1)
 
 
-def _extract(chunk: pa.RecordBatch, words: Words, starts: dict[int, np.ndarray]) -> pa.RecordBatch:
+def _extract(chunk: pa.RecordBatch, words: Words, starts: dict[int, np.ndarray]) -> Batches:
     """The rows for the windows of each size that begin at ``starts`` and end in the same text."""
 
     def rows(owner: np.ndarray, **known: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -104,25 +104,23 @@ def _extract(chunk: pa.RecordBatch, words: Words, starts: dict[int, np.ndarray])
         columns = [known.get(field.name, pa.nulls(len(owner), field.type)) for field in _EXTRACT]
         return pa.record_batch(columns, _EXTRACT)
 
-    parts, wanted = [], np.zeros(len(chunk), bool)
+    wanted = np.zeros(len(chunk), bool)
     for size, start in starts.items():
         owner = np.searchsorted(words.bounds, start, side="right") - 1
         whole = start + size <= words.bounds[owner + 1]
         owner, prints = owner[whole], window_fingerprints(words.hashes, start[whole], size)
         _, once = np.unique(prints + owner.view(np.uint64) * GOLDEN, return_index=True)
-        sizes = np.full(len(once), size)
-        parts.append(rows(owner[once], size=sizes, print=prints[once].view(np.int64)))
+        yield rows(owner[once], size=np.full(len(once), size), print=prints[once].view(np.int64))
         wanted[owner] = True
     texts = chunk.filter(wanted)
-    parts.append(rows(np.flatnonzero(wanted), id=texts["id"], text=texts["text"]))
-    return pa.concat_batches(parts)
+    yield rows(np.flatnonzero(wanted), id=texts["id"], text=texts["text"])
 
 
 def _item_windows(matching: Matching, batches: Batches) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = plain_words(chunk["text"])
-        sized = _items_by_size(words, matching)
-        yield _extract(chunk, words, {size: _all_starts(words, some, size) for size, some in sized})
+        starts = {size: _all_starts(words, x, size) for size, x in _items_by_size(words, matching)}
+        yield from _extract(chunk, words, starts)
 
 
 def _item_shingles(matching: Matching, batches: Batches) -> Iterator[np.ndarray]:
@@ -159,7 +157,7 @@ def _suspect_windows(
                 begins, ends = merge_spans(earliest[held], latest[held] + 1)
                 starts[size] = ranges(begins, ends - begins)
         if starts:
-            yield _extract(chunk, words, starts)
+            yield from _extract(chunk, words, starts)
 
 
 def _near_prints(radius: int, tile: pa.Table) -> pa.Table:
