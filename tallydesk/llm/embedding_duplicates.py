@@ -4,7 +4,8 @@ Exact copies are folded into one weighted vector. The others are range-joined in
 their rotated coordinates (see ``subspaces``), and a candidate is verified in the first block that
 finds it. A label too large for one task is spread over a grid per block, with more axes the larger
 it is, and a crowded cell is cut into tiles. Tasks report link counts and merged components per
-vector, so no step lists pairs.
+vector, so no step lists pairs. The members of such a label's largest groups of near copies (see
+``cliques``) are counted as linked, and meet only the vectors outside their group.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallydesk.llm.arrays import bounds_of
+from tallydesk.llm.cliques import with_cliques
 from tallydesk.llm.subspaces import Subspaces
 from tallydesk.llm.tiles import map_tiles, tiled
 from tallydesk.llm.vectors import directions, identified_vectors, matrix
@@ -122,20 +124,42 @@ def _link_tile(linking: Linking, tile: pa.Table) -> pa.Table:
     return pa.table({"a": ids, "b": ids[least], "links": links}).filter(links > 0)
 
 
-def _links(originals: DataFrame, linking: Linking) -> DataFrame:
-    """Per tile and linked vector ``a``, its ``links`` there and the least vector ``b`` reached."""
+def _placed(originals: DataFrame, linking: Linking) -> DataFrame:
+    """The vectors that are not alone of their kind, with their ``rotated`` form and ``cells``."""
     halvings = F.ceil(F.log2(F.count("*") / linking.cell_rows))
     axes = F.least(F.greatest(halvings, F.lit(0)), F.lit(linking.block_size))
     grids = originals.groupBy("kind").agg(F.when(F.count("*") > 1, axes).alias("axes"))
-    rows = originals.drop("fingerprint").join(materialize(grids.dropna()), "kind")
+    gridded = originals.drop("fingerprint").join(materialize(grids.dropna()), "kind")
+    rows = with_cliques(gridded, F.col("axes") > 0, linking.threshold)
     added = {"rotated": F.lit(None).cast("array<short>"), "cells": F.lit(None).cast(_CELLS)}
-    placed = materialize(rows.mapInArrow(partial(_place, linking), rows.withColumns(added).schema))
-    members = placed.select("kind", "vec_id", "copies", "embedding", "rotated", F.inline("cells"))
-    sides = members.withColumns(
-        {"group": F.struct("kind", "block", "cell"), "left": F.col("home"), "right": F.lit(True)}
+    return materialize(rows.mapInArrow(partial(_place, linking), rows.withColumns(added).schema))
+
+
+def _tiles(placed: DataFrame, linking: Linking) -> DataFrame:
+    """In every cell, the residents from one clique, or from none, host all vectors outside it."""
+    host, clique = F.col("host"), F.col("clique")
+    sides = (
+        placed.select("*", F.inline("cells"))
+        .withColumn("host", F.explode(F.sequence(F.lit(0), "cliques")))
+        .select(
+            *("vec_id", "copies", "embedding", "rotated", "block", "home"),
+            F.struct("kind", "block", "cell", host).alias("group"),
+            (F.col("home") & (clique == host)).alias("left"),
+            ((clique != host) | (host == 0)).alias("right"),
+        )
     )
-    tiles = tiled(sides.drop("kind", "cell"), "vec_id", linking.cell_rows)
-    return map_tiles(tiles, partial(_link_tile, linking), "a long, b long, links long")
+    return tiled(sides, "vec_id", linking.cell_rows)
+
+
+def _links(originals: DataFrame, linking: Linking) -> DataFrame:
+    """Per tile or clique, each linked vector ``a``, its ``links`` and the least ``b`` reached."""
+    placed = _placed(originals, linking)
+    tiles = _tiles(placed, linking)
+    found = map_tiles(tiles, partial(_link_tile, linking), "a long, b long, links long")
+    members, same = placed.where(F.col("clique") > 0), ["kind", "clique"]
+    cliques = members.groupBy(*same).agg(F.min("vec_id").alias("b"), F.sum("copies").alias("all"))
+    counted = members.join(materialize(cliques), same)
+    return found.union(counted.select("vec_id", "b", F.col("all") - F.col("copies")))
 
 
 def _fingerprint() -> Column:

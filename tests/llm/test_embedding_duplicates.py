@@ -5,7 +5,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tallydesk.llm import embedding_duplicates
 from tallydesk.llm.embedding_duplicates import Linking, embedding_components
 from tallydesk.llm.subspaces import Subspaces
 from tallydesk.llm.vectors import directions
@@ -88,6 +90,22 @@ def test_links_and_components_equal_those_of_all_cosines(spark, linking):
     assert_same_rows(found, plain_components(rows, linking.threshold))
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    map_tiles, pairs = embedding_duplicates.map_tiles, []
+
+    def counting(tiles, *others):
+        sizes = tiles.groupBy("tile").agg(F.count_if("left") * F.count_if("right"))
+        pairs.extend(size for _, size in sizes.collect())
+        return map_tiles(tiles, *others)
+
+    monkeypatch.setattr(embedding_duplicates, "map_tiles", counting)
+    vectors = (1 + np.random.default_rng(1).normal(0, 0.05, (5000, 16))).tolist() + [[-1.0] * 16]
+    rows = embeddings(spark, [(n, vector, "a") for n, vector in enumerate(vectors)])
+    found = embedding_components(rows, Linking(cell_rows=1000))
+    assert_same_rows(found, [(n, 4999, 0, n == 0) for n in range(5000)] + [(5000, 0, 5000, True)])
+    assert sum(pairs) < 10 * len(vectors)
+
+
 def test_a_chain_is_one_component_and_repeated_rows_are_one_vector(spark):
     rows = [(3, [1.0, 0.0], "a"), (1, [3.0, 1.0], "a"), (2, [4.0, 3.0], "a"), (4, [4.0, 3.0], "b")]
     rows += [rows[0], (None, [1.0, 0.0], "a"), (5, [1.0, 0.0], "a")]
