@@ -76,5 +76,5 @@ def without_entries(body: Column, member: str, numbers: Column) -> Column:
         rows = zip(bodies.to_pylist(), lists.to_pylist(), strict=True)
         return pa.array([text and cut_entries(text, member, set(n)) for text, n in rows], "string")
 
-    cut = F.arrow_udf(cut_batch, "string")(F.when(numbers.isNotNull(), body), numbers)
-    return F.coalesce(cut, body)
+    to_cut = F.when(numbers.isNotNull(), F.make_valid_utf8(body))
+    return F.coalesce(F.arrow_udf(cut_batch, "string")(to_cut, numbers), body)

@@ -53,7 +53,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def sample_dir() -> str:
     """Realistic tables, large enough for the models to learn from."""
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
