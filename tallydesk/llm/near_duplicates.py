@@ -83,21 +83,6 @@ def _sign(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _shingle_shares(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        shingles = Shingles.of(chunk["text"], similarity.shingle_words)
-        owner = np.repeat(np.arange(len(chunk)), np.diff(shingles.bounds))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(owner),
-                "class_id": chunk["class_id"].take(owner),
-                "load": chunk["load"].take(owner),
-                "shingle": shingles.hashes.view(np.int64),
-                "share": shingles.weights / np.bincount(owner, shingles.weights)[owner],
-            }
-        )
-
-
 class _Tile:
     """Documents of which one task compares the ``left`` ones, listed first, with the ``right``."""
 
@@ -225,11 +210,13 @@ def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _second_tiles(unsettled: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    shares = unsettled.join(suspects.select("doc_id", "text"), "doc_id").mapInArrow(
-        partial(_shingle_shares, similarity),
-        "doc_id long, class_id long, load long, shingle long, share double",
+    return prefix_tiles(
+        unsettled.join(suspects.select("doc_id", "text"), "doc_id"),
+        similarity.shingle_words,
+        similarity.threshold,
+        similarity.crowd,
+        similarity.block_shingles,
     )
-    return prefix_tiles(shares, similarity.threshold, similarity.crowd, similarity.block_shingles)
 
 
 def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -264,7 +251,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     classes = _relabelled(signed.join(folded, "fingerprint"), merges)
 
     mixed = _in_mixed_groups(_relabelled(members.where("crowded"), merges), "bucket")
-    unsettled = materialize(mixed.select("doc_id", "class_id", "load").distinct())
+    leader = F.min("leader").alias("leader")
+    unsettled = materialize(mixed.groupBy("doc_id", "class_id", "load").agg(leader))
     if not unsettled.isEmpty():
         tiled = _second_tiles(unsettled, suspects, similarity)
         classes = _relabelled(classes, _merges(tiled, suspects, similarity))

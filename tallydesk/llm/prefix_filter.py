@@ -9,21 +9,42 @@ words have none, however many of them are built on one template.
 A shingle's *list* holds the documents that may meet there. Short lists give their pairs. Long ones
 come from families of similar texts and mostly repeat each other, so those that overlap are merged
 and compared block by block.
+
+The documents that get here have most of their shingles in common. They are therefore handled in
+*bundles* of bounded size, which send one row per distinct shingle rather than one per occurrence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallydesk.llm.arrays import bounds_of, opens_run, run_heads
+from tallydesk.llm.probminhash import Shingles
+from tallydesk.llm.texts import chunks
 from tallydesk.llm.tiles import tiled
 from tallydesk.operators.graphs import connected_components
 from tallydesk.sources.scratch import materialize
 
+Batches = Iterable[pa.RecordBatch]
+
 ROUNDING = 1e-9
 # Two documents of a tile are not compared if they also agree in a band before its ``band``.
 TILE_COLUMNS = ("tile", "band", "doc_id", "class_id", "left", "right")
 
+_BUNDLE_BYTES = 1 << 20
+_MEMBER = "doc_id: long, class_id: long, load: long"
+_CLASSES = "shingle: long, size: long, low: long, high: long"
+_BUNDLES = (
+    f"bundle: long, docs: array<struct<{_MEMBER}, text: string>>, counts: array<struct<{_CLASSES}>>"
+)
+_PARTS = f"bundle: long, {_CLASSES}, entries: array<struct<{_MEMBER}, slack: double>>"
+
 
 def _tiles(sides: DataFrame, capacity: int) -> DataFrame:
     tiles = tiled(materialize(sides), "doc_id", capacity, F.least("load", F.lit(capacity)))
@@ -37,30 +58,83 @@ def around_leaders(members: DataFrame, capacity: int) -> DataFrame:
     return _tiles(once.withColumns({"left": leads, "right": ~leads}), capacity)
 
 
-def _mixed() -> Column:
-    return (F.min("class_id") < F.max("class_id")).alias("mixed")
+def _by_shingle(shingles: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, pa.RecordBatch]:
+    """The order that groups occurrences by shingle, and each group's size and range of classes."""
+    order = np.argsort(shingles)
+    heads = np.flatnonzero(opens_run(shingles[order]))
+    return order, pa.record_batch(
+        {
+            "shingle": shingles[order[heads]],
+            "size": np.diff(heads, append=len(order)),
+            "low": np.minimum.reduceat(classes[order], heads),
+            "high": np.maximum.reduceat(classes[order], heads),
+        }
+    )
 
 
-def _lists(shares: DataFrame, budget: float) -> DataFrame:
-    """The entries of all lists, with their ``slack`` and the ``size`` of their list."""
-    counts = shares.groupBy("shingle").agg(F.count("*").alias("frequency"), _mixed())
+def _occurrences(docs: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shingles = Shingles.of(docs["text"], width)
+    owner = np.repeat(np.arange(len(docs)), np.diff(shingles.bounds))
+    return owner, shingles.hashes.view(np.int64), shingles.weights
+
+
+def _bundle(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for docs in chunks(batches, _BUNDLE_BYTES):
+        owner, shingles, _ = _occurrences(docs, width)
+        _, counts = _by_shingle(shingles, docs["class_id"].to_numpy()[owner])
+        lists = (pa.ListArray.from_arrays([0, len(x)], x.to_struct_array()) for x in (docs, counts))
+        yield pa.record_batch([docs["doc_id"][:1], *lists], ["bundle", "docs", "counts"])
+
+
+def _prefixes(width: int, budget: float, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Each bundle's part of the lists, given the ``frequencies`` of its shingles that can link."""
+    for bundle in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+        docs = pa.RecordBatch.from_struct_array(bundle["docs"].flatten())
+        linking, frequencies = map(np.asarray, bundle["frequencies"].flatten().flatten())
+        owner, shingles, weights = _occurrences(docs, width)
+        totals = np.bincount(owner, weights)
+        at = np.searchsorted(linking[:-1], shingles)
+        backwards = np.lexsort((shingles, -frequencies[at], owner))
+        backwards = backwards[(linking[at] == shingles)[backwards]]
+        owner, shingles = owner[backwards], shingles[backwards]
+        summed = bounds_of(weights[backwards])
+        slack = totals[owner] / (summed[1:] - summed[run_heads(opens_run(owner))]) - 1
+
+        owner, shingles, slack = (column[slack <= budget] for column in (owner, shingles, slack))
+        order, lists = _by_shingle(shingles, docs["class_id"].to_numpy()[owner])
+        members = docs.drop_columns("text").take(owner[order])
+        entries = members.append_column("slack", pa.array(slack[order])).to_struct_array()
+        offsets = bounds_of(lists["size"].to_numpy()).astype(np.int32)
+        lists = lists.append_column("entries", pa.ListArray.from_arrays(offsets, entries))
+        yield lists.add_column(0, "bundle", pa.repeat(bundle["bundle"][0], len(lists)))
+
+
+def _lists(texts: DataFrame, width: int, budget: float) -> DataFrame:
+    """Each bundle's ``entries`` in each list, with the list's ``size`` and its ``first`` class."""
+    together = texts.hint("rebalance", "leader").sortWithinPartitions("leader", "class_id")
+    docs = together.select("doc_id", "class_id", "load", "text")
+    bundles = materialize(docs.mapInArrow(partial(_bundle, width), _BUNDLES))
+    whole = [F.sum("size").alias("size"), (F.min("low") < F.max("high")).alias("mixed")]
+
+    counts = bundles.select("bundle", F.inline("counts"))
     # A shingle of a single class links nothing new. It comes first, and need not be listed.
-    linking = shares.join(materialize(counts.where("mixed")), "shingle")
-    backwards = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), "shingle")
-    slack = (1 / F.sum("share").over(backwards) - 1).alias("slack")
-    entries = linking.select("shingle", "doc_id", "class_id", "load", slack)
-    prefixes = materialize(entries.where(F.col("slack") <= budget))
-    lists = prefixes.groupBy("shingle").agg(
-        F.count("*").alias("size"), F.min("slack").alias("least"), _mixed()
-    )
+    linking = materialize(counts.groupBy("shingle").agg(*whole).where("mixed"))
+    frequencies = F.sort_array(F.collect_list(F.struct("shingle", "size"))).alias("frequencies")
+    known = counts.drop("size").join(linking, "shingle").groupBy("bundle").agg(frequencies)
+    informed = bundles.drop("counts").join(known, "bundle")
+    parts = materialize(informed.mapInArrow(partial(_prefixes, width, budget), _PARTS))
+
+    least = F.min(F.array_min("entries.slack")).alias("least")
+    lists = parts.groupBy("shingle").agg(*whole, least, F.min("low").alias("first"))
     useful = materialize(lists.where(F.col("mixed") & (F.col("least") <= budget / 2)))
-    return prefixes.join(useful, "shingle").where(F.col("slack") + F.col("least") <= budget)
+    fitting = F.filter("entries", lambda entry: entry["slack"] + F.col("least") <= budget)
+    listed = parts.drop("size").join(useful, "shingle")
+    return listed.select("bundle", "shingle", "size", "first", fitting.alias("entries"))
 
 
-def _tiles_of_pairs(entries: DataFrame, budget: float, capacity: int) -> DataFrame:
+def _tiles_of_pairs(lists: DataFrame, budget: float, capacity: int) -> DataFrame:
     def side(name: str) -> DataFrame:
-        entry = F.struct("doc_id", "class_id", "load", "slack")
-        return entries.select("shingle", entry.alias(name))
+        return lists.select("shingle", F.explode("entries").alias(name))
 
     fitting = (F.col("a.class_id") < F.col("b.class_id")) & (
         F.col("a.slack") + F.col("b.slack") <= budget
@@ -70,37 +144,51 @@ def _tiles_of_pairs(entries: DataFrame, budget: float, capacity: int) -> DataFra
     return around_leaders(members, capacity)
 
 
-def _tiles_across_blocks(entries: DataFrame, budget: float, capacity: int) -> DataFrame:
+def _tiles_across_blocks(
+    lists: DataFrame, texts: DataFrame, budget: float, capacity: int
+) -> DataFrame:
     """A pair needs a *core* member, with half the budget, and one outside the largest class."""
-    firsts = entries.groupBy("shingle").agg(F.min("class_id").alias("b"))
-    overlaps = entries.join(firsts, "shingle").select(F.col("class_id").alias("a"), "b")
+
+    def ids(entries: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(entries["doc_id"])))
+
+    overlaps = lists.select(F.explode(F.array_distinct("entries.class_id")), "first").toDF("a", "b")
     families = connected_components(overlaps).toDF("class_id", "family")
-    documents = entries.groupBy("doc_id", "class_id", "load").agg(F.min("slack").alias("slack"))
-    members = materialize(documents.join(families, "class_id"))
+    cores = F.filter("entries", lambda entry: entry["slack"] <= budget / 2)
+    members = materialize(
+        lists.groupBy("bundle")
+        .agg(ids(F.col("entries")).alias("listed"), ids(cores).alias("cores"))
+        .select(F.explode("listed").alias("doc_id"), "cores")
+        .select("doc_id", F.array_contains("cores", F.col("doc_id")).alias("core"))
+        .join(texts.select("doc_id", "class_id", "load"), "doc_id")
+        .join(families, "class_id")
+    )
     sizes = members.groupBy("family", "class_id").count()
     largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
-    core, inside = F.col("slack") <= budget / 2, F.col("class_id") == F.col("largest")
+    core, inside = F.col("core"), F.col("class_id") == F.col("largest")
 
     def meeting(number: int, left: Column, right: Column) -> Column:
         group = F.xxhash64("family", F.lit(number))
         return F.struct(group.alias("group"), left.alias("left"), right.alias("right"))
 
     meetings = meeting(0, core & ~inside, F.lit(True)), meeting(1, ~core & ~inside, core & inside)
-    sides = members.join(sizes.groupBy("family").agg(largest), "family").select(
+    sides = members.join(materialize(sizes.groupBy("family").agg(largest)), "family").select(
         "doc_id", "class_id", "load", F.inline(F.array(*meetings))
     )
     return _tiles(sides, capacity)
 
 
-def prefix_tiles(shares: DataFrame, threshold: float, crowd: int, capacity: int) -> DataFrame:
+def prefix_tiles(
+    texts: DataFrame, shingle_words: int, threshold: float, crowd: int, capacity: int
+) -> DataFrame:
     """Tiles in which any two documents of different classes meet that can reach ``threshold``.
 
-    ``shares`` has each document's ``class_id`` and ``load``, and the ``share`` of its weight that
-    each ``shingle`` has. A list is long beyond ``crowd`` documents.
+    ``texts`` also has each document's ``class_id`` and ``load``, and a ``leader`` that similar ones
+    tend to share. A list is long beyond ``crowd`` documents.
     """
     budget = 1 / threshold - 1 + 2 * ROUNDING
-    entries, short = materialize(_lists(shares, budget)), F.col("size") <= crowd
-    tiles = _tiles_of_pairs(entries.where(short), budget, capacity)
-    if entries.where(~short).isEmpty():
+    lists, short = materialize(_lists(texts, shingle_words, budget)), F.col("size") <= crowd
+    tiles = _tiles_of_pairs(lists.where(short), budget, capacity)
+    if lists.where(~short).isEmpty():
         return tiles
-    return tiles.union(_tiles_across_blocks(entries.where(~short), budget, capacity))
+    return tiles.union(_tiles_across_blocks(lists.where(~short), texts, budget, capacity))
