@@ -4,9 +4,9 @@ Texts are reduced to a counted vocabulary before anything else is shuffled. Each
 then joined with the prefixes of the other words (see ``pivotal_grams``), and candidates are
 verified inside the join.
 
-There are few bigrams, so the words under one of them grow in number with the vocabulary. These
-lists are therefore split: the edit lies in one half of what surrounds a surviving pivot, so the
-other half can be part of the key.
+There are few bigrams, so the list of words under one of them grows with the vocabulary. A crowded
+list is therefore split: the edit lies in one half of what surrounds a surviving pivot, so the other
+half can be added to the key. That is repeated until no list is crowded, and loses no pair.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ Batches = Iterable[pa.RecordBatch]
 
 LETTER = r"[A-Za-zÀ-ÿ]"
 
+_WORD = ("word", "n", "last")
 _GRAMS = "array<struct<gram: int, position: int>>"
 _SIGNED = f"word string, n long, pivots {_GRAMS}, prefix {_GRAMS}, last int"
 # Spark's edit distance is quick on words, but takes quadratic time on very long ones.
@@ -40,11 +41,15 @@ _SHORT_BYTES = 200
 
 @dataclass(frozen=True)
 class Spelling:
-    """Which words count, and how many times as frequent a word's standard form has to be."""
+    """Which words count, and how many times as frequent a word's standard form has to be.
+
+    A list of more than ``crowd`` words is split, which does not change the result.
+    """
 
     min_length: int = 7
     min_count: int = 2
     dominance: int = 10
+    crowd: int = 64
 
     def __post_init__(self) -> None:
         if self.min_length < GRAM * PIVOTS or self.dominance < 2:
@@ -88,20 +93,44 @@ def _sign(order: GramOrder, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _postings(signed: DataFrame, grams: str, moves: list[tuple[int, int]]) -> DataFrame:
-    """The keys that ``grams`` have as pivots of a word that is longer, and has them further on."""
-    position, length = F.col("position"), F.length("word")
+    """The lists that ``grams`` are in as pivots of a word that is longer, and has them further on.
+
+    ``free`` is the part of the word that may hold the edit, and ``size`` its length in that word.
+    """
+    position = F.col("position")
+
+    def in_word(longer: int, further: int) -> Column:
+        size = F.length("free") + longer
+        key = F.xxhash64("gram", position + further, size)
+        return F.struct(key.alias("key"), size.alias("size"))
+
     around = F.concat(F.left("word", position), F.substr("word", position + GRAM + 1))
-    keys = []
-    for longer, further in moves:
-        size = length + longer - GRAM
-        head = F.shiftright(size, 1)
-        for side, half in enumerate([F.left("around", head), F.right("around", size - head)]):
-            keys.append(F.xxhash64("gram", position + further, size, F.lit(side), half))
     return (
-        signed.select("word", "n", "last", F.inline(grams))
-        .withColumn("around", around)
-        .select(F.explode(F.array(*keys)).alias("key"), "word", "n", "last")
+        signed.select(*_WORD, F.inline(grams))
+        .withColumn("free", around)
+        .select(*_WORD, "free", F.inline(F.array(*(in_word(*move) for move in moves))))
+    )
+
+
+def _crowded_lists(pivots: DataFrame, crowd: int) -> DataFrame:
+    lists = pivots.where(F.col("size") > 1).groupBy("key")
+    return materialize(lists.agg((F.count("*") > crowd).alias("split")).where("split"))
+
+
+def _split(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    def without(side: int, half: Column, free: Column, size: Column) -> Column:
+        key = F.xxhash64("key", F.lit(side), half)
+        return F.struct(key.alias("key"), free.alias("free"), size.alias("size"))
+
+    head = F.shiftright("size", 1)
+    tail = F.col("size") - head
+    halves = F.array(
+        without(0, F.left("free", head), F.substr("free", head + 1), tail),
+        without(1, F.right("free", tail), F.left("free", F.length("free") - tail), head),
     )
+    lists = F.when(F.col("split"), halves).otherwise(F.array(F.struct("key", "free", "size")))
+    marked = postings.drop("split").join(crowded, "key", "left")
+    return marked.select(*_WORD, "split", F.inline(lists))
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -120,26 +149,32 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
     )
 
 
-def candidate_pairs(vocabulary: DataFrame) -> DataFrame:
+def candidate_pairs(vocabulary: DataFrame, crowd: int) -> DataFrame:
     """The pairs of ``word`` and ``other`` that pass the filter, some of them repeatedly."""
     sign = partial(_sign, _gram_order(vocabulary))
     signed = materialize(vocabulary.select("word", "n").mapInArrow(sign, _SIGNED))
     pivots = _postings(signed, "pivots", [(0, 0)])
     # A replacement moves nothing. Any other edit moves a bigram only if it comes before it.
     probes = _postings(signed, "prefix", [(0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1)])
+    unchecked = pivots
+    while not (crowded := _crowded_lists(unchecked, crowd)).isEmpty():
+        pivots, probes = _split(pivots, crowded), _split(probes, crowded)
+        unchecked = pivots.where("split")
     return (
-        pivots.join(probes.toDF("key", "other", "other_n", "other_last"), "key")
+        pivots.select("key", *_WORD)
+        .join(probes.select("key", *_WORD).toDF("key", "other", "other_n", "other_last"), "key")
         .where((F.col("last") <= F.col("other_last")) & (F.col("word") != F.col("other")))
         .select("word", "n", "other", "other_n")
     )
 
 
-def near_words(vocabulary: DataFrame) -> DataFrame:
+def near_words(vocabulary: DataFrame, crowd: int = Spelling.crowd) -> DataFrame:
     """Every ``word`` with each ``other`` that is one edit away, and the counts of both.
 
     The vocabulary has distinct words of at least four code points, each with its count ``n``.
     """
-    found = candidate_pairs(vocabulary).where(_one_edit_apart(F.col("word"), F.col("other")))
+    candidates = candidate_pairs(vocabulary, crowd)
+    found = candidates.where(_one_edit_apart(F.col("word"), F.col("other")))
     one_way, back = found.columns, found.columns[2:] + found.columns[:2]
     return found.select(F.stack(F.lit(2), *one_way, *back).alias(*one_way)).distinct()
 
@@ -156,7 +191,7 @@ def group_spellings(words: DataFrame, spelling: Spelling = Spelling()) -> DataFr
     long_words = words.where(F.length("word") >= spelling.min_length)
     counted = long_words.groupBy("word").agg(F.count("*").alias("n"))
     vocabulary = materialize(counted.where(F.col("n") >= spelling.min_count))
-    near = materialize(near_words(vocabulary))
+    near = materialize(near_words(vocabulary, spelling.crowd))
     dominant = near.where(F.col("other_n") >= spelling.dominance * F.col("n"))
     best = first_rows(dominant, ["word"], [F.desc("other_n"), "other"], 1, "place")
     forms = materialize(best.select("word", "other", "other_n").toDF("word", "form", "form_n"))

@@ -80,8 +80,8 @@ def test_forms_need_ten_times_the_count_and_lead_to_a_root(spark):
     )
 
 
-@pytest.mark.parametrize("letters", ["aaab", "abé😀", "abcdefghijk"])
-def test_groups_equal_those_of_all_pairs(spark, letters):
+@pytest.mark.parametrize("letters, crowd", [("aaab", 64), ("abé😀", 8), ("abcdefghijk", 1000)])
+def test_groups_equal_those_of_all_pairs(spark, letters, crowd):
     draw = random.Random(letters)
     words = ["".join(draw.choices(letters, k=k)) for k in [*range(3, 20), 199, 200, 300] * 3]
     for _ in range(900):
@@ -89,7 +89,7 @@ def test_groups_equal_those_of_all_pairs(spark, letters):
         at = draw.randrange(len(word) + 1)
         words.append(word[:at] + draw.choice([*letters, ""]) + word[at + draw.randrange(2) :])
     counts = {word: draw.choice([1, 2, 2, 3, 20, 20, 200]) for word in words}
-    spelling = Spelling(min_length=4)
+    spelling = Spelling(min_length=4, crowd=crowd)
     found = group_spellings(occurrences(spark, counts), spelling)
     assert_same_rows(found, plain_groups(counts, spelling))
 
@@ -100,11 +100,11 @@ def test_very_long_words_are_compared_whole(spark):
     assert_same_rows(group_spellings(occurrences(spark, counts)), plain_groups(counts, Spelling()))
 
 
-def test_words_that_share_a_long_stem_are_not_all_compared(spark):
+def test_words_that_share_a_long_stem_meet_few_others(spark):
     draw = random.Random(1)
-    words = {"kalominesu" + "".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(5000)}
+    words = {"kalominesu" + "".join(draw.choices("abcdefghijklmnop", k=8)) for _ in range(60_000)}
     vocabulary = table(spark, [(word, 2) for word in words], "word string, n long")
-    assert candidate_pairs(vocabulary).count() < 0.01 * len(words) ** 2
+    assert candidate_pairs(vocabulary, crowd=16).count() < 5 * len(words)
 
 
 def test_no_words_give_no_groups(spark):
