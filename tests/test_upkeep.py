@@ -19,6 +19,7 @@ from tallydesk.jobs.archive import archive_pages
 from tallydesk.jobs.erasure import SOURCES, erase_customers
 from tallydesk.operators.names import name_spellings
 from tallydesk.plans.definitions import definition
+from tallydesk.plans.reports import daily_reports_run
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.pages import PAGE_SOURCES
 from tallydesk.sources.tables import Warehouse
@@ -110,9 +111,12 @@ def test_archiving_survives_a_stop_and_changes_no_report(spark, warehouse, awkwa
         )
         assert sorted(map(repr, kept[name] + archived)) == sorted(map(repr, landed.to_pylist()))
     kept_dir = write_tables(tmp_path / "kept", **kept)
-    for report in ("daily_reports_run", "unresolved_details", "hourly_channel_volume"):
+    for report in ("contacts_by_queue", "unresolved_details", "hourly_channel_volume"):
         assert_same_rows(sql_rows(kept_dir, report), sql_rows(awkward_dir, report))
-    assert {row[-1] for row in sql_rows(kept_dir, "landed_pages_archive")} == {"kept"}
+    daily = daily_reports_run(spark, warehouse.path)
+    assert_matches_sql(daily, definition("daily_reports_run"), awkward_dir)
+    in_place = archive_pages(warehouse, warehouse.path)
+    assert_matches_sql(in_place, definition("landed_pages_archive"), awkward_dir)
 
 
 @given(st.lists(JSON_VALUES, min_size=1, max_size=4), JSON_VALUES, st.sets(st.integers(1, 4)))
