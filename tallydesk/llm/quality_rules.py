@@ -99,7 +99,9 @@ def _count_batch(texts: pa.Array) -> pa.Array:
 
 def text_counts(text: Column | str) -> Column:
     """A struct of the ``COUNTS`` of a whole text; all are 0 for a null or empty one."""
-    return F.arrow_udf(_count_batch, ", ".join(f"{name} bigint" for name in COUNTS))(text)
+    count = F.arrow_udf(_count_batch, ", ".join(f"{name} bigint" for name in COUNTS))
+    # Without this mark, Spark copies the call into a filter and measures every text twice.
+    return count.asNondeterministic()(text)
 
 
 def _ratios() -> dict[str, Column]:

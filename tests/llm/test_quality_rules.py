@@ -11,7 +11,7 @@ from tallydesk.llm import quantiles
 from tallydesk.llm.quality_rules import adaptive_limits, drop_low_quality, judge_documents
 from tests.llm import plain
 from tests.llm.corpora import ODD_TEXTS, prose, table, with_clashes, words
-from tests.llm.plans import assert_no_shuffle
+from tests.llm.plans import assert_no_shuffle, plan_of
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -94,6 +94,7 @@ def test_filter_keeps_rows_and_columns_as_they_are(spark):
     assert kept.columns == docs.columns
     assert sorted(repr(row[:4]) for row in kept.collect()) == sorted(map(repr, clean))
     assert_no_shuffle(kept)
+    assert plan_of(kept.select("*")).count("ArrowEvalPython") == 1
 
 
 def test_merged_sketches_keep_their_relative_error(spark):
