@@ -20,7 +20,7 @@ from tallydesk.session import run_together
 from tallydesk.sources.scratch import cached, scratch_scope
 from tallydesk.sources.tables import Warehouse
 from tallydesk.streaming.job import ARRIVAL, ROW_ID, Batch, LiveJob
-from tallydesk.streaming.state import append_once, is_applied
+from tallydesk.streaming.state import append_if_any, append_once, is_applied
 
 # For each feed, the time that decides a row's report day.
 _EVENT_TIME = {"contacts": "queued_at", "ticket_updates": "created"}
@@ -39,6 +39,8 @@ class DayClose(LiveJob):
 
     Rows that arrive later, or are read for a day that is closed or before ``first_day``, never
     change a report: they go to ``corrections``. Rows without a day go to quarantine.
+
+    The first batch creates the job's own tables. Later ones write only those that they change.
     """
 
     feeds = deduplicated = ("contacts", "ticket_updates")
@@ -80,15 +82,18 @@ class DayClose(LiveJob):
         if not is_applied(self.waiting, batch_id):
             over = [week for week in self.waiting.partitions if week < str(_monday(open_from))]
             still_open = rows.where(F.col("report_day") >= open_from)
-            self.waiting.replace_partitions(still_open, over, batch_id=batch_id)
+            if over or not self.waiting.exists or not still_open.isEmpty():
+                self.waiting.replace_partitions(still_open, over, batch_id=batch_id)
 
     def _note_arrivals(self, rows: DataFrame) -> None:
         """Keep each feed's first arrival of every day, where days begin ``grace`` late."""
         day = local_day(shifted("arrived_at", -self.grace), self.rules.zone)
         arrivals = rows.select("feed", day.alias("day"), "arrived_at")
-        known = self.first_arrivals.read(like=arrivals).unionByName(arrivals)
-        first = known.groupBy("feed", "day").agg(F.min("arrived_at").alias("arrived_at"))
-        self.first_arrivals.replace(first)
+        known = self.first_arrivals.read(like=arrivals)
+        days = known.unionByName(arrivals).groupBy("feed", "day")
+        first = days.agg(F.min("arrived_at").alias("arrived_at"))
+        if not (self.first_arrivals.exists and first.subtract(known).isEmpty()):
+            self.first_arrivals.replace(first)
 
     def _closings(self, open_from: date) -> DataFrame:
         """Each open ``report_day`` that both feeds have passed, with its ``closed_at``."""
@@ -131,7 +136,7 @@ class DayClose(LiveJob):
         undated = rows.where(~present("report_day")).withColumn("reason", F.lit("no_event_time"))
         receiving = [
             partial(self._hold, rows, open_from, batch_id),
-            partial(append_once, self.quarantine, undated, batch_id),
+            partial(append_if_any, self.quarantine, undated, batch_id),
             partial(self._note_arrivals, rows),
         ]
         run_together(spark, receiving)
@@ -144,10 +149,11 @@ class DayClose(LiveJob):
             late = rows.where(day < open_from).unionByName(due.where(~in_time).drop("closed_at"))
             closing = [
                 partial(self._publish, due.where(in_time), days),
-                partial(append_once, self.corrections, late, batch_id),
+                partial(append_if_any, self.corrections, late, batch_id),
             ]
             run_together(spark, closing)
-            append_once(self.closed, closings.coalesce(1), batch_id, open_from=str(days.end))
+            if days or not self.closed.exists:
+                append_once(self.closed, closings.coalesce(1), batch_id, open_from=str(days.end))
 
     def result(self) -> DataFrame:
         """Per day, the rows of each report and the corrections.

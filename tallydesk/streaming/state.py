@@ -33,6 +33,12 @@ def append_once(table: Table, rows: DataFrame, batch_id: int, **notes: Any) -> N
         table.append(rows, batch_id=batch_id, **notes)
 
 
+def append_if_any(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """As ``append_once``, but without rows to add, a table that exists is not written at all."""
+    if not (table.exists and rows.isEmpty()):
+        append_once(table, rows, batch_id)
+
+
 def with_week(rows: DataFrame, time: str) -> DataFrame:
     """Add ``week``, the partition of time-based state. Rows are rarely more than a week late."""
     return rows.withColumn("week", local_week(time, "UTC"))

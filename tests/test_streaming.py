@@ -282,3 +282,19 @@ def test_closing_a_day_leaves_nothing_in_the_working_space(spark, warehouse, que
     calls = [call(1, "2023-08-21 09:00"), call(2, "2023-08-22 09:00")]
     assert deliver(job, contacts=calls, ticket_updates=[version(1, "T", "2023-08-22")]).count() == 1
     assert set(working_space.iterdir()) == before
+
+
+def test_a_batch_within_a_day_writes_only_what_it_changes(spark, warehouse, queues):
+    def written_by(batch_id, *calls):
+        before = set(Path(warehouse.path).rglob("receipts/*.json"))
+        job = day_close.DayClose(warehouse, queues, date(2023, 8, 21))
+        rows = {"contacts": calls, "ticket_updates": []}
+        job.apply({feed: frame(spark, feed, rows[feed]) for feed in job.feeds}, batch_id)
+        added = set(Path(warehouse.path).rglob("receipts/*.json")) - before
+        return {receipt.parents[1].name.removeprefix("_") for receipt in added}
+
+    assert len(written_by(0, call(1, "2023-08-21 09:00"))) == 5
+    assert written_by(1, call(2, "2023-08-21 10:00")) == {"waiting"}
+    late = call(3, "2023-08-20 10:00", exported="2023-08-21 11:00")
+    assert written_by(2, late) == {"corrections"}
+    assert written_by(2, late) == set()
