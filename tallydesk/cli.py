@@ -216,7 +216,10 @@ def _service_clocks(run: Run) -> None:
 def _forecast(run: Run) -> None:
     """Publish a forecast of each project's backlog."""
     ahead = run.args.cut, run.args.days, run.args.zone
-    upkeep.publish_backlog_forecast(run.warehouse, run.stored("tickets"), *ahead)
+    tickets = run.stored("tickets")
+    upkeep.publish_backlog_forecast(run.warehouse, tickets, *ahead)
+    if run.args.trial_weeks:
+        upkeep.publish_backlog_ranges(run.warehouse, tickets, *ahead, run.args.trial_weeks)
 
 
 def _dispatch(run: Run) -> None:
@@ -356,6 +359,7 @@ def build_parser() -> ArgumentParser:
     add = command("forecast", _forecast, _output_options())
     add("--cut", required=True, **day, help="first day to forecast")
     add("--days", type=int, default=21, help="how many days (%(default)s)")
+    add("--trial-weeks", type=int, help="also publish ranges, from trials in this many past weeks")
 
     add = command("query", _query)
     add("name", choices=catalog(), metavar="name", help="see the list command")

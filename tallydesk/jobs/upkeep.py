@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallydesk.config import ZONE, DayRange
 from tallydesk.models.backlog import forecast_backlog
+from tallydesk.models.backlog_ranges import TRIAL_WEEKS, forecast_ranges
 from tallydesk.operators import names, reconciliation
 from tallydesk.operators.dispatch import dispatch_plan
 from tallydesk.sources.scratch import materialize
@@ -44,6 +45,19 @@ def publish_backlog_forecast(
     return warehouse.publish("backlog_forecast", forecast_backlog(tickets, ahead, zone))
 
 
+def publish_backlog_ranges(
+    warehouse: Warehouse,
+    tickets: DataFrame,
+    cut: date,
+    days: int,
+    zone: str = ZONE,
+    weeks: int = TRIAL_WEEKS,
+) -> DataFrame:
+    """Publish and return ``backlog_forecast_ranges``, from trials in that many earlier weeks."""
+    ranges = forecast_ranges(tickets, DayRange(cut, cut + timedelta(days=days)), weeks, zone)
+    return warehouse.publish("backlog_forecast_ranges", ranges)
+
+
 def publish_dispatch_plan(warehouse: Warehouse, tickets: DataFrame) -> DataFrame:
     """Publish and return the ``dispatch_plan``, tickets without a candidate included."""
     return warehouse.publish("dispatch_plan", dispatch_plan(tickets))

@@ -137,13 +137,8 @@ def project_backlog(known: DataFrame, days: DayRange) -> DataFrame:
     )
 
 
-def forecast_backlog(tickets: DataFrame, days: DayRange, zone: str = ZONE) -> DataFrame:
-    """The forecast for each day's end, beside the ``actual`` backlog as far as tickets show it.
-
-    Every project with a ticket before the days gets a row for each. Nothing that happened from
-    their start on has any part in the forecast.
-    """
-    cohorts = materialize(ticket_cohorts(tickets, zone))
+def forecast_cohorts(cohorts: DataFrame, days: DayRange) -> DataFrame:
+    """``forecast_backlog`` for tickets that are already counted in cohorts."""
     old = F.when(F.col("created_day") < days.start, F.col("tickets"))
     actual = (
         _on_each_day(cohorts.where(_enters_open(days.start)), days)
@@ -153,3 +148,12 @@ def forecast_backlog(tickets: DataFrame, days: DayRange, zone: str = ZONE) -> Da
     )
     forecast = project_backlog(known_before(cohorts, days.start), days)
     return actual.join(forecast, ["project", "day"], "right").fillna(0)
+
+
+def forecast_backlog(tickets: DataFrame, days: DayRange, zone: str = ZONE) -> DataFrame:
+    """The forecast for each day's end, beside the ``actual`` backlog as far as tickets show it.
+
+    Every project with a ticket before the days gets a row for each. Nothing that happened from
+    their start on has any part in the forecast.
+    """
+    return forecast_cohorts(materialize(ticket_cohorts(tickets, zone)), days)
