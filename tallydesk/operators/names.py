@@ -6,11 +6,15 @@ punctuation matter. Tickets are counted per spelling first, so a busy customer i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallydesk.functions.measures import present
+from tallydesk.config import DEFAULT_RULES, ReportRules
+from tallydesk.functions.measures import close_band, close_pct, present
 from tallydesk.functions.text import folded
+from tallydesk.operators.scorecards import close_rates
 from tallydesk.sources.scratch import materialize
 
 # The ticket columns that hold names. A name of one kind never merges with one of another.
@@ -54,3 +58,32 @@ def with_canonical_names(tickets: DataFrame, spellings: DataFrame) -> DataFrame:
         renamed = renamed.join(materialize(variants.toDF(kind, "_canonical")), kind, "left")
         renamed = renamed.withColumn(kind, F.coalesce("_canonical", kind)).drop("_canonical")
     return renamed.select(*tickets.columns)
+
+
+def split_scorecard_rows(
+    cohort: DataFrame,
+    spellings: DataFrame,
+    by: Sequence[str] = (),
+    rules: ReportRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The scorecard rows that show only part of an assignee, beside the figures of the whole.
+
+    ``spellings`` is a result of ``name_spellings``; a spelling that it lacks stands for itself.
+    Whoever has a single spelling in a scorecard is shown whole there, and gets no row.
+    """
+    known = spellings.where(F.col("kind") == "assignee").select("spelling", "canonical")
+    parts = materialize(
+        close_rates(cohort, by, rules)
+        .withColumnRenamed("assignee", "spelling")
+        .join(known, "spelling", "left")
+        .withColumn("person", F.struct(*by, F.coalesce("canonical", "spelling").alias("assignee")))
+    )
+    rate = close_pct(F.sum("tickets_closed"), F.sum("tickets_created"))
+    wholes = parts.groupBy("person").agg(
+        F.sum("tickets_created").alias("merged_tickets"),
+        rate.alias("merged_close_pct"),
+        close_band(rate, rules.green_from, rules.amber_from).alias("merged_band"),
+    )
+    shown = ["spelling", "tickets_created", "close_pct", "band"]
+    split = parts.join(wholes, "person").where(F.col("tickets_created") < F.col("merged_tickets"))
+    return split.select("person.*", *shown, *wholes.drop("person").columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallydesk.config import KNOWN_CHANNELS, DayRange
-from tallydesk.jobs.upkeep import publish_backlog_forecast
+from tallydesk.jobs.upkeep import publish_backlog_forecast, publish_backlog_ranges
 from tallydesk.models import channels, forecast, outcomes, routing, segments
 from tallydesk.operators.tickets import usable_resolutions
 from tallydesk.plans import schedule
@@ -43,6 +43,13 @@ def backlog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_backlog_forecast(Warehouse.scratch(spark), tickets, *ahead)
 
 
+def backlog_forecast_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a range around the backlog forecast, from how it would have missed in earlier weeks."""
+    tickets = read_input(spark, data_dir, "tickets")
+    ahead = schedule.MODEL_CUT_DAY, schedule.BACKLOG_FORECAST_DAYS
+    return publish_backlog_ranges(Warehouse.scratch(spark), tickets, *ahead)
+
+
 def ttr_prediction(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predict at intake how long a ticket will take to resolve."""
     tickets = read_input(spark, data_dir, "tickets")

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallydesk.jobs import upkeep
 from tallydesk.jobs.archive import archive_pages
 from tallydesk.jobs.erasure import erase_customers
+from tallydesk.jobs.reports import BY_DAY
+from tallydesk.operators import names
+from tallydesk.operators.tickets import daily_cohorts
 from tallydesk.plans import schedule
 from tallydesk.sources.inputs import read_input
 from tallydesk.sources.tables import Warehouse
@@ -18,6 +21,12 @@ def name_spellings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.merge_name_spellings(Warehouse.scratch(spark), tickets)
 
 
+def scorecard_name_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the daily scorecard rows that a spelling split off, with the assignee's true band."""
+    tickets = read_input(spark, data_dir, "tickets")
+    return names.split_scorecard_rows(daily_cohorts(tickets), names.name_spellings(tickets), BY_DAY)
+
+
 def phone_source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the reported hourly figures against the raw contacts, and list where they disagree."""
     tables = (read_input(spark, data_dir, x) for x in ("contacts", "contact_metrics", "queues"))

@@ -17,7 +17,7 @@ from tallydesk.functions.text import cut_entries
 from tallydesk.jobs import upkeep
 from tallydesk.jobs.archive import archive_pages
 from tallydesk.jobs.erasure import SOURCES, erase_customers
-from tallydesk.operators.names import name_spellings
+from tallydesk.operators.names import name_spellings, split_scorecard_rows
 from tallydesk.plans.definitions import definition
 from tallydesk.plans.reports import daily_reports_run
 from tallydesk.sources.inputs import read_input
@@ -194,3 +194,18 @@ def test_erasure_follows_keys_across_sources_and_completes_after_a_stop(
 def test_commands_publish_an_empty_table_for_empty_input(warehouse, empty_dir, command, table):
     assert main([*command.split(), "--data", empty_dir, "--out", warehouse.path]) == 0
     assert warehouse.table(table).read().isEmpty()
+
+
+def test_split_rows_are_shown_beside_the_band_of_the_whole_assignee(spark):
+    closed = {"status_snapshot": "Resolved"}
+    rows = [ticket("", assignee="Ana", **closed)] * 3 + [ticket("", assignee="ANA")]
+    rows += [ticket("", assignee="ANA", channel="Email"), ticket("", assignee="Bo"), ticket("")]
+    known = [("assignee", "ANA", "Ana"), ("organization", "Bo", "Ana")]
+    spellings = frame(spark, "kind string, spelling string, canonical string", known)
+    assert_same_rows(
+        split_scorecard_rows(frame(spark, "tickets", rows), spellings, by=["channel"]),
+        [
+            (None, "Ana", "Ana", 3, 100.0, "green", 4, 75.0, "amber"),
+            (None, "Ana", "ANA", 1, 0.0, "red", 4, 75.0, "amber"),
+        ],
+    )
