@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from tallydesk.cli import main
 from tallydesk.config import DayRange
 from tallydesk.models.backlog_ranges import forecast_ranges, trial_periods, with_ranges
 from tests.compare import assert_same_rows
@@ -52,3 +53,10 @@ def test_only_a_surge_before_the_cut_widens_the_range(spark):
 def test_a_range_without_trials_is_refused(spark):
     with pytest.raises(ValueError, match="at least one week"):
         forecast_ranges(frame(spark, "tickets", []), DayRange.through(CUT, CUT), weeks=0)
+
+
+def test_the_command_publishes_both_tables_even_without_tickets(warehouse, empty_dir):
+    folders = ["--data", empty_dir, "--out", warehouse.path]
+    assert main(["forecast", "--cut", str(CUT), "--trial-weeks", "1", *folders]) == 0
+    for name in ("backlog_forecast", "backlog_forecast_ranges"):
+        assert warehouse.table(name).read().isEmpty()
