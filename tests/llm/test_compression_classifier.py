@@ -83,7 +83,8 @@ def test_odd_texts_get_a_score(spark, model):
 
 
 def test_scoring_keeps_other_columns_and_moves_no_row(spark, model):
-    docs = with_clashes(documents(spark, [(1, "a"), (1, "a")])).withColumn("Score", F.lit("old"))
+    clashing = with_clashes(documents(spark, [(1, "a"), (1, "a")]))
+    docs = clashing.drop("score").withColumn("Score", F.lit("old"))
     scored = model.score(docs)
     assert scored.columns == [*docs.columns[:-1], "score", "predicted"]
     assert [row["odd.name"] for row in scored.collect()] == ["mine", "mine"]
